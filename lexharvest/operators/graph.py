@@ -1,0 +1,83 @@
+"""Following chains of any length in a logarithmic number of joins."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lexharvest.workspace import save_table
+
+
+def follow_to_root(parents: DataFrame) -> DataFrame:
+    """For a forest of ``(node, parent)`` rows, each node's ``root`` and the ``hops`` to it.
+
+    In every pass a node takes over its current ancestor's ancestor, which doubles its reach.
+    Roots have no row in the input, and get none.
+    """
+    paths = save_table(
+        parents.select(
+            "node",
+            F.col("parent").alias("root"),
+            F.lit(1).cast("bigint").alias("hops"),
+            F.lit(False).alias("settled"),
+        )
+    )
+    settled = F.col("settled")
+    while not paths.where(~settled).isEmpty():
+        onward = paths.toDF("root", "next_root", "next_hops", "next_settled")
+        extended = (
+            paths.where(~settled)
+            .join(onward, "root", "left")
+            .select(
+                "node",
+                F.coalesce("next_root", "root").alias("root"),
+                (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
+                F.coalesce("next_settled", F.lit(True)).alias("settled"),
+            )
+        )
+        paths = save_table(paths.where(settled).unionByName(extended))
+    return paths.drop("settled")
+
+
+def reachable(starts: DataFrame, steps: DataFrame) -> DataFrame:
+    """The ``node``s in ``starts`` and all that follow them along ``(node, successor)`` steps.
+
+    A node has at most one successor, and there are no cycles. Every pass doubles the length of
+    the steps, until none is that long.
+    """
+    reached, steps = starts.select("node"), save_table(steps.select("node", "successor"))
+    while not steps.isEmpty():
+        arrivals = steps.join(reached, "node", "left_semi").select("successor")
+        reached = save_table(reached.union(arrivals).distinct())
+        doubled = steps.toDF("node", "via").join(steps.toDF("via", "successor"), "via")
+        steps = save_table(doubled.drop("via"))
+    return reached
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges between two columns of ids, each ``node`` with its component's lowest, ``root``.
+
+    Every node hooks on to its lowest lower neighbour, each resulting tree shrinks to its root,
+    and the edges between trees go into the next pass. Roots get no row.
+    """
+
+    def between_different(pairs: DataFrame) -> DataFrame:
+        ends = pairs.columns
+        oriented = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+        return save_table(oriented.where(F.col("high") != F.col("low")).distinct())
+
+    edges, passes = between_different(edges), []
+    while not passes or not edges.isEmpty():
+        hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
+        roots = follow_to_root(hooks).select("node", "root")
+        passes.append(roots)
+        edges = between_different(
+            edges.join(roots.toDF("high", "high_root"), "high")
+            .join(roots.toDF("low", "low_root"), "low", "left")
+            .select("high_root", F.coalesce("low_root", "low").alias("low_root"))
+        )
+    if len(passes) == 1:
+        return passes[0]
+    return follow_to_root(reduce(DataFrame.union, passes).toDF("node", "parent")).drop("hops")

@@ -1,0 +1,121 @@
+"""Row numbers and running aggregates that never put a whole table or group into one task.
+
+A window sends each of its partitions to a single task. Here the rows are instead sorted into
+evenly sized blocks, whatever the size of their groups. Each block is handled by itself, and
+only one subtotal per block is carried across.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lexharvest.operators.relational import lookup
+from lexharvest.workspace import checkpoint
+
+Order = Sequence[Column | str]
+
+# Spark gathers the result of a sort with a limit in one task; beyond this many rows we don't.
+MAX_GATHERED_ROWS = 100_000
+
+
+class Numbered(NamedTuple):
+    """Rows that have been given consecutive numbers, and how many they are."""
+
+    rows: DataFrame
+    total: int
+
+
+def _sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's ``_block`` and its ``_position``, which is consecutive within a block.
+
+    The borders of the blocks come from a sample. The checkpoint fixes them, so that every later
+    pass, and every retry of one, sees the same blocks.
+    """
+    places = {"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return checkpoint(rows.orderBy(*order).withColumns(places))
+
+
+def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Numbered:
+    """Add the column ``name``, which counts on from ``after`` in ``order``, without gaps."""
+    blocks = _sorted_blocks(rows, order)
+    sizes = sorted(blocks.groupBy("_block").agg(F.min("_position"), F.count("*")).collect())
+    shifts = [0] * (sizes[-1]["_block"] + 1 if sizes else 1)
+    total = 0
+    for block, first_position, size in sizes:
+        shifts[block] = after + total + 1 - first_position
+        total += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_block")]
+    numbered = blocks.withColumn(name, F.col("_position") + shift)
+    return Numbered(numbered.drop("_block", "_position"), total)
+
+
+def first_rows(rows: DataFrame, order: Order, limit: int, name: str = "place") -> DataFrame:
+    """The first ``limit`` rows in ``order``, with their place from 1 in the column ``name``."""
+    if limit > MAX_GATHERED_ROWS:
+        return number_rows(rows, order, name).rows.where(F.col(name) <= limit)
+    # A sort with a limit yields one sorted partition, whose row ids are 0, 1, 2 and so on.
+    return rows.orderBy(*order).limit(limit).withColumn(name, F.monotonically_increasing_id() + 1)
+
+
+def first_rows_per_group(
+    rows: DataFrame, group: Sequence[str], order: Order, limit: int | None
+) -> DataFrame:
+    """Each group's first ``limit`` rows in ``order``, or all, with their ``place`` from 1."""
+    threshold = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    if limit is not None and limit <= int(threshold):
+        # Spark applies so small a limit in every task before the shuffle.
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= limit)
+    counted = with_preceding(rows, group, order, _ahead=(F.sum, F.lit(1))).fillna({"_ahead": 0})
+    if limit is not None:
+        counted = counted.where(F.col("_ahead") < limit)
+    return counted.withColumn("place", (F.col("_ahead") + 1).cast("int")).drop("_ahead")
+
+
+def with_preceding(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    **aggregates: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Add aggregates over the rows that come before each row in its ``group``.
+
+    Each aggregate is ``name=(function, value)``, with ``F.sum``, ``F.min`` or ``F.max`` as the
+    function. It is null for a group's first row.
+    """
+    blocks = _sorted_blocks(rows, [*group, *order])
+    before = (Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(*before)
+    earlier_rows = Window.partitionBy("_block", *group).orderBy("_position").rowsBetween(*before)
+
+    subtotals, carried, combined = [], [], {}
+    for name, (function, value) in aggregates.items():
+        carry = f"_carried_{name}"
+        subtotals.append(function(value).alias(carry))
+        carried.append(function(carry).over(earlier_blocks).alias(carry))
+        combined[name] = _COMBINE[function](function(value).over(earlier_rows), F.col(carry))
+
+    # Only a block's first group can have begun earlier, so this has at most one row per block.
+    carries = (
+        blocks.groupBy(*group, "_block")
+        .agg(*subtotals)
+        .select(*group, "_block", *carried, F.count("*").over(earlier_blocks).alias("_earlier"))
+        .where(F.col("_earlier") > 0)
+    )
+    return (
+        lookup(blocks, F.broadcast(carries), ["_block", *group])
+        .withColumns(combined)
+        .select(*rows.columns, *aggregates)
+    )
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
+
+
+_COMBINE = {F.sum: _add, F.min: F.least, F.max: F.greatest}

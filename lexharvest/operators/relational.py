@@ -1,0 +1,53 @@
+"""Filters and joins in the shapes that hold up under costly columns, hot keys and huge tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The most 8-byte key hashes that are ever broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """``where`` for a condition on columns that were costly to compute.
+
+    Catalyst pushes a plain filter below the projection by copying the columns' expressions
+    into it, so every regex would run twice, or more in a chain of stages. A generator that
+    yields one row or none filters just as well and stays where it is put.
+    """
+    verdict = F.explode(F.when(condition, F.array(F.lit(True))))
+    return rows.select("*", verdict.alias("_kept")).drop("_kept")
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, in which one key may be very frequent, to a ``table`` with one row per key.
+
+    Null equals null. The null-safe condition also gives an aggregated ``table`` a shuffle of
+    its own, which adaptive execution needs in order to split a hot key over many tasks.
+    """
+    aliases = {name: f"_matched_{name}" for name in on}
+    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def prefilter(
+    table: DataFrame, wanted: DataFrame, on: Sequence[str], wanted_rows: int
+) -> DataFrame:
+    """Discard, while scanning, most rows of a huge ``table`` whose key is not ``wanted``.
+
+    This spares a small batch the shuffle of the whole store. Only hashes are broadcast, so an
+    exact comparison must follow. If ``wanted_rows`` is too many, ``table`` is returned whole.
+    """
+    if wanted_rows > MAX_BROADCAST_KEYS:
+        return table
+    hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("_wanted")))
+    return table.join(hashes, F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+
+
+def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Repeat the columns of the one-row ``totals`` on every row, through a scalar subquery."""
+    packed = totals.select(F.struct("*")).scalar()
+    return rows.withColumn("_totals", packed).select(*rows.columns, "_totals.*")
