@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from lexharvest.functions.text import SPACE
 from lexharvest.schemas import TIMESTAMP
 
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-_TIME = r"[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
+_DAY = r"(?!0000)\d{4}-\d\d?-\d\d?"
+_TIME = r"\d\d?:\d\d?:\d\d?"
+_TIDY = rf"\A{_DAY}(?: {_TIME})?\z"
 _STRICT = rf"\A{SPACE}*+({_DAY}(?:{SPACE}++{_TIME})?){SPACE}*+\z"
 _LEADING_DAY = rf"\A{SPACE}*+({_DAY})(?:{SPACE}|\z)"
 _WITH_ZONE = (
     rf"\A{SPACE}*+"
-    r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?"
+    r"((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d)(?:Z|[+-]\d\d:\d\d)?"
     rf"{SPACE}*+\z"
 )
 
@@ -24,10 +24,11 @@ def strict_timestamp(text: Column | str) -> Column:
     """Read ``year-month-day`` with an optional ``hour:minute:second``; anything else is null.
 
     The pattern settles the spelling, which a cast alone takes too loosely, and the cast
-    checks the calendar.
+    checks the calendar. Only the rare text with odd white space has to be rewritten first.
     """
-    spelled = F.regexp_extract(text, _STRICT, 1)
-    return F.regexp_replace(spelled, f"{SPACE}+", " ").try_cast(TIMESTAMP)
+    is_tidy = F.rlike(text, F.lit(_TIDY))
+    tidied = F.regexp_replace(F.regexp_extract(text, _STRICT, 1), f"{SPACE}+", " ")
+    return F.when(is_tidy, F.trim(text)).otherwise(tidied).try_cast(TIMESTAMP)
 
 
 def lenient_timestamp(text: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lexharvest.functions.text import strip
+from lexharvest.functions.text import SPACE, regex_escape
 
 # The punctuation that a valid link may hold. Percent-encoding is not part of the default.
 URL_PUNCTUATION = "-._~:/?#[]@!$&'()*+,;="
@@ -26,11 +26,10 @@ def absolute_link(href: Column, origin: Column) -> Column:
 def valid_url(text: Column | str, punctuation: str = URL_PUNCTUATION) -> Column:
     """The stripped text if it is an http(s) address with a dotted host, else null.
 
-    A lookahead checks the host and one possessive run checks the characters, so the time is
-    linear in the length of the link, however many dots it has.
+    A lookahead checks the host and one atomic run checks the characters, so the time is linear
+    in the length of the link, however many dots it has.
     """
     host = r"[\p{L}\p{N}_.\-]"
-    escaped = "".join(rf"\x{{{ord(character):x}}}" for character in punctuation)
-    allowed = rf"[\p{{L}}\p{{N}}_.\-{escaped}]"
-    link = strip(text)
-    return F.when(link.rlike(rf"\Ahttps?://(?={host}+?\.{host}{allowed}){allowed}++\z"), link)
+    allowed = rf"[\p{{L}}\p{{N}}_.\-{regex_escape(punctuation)}]"
+    address = rf"https?://(?={host}+\.{host}{allowed})(?>{allowed}+)"
+    return F.nullif(F.regexp_extract(text, rf"\A{SPACE}*+({address}){SPACE}*+\z", 1), F.lit(""))

@@ -24,15 +24,22 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def squeeze(text: Column | str, delete: str = "") -> Column:
-    """Delete the given characters, turn each run of white space into a space, strip the ends."""
-    spaced = F.translate(text, WHITE_SPACE + delete, " " * len(WHITE_SPACE))
-    return F.trim(F.regexp_replace(spaced, "  +", " "))
+def regex_escape(characters: Iterable[str]) -> str:
+    """The characters as literals in a Java regex, inside or outside a class."""
+    return "".join(c if c.isalnum() else rf"\x{{{ord(c):x}}}" for c in characters)
+
+
+_UNTOUCHED = regex_escape(c for c in map(chr, range(0x21, 0x100)) if c not in WHITE_SPACE + QUOTES)
 
 
 def clean_text(text: Column | str) -> Column:
-    """Text without quotes or stray white space. Null stays null."""
-    return squeeze(text, delete=QUOTES)
+    """Delete quotes, turn each run of white space into one space and strip both ends.
+
+    Most texts need no more than trimming, and finding that out is much cheaper than rewriting.
+    """
+    is_tidy = F.rlike(text, F.lit(rf"\A(?>[ {_UNTOUCHED}]*)\z")) & ~F.contains(text, F.lit("  "))
+    spaced = F.translate(text, WHITE_SPACE + QUOTES, " " * len(WHITE_SPACE))
+    return F.when(is_tidy, F.trim(text)).otherwise(F.trim(F.regexp_replace(spaced, "  +", " ")))
 
 
 def lower(text: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from lexharvest.schemas import STRING, struct_of
 from lexharvest.sources import markup
-from lexharvest.sources.markup import Field, Layout, Selector, cut_rows
+from lexharvest.sources.markup import Field, Layout, RowCutter, Selector
 
 cloudpickle.register_pickle_by_value(markup)
 
@@ -59,7 +59,7 @@ def html_rows(html: Column, layout: Layout = LISTING_TABLE) -> Column:
     @F.arrow_udf(T.ArrayType(struct_of(**dict.fromkeys(names, STRING))))
     def cut_pages(pages: pa.Array) -> pa.Array:
         texts = ((page.as_py() or b"").decode("utf-8", "replace") for page in pages)
-        return pa.array([cut_rows(text, layout) for text in texts], arrow_type)
+        return pa.array(list(map(RowCutter(layout).cut, texts)), arrow_type)
 
     # As bytes, so that one page of broken UTF-8 cannot fail its whole Arrow batch.
     return cut_pages(html.cast("binary"))

@@ -8,21 +8,25 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import cache
 from html import unescape
+from itertools import repeat
 from typing import NamedTuple
 
 
 class Selector(NamedTuple):
-    """Elements with a lower-case ``tag``.
-
-    One name in ``classes`` must be among the element's classes; several must be exactly its
-    classes, in that order.
-    """
+    """Elements with a lower-case ``tag`` and, optionally, certain ``classes``."""
 
     tag: str
     classes: str = ""
 
+    def accepts(self, classes: list[str]) -> bool:
+        """One wanted class must be among an element's; several must be all of them, in order."""
+        wanted = self.classes.split()
+        return wanted == classes if len(wanted) > 1 else not wanted or wanted[0] in classes
+
 
 class Field(NamedTuple):
     """The text, or an ``attribute``, of the element reached by each selector's first match."""
@@ -43,116 +47,121 @@ class Layout(NamedTuple):
 # The elements that HTML defines to have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_BODY = r"""(?: [^>=]++ | =\s*+ (?: "[^"]*+" | '[^']*+' | (?!["'])[^\s>]*+ ) )*+"""
-_TEXT_THEN_MARKUP = re.compile(
-    rf"""
-    ( [^<]*+ (?: <(?=[^a-z/!?]) [^<]*+ )*+ )
-    (?: <(script|style)(?=[\s/>]) {_TAG_BODY} > .*? (?: </\2(?=[\s/>])[^>]*+> | \Z )
-      | <(/?) ([a-z][^\s/>]*+) ({_TAG_BODY}) >
-      | <!-- .*? (?: --> | \Z )
-      | <[!?/] [^>]*+ >
-      | .*+
-    )""",
-    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+# The rest of a start tag, in which a ">" ends the tag unless it is inside a quoted value.
+_TAG_REST = r"""[^>=]*+ (?: =\s*+ (?: "[^"]*+" | '[^']*+' | (?!["'])[^\s>]*+ ) [^>=]*+ )*+ >"""
+
+# Everything that is not text, without its "<". The last branch is an unfinished last tag.
+_MARKUP = re.compile(
+    rf"""<( /[^>]*+>
+          | (?i:script)(?=[\s/>]) {_TAG_REST} .*? (?: </(?i:script)(?=[\s/>])[^>]*+> | \Z )
+          | (?i:style)(?=[\s/>]) {_TAG_REST} .*? (?: </(?i:style)(?=[\s/>])[^>]*+> | \Z )
+          | [a-zA-Z] {_TAG_REST}
+          | !-- .*? (?: --> | \Z )
+          | [!?] [^>]*+ >
+          | [a-zA-Z/!?] .*+ | \Z )""",
+    re.VERBOSE | re.DOTALL | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_TAG = re.compile(rf"(/?) ([a-zA-Z][^\s/>]*+) ({_TAG_REST})", re.VERBOSE | re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 
 
-def _attribute(tag_body: str, wanted: str) -> str | None:
-    for name, *spellings in reversed(_ATTRIBUTE.findall(tag_body)):
-        if name.lower() == wanted:
-            return unescape("".join(spellings))
-    return None
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A character reference of thousands of digits, which stays as it is written.
+        return text
 
 
-def _has_classes(tag_body: str, classes: str) -> bool:
-    wanted, found = classes.split(), (_attribute(tag_body, "class") or "").split()
-    return wanted[0] in found if len(wanted) == 1 else wanted == found
+def _joined(texts: list[str]) -> str:
+    plain = "".join(map(str.strip, texts))
+    return "".join(map(str.strip, map(_decode, texts))) if "&" in plain else plain
 
 
-class _Page:
-    """A page as a flat list of tokens, each a text and the markup that follows it.
+# A tag's name, whether it is an end tag, its attributes and the selectors that accept it.
+_Tag = tuple[str, bool, dict[str, str], Sequence[Selector]]
+_NOT_A_TAG: _Tag = ("", False, {}, ())
 
-    An element is the position of its start tag, and ``ends`` gives the position at which it
-    closes: its own or an ancestor's end tag, or the end of the page.
-    """
 
-    ROOT = -1
+class RowCutter:
+    """Cuts pages into the rows of a ``layout``. No page, however broken, makes it raise.
+
+    Pages of a site repeat the same few tags, so it remembers every tag that it has read. Use
+    one for a batch of pages, and then let it go.
+    """
 
-    def __init__(self, html: str):
-        self.tokens = _TEXT_THEN_MARKUP.findall(html)
-        self.ends: dict[int, int] = {}
-        self._by_tag: dict[str, list[int]] = {}
-        self._by_selector: dict[Selector, list[int]] = {}
-        unclosed, depth = [], Counter()
-        for position, (_, _, is_end, tag, _) in enumerate(self.tokens):
-            tag = tag.lower()
+    def __init__(self, layout: Layout):
+        self._layout = layout
+        beginnings = {f.path[: n + 1] for f in layout.fields for n in range(len(f.path))}
+        self._paths = sorted(beginnings, key=len)
+        self._selectors = {layout.container, layout.row, *(path[-1] for path in beginnings)}
+        self._tag = cache(self._read_tag)
+
+    def _read_tag(self, markup: str) -> _Tag:
+        if not (parts := _TAG.fullmatch(markup)):
+            return _NOT_A_TAG
+        name = parts[2].lower()
+        if parts[1]:
+            return name, True, {}, ()
+        attributes = {
+            key.lower(): _decode(double_quoted or single_quoted or bare)
+            for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(parts[3])
+        }
+        classes = attributes.get("class", "").split()
+        selectors = [s for s in self._selectors if s.tag == name and s.accepts(classes)]
+        return name, False, attributes, selectors
+
+    def _elements(self, tags: list[_Tag]) -> tuple[dict[Selector, list[int]], list[int]]:
+        """The positions of each selector's start tags, and for each position where it closes.
+
+        An element closes at its own or an ancestor's end tag, or else at the end of the page.
+        """
+        starts: dict[Selector, list[int]] = {selector: [] for selector in self._selectors}
+        ends = [len(tags)] * len(tags)
+        unclosed: list[tuple[str, int]] = []
+        depth: dict[str, int] = defaultdict(int)
+        for position, (name, is_end, _, selected_by) in enumerate(tags):
             if is_end:
-                closed = None if depth[tag] else tag
-                while closed != tag:
-                    closed, element = unclosed.pop()
+                closed = None if depth[name] else name
+                while closed != name:
+                    closed, start = unclosed.pop()
                     depth[closed] -= 1
-                    self.ends[element] = position
-            elif tag:
-                self._by_tag.setdefault(tag, []).append(position)
-                if tag in _VOID:
-                    self.ends[position] = position
-                else:
-                    unclosed.append((tag, position))
-                    depth[tag] += 1
-        for _, element in [(None, self.ROOT), *unclosed]:
-            self.ends[element] = len(self.tokens)
-
-    def _matching(self, selector: Selector) -> list[int]:
-        if selector not in self._by_selector:
-            elements = self._by_tag.get(selector.tag, [])
-            if selector.classes:
-                bodies = {self.tokens[element][-1] for element in elements}
-                fitting = {body for body in bodies if _has_classes(body, selector.classes)}
-                elements = [element for element in elements if self.tokens[element][-1] in fitting]
-            self._by_selector[selector] = elements
-        return self._by_selector[selector]
-
-    def find_all(self, parent: int, selector: Selector) -> list[int]:
-        elements = self._matching(selector)
-        return elements[bisect_right(elements, parent) : bisect_right(elements, self.ends[parent])]
-
-    def find(self, element: int, path: tuple[Selector, ...]) -> int | None:
-        for selector in path:
-            elements = self._matching(selector)
-            following = bisect_right(elements, element)
-            if following == len(elements) or elements[following] > self.ends[element]:
+                    ends[start] = position
+                continue
+            for selector in selected_by:
+                starts[selector].append(position)
+            if name in _VOID:
+                ends[position] = position
+            elif name:
+                unclosed.append((name, position))
+                depth[name] += 1
+        return starts, ends
+
+    def cut(self, html: str) -> list[tuple[str | None, ...]]:
+        """The field values of each row, in document order: None if absent, '' if empty."""
+        pieces = _MARKUP.split(html)
+        tags, text_after = list(map(self._tag, pieces[1::2])), pieces[2::2]
+        starts, ends = self._elements(tags)
+        if not starts[self._layout.container]:
+            return []
+        container = starts[self._layout.container][0]
+        rows = [row for row in starts[self._layout.row] if container < row < ends[container]]
+
+        def first_inside(parent: int | None, candidates: list[int]) -> int | None:
+            if parent is None or (following := bisect_right(candidates, parent)) == len(candidates):
                 return None
-            element = elements[following]
-        return element
-
-    def read(self, row: int, field: Field) -> str | None:
-        element = self.find(row, field.path)
-        if element is None:
-            return None
-        if field.attribute:
-            return _attribute(self.tokens[element][-1], field.attribute)
-        inside = self.tokens[element + 1 : self.ends[element] + 1]
-        return "".join([unescape(token[0]).strip() for token in inside])
+            return candidates[following] if candidates[following] < ends[parent] else None
 
-
-def cut_rows(html: str, layout: Layout) -> list[tuple[str | None, ...]]:
-    """The field values of each row, in document order: None if absent, '' if empty.
-
-    Decoding refuses character references of thousands of digits. A row that holds one keeps
-    its place but has no values.
-    """
-    page = _Page(html)
-
-    def values(row: int) -> tuple[str | None, ...]:
-        try:
-            return tuple([page.read(row, field) for field in layout.fields])
-        except ValueError:
-            return (None,) * len(layout.fields)
-
-    try:
-        container = page.find(page.ROOT, (layout.container,))
-        rows = [] if container is None else page.find_all(container, layout.row)
-    except ValueError:
-        return []
-    return [values(row) for row in rows]
+        def value(element: int | None, attribute: str | None) -> str | None:
+            if element is None:
+                return None
+            if attribute:
+                _, _, attributes, _ = tags[element]
+                return attributes.get(attribute)
+            return _joined(text_after[element : ends[element]])
+
+        reached = {(): rows}
+        for path in self._paths:
+            reached[path] = list(map(first_inside, reached[path[:-1]], repeat(starts[path[-1]])))
+        columns = [map(value, reached[f.path], repeat(f.attribute)) for f in self._layout.fields]
+        return list(zip(*columns, strict=True))
