@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexharvest.functions.text import lower
+from lexharvest.functions.text import words
 from lexharvest.operators.extraction import DECREE, RESOLUTION
 from lexharvest.schemas import DEFAULT_COMPONENT, TIMESTAMP
 from lexharvest.workspace import checkpoint
@@ -18,11 +18,6 @@ from lexharvest.workspace import checkpoint
 VOCABULARY_SIZE = 1 << 18
 
 
-def words(text: Column | str) -> Column:
-    """The lower-cased runs of letters in a whole text."""
-    return F.regexp_extract_all(lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
-
-
 def _role(test_from: str) -> Column:
     is_old = F.col("created_at") < F.lit(test_from).cast(TIMESTAMP)
     return F.when(F.col("label").isNull(), "unlabelled").when(is_old, "train").otherwise("test")

@@ -66,6 +66,11 @@ class Batch:
         return cls(spark.read.parquet(f"{folder}/records"), order, ValidationMetrics(**saved))
 
 
+def only_entity(records: DataFrame, entity: str | None) -> DataFrame:
+    """One entity's share of mixed records. Case and padding matter, and null is no entity."""
+    return records.where(F.col("entity") == F.lit(entity))
+
+
 def validate_batch(records: DataFrame, rules: RuleSet, order: Sequence[str]) -> Batch:
     """Validate ``records``, count the results and save the valid ones, all in one pass.
 

@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 REGULATIONS = "regulations"
 COMPONENTS = "components"
+REPORTS = (REGULATIONS, COMPONENTS)
 
 # How many of the most frequent kinds of attachment the log of an export names.
 LOGGED_GTYPES = 20
@@ -99,7 +100,7 @@ def export(
     store: Store,
     folder: str,
     limit: int | None = None,
-    which: Collection[str] = (REGULATIONS, COMPONENTS),
+    which: Collection[str] = REPORTS,
     single_file: bool = False,
 ) -> dict[str, Export]:
     """Write the chosen reports into ``folder``, each under the same ``limit``.
@@ -107,7 +108,7 @@ def export(
     The link report is an addition to the regulation report. If it fails after that one was
     written, the failure is logged and the result lacks it. Any other failure is raised.
     """
-    if unknown := set(which) - {REGULATIONS, COMPONENTS}:
+    if unknown := set(which) - set(REPORTS):
         raise ValueError(f"unknown reports: {sorted(unknown)}")
     done = {}
     if REGULATIONS in which:

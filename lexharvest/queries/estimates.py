@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexharvest.operators import estimates, learning
+from lexharvest.operators import estimates, learning, topics
 from lexharvest.queries.inputs import stored_tables, valid_records
 from lexharvest.rules import load_rules
-from lexharvest.sources.tables import read_table
+from lexharvest.sources.tables import read_table, spread
 
 # Models learn from documents published before this day, and are judged on the later ones.
 HELD_OUT_FROM = "2024-01-01"
@@ -43,10 +43,16 @@ def sampled_validation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_document_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type code that each summary suggests, as a second opinion on the keyword rules."""
-    regulations = read_table(spark, data_dir, "regulations")
+    regulations = spread(read_table(spark, data_dir, "regulations"))
     return learning.predict_document_types(regulations, HELD_OUT_FROM)
 
 
 def learn_component_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject that each summary suggests, learnt from the links that editors made."""
-    return learning.suggest_subjects(*stored_tables(spark, data_dir), HELD_OUT_FROM)
+    regulations, links = stored_tables(spark, data_dir)
+    return learning.suggest_subjects(spread(regulations), links, HELD_OUT_FROM)
+
+
+def summary_topics(spark: SparkSession, data_dir: str, count: int = 12) -> DataFrame:
+    """Subject groups found in the summaries without labels: candidates for classification codes."""
+    return topics.discover_topics(spread(read_table(spark, data_dir, "regulations")), count)

@@ -9,8 +9,13 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split the partition of a hot join key even if a later step must shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Answer the store's highest id from Parquet footers.
-    "spark.sql.parquet.aggregatePushdown": "true",
+    # Streaming state never expires, so keep it on disk rather than in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One load generates more classes than the default cache holds, and streams repeat it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark delete checkpoints that no DataFrame uses any more; streams make many.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning small batches.

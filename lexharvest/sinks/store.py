@@ -5,6 +5,7 @@ A store takes one writer at a time. Rows are only ever appended, and ids only ev
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -66,8 +67,30 @@ class Store:
         self.links.create()
 
 
+class _SparkTable(ABC):
+    """A table whose ids are given out here: without gaps, counting on from the highest."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """See ``Table.read``."""
+
+    @abstractmethod
+    def append(self, rows: DataFrame) -> None:
+        """Append ``rows`` by column name, as they are. They appear only if the job succeeds."""
+
+    def last_id(self) -> int:
+        return self.read().agg(F.max("id")).first()[0] or 0
+
+    def insert(self, rows: DataFrame, order: Order) -> Inserted:
+        after = self.last_id()
+        numbered = number_rows(rows, order, "id", after)
+        if numbered.total:
+            self.append(numbered.rows)
+        return Inserted(self, after, after + numbered.total, numbered.total)
+
+
 @dataclass(frozen=True)
-class ParquetTable:
+class ParquetTable(_SparkTable):
     """A folder of Parquet files.
 
     Attributes:
@@ -100,19 +123,42 @@ class ParquetTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def last_id(self) -> int:
-        return self.read().agg(F.max("id")).first()[0] or 0
-
     def append(self, rows: DataFrame) -> None:
-        """Append ``rows`` by column name, as they are. Files appear only if the job succeeds."""
         conform(rows, self.schema).write.mode("append").parquet(self.path)
 
-    def insert(self, rows: DataFrame, order: Order) -> Inserted:
-        after = self.last_id()
-        numbered = number_rows(rows, order, "id", after)
-        if numbered.total:
-            self.append(numbered.rows)
-        return Inserted(self, after, after + numbered.total, numbered.total)
+
+@dataclass(frozen=True)
+class CatalogTable(_SparkTable):
+    """A named table in the session's catalog, in any format that the catalog supports."""
+
+    spark: SparkSession
+    name: str
+    schema: T.StructType
+    format: str = "parquet"
+
+    def create(self) -> None:
+        if not self.spark.catalog.tableExists(self.name):
+            self.spark.catalog.createTable(self.name, source=self.format, schema=self.schema)
+
+    def read(self) -> DataFrame:
+        if not self.spark.catalog.tableExists(self.name):
+            return empty_table(self.spark, self.schema)
+        # A catalog table is refreshed by every append, so its present extent is spelled out.
+        rows = conform(self.spark.table(self.name), self.schema)
+        return rows.where(F.col("id") <= F.lit(rows.agg(F.max("id")).first()[0]))
+
+    def append(self, rows: DataFrame) -> None:
+        by_position = conform(rows, self.spark.table(self.name).schema)
+        by_position.write.insertInto(self.name)
+        self.spark.catalog.refreshTable(self.name)
+
+
+def catalog_store(spark: SparkSession, database: str, table_format: str = "parquet") -> Store:
+    """The store in an existing ``database`` of the session's catalog."""
+    return Store(
+        CatalogTable(spark, f"{database}.regulations", REGULATIONS, table_format),
+        CatalogTable(spark, f"{database}.regulations_component", LINKS, table_format),
+    )
 
 
 def parquet_store(spark: SparkSession, folder: str, copy_of: str | None = None) -> Store:
