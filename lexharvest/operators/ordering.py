@@ -58,8 +58,9 @@ def first_rows(rows: DataFrame, order: Order, limit: int, name: str = "place") -
     """The first ``limit`` rows in ``order``, with their place from 1 in the column ``name``."""
     if limit > MAX_GATHERED_ROWS:
         return number_rows(rows, order, name).rows.where(F.col(name) <= limit)
-    # A sort with a limit yields one sorted partition, whose row ids are 0, 1, 2 and so on.
-    return rows.orderBy(*order).limit(limit).withColumn(name, F.monotonically_increasing_id() + 1)
+    # These few rows make a single block, whose row ids are 0, 1, 2 and so on.
+    block = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+    return block.withColumn(name, F.monotonically_increasing_id() + 1)
 
 
 def first_rows_per_group(

@@ -60,17 +60,16 @@ def compact(store: Store, folder: str) -> DataFrame:
     return removed
 
 
-def merge_summaries(batch: Batch, source: str, folder: str) -> tuple[Store, DataFrame]:
-    """Write the store in ``source`` anew in ``folder``, with the batch's revisions merged in.
+def merge_summaries(batch: Batch, store: Store, folder: str) -> DataFrame:
+    """Write ``store`` anew in ``folder``, with the batch's revisions merged in.
 
     The batch's order must start with the timestamp at which a record was received. A document's
     last record that fits the store wins. Stored rows older than it take its summary, if it has
-    one. Unstored documents are inserted and linked as by a load. Existing links are inherited.
+    one. Unstored documents are inserted and linked as by a load. Existing links stay as they are.
 
-    Returns the merged store, and the ``merge_action`` of each updated or inserted ``id``.
+    Returns the ``merge_action`` of each updated or inserted ``id``.
     """
-    spark = batch.records.sparkSession
-    regulations = parquet_store(spark, source).regulations.read()
+    regulations = store.regulations.read()
     received, *sequence = batch.order
     fitting = batch.records.where(~is_oversize()).withColumn("update_at", F.col(received))
     winners = checkpoint(per_document(fitting, batch.order, stored_keys(regulations), pick=F.max))
@@ -91,12 +90,11 @@ def merge_summaries(batch: Batch, source: str, folder: str) -> tuple[Store, Data
         }
     )
     save_table(revised.select(regulations.columns), table_path(folder, "regulations"))
+    save_table(store.links.read(), table_path(folder, "regulations_component"))
 
-    merged = Store(
-        parquet_store(spark, folder).regulations, parquet_store(spark, folder, copy_of=source).links
-    )
+    merged = parquet_store(regulations.sparkSession, folder)
     unstored = winners.where(F.col("stored_id").isNull())
     inserted = merged.regulations.insert(unstored, sequence).read_back()
     insert_links(inserted, merged)
     actions = updates.select("id", F.lit("updated")).union(inserted.select("id", F.lit("inserted")))
-    return merged, actions.toDF("id", "merge_action")
+    return actions.toDF("id", "merge_action")

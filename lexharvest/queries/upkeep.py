@@ -61,9 +61,10 @@ def upsert_changed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the batch into the store, revised summaries included, and show each row's fate."""
     order = ["received_at", "record_id"]
     batch = validate_batch(scraped_records(spark, data_dir), load_rules(), order)
-    merged, actions = maintenance.merge_summaries(batch, data_dir, new_folder(spark, "store"))
+    folder = new_folder(spark, "store")
+    actions = maintenance.merge_summaries(batch, parquet_store(spark, data_dir), folder)
     return (
-        merged.regulations.read()
+        read_table(spark, folder, "regulations")
         .join(actions, "id", "left")
         .fillna({"merge_action": "unchanged"})
         .select("id", "merge_action", "entity", "title", "summary", "update_at")

@@ -91,7 +91,7 @@ class LiveSites:
             .mapInArrow(
                 partial(download.download, transport=self.transport, timeout=self.timeout), schema
             )
-            .withColumn("page_id", F.xxhash64("run_id", "page_num"))
+            .withColumn("page_id", F.col("run_id") * MAX_PAGES + F.col("page_num"))
             .withColumn("fetched_at", F.localtimestamp())
         )
         # Saved at once, so that no later action or lost executor asks the sites again.

@@ -108,6 +108,9 @@ class Model:
             "records": self._records_of(run, asked_for(run)),
         }
 
+    def valid_records(self):
+        return self._valid
+
     def parse_listing_rows(self):
         return [row for page in self._pages for row in page["rows"]]
 
