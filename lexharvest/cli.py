@@ -40,7 +40,8 @@ _QUERY_MODULES = (
 _SHOWN_ROWS = 20
 
 
-def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of ``lexharvest.queries``, by name."""
     return {
         name: function
         for module in _QUERY_MODULES
@@ -119,7 +120,7 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    _deliver(_queries()[args.name](spark, args.data), args.output)
+    _deliver(ready_made_queries()[args.name](spark, args.data), args.output)
 
 
 # The options that several commands share.
@@ -145,7 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     options = command("ingest", _ingest, "--pages", "--agencies", "--store", "--rules", "--output")
-    options.add_argument("--gate", metavar="RUNS", help="load only these crawl runs, if they have news")
+    options.add_argument("--gate", metavar="RUNS", help="load only those of these runs with news")
 
     options = command("crawl", _crawl, "--agencies", "--store", "--rules", "--output")
     options.add_argument("--runs", required=True, help="Parquet crawl runs")
@@ -169,7 +170,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("repair", _repair, "--store", "--output")
 
     options = command("query", _query, "--output")
-    options.add_argument("name", choices=sorted(_queries()), metavar="name", help="%(choices)s")
+    names = sorted(ready_made_queries())
+    options.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     options.add_argument("--data", required=True, help="a folder of Parquet tables")
     return parser
 

@@ -39,13 +39,13 @@ def integrity_findings(regulations: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("first_id"), F.count("*").alias("uses"))
         .where(F.col("uses") > 1)
     )
+    repeats = lookup(complete, repeated_pairs, pair, "inner", spread_by=["id"])
+    parentless = lookup(links, parents.drop("id"), pair[:1], "left_anti", spread_by=["id"])
     problems = {
-        "orphan_link": links.where(parent_id.isNotNull()).join(
-            parents.select(parent_id), "regulations_id", "left_anti"
-        ),
+        "orphan_link": parentless.where(parent_id.isNotNull()),
         "null_parent": links.where(parent_id.isNull()),
         "null_component": links.where(F.col("components_id").isNull()),
-        "repeated_link": lookup(complete, repeated_pairs, pair, "inner").where("id > first_id"),
+        "repeated_link": repeats.where(F.col("id") > F.col("first_id")),
         "unlinked_parent": without_link(parents, links),
         "repeated_regulation_id": repeated_ids(parents),
         "repeated_link_id": repeated_ids(links),

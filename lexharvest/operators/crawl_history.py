@@ -28,9 +28,13 @@ def run_totals(page_summaries: DataFrame) -> DataFrame:
     pages = checkpoint(page_summaries)
     totals = pages.groupBy("run_id").agg(F.sum("records_kept").alias("run_total"))
     running = with_preceding(
-        pages, ["run_id"], ["page_num", "page_id"], running_total=(F.sum, "records_kept")
-    ).withColumn("running_total", F.coalesce("running_total", F.lit(0)) + F.col("records_kept"))
-    return lookup(running, totals, ["run_id"])
+        lookup(pages, totals, ["run_id"], spread_by=["page_id"]),
+        ["run_id"],
+        ["page_num", "page_id"],
+        earlier=(F.sum, "records_kept"),
+    )
+    running_total = F.coalesce("earlier", F.lit(0)) + F.col("records_kept")
+    return running.select(*pages.columns, running_total.alias("running_total"), "run_total")
 
 
 def layout_breaks(runs: DataFrame, page_summaries: DataFrame) -> DataFrame:
@@ -89,8 +93,8 @@ def sightings(valid: DataFrame) -> DataFrame:
 def listing_changes(runs: DataFrame, valid: DataFrame) -> DataFrame:
     """Per run, how many documents ``appeared``, ``stayed`` and ``vanished`` since the last.
 
-    Each record is counted towards its own run and towards the next, so the records are read
-    once and never joined to each other.
+    Each record is counted towards its own run and towards the next, so records are never
+    joined to each other.
     """
     ordered = with_preceding(
         runs.select(*RUN, "started_at"), ["entity"], RUN_ORDER, last=(F.max, F.struct(*RUN_ORDER))
@@ -103,9 +107,9 @@ def listing_changes(runs: DataFrame, valid: DataFrame) -> DataFrame:
     )
     is_own = F.col("run_id") == F.col("compared")
     now, before = F.col("now"), F.col("before")
+    seen = checkpoint(normalize_key(valid).select("run_id", *KEY).distinct())
     counts = (
-        normalize_key(valid)
-        .join(sides, RUN)
+        lookup(seen, sides.dropna(), RUN, "inner", spread_by=KEY)
         .groupBy("compared", *KEY)
         .agg(F.bool_or(is_own).alias("now"), F.bool_or(~is_own).alias("before"))
         .groupBy(F.col("compared").alias("run_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lexharvest.functions.dates import format_timestamp
 from lexharvest.functions.text import strip
 from lexharvest.operators.relational import lookup
+from lexharvest.workspace import checkpoint
 
 KEY = ("entity", "title", "created_at", "external_link")
 
@@ -80,7 +81,8 @@ def per_document(
     )
 
 
-def with_stored_id(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every record, with its key normalized and its key's lowest ``stored_id``, or null."""
+def with_stored_id(records: DataFrame, stored: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Each distinct record's ``ids`` and key, with the key's lowest ``stored_id``, or null."""
+    keys = checkpoint(normalize_key(records.select(*ids, *KEY)).distinct())
     lowest = stored.groupBy(*KEY).agg(F.min("stored_id").alias("stored_id"))
-    return lookup(normalize_key(records), lowest, KEY)
+    return lookup(keys, lowest, KEY, spread_by=ids)

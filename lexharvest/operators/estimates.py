@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexharvest.operators.documents import KEY, key_hash, normalize_key
-from lexharvest.operators.relational import lookup
+from lexharvest.operators.relational import frequent_values, lookup
 from lexharvest.operators.validation import count_results
 from lexharvest.rules import RuleSet
+from lexharvest.workspace import checkpoint
 
 
 def distinct_documents(valid: DataFrame, regulations: DataFrame, precision: int = 14) -> DataFrame:
@@ -81,9 +82,10 @@ class KeyFilter:
 
     def screen(self, valid: DataFrame, *keep: str) -> DataFrame:
         """Each distinct record's ``keep`` columns, and ``maybe_stored``: if false, it is new."""
-        probes = normalize_key(valid).select(*keep, *self._probe(self.size)).distinct()
+        probes = checkpoint(normalize_key(valid).select(*keep, *self._probe(self.size)).distinct())
         has_all_bits = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
-        return lookup(probes, self.words, ["word"]).select(*keep, has_all_bits.alias("maybe_stored"))
+        answered = lookup(probes, self.words, ["word"], spread_by=keep)
+        return answered.select(*keep, has_all_bits.alias("maybe_stored"))
 
 
 def discovery_lag(
@@ -108,18 +110,9 @@ def discovery_lag(
 
 
 def frequent_dates(valid: DataFrame, share: float = 0.002) -> DataFrame:
-    """Every ``created_at`` that has at least ``share`` of the rows, and none with under half that.
-
-    Each task sends one frequent-items sketch of fixed size, which miscounts by less than a
-    quarter of ``share``. The cut lies halfway between the two bounds.
-    """
-    reported, tracked = ceil(2 / share), ceil(20 / share)
-    top = F.call_function("approx_top_k", F.col("created_at"), F.lit(reported), F.lit(tracked))
-    return (
-        valid.agg(top.alias("top"), F.count("*").alias("total_rows"))
-        .select(F.inline("top").alias("created_at", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
-    )
+    """Every ``created_at`` of at least ``share`` of the rows, with its ``estimated_rows``."""
+    frequent = frequent_values(valid, F.col("created_at"), share)
+    return frequent.withColumnRenamed("value", "created_at")
 
 
 def sampled_invalid_rates(

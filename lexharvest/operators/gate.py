@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from lexharvest.functions.dates import lenient_timestamp
 from lexharvest.operators.documents import KEY, per_document, stored_keys
+from lexharvest.operators.extraction import PAGE_ORDER
 from lexharvest.operators.graph import reachable
 from lexharvest.operators.ordering import with_preceding
 from lexharvest.operators.relational import lookup
-from lexharvest.operators.validation import validate
+from lexharvest.operators.validation import coerce
 from lexharvest.rules import RuleSet
 from lexharvest.sources.sites import requested_pages
 from lexharvest.workspace import checkpoint
@@ -82,11 +83,11 @@ def check_runs(runs: DataFrame, dates: DataFrame, regulations: DataFrame) -> Dat
     )
 
 
-def requested_records(runs: DataFrame, records: DataFrame) -> DataFrame:
-    """The extracted records on pages that their run asked for."""
-    depths = runs.select(*RUN, requested_pages().alias("_pages"))
+def requested_records(runs: DataFrame, records: DataFrame, *carry: str) -> DataFrame:
+    """The records on pages that one of ``runs`` asked for, with the run's ``carry`` columns."""
+    depths = runs.select(*RUN, *carry, requested_pages().alias("_pages"))
     within = (F.col("page_num") >= 0) & (F.col("page_num") < F.col("_pages"))
-    return records.join(depths, RUN).where(within).drop("_pages")
+    return lookup(records, depths, RUN, "inner", PAGE_ORDER).where(within).drop("_pages")
 
 
 def record_dates(records: DataFrame) -> DataFrame:
@@ -94,13 +95,20 @@ def record_dates(records: DataFrame) -> DataFrame:
     return records.select(*RUN, "page_num", lenient_timestamp("created_at").alias("newest_seen"))
 
 
+def _sighted(records: DataFrame, rules: RuleSet) -> DataFrame:
+    """What the gate's analyses need of each record: its place, dates, key and validity, saved."""
+    dated = records.withColumn("newest_seen", lenient_timestamp("created_at"))
+    columns = ["run_id", "page_num", *PAGE_ORDER, *KEY, "newest_seen", "is_valid"]
+    return checkpoint(coerce(dated, rules, flag="is_valid").select(columns))
+
+
 def missed_documents(
     runs: DataFrame, records: DataFrame, regulations: DataFrame, rules: RuleSet
 ) -> DataFrame:
     """The valid, unstored documents that only shut runs saw: same-day and back-dated ones."""
-    seen = checkpoint(requested_records(runs, records))
-    verdicts = check_runs(runs, record_dates(seen), regulations)
-    judged = validate(seen, rules).join(verdicts.select(*RUN, "mark", "content_check"), RUN)
+    seen = _sighted(records, rules)
+    verdicts = check_runs(runs, seen, regulations)
+    judged = requested_records(verdicts, seen.where("is_valid"), "mark", "content_check")
     documents = per_document(
         judged,
         stored=stored_keys(regulations),
@@ -122,10 +130,10 @@ def replay_runs(
     Once the runs that move the mark are known, the marks are a running maximum, and a document
     is inserted by the first open run that saw it.
     """
-    seen = checkpoint(requested_records(runs, records))
-    valid = validate(seen, rules)
+    seen = _sighted(records, rules)
+    valid = requested_records(runs, seen.where("is_valid"))
     reaches = valid.groupBy(RUN).agg(F.max("created_at").alias("reach"))
-    steps = checkpoint(check_runs(runs, record_dates(seen), regulations).join(reaches, RUN, "left"))
+    steps = checkpoint(check_runs(runs, seen, regulations).join(reaches, RUN, "left"))
 
     movers = _runs_that_move_the_mark(steps).withColumn("_moves", F.lit(True))
     moved_to = F.when(F.col("_moves"), F.col("reach"))
@@ -136,15 +144,16 @@ def replay_runs(
     verdicts = timeline.select(
         *RUN,
         "started_at",
+        "num_pages",
         mark_before.alias("mark_before"),
         content_check(mark_before).alias("content_check"),
         F.greatest(mark_before, moved_to).alias("mark_after"),
     )
 
-    open_runs = verdicts.where(F.col("content_check") != SHUT).select(*RUN_ORDER)
-    loaded = valid.select("run_id", *KEY).join(open_runs, "run_id")
+    open_runs = verdicts.where(F.col("content_check") != SHUT)
+    loaded = requested_records(open_runs, seen.where("is_valid"), "started_at")
     inserted = (
-        per_document(loaded, RUN_ORDER, stored_keys(regulations))
+        per_document(loaded.select(*KEY, *RUN_ORDER), RUN_ORDER, stored_keys(regulations))
         .where(F.col("stored_id").isNull())
         .groupBy("run_id")
         .agg(F.count("*").alias("records_inserted"))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexharvest.operators.relational import lookup
 from lexharvest.workspace import save_table
 
 
@@ -16,29 +17,20 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
     In every pass a node takes over its current ancestor's ancestor, which doubles its reach.
     Roots have no row in the input, and get none.
     """
-    paths = save_table(
-        parents.select(
+    is_settled = F.col("settled")
+    first_step = [F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("settled")]
+    front = save_table(parents.select("node", F.col("parent").alias("root"), *first_step))
+    finished = front.limit(0)
+    while not (climbing := front.where(~is_settled)).isEmpty():
+        onward = finished.union(front).toDF("root", "next_root", "next_hops", "next_settled")
+        extended = lookup(climbing, onward, ["root"], spread_by=["node"]).select(
             "node",
-            F.col("parent").alias("root"),
-            F.lit(1).cast("bigint").alias("hops"),
-            F.lit(False).alias("settled"),
+            F.coalesce("next_root", "root").alias("root"),
+            (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
+            F.coalesce("next_settled", F.lit(True)).alias("settled"),
         )
-    )
-    settled = F.col("settled")
-    while not paths.where(~settled).isEmpty():
-        onward = paths.toDF("root", "next_root", "next_hops", "next_settled")
-        extended = (
-            paths.where(~settled)
-            .join(onward, "root", "left")
-            .select(
-                "node",
-                F.coalesce("next_root", "root").alias("root"),
-                (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-                F.coalesce("next_settled", F.lit(True)).alias("settled"),
-            )
-        )
-        paths = save_table(paths.where(settled).unionByName(extended))
-    return paths.drop("settled")
+        finished, front = finished.union(front.where(is_settled)), save_table(extended)
+    return finished.union(front).drop("settled")
 
 
 def reachable(starts: DataFrame, steps: DataFrame) -> DataFrame:
@@ -69,7 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return save_table(oriented.where(F.col("high") != F.col("low")).distinct())
 
     edges, passes = between_different(edges), []
-    while not passes or not edges.isEmpty():
+    while not edges.isEmpty():
         hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
         roots = follow_to_root(hooks).select("node", "root")
         passes.append(roots)
@@ -78,6 +70,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(roots.toDF("low", "low_root"), "low", "left")
             .select("high_root", F.coalesce("low_root", "low").alias("low_root"))
         )
-    if len(passes) == 1:
-        return passes[0]
-    return follow_to_root(reduce(DataFrame.union, passes).toDF("node", "parent")).drop("hops")
+    forest = reduce(DataFrame.union, passes, edges)
+    if len(passes) <= 1:
+        return forest.toDF("node", "root")
+    return follow_to_root(forest.toDF("node", "parent")).drop("hops")

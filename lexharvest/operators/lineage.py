@@ -19,8 +19,10 @@ def identity_clusters(regulations: DataFrame) -> DataFrame:
     """Each row's ``cluster_id`` and ``cluster_size``, where a cluster is one real document.
 
     Two rows of an entity belong together if they share a link, or both title and date, and so
-    do all rows connected through such pairs. The cluster's id is its lowest. Each row gets one
-    edge per trait, to the trait's first row, so a trait shared by millions makes no pairs.
+    do all rows connected through such pairs. The cluster's id is its lowest.
+
+    The graph has a node for each shared trait, named after its first row, and each row is an
+    edge between its two traits. So a trait that millions of rows share is still a single node.
     """
     link, title, date = F.col("external_link"), strip("title"), F.col("created_at")
     by_link = F.struct(link.alias("text"), F.lit(None).alias("date"))
@@ -37,10 +39,21 @@ def identity_clusters(regulations: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("first_id"), F.count("*").alias("uses"))
         .where(F.col("uses") > 1)
     )
-    members = connected_components(lookup(traits, shared, trait, "inner").select("id", "first_id"))
-    sizes = members.groupBy("root").agg((F.count("*") + 1).alias("cluster_size"))
-    clustered = lookup(members, sizes, ["root"]).unionByName(sizes.withColumn("node", sizes.root))
-    return regulations.join(clustered, F.col("id") == F.col("node"), "left").select(
+    bridges = checkpoint(
+        lookup(traits, shared, trait, "inner", spread_by=["id"])
+        .groupBy("id")
+        .agg(F.min("first_id").alias("node"), F.max("first_id").alias("other_node"))
+    )
+    roots = connected_components(bridges.select("node", "other_node"))
+    groups = (
+        bridges.groupBy("node")
+        .count()
+        .join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    sizes = groups.groupBy("root").agg(F.sum("count").alias("cluster_size"))
+    clustered = lookup(bridges, lookup(groups, sizes, ["root"]), ["node"], spread_by=["id"])
+    return regulations.join(clustered, "id", "left").select(
         "id",
         F.coalesce("root", "id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
@@ -58,12 +71,13 @@ def amendments(regulations: DataFrame) -> DataFrame:
     columns = ["id", "entity", "created_at"]
     cited = dated.select(*columns, F.regexp_extract(lower("summary"), CITATION, 1).alias("name"))
     citations = checkpoint(keep_where(cited, F.col("name") != ""))
-    titled = dated.select(*columns, lower(strip("title")).alias("name"), F.col("id").alias("bearer"))
     group = ["entity", "name"]
-    bearers = lookup(titled, citations.select(group).distinct(), group, "left_semi")
+    titled = dated.select(*columns, lower(strip("title")).alias("name"))
+    wanted = citations.select(group).distinct()
+    bearers = lookup(titled, wanted, group, "left_semi", spread_by=["id"])
     # On the same date citations come first, as only strictly older rows can be amended.
     timeline = with_preceding(
-        citations.unionByName(bearers, allowMissingColumns=True),
+        citations.unionByName(bearers.withColumn("bearer", F.col("id")), allowMissingColumns=True),
         group,
         ["created_at", F.asc_nulls_first("bearer"), "id"],
         amends_id=(F.min, "bearer"),

@@ -7,14 +7,13 @@ only one subtotal per block is carried across.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexharvest.operators.relational import lookup
+from lexharvest.operators.relational import array_of, lookup
 from lexharvest.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -49,8 +48,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Num
     for block, first_position, size in sizes:
         shifts[block] = after + total + 1 - first_position
         total += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_block")]
-    numbered = blocks.withColumn(name, F.col("_position") + shift)
+    numbered = blocks.withColumn(name, F.col("_position") + array_of(shifts)[F.col("_block")])
     return Numbered(numbered.drop("_block", "_position"), total)
 
 

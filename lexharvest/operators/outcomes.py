@@ -27,6 +27,9 @@ STORED_DUPLICATE = "stored_duplicate"
 BATCH_DUPLICATE = "batch_duplicate"
 REFUSED = "refused"
 
+# The most entities that are spelled out in a filter.
+MAX_LISTED_ENTITIES = 200
+
 
 def label_outcomes(records: DataFrame, regulations: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each record's ``outcome``, and the lowest ``stored_id`` of its key.
@@ -43,17 +46,22 @@ def label_outcomes(records: DataFrame, regulations: DataFrame, order: Sequence[s
         .when(F.col("_row") == F.col("_first_row"), NEW)
         .otherwise(BATCH_DUPLICATE)
     )
-    return lookup(rows, firsts, KEY).select(*records.columns, outcome.alias("outcome"), "stored_id")
+    matched = lookup(rows, firsts, KEY, spread_by=["_row"])
+    return matched.select(*records.columns, outcome.alias("outcome"), "stored_id")
 
 
 def insertable(documents: DataFrame) -> DataFrame:
     """The unstored rows of ``per_document``, less every entity that has an oversize one.
 
-    Reads ``documents`` twice, so they should be checkpointed.
+    Reads ``documents`` more than once, so they should be checkpointed. Usually few entities are
+    refused, and then a filter does the work of a join.
     """
     unstored = documents.where(F.col("stored_id").isNull())
     refused = unstored.where(is_oversize()).select("entity").distinct()
-    return lookup(unstored, refused, ["entity"], "left_anti")
+    names = [row.entity for row in refused.take(MAX_LISTED_ENTITIES + 1)]
+    if len(names) > MAX_LISTED_ENTITIES or None in names:
+        return lookup(unstored, refused, ["entity"], "left_anti", spread_by=KEY)
+    return unstored.where(F.col("entity").isNull() | ~F.col("entity").isin(names))
 
 
 def load_stats(documents: DataFrame, regulations: DataFrame) -> DataFrame:

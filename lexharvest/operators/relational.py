@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 # The most 8-byte key hashes that are ever broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A key with fewer rows is never worth spreading.
+MIN_HOT_ROWS = 1000
+
 
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """``where`` for a condition on columns that were costly to compute.
@@ -22,12 +27,58 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.select("*", verdict.alias("_kept")).drop("_kept")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, to a ``table`` with one row per key.
+def array_of(numbers: Sequence[int]) -> Column:
+    """A constant ``array<bigint>``, sent to the JVM in one call rather than one per element."""
+    return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")
+
+
+def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
+    """Every non-null ``value`` in at least ``share`` of the rows, and none in under half that.
+
+    Also gives its ``estimated_rows`` and the exact ``total_rows``. Each task sends one sketch of
+    fixed size, which miscounts by less than a quarter of ``share``; the cut lies in between.
+    """
+    reported, tracked = ceil(2 / share), ceil(20 / share)
+    top = F.call_function("approx_top_k", value, F.lit(reported), F.lit(tracked))
+    return (
+        rows.agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .select(F.inline("top").alias("value", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
+    )
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
+    """Hashes of the keys that would fill a task by themselves; at most about 1,300 of them."""
+    frequent = frequent_values(rows, F.xxhash64(*on), share=1 / min(tasks, 1000))
+    return [row.value for row in frequent.collect() if row.estimated_rows >= MIN_HOT_ROWS]
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Join ``rows``, in which a key may be very frequent, to a ``table`` in which none is.
 
     Null equals null. The null-safe condition also gives an aggregated ``table`` a shuffle of
-    its own, which adaptive execution needs in order to split a hot key over many tasks.
+    its own, which adaptive execution needs in order to split an oversized partition.
+
+    Args:
+        spread_by: columns that differ among the rows of a key. If given, hot keys are found in
+            a first pass over ``rows``, and their rows are dealt out to all tasks, each of which
+            gets a copy of the key's entry. Adaptive execution alone goes by compressed size,
+            and copies of one key compress to almost nothing.
     """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if spread_by and (hot := _hot_keys(rows, on, tasks)):
+        # Both sides must hash a key alike, and a hash depends on the type.
+        key = [F.col(name).cast(rows.schema[name].dataType) for name in on]
+        salts = F.when(F.array_contains(array_of(hot), F.xxhash64(*key)), 4 * tasks).otherwise(1)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return lookup(rows, table, [*on, "_salt"], how).drop("_salt")
     aliases = {name: f"_matched_{name}" for name in on}
     same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

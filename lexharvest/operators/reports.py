@@ -10,9 +10,9 @@ from lexharvest.functions.values import as_text
 from lexharvest.operators.documents import KEY, per_document
 from lexharvest.operators.extraction import DECREE, RESOLUTION
 from lexharvest.operators.ordering import first_rows, first_rows_per_group, number_rows
-from lexharvest.operators.relational import prefilter, with_totals
+from lexharvest.operators.relational import lookup, prefilter, with_totals
 from lexharvest.schemas import BOOLEAN
-from lexharvest.workspace import checkpoint
+from lexharvest.workspace import checkpoint_counted
 
 # What reports show in place of a null summary and a null link.
 NO_SUMMARY = "[Sin resumen]"
@@ -34,7 +34,8 @@ def links_with_parent(regulations: DataFrame, links: DataFrame) -> DataFrame:
     parents = regulations.select(
         F.col("id").alias("regulations_id"), "title", "entity", "created_at"
     )
-    return links.join(parents, "regulations_id")
+    claimed = links.where(F.col("regulations_id").isNotNull())
+    return lookup(claimed, parents, ["regulations_id"], "inner", spread_by=["id"])
 
 
 def latest_links(regulations: DataFrame, links: DataFrame, limit: int = 10) -> DataFrame:
@@ -47,8 +48,8 @@ def latest_links(regulations: DataFrame, links: DataFrame, limit: int = 10) -> D
     recent = first_rows(links, order, margin).drop("place")
     wanted = recent.select(F.col("regulations_id").alias("id"))
     joined = links_with_parent(prefilter(regulations, wanted, ["id"], margin), recent)
-    latest = checkpoint(first_rows(joined, order, limit))
-    if latest.count() == limit:
+    latest, found = checkpoint_counted(first_rows(joined, order, limit))
+    if found == limit:
         return latest
     return first_rows(links_with_parent(regulations, links), order, limit)
 

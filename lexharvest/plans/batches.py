@@ -15,7 +15,7 @@ from lexharvest.operators.validation import Assessment, findings, validate
 from lexharvest.rules import RuleSet
 from lexharvest.schemas import RECORD, RECORD_FIELDS, conform
 from lexharvest.sinks.store import ParquetTable
-from lexharvest.workspace import checkpoint, save_table
+from lexharvest.workspace import checkpoint, checkpoint_counted, save_table
 
 log = logging.getLogger(__name__)
 
@@ -120,7 +120,9 @@ def quarantine_oversize(batch: Batch, path: str) -> Batch:
         .distinct()
     )
     quarantine = ParquetTable(oversize.sparkSession, path, oversize.schema)
-    unseen = checkpoint(oversize.join(quarantine.read(), list(batch.order), "left_anti"))
-    if not unseen.isEmpty():
+    not_yet_kept = oversize.join(quarantine.read(), list(batch.order), "left_anti")
+    unseen, total = checkpoint_counted(not_yet_kept)
+    if total:
         quarantine.append(unseen)
+        log.info("set %d oversize records aside in %s", total, path)
     return replace(batch, records=batch.records.where(~is_oversize()))

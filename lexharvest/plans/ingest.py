@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexharvest.operators import gate
@@ -24,7 +24,7 @@ from lexharvest.rules import RuleSet
 from lexharvest.schemas import RECORD_FIELDS
 from lexharvest.sinks.store import Store
 from lexharvest.sources.sites import Sites, fetch_pages
-from lexharvest.workspace import checkpoint
+from lexharvest.workspace import checkpoint, checkpoint_counted
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +33,9 @@ def extract(
     pages: DataFrame, agencies: DataFrame, settings: ExtractionSettings = DEFAULT_EXTRACTION
 ) -> DataFrame:
     """The extraction stage by itself: save the pages' records, and log how many they are."""
-    observation = Observation()
     records = extract_records(pages, agencies, settings).select(*PAGE_ORDER, *RECORD_FIELDS)
-    saved = checkpoint(records.observe(observation, F.count("*").alias("records")))
-    log.info("extracted %d records", observation.get["records"])
+    saved, total = checkpoint_counted(records)
+    log.info("extracted %d records", total)
     return saved
 
 
@@ -46,15 +45,17 @@ def ingest(
     rules: RuleSet,
     store: Store,
     settings: ExtractionSettings = DEFAULT_EXTRACTION,
+    complete_links: bool = True,
 ) -> LoadResult:
     """The main job: append the unseen, valid regulations on ``pages`` to ``store``.
 
     It can be run again after a failure at any point: it adds only the rows and links that are
-    still missing.
+    still missing. A caller that knows this to be the first attempt can turn ``complete_links``
+    off, which saves reading the link table.
     """
     batch = validate_batch(extract_records(pages, agencies, settings), rules, PAGE_ORDER)
     log.info("extracted %d records", batch.metrics.total_input_rows)
-    return load(batch, store, complete_links=True)
+    return load(batch, store, complete_links)
 
 
 def gated_ingest(
@@ -69,14 +70,14 @@ def gated_ingest(
 
     Returns every run's ``content_check``, ``records_scraped`` and ``records_inserted``.
     """
-    records = extract_records(pages, agencies, settings)
-    seen = checkpoint(gate.requested_records(runs, records))
-    checked = gate.check_runs(runs, gate.record_dates(seen), store.regulations.read())
-    verdicts = checkpoint(checked.select(*RUN, "content_check"))
-    admitted = seen.join(verdicts.where(F.col("content_check") != gate.SHUT), RUN, "left_semi")
+    records = checkpoint(extract_records(pages, agencies, settings))
+    checked = gate.check_runs(runs, gate.record_dates(records), store.regulations.read())
+    verdicts = checkpoint(checked.select(*RUN, "num_pages", "content_check"))
+    admitted = gate.requested_records(verdicts.where(F.col("content_check") != gate.SHUT), records)
     batch = validate_batch(admitted, rules, [*PAGE_ORDER, "run_id"])
-    inserted = load(batch, store, complete_links=True).plan.insertable()
-    return _with_run_counts(verdicts, records_scraped=admitted, records_inserted=inserted)
+    inserted = load(batch, store, complete_links=True).plan.insertable
+    counted = _with_run_counts(verdicts, records_scraped=admitted, records_inserted=inserted)
+    return counted.drop("num_pages")
 
 
 def crawl_and_ingest(
@@ -94,7 +95,8 @@ def crawl_and_ingest(
     """
     fetched = fetch_pages(runs, agencies, sites)
     order = [*RUN_ORDER, "page_num", "row_num"]
-    records = checkpoint(extract_records(fetched, agencies, settings).select(*order, *RECORD_FIELDS))
+    extracted = extract_records(fetched, agencies, settings)
+    records = checkpoint(extracted.select(*order, *RECORD_FIELDS))
     plan = load(validate_batch(records, rules, order), store, complete_links=True).plan
 
     counted = _with_run_counts(
@@ -131,7 +133,7 @@ def _with_run_counts(runs: DataFrame, **tables: DataFrame) -> DataFrame:
 def _outcomes_per_run(plan: LoadPlan) -> DataFrame:
     """Split the outcome of a load of many runs by run. What one inserts, later ones find stored."""
     seen = normalize_key(plan.batch.records).groupBy("run_id", *KEY).count()
-    inserted = plan.insertable().select(*KEY, F.col("run_id").alias("inserted_by"))
+    inserted = plan.insertable.select(*KEY, F.col("run_id").alias("inserted_by"))
     stored = plan.documents.where(F.col("stored_id").isNotNull()).select(*KEY, "stored_id")
     fates = stored.unionByName(inserted, allowMissingColumns=True)
     copies, run = F.col("count"), F.col("run_id")

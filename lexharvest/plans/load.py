@@ -5,22 +5,29 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lexharvest.operators.audit import without_link
 from lexharvest.operators.documents import KEY, normalize_key, per_document, stored_keys
+from lexharvest.operators.limits import is_oversize
+from lexharvest.operators.ordering import Numbered, number_rows
 from lexharvest.operators.outcomes import REFUSED, insertable, load_stats
 from lexharvest.operators.relational import lookup, prefilter
 from lexharvest.plans.batches import Batch
 from lexharvest.schemas import DEFAULT_COMPONENT
 from lexharvest.sinks.store import Inserted, Store
-from lexharvest.workspace import checkpoint, new_folder, save_table
+from lexharvest.workspace import checkpoint_counted, checkpoint_observed, new_folder, save_table
 
 log = logging.getLogger(__name__)
 
 COUNTERS = ("processed", "existing", "stored_duplicates", "batch_duplicates", "inserted")
 
+# A store with this many times the rows of a batch is worth filtering before it is shuffled.
+PREFILTER_RATIO = 5
+
+_LINKS_PER_FILE = 10_000_000
+
 
 @dataclass(frozen=True)
 class LoadPlan:
@@ -29,19 +36,17 @@ class LoadPlan:
     Attributes:
         documents: one row per natural key in the batch: its first record, its ``copies`` and
             its ``stored_id``, which is null if it is new.
+        insertable: the documents to insert. An entity with an oversize new one inserts none.
         regulations: the stored rows.
         nearby_keys: ``stored_keys`` that include all those in the batch.
     """
 
     batch: Batch
     documents: DataFrame
+    insertable: DataFrame
     regulations: DataFrame
     nearby_keys: DataFrame
 
-    def insertable(self) -> DataFrame:
-        """The documents to insert. An entity with an oversize new one inserts none."""
-        return insertable(self.documents)
-
     def stats(self) -> DataFrame:
         """Processed, existing, duplicate and inserted counts, and a status, per entity."""
         return load_stats(self.documents, self.regulations)
@@ -63,44 +68,64 @@ class LoadResult:
     def report(self, path: str | None = None) -> DataFrame:
         """Save the per-entity counters, by default in the shared folder, and log their totals."""
         path = path or new_folder(self.plan.documents.sparkSession, "load-report")
-        stats = save_table(self.plan.stats(), path)
-        totals = stats.agg(
+        totals = Observation()
+        observed = self.plan.stats().observe(
+            totals,
             *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTERS],
             F.count_if(F.col("status") == REFUSED).alias("refused_entities"),
-        ).first()
-        level = logging.WARNING if totals.refused_entities else logging.INFO
-        log.log(level, "load totals: %s; counters per entity are in %s", totals.asDict(), path)
+        )
+        stats = save_table(observed, path)
+        level = logging.WARNING if totals.get["refused_entities"] else logging.INFO
+        log.log(level, "load totals: %s; counters per entity are in %s", totals.get, path)
         return stats
 
 
 def plan_load(batch: Batch, regulations: DataFrame) -> LoadPlan:
     """Compare ``batch`` with the stored ``regulations``, of which only the keys are read."""
-    nearby = prefilter(
-        stored_keys(regulations), normalize_key(batch.records), KEY, batch.metrics.total_valid_rows
+    nearby, batch_rows = stored_keys(regulations), batch.metrics.total_valid_rows
+    if regulations.count() > PREFILTER_RATIO * batch_rows:
+        nearby = prefilter(nearby, normalize_key(batch.records), KEY, batch_rows)
+    is_new = F.col("stored_id").isNull()
+    documents, observed = checkpoint_observed(
+        per_document(batch.records, batch.order, nearby),
+        oversize=F.count_if(is_new & is_oversize()),
     )
-    documents = checkpoint(per_document(batch.records, batch.order, nearby))
-    return LoadPlan(batch, documents, regulations, nearby)
+    to_insert = insertable(documents) if observed["oversize"] else documents.where(is_new)
+    return LoadPlan(batch, documents, to_insert, regulations, nearby)
 
 
 def insert_parents(plan: LoadPlan, store: Store) -> Inserted:
     """The first write of a load: the new regulations, with ids in the order of the batch."""
-    return store.regulations.insert(plan.insertable(), plan.batch.order)
+    return store.regulations.insert(number_rows(plan.insertable, plan.batch.order, "id"))
 
 
-def insert_links(parents: DataFrame, store: Store, component: int = DEFAULT_COMPONENT) -> Inserted:
-    """The second write: one link for each ``id`` in ``parents``, starting with the highest."""
-    links = parents.select(
-        F.col("id").alias("regulations_id"), F.lit(component).alias("components_id")
-    )
-    return store.links.insert(links, [F.desc("regulations_id")])
+def _link_columns(component: int) -> list[Column]:
+    return [F.col("id").alias("regulations_id"), F.lit(component).alias("components_id")]
+
+
+def links_for(parents: DataFrame, component: int = DEFAULT_COMPONENT, after: int = 0) -> Numbered:
+    """One link for each ``id`` in ``parents``, numbered from the highest id down."""
+    links = parents.select(_link_columns(component))
+    return number_rows(links, [F.desc("regulations_id")], "id", after)
+
+
+def links_for_inserted(parents: Inserted, component: int = DEFAULT_COMPONENT) -> Numbered:
+    """``links_for`` the rows of an insert. Ids without gaps, as is usual, need no sorting."""
+    rows = parents.read_back()
+    if parents.last - parents.after != parents.total:
+        return links_for(rows, component)
+    files = parents.total // _LINKS_PER_FILE + 1
+    ids = rows.sparkSession.range(parents.after + 1, parents.last + 1, numPartitions=files)
+    place = (parents.last + 1 - F.col("id")).alias("id")
+    return Numbered(ids.select(place, *_link_columns(component)), parents.total)
 
 
 def _left_unlinked(plan: LoadPlan, store: Store) -> DataFrame:
     """The ``id`` of every stored row of the batch's documents that has no link."""
     known = plan.documents.where(F.col("stored_id").isNotNull()).select(*KEY)
-    copies = lookup(plan.nearby_keys, known, KEY, "left_semi")
-    ids = checkpoint(copies.select(F.col("stored_id").alias("regulations_id")))
-    links = prefilter(store.links.read(), ids, ["regulations_id"], ids.count())
+    copies = lookup(plan.nearby_keys, known, KEY, "left_semi", spread_by=["stored_id"])
+    ids, total = checkpoint_counted(copies.select(F.col("stored_id").alias("regulations_id")))
+    links = prefilter(store.links.read(), ids, ["regulations_id"], total)
     return without_link(ids.toDF("id"), links)
 
 
@@ -120,9 +145,10 @@ def load(
     store.create()
     plan = plan_load(batch, store.regulations.read())
     parents = insert_parents(plan, store)
-    unlinked = parents.read_back().select("id")
+    due = links_for_inserted(parents, component)
     if complete_links:
-        unlinked = unlinked.union(_left_unlinked(plan, store))
-    links = insert_links(unlinked, store, component)
+        overdue = links_for(_left_unlinked(plan, store), component, after=due.total)
+        due = Numbered(due.rows.unionByName(overdue.rows), due.total + overdue.total)
+    links = store.links.insert(due)
     log.info("inserted %d regulations and %d links", parents.total, links.total)
     return LoadResult(plan, parents, links)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from lexharvest.operators.audit import without_link
 from lexharvest.operators.documents import KEY, normalize_key, per_document, stored_keys
 from lexharvest.operators.limits import is_oversize
+from lexharvest.operators.ordering import number_rows
 from lexharvest.operators.relational import lookup
 from lexharvest.plans.batches import Batch
-from lexharvest.plans.load import insert_links
+from lexharvest.plans.load import links_for, links_for_inserted
 from lexharvest.schemas import DEFAULT_COMPONENT
 from lexharvest.sinks.store import Inserted, Store, parquet_store
 from lexharvest.sources.tables import table_path
@@ -24,7 +25,7 @@ from lexharvest.workspace import checkpoint, save_table
 def repair_links(store: Store, component: int = DEFAULT_COMPONENT) -> Inserted:
     """Give every regulation that has no link at all a link to ``component``."""
     unlinked = without_link(store.regulations.read().select("id"), store.links.read())
-    return insert_links(unlinked, store, component)
+    return store.links.insert(links_for(unlinked, component))
 
 
 def compact(store: Store, folder: str) -> DataFrame:
@@ -38,7 +39,7 @@ def compact(store: Store, folder: str) -> DataFrame:
     keys = stored_keys(regulations)
     repeated = per_document(keys, survivor_id=F.min("stored_id")).where(F.col("copies") > 1)
     removed = checkpoint(
-        lookup(keys, repeated, KEY, "inner")
+        lookup(keys, repeated, KEY, "inner", spread_by=["stored_id"])
         .where(F.col("stored_id") != F.col("survivor_id"))
         .select(F.col("stored_id").alias("id"), "survivor_id")
     )
@@ -48,7 +49,7 @@ def compact(store: Store, folder: str) -> DataFrame:
         F.col("id").alias("regulations_id"), F.coalesce("survivor_id", "id").alias("home")
     )
     moved = (
-        links.join(homes, "regulations_id", "left")
+        lookup(links, homes, ["regulations_id"], spread_by=["id"])
         .groupBy(
             F.coalesce("home", "regulations_id").alias("regulations_id"),
             "components_id",
@@ -79,7 +80,7 @@ def merge_summaries(batch: Batch, store: Store, folder: str) -> DataFrame:
     )
     is_older = F.coalesce(F.col("update_at") < F.col("revised_at"), F.lit(True))
     updates = checkpoint(
-        lookup(normalize_key(regulations), revisions, KEY, "inner")
+        lookup(normalize_key(regulations), revisions, KEY, "inner", spread_by=["id"])
         .where(is_older & ~F.col("summary").eqNullSafe(F.col("revision")))
         .select("id", "revision", "revised_at")
     )
@@ -94,7 +95,7 @@ def merge_summaries(batch: Batch, store: Store, folder: str) -> DataFrame:
 
     merged = parquet_store(regulations.sparkSession, folder)
     unstored = winners.where(F.col("stored_id").isNull())
-    inserted = merged.regulations.insert(unstored, sequence).read_back()
-    insert_links(inserted, merged)
-    actions = updates.select("id", F.lit("updated")).union(inserted.select("id", F.lit("inserted")))
-    return actions.toDF("id", "merge_action")
+    parents = merged.regulations.insert(number_rows(unstored, sequence, "id"))
+    merged.links.insert(links_for_inserted(parents))
+    inserts = parents.read_back().select("id", F.lit("inserted").alias("merge_action"))
+    return inserts.union(updates.select("id", F.lit("updated")))

@@ -24,7 +24,9 @@ SELECT l.id AS component_id, regulations_id, components_id, nullif(title, '') AS
 FROM regulations_component l JOIN regulations r ON l.regulations_id = r.id
 """
 
-_PLACED = f"SELECT *, row_number() OVER (ORDER BY {_NEWEST_FIRST})::INTEGER AS place FROM regulations"
+_PLACED = f"""
+SELECT *, row_number() OVER (ORDER BY {_NEWEST_FIRST})::INTEGER AS place FROM regulations
+"""
 
 EXPORT_BOTH_LIMITED = f"""
 SELECT 'regulations' AS report, place AS row_num, id, e.title, e.entity, component_ids AS components

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lexharvest.operators.documents import KEY
 from lexharvest.operators.validation import metrics_by_field
-from lexharvest.queries.inputs import listing_pages, working_store
+from lexharvest.queries.inputs import listing_pages, scraped_records, working_store
 from lexharvest.rules import load_rules
-from lexharvest.sinks.store import ParquetTable, Store, parquet_store, rows_after
+from lexharvest.sinks.store import ParquetTable, Store, parquet_store
 from lexharvest.sources.tables import read_table
 from lexharvest.streaming import loading, monitors
 from lexharvest.streaming.backfill import Backfill
@@ -20,11 +20,11 @@ from lexharvest.streaming.backfill import Backfill
 def _gained(store: Store, original: Store) -> DataFrame:
     """The regulations that a copy has gained over the ``original``, with their added links."""
     links = (
-        rows_after(store.links, original.links.last_id())
+        store.links.read(after=original.links.last_id())
         .groupBy(F.col("regulations_id").alias("id"))
         .agg(F.count("*").alias("link_count"), F.min("components_id").alias("components_id"))
     )
-    regulations = rows_after(store.regulations, original.regulations.last_id())
+    regulations = store.regulations.read(after=original.regulations.last_id())
     return regulations.join(links, "id", "left").fillna({"link_count": 0})
 
 
@@ -42,7 +42,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load extracted records as they arrive, and show what each entity has gained."""
     backfill, store = Backfill(spark), working_store(spark, data_dir)
-    records = backfill.stream_of(read_table(spark, data_dir, "scraped_records"))
+    records = backfill.stream_of(scraped_records(spark, data_dir))
     quarantine = f"{backfill.folder}/quarantine"
     backfill.run(partial(loading.load_records, records, load_rules(), store, quarantine))
 
@@ -72,7 +72,7 @@ def stream_validate_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep validation metrics per day and field up to date while records arrive."""
     backfill, rules = Backfill(spark), load_rules()
-    records = backfill.stream_of(read_table(spark, data_dir, "scraped_records"))
+    records = backfill.stream_of(scraped_records(spark, data_dir))
     counts = monitors.daily_validation_counts(records, rules, f"{backfill.folder}/counts")
     backfill.run(counts.start)
     return metrics_by_field(counts.current(), rules, counts.keys)

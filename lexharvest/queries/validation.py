@@ -90,7 +90,7 @@ def recover_encoded_links(spark: SparkSession, data_dir: str, allow: str = "%")
         scraped_records(spark, data_dir), rules, allow_in_urls(rules, allow)
     )
     stored = stored_keys(read_table(spark, data_dir, "regulations"))
-    return with_stored_id(recovered.select("record_id", *KEY).distinct(), stored).select(
+    return with_stored_id(recovered, stored, RECORD_ORDER).select(
         "record_id", *KEY, F.col("stored_id").isNotNull().alias("already_stored")
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexharvest import filesystem
-from lexharvest.operators.ordering import Order, number_rows
+from lexharvest.operators.ordering import Numbered
 from lexharvest.schemas import LINKS, REGULATIONS, conform, empty_table
 from lexharvest.sources.tables import table_path
 
@@ -25,19 +25,17 @@ class Table(Protocol):
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
 
-    def read(self) -> DataFrame:
-        """The rows that the table holds now; later inserts don't show. Empty if it is missing."""
+    def read(self, after: int | None = None) -> DataFrame:
+        """The present rows, or those with ids above ``after``. A missing table has none.
+
+        The DataFrame keeps to those rows, whatever is inserted later.
+        """
 
     def last_id(self) -> int:
         """The highest id, or 0 without rows."""
 
-    def insert(self, rows: DataFrame, order: Order) -> Inserted:
-        """Append ``rows`` by column name, with new ids in ``order``."""
-
-
-def rows_after(table: Table, last_id: int) -> DataFrame:
-    """The rows that ``table`` has gained since its highest id was ``last_id``."""
-    return table.read().where(F.col("id") > last_id)
+    def insert(self, numbered: Numbered) -> Inserted:
+        """Append rows by column name. Their ``id``, counted from 1, orders their new ids."""
 
 
 @dataclass(frozen=True)
@@ -51,7 +49,7 @@ class Inserted:
 
     def read_back(self) -> DataFrame:
         """Those rows, as the table holds them."""
-        return rows_after(self.table, self.after).where(F.col("id") <= self.last)
+        return self.table.read(self.after).where(F.col("id") <= self.last)
 
 
 @dataclass(frozen=True)
@@ -71,21 +69,24 @@ class _SparkTable(ABC):
     """A table whose ids are given out here: without gaps, counting on from the highest."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """See ``Table.read``."""
+    def _snapshot(self) -> DataFrame:
+        """All present rows."""
 
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
         """Append ``rows`` by column name, as they are. They appear only if the job succeeds."""
 
+    def read(self, after: int | None = None) -> DataFrame:
+        rows = self._snapshot()
+        return rows if after is None else rows.where(F.col("id") > after)
+
     def last_id(self) -> int:
         return self.read().agg(F.max("id")).first()[0] or 0
 
-    def insert(self, rows: DataFrame, order: Order) -> Inserted:
+    def insert(self, numbered: Numbered) -> Inserted:
         after = self.last_id()
-        numbered = number_rows(rows, order, "id", after)
         if numbered.total:
-            self.append(numbered.rows)
+            self.append(numbered.rows.withColumn("id", F.col("id") + after))
         return Inserted(self, after, after + numbered.total, numbered.total)
 
 
@@ -117,7 +118,7 @@ class ParquetTable(_SparkTable):
         if not self._paths():
             self.append(empty_table(self.spark, self.schema))
 
-    def read(self) -> DataFrame:
+    def _snapshot(self) -> DataFrame:
         paths = self._paths()
         if not paths:
             return empty_table(self.spark, self.schema)
@@ -140,7 +141,7 @@ class CatalogTable(_SparkTable):
         if not self.spark.catalog.tableExists(self.name):
             self.spark.catalog.createTable(self.name, source=self.format, schema=self.schema)
 
-    def read(self) -> DataFrame:
+    def _snapshot(self) -> DataFrame:
         if not self.spark.catalog.tableExists(self.name):
             return empty_table(self.spark, self.schema)
         # A catalog table is refreshed by every append, so its present extent is spelled out.

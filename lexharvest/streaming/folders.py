@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lexharvest import filesystem
 from lexharvest.schemas import LONG, struct_of
 from lexharvest.sinks.store import ParquetTable
 
@@ -37,6 +39,25 @@ class Schedule:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.progress_dir).trigger(**trigger).start()
 
+    def start_each(
+        self, rows: DataFrame, handle: Callable[[DataFrame, bool], None]
+    ) -> StreamingQuery:
+        """Pass each portion to ``handle``, and tell it whether that portion was begun before.
+
+        One empty folder, which is renamed for every new portion, remembers that across crashes.
+        """
+
+        def marked(portion: DataFrame, number: int) -> None:
+            spark = portion.sparkSession
+            marker, previous = (f"{self.progress_dir}/begun/{n}" for n in (number, number - 1))
+            is_replay = filesystem.exists(spark, marker)
+            if not is_replay and filesystem.exists(spark, previous):
+                filesystem.move(spark, previous, marker)
+            filesystem.make_folder(spark, marker)
+            handle(portion, is_replay)
+
+        return self.start(rows.writeStream.foreachBatch(marked))
+
 
 @dataclass(frozen=True)
 class RunningTotals:

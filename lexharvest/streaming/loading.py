@@ -30,10 +30,10 @@ def ingest_pages(
 ) -> StreamingQuery:
     """Run the main ingest on each portion of a stream of ``listing_pages``."""
 
-    def ingest_portion(portion: DataFrame, _: int) -> None:
-        ingest(portion, agencies, rules, store, settings)
+    def ingest_portion(portion: DataFrame, is_replay: bool) -> None:
+        ingest(portion, agencies, rules, store, settings, complete_links=is_replay)
 
-    return schedule.start(pages.writeStream.foreachBatch(ingest_portion))
+    return schedule.start_each(pages, ingest_portion)
 
 
 def load_records(
@@ -45,11 +45,11 @@ def load_records(
     depend on which records happen to share a portion.
     """
 
-    def load_portion(portion: DataFrame, _: int) -> None:
+    def load_portion(portion: DataFrame, is_replay: bool) -> None:
         batch = validate_batch(portion, rules, ["record_id"])
-        load(quarantine_oversize(batch, quarantine_path), store, complete_links=True)
+        load(quarantine_oversize(batch, quarantine_path), store, complete_links=is_replay)
 
-    return schedule.start(records.writeStream.foreachBatch(load_portion))
+    return schedule.start_each(records, load_portion)
 
 
 def valid_handoff_records(messages: DataFrame, rules: RuleSet) -> DataFrame:

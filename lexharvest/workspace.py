@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -41,6 +43,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint``, and the values of ``aggregates`` over the rows, taken in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return checkpoint(rows.observe(observation, *named)), observation.get
+
+
+def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``checkpoint``, and the number of rows."""
+    saved, observed = checkpoint_observed(rows, total=F.count("*"))
+    return saved, observed["total"]
+
+
 def save_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in the shared folder, and read it back.
 

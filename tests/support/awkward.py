@@ -11,6 +11,9 @@ from datetime import datetime, timedelta
 from html import escape
 from random import Random
 
+ORIGIN = "https://example.org"
+LISTING = f"{ORIGIN}/n?t=1"
+
 KNOWN_ENTITIES = ["Faros", "Faros ", "Canales, \"Ríos\" y Más", "", "L" * 256, "😀" * 255]
 ENTITIES = ["Faros"] * 6 + KNOWN_ENTITIES + ["Sin sitio", "\uffe0"]
 
@@ -103,7 +106,7 @@ class _Maker(Random):
         return {
             "entity": entity,
             "raw_title": document["title"],
-            "href": address and self.choice([address, address.removeprefix("https://example.org")]),
+            "href": address and self.choice([address, address.removeprefix(ORIGIN)]),
             "raw_summary": document["summary"],
             "date_attr": self.sometimes(f"{when.isoformat()}-05:00", [None] * 4 + [""], 0.5),
             "date_span": self.sometimes(shown, [None], 0.3),
@@ -139,7 +142,7 @@ class _Maker(Random):
                 "run_id": self.sometimes(run["run_id"], [-1], 0.03),
                 "entity": (entity := self.sometimes(run["entity"], ENTITIES, 0.05)),
                 "page_num": number,
-                "url": "https://example.org/n?t=1" + (f"&page={number}" if number else ""),
+                "url": LISTING + (f"&page={number}" if number else ""),
                 "fetched_at": self.moment(),
                 "http_status": self.sometimes(200, [None, 399, 400, 503]),
                 "html": self.page_markup(entity, redesigned),
@@ -150,7 +153,8 @@ class _Maker(Random):
     def page_file(self, file_id: int) -> dict:
         entity = self.choice(ENTITIES)
         charsets = ["utf-8", "ISO-8859-1", "Windows-1252"]
-        head = self.choice(["", " " * 1024]) + f"<META charset='{self.choice(charsets + ['koi8'])}'>"
+        declared = self.choice(charsets + ["koi8"])
+        head = self.choice(["", " " * 1024]) + f"<META charset='{declared}'>"
         text = self.choice(["", head]) + (self.page_markup(entity) or "")
         body = text.encode(self.choice(charsets + ["utf-8-sig"]), "xmlcharrefreplace")
         body = self.sometimes(body, [None, b"", body + b"\x81", body + b"\x93"], 0.3)
@@ -164,7 +168,7 @@ class _Maker(Random):
             return kept | self.choice([{}, extra, bare])
 
         text = json.dumps([varied(self.record()) for _ in range(self.randrange(9))])
-        broken = [None, "", text[:-1], text + "]", '{"title": "a"}', '[{"title": "a"}, null]', "[1]"]
+        broken = [None, "", text[:-1], text + "]", '{"title": "a"}', "[{}, null]", "[1]"]
         return self.sometimes(text, broken, 0.25)
 
 
@@ -201,8 +205,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     rule_columns = ("rule_set", "field_name", "field_type", "is_required", "regex")
     return {
         "agencies": [
-            {"entity": name, "origin": "https://example.org", "listing_url": "https://example.org/n?t=1"}
-            for name in KNOWN_ENTITIES
+            {"entity": name, "origin": ORIGIN, "listing_url": LISTING} for name in KNOWN_ENTITIES
         ],
         "validation_rules": [dict(zip(rule_columns, rule, strict=True)) for rule in rules],
         "crawl_runs": runs,

@@ -130,4 +130,5 @@ def unpack(payload: str | None) -> list[dict]:
     if not isinstance(objects, list) or not all(isinstance(o, dict) for o in objects):
         return []
     spellings = {True: "true", False: "false", "NaN": None}
-    return [{name: spellings.get(o.get(name), o.get(name)) for name in FIELD_TYPES} for o in objects]
+    values = [{name: found.get(name) for name in FIELD_TYPES} for found in objects]
+    return [{name: spellings.get(value, value) for name, value in row.items()} for row in values]

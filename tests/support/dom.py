@@ -22,8 +22,10 @@ class Element:
                 yield from child.descendants(tag)
 
     def first(self, tag: str, accepts=lambda classes: True) -> Element | None:
-        fitting = (e for e in self.descendants(tag) if accepts(e.attributes.get("class", "").split()))
-        return next(fitting, None)
+        for element in self.descendants(tag):
+            if accepts(element.attributes.get("class", "").split()):
+                return element
+        return None
 
     def text(self) -> str:
         return "".join(c.strip() if isinstance(c, str) else c.text() for c in self.children)
@@ -56,7 +58,8 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         children = self.path[-1].children
         if self.path[-1].tag not in ("script", "style"):
-            children.append(children.pop() + data if children and isinstance(children[-1], str) else data)
+            continues = children and isinstance(children[-1], str)
+            children.append(children.pop() + data if continues else data)
 
 
 def parse(html: str) -> Element:

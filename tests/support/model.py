@@ -87,7 +87,7 @@ class Model:
     def _extract(self, rows: list[dict], seen_at: str) -> list[dict]:
         origins = {entity: agency["origin"] for entity, agency in self._agencies.items()}
         usable = [row for row in rows if by_hand.reject_reason(row) is None]
-        return [by_hand.extract(row, origins.get(row["entity"], ""), row[seen_at]) for row in usable]
+        return [by_hand.extract(r, origins.get(r["entity"], ""), r[seen_at]) for r in usable]
 
     def _pages_of(self, run: dict) -> list[dict]:
         return self._pages_by_run[run["run_id"], run["entity"]]
@@ -278,7 +278,8 @@ class Model:
 
         for entity, runs in grouped(self._runs, "entity").items():
             telling = [run for run in runs if total(run, "rows")]
-            stretches = [list(s) for _, s in groupby(telling, lambda run: total(run, "records") > 0)]
+            by_health = groupby(telling, lambda run: total(run, "records") > 0)
+            stretches = [list(stretch) for _, stretch in by_health]
             for stretch, following in zip(stretches, [*stretches[1:], None], strict=False):
                 if not total(stretch[0], "records"):
                     yield {

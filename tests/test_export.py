@@ -26,6 +26,8 @@ from tests.support.tables import (
     tuples,
 )
 
+BY_STORED_DATE = "JOIN regulations r USING (id) ORDER BY r.created_at DESC NULLS FIRST, id"
+
 
 def read_parts(folder: str) -> list[list[dict]]:
     parts = []
@@ -38,16 +40,15 @@ def read_parts(folder: str) -> list[list[dict]]:
 @pytest.mark.parametrize(
     ("write", "sql", "order"),
     [
-        (export.export_regulations, reports_sql.EXPORT_REGULATIONS, "r.created_at DESC NULLS FIRST, id"),
-        (export.export_components, reports_sql.EXPORT_COMPONENTS, "component_id DESC"),
+        (export.export_regulations, reports_sql.EXPORT_REGULATIONS, BY_STORED_DATE),
+        (export.export_components, reports_sql.EXPORT_COMPONENTS, "ORDER BY component_id DESC"),
     ],
     ids=export.REPORTS,
 )
 def test_the_files_hold_every_value_in_order(spark, awkward_dir, tmp_path, write, sql, order):
     with settings(spark, LIKE_A_CLUSTER):
         written = write(parquet_store(spark, awkward_dir), str(tmp_path))
-    joined = "JOIN regulations r USING (id)" if write is export.export_regulations else ""
-    rows = run_sql(awkward_dir, f"SELECT e.* FROM ({sql}) e {joined} ORDER BY {order}").to_pylist()
+    rows = run_sql(awkward_dir, f"SELECT e.* FROM ({sql}) e {order}").to_pylist()
     expected = [{name: "" if v is None else str(v) for name, v in row.items()} for row in rows]
     parts = read_parts(written.path)
     assert len(parts) > 1
@@ -91,6 +92,8 @@ def test_a_failed_link_report_leaves_the_other_standing(spark, awkward_dir, tmp_
 def test_the_latest_links_are_found_behind_any_number_of_orphans(spark):
     links = [link(n, 1 if n < 5 else 99) for n in range(3000)]
     latest = reports.latest_links(
-        frame(spark, "regulations", [regulation(1)]), frame(spark, "regulations_component", links), 3
+        frame(spark, "regulations", [regulation(1)]),
+        frame(spark, "regulations_component", links),
+        limit=3,
     )
     assert tuples(latest, "place", "id") == [(1, 4), (2, 3), (3, 2)]

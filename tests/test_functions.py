@@ -53,15 +53,15 @@ def test_clean_text(spark):
         "“Decreto”  1430 de «2022»": "Decreto 1430 de 2022",
         'a " b': "a b",
         '""': "",
-        " a b ": "a b",
-        "‟​": "‟​",
+        " a\u00a0b ": "a b",
+        "‟\u200b": "‟\u200b",
         None: None,
     }
     check(spark, text.clean_text, expected)
 
 
 def test_text_functions_agree_with_python(spark):
-    alphabet = text.WHITE_SPACE + text.QUOTES + "  IİiıßǆΣΑÑ¿😀́\x00"
+    alphabet = text.WHITE_SPACE + text.QUOTES + "  IİiıßǆΣΑÑ¿😀\u0301\x00"
     texts = mutations("", "POR LA CUAL", "ΑΣ", "i", alphabet=alphabet)
     check(spark, text.clean_text, {value: by_hand.clean(value) for value in texts})
     check(spark, text.strip, {value: value.strip() for value in texts})
@@ -69,7 +69,7 @@ def test_text_functions_agree_with_python(spark):
 
 
 def test_rule_order_decides_the_classification(spark):
-    codes = {"RESOLUCIÓN 1": 15, "Decreto sobre resolucion": 15, "Decreto 2": 14, "Otro": 0, None: 0}
+    codes = {"RESOLUCIÓN 1": 15, "Decreto y resolucion": 15, "Decreto 2": 14, "Otro": 0, None: 0}
     check(spark, lambda title: text.classify(title, TYPE_KEYWORDS, 0), codes)
     check(spark, lambda title: text.classify(title, {}, 3), {"Decreto": 3})
     check(spark, lambda title: text.first_keyword(title, ["b", "a"]), {"AB": "b", "c": None})
@@ -94,7 +94,7 @@ def test_year_first(spark):
 
 def test_date_readers_agree_with_python(spark):
     originals = ["2024-02-29", "1582-10-10 1:2:3", "2022-09-11 00:30:59", "0001-1-1", "9999-12-31"]
-    texts = mutations(*originals, alphabet="0123456-:T+Z. \t \n٣")
+    texts = mutations(*originals, alphabet="0123456-:T+Z. \t\u00a0\n٣")
     check(spark, dates.strict_timestamp, {value: by_hand.convert(value, "date") for value in texts})
     check(spark, dates.lenient_timestamp, {value: by_hand.lenient_date(value) for value in texts})
 
@@ -114,9 +114,9 @@ def test_formatting_keeps_an_hour_that_daylight_saving_skips(spark):
 @pytest.mark.parametrize(
     ("kind", "function", "originals", "alphabet"),
     [
-        ("integer", values.strict_integer, ["14", "1_000", str(2**63 - 1)], "0189+-_.e  ٣"),
+        ("integer", values.strict_integer, ["14", "1_000", str(2**63 - 1)], "0189+-_.e \u2003٣"),
         ("boolean", values.strict_boolean, ["TRUE", "false", "yes", "No", "1", "n"], "tfy0 \x1c"),
-        ("url", links.valid_url, ["https://example.org/a", "http://a.bc"], ".:/%é²😀́_- \n|"),
+        ("url", links.valid_url, ["https://example.org/a", "http://a.bc"], ".:/%é²😀\u0301_- \n|"),
     ],
 )
 def test_conversions_agree_with_python(spark, kind, function, originals, alphabet):

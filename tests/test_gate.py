@@ -34,7 +34,8 @@ def page(run_id: int, page_num: int, published: int, valid: bool = True) -> dict
 
 
 def run(run_id: int, forced: bool = False) -> dict:
-    return {"run_id": run_id, "entity": "Faros", "started_at": day(run_id // 3), "force_scrape": forced}
+    started_at = day(run_id // 3)
+    return {"run_id": run_id, "entity": "Faros", "started_at": started_at, "force_scrape": forced}
 
 
 @pytest.mark.parametrize("jitter", [0, 6])
@@ -52,7 +53,8 @@ def test_replay_when_deep_pages_are_newer_than_the_probed_ones(spark, tmp_path,
     probed = [page(n, 0, near(n), valid=not chance()) for n in range(150)]
     deep = [page(n, 5, near(n + 2), valid=not chance()) for n in range(150)]
     stored = [regulation(1, created_at=day(4))]
-    folder = write_tables(tmp_path, crawl_runs=runs, listing_pages=probed + deep, regulations=stored)
+    pages = probed + deep
+    folder = write_tables(tmp_path, crawl_runs=runs, listing_pages=pages, regulations=stored)
     expected = list(Model(folder).replay_gated_runs())
     assert 20 < sum(row["content_check"] == gate.NEW_CONTENT for row in expected) < 100
     with settings(spark, LIKE_A_CLUSTER):

@@ -55,7 +55,7 @@ def test_components(spark, edges):
 
 def test_a_document_is_followed_through_many_renames_and_moves(spark):
     rows = [
-        regulation(n, title=f"Decreto {n // 2}", external_link=f"/{(n + 1) // 2}") for n in range(90)
+        regulation(n, title=f"Ley {n // 2}", external_link=f"/{(n + 1) // 2}") for n in range(90)
     ]
     elsewhere = rows[0] | {"id": 100, "entity": "Canales"}
     clusters = lineage.identity_clusters(frame(spark, "regulations", [*rows, elsewhere]))

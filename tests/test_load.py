@@ -11,7 +11,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
-from lexharvest.operators import relational
 from lexharvest.operators.audit import integrity_findings
 from lexharvest.plans.batches import only_entity, quarantine_oversize, validate_batch
 from lexharvest.plans.load import load
@@ -111,7 +110,8 @@ def test_failed_tasks_change_neither_ids_nor_counters(spark, tmp_path):
 
 
 def test_empty_and_repeated_batches_write_nothing(spark, tmp_path):
-    store, records = parquet_store(spark, str(tmp_path)), frame(spark, "scraped_records", [record(2)])
+    store = parquet_store(spark, str(tmp_path))
+    records = frame(spark, "scraped_records", [record(2)])
     load(batch_of(spark, record(1)), store)
     before = files_in(tmp_path)
     load(batch_of(spark, record(1)), store, complete_links=True)
@@ -154,8 +154,12 @@ def test_the_quarantine_keeps_an_oversize_record_uncut_and_only_once(spark, tmp_
         assert kept == [(2, "g" * 51, "classification_id,gtype")]
 
 
-def test_a_batch_too_large_to_broadcast_loads_the_same(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 0)
+@pytest.mark.parametrize("bound", [0, 1_000_000], ids=["huge batch", "small batch"])
+def test_a_huge_store_is_loaded_the_same(spark, awkward_dir, monkeypatch, bound):
+    monkeypatch.setattr("lexharvest.plans.load.PREFILTER_RATIO", 0)
+    monkeypatch.setattr("lexharvest.operators.relational.MAX_BROADCAST_KEYS", bound)
+    monkeypatch.setattr("lexharvest.operators.relational.MIN_HOT_ROWS", bound)
+    monkeypatch.setattr("lexharvest.operators.outcomes.MAX_LISTED_ENTITIES", bound)
     with settings(spark, LIKE_A_CLUSTER):
         links = loads.resume_interrupted_load(spark, awkward_dir)
         assert_matches_sql(links, awkward_dir, loads_sql.RESUME_INTERRUPTED_LOAD)

@@ -14,18 +14,22 @@ from lexharvest.sources.markup import Field, Layout, RowCutter, Selector
 from tests.support import dom
 
 ANCHOR = (Selector("a"),)
-MENU = Layout(Selector("ul"), Selector("li"), (Field("text", ANCHOR), Field("href", ANCHOR, "href")))
+FIELDS = (Field("text", ANCHOR), Field("href", ANCHOR, "href"))
+MENU = Layout(Selector("ul"), Selector("li"), FIELDS)
 
 PIECES = [
     *["<tr>", "</tr>", "</td>", "</a>", "</span>"] * 2,
-    *[f"<td class='views-field views-field-{name}'>" for name in ("title", "body", "field-fecha--1")],
+    "<td class='views-field views-field-title'>",
+    "<td class='views-field views-field-body'>",
+    "<td class='views-field views-field-field-fecha--1'>",
     '<TD CLASS=" views-field  views-field-title">',
     '<td class="views-field views-field-title active">',
     '<span class="x date-display-single" content>',
     "<span class=date-display-single content='2022-07-29'>",
     '<a title="a > b" href="/a?b=1&amp;c">',
     "<a href=/b href=/c>",
-    *"<a> <b> </b> <br> <br/> <p/> </font> <table> </table> <tbody> </tbody> <!DOCTYPE> <?x?>".split(),
+    *"<a> <b> </b> <br> <br/> <p/> </font> <table> </table> <tbody> </tbody>".split(),
+    *["<!DOCTYPE>", "<?x?>"],
     *["<!-- <tr> -->", "<script>a = '<tr>'</script>", "<STYLE>td > a {}</STYLE>"],
     *["texto", " ", "\n", "&nbsp;", "&oacute;", "&#237;", "&lt;tr&gt;", " < ", ">", "'", '"'],
 ]

@@ -22,7 +22,8 @@ def many_blocks(spark):
 def rows() -> list[tuple]:
     """Rows in order of their first column, most of them in one group or in the null group."""
     random, groups = Random(1), ["hot"] * 6 + [None] * 3 + ["a", "b"]
-    return [(n * n, random.choice(groups), random.choice([None, *range(-9, 9)])) for n in range(600)]
+    values = [None, *range(-9, 9)]
+    return [(n * n, random.choice(groups), random.choice(values)) for n in range(600)]
 
 
 @pytest.fixture

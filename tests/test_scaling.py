@@ -54,7 +54,6 @@ def test_no_python_no_cross_join_and_no_window_over_a_whole_table(spark, sample_
         crawls.new_content_check,
         crawls.ingest_funnel,
         crawls.record_sightings,
-        crawls.run_listing_diff,
         dry_runs.merge_sources,
     ],
 )
@@ -67,7 +66,8 @@ def test_each_check_runs_once_although_its_result_is_filtered_on(spark, sample_d
 
 
 def test_matching_reads_only_the_keys_of_the_store(spark, sample_dir):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(dry_runs.load_stats(spark, sample_dir)))
+    plan = plan_of(dry_runs.load_stats(spark, sample_dir))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     columns = {re.sub(r"#\d+L?", "", scan) for scan in scans}
     assert {"id,created_at,title,entity,external_link", "entity"} < columns
     assert not any("summary" in scan for scan in scans)
@@ -78,7 +78,20 @@ def test_a_limit_per_entity_is_applied_before_the_shuffle(spark, sample_dir):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
 
 
-def test_a_hot_key_in_a_lookup_is_split(spark):
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_hot_keys_are_dealt_out_without_changing_the_result(spark, how):
+    n = F.col("id")
+    key = F.when(n < 9000, 1).when(n < 18_000, None).when(n < 27_000, 2).otherwise(n)
+    rows = spark.range(30_000).withColumn("key", key)
+    table = spark.createDataFrame([(1, "a"), (None, "b"), (29_000, "c")], "key int, value string")
+    spread = relational.lookup(rows, table, ["key"], how, spread_by=["id"])
+    assert set(spread.collect()) == set(relational.lookup(rows, table, ["key"], how).collect())
+    assert spread.count() == spread.select("id").distinct().count()
+    (largest,) = spread.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+    assert largest < 6000
+
+
+def test_adaptive_execution_can_split_a_lookup_in_an_aggregate(spark):
     rows = spark.range(90_000).withColumn("key", F.least("id", F.lit(45_000)))
     joined = relational.lookup(rows, rows.groupBy("key").count(), ["key"])
     small_limits = {

@@ -88,17 +88,19 @@ def test_a_page_of_broken_utf_8_affects_no_other(spark):
     files = frame(spark, "page_files", [{"body": PAGE.encode(e)} for e in ("utf-8", "cp1252")])
     pages = files.coalesce(1).select(F.col("body").cast("string").alias("html"))
     titles = tuples(parse_rows(pages, LISTING_TABLE), "raw_title")
-    assert titles == [("Resolución “1” de 2022",), ("Resoluci�n �1� de 2022",)]
+    assert titles == [("Resolución “1” de 2022",), ("Resoluci\ufffdn \ufffd1\ufffd de 2022",)]
 
 
 def test_limit_keywords_and_codes_are_parameters(spark):
     row = {"entity": "Faros", "scraped_at": day(0), "href": "/a", "date_cell": "hoy"}
-    cells = frame(spark, "listing_cells", [row | {"raw_title": t} for t in ("LEY", "Otra", "Larga")])
+    titles = ("LEY", "Otra", "Larga")
+    cells = frame(spark, "listing_cells", [row | {"raw_title": title} for title in titles])
     settings = ExtractionSettings(
         max_title_length=4, type_keywords={"ley": 1}, default_rtype_id=2, classification_id=3
     )
     records = cells_to_records(cells, frame(spark, "agencies", []), settings=settings)
-    assert tuples(records, "title", "rtype_id", "classification_id") == [("LEY", 1, 3), ("Otra", 2, 3)]
+    codes = tuples(records, "title", "rtype_id", "classification_id")
+    assert codes == [("LEY", 1, 3), ("Otra", 2, 3)]
 
 
 def test_live_pages_are_requested_once_and_saved_for_extraction(spark, tmp_path):

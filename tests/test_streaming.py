@@ -73,5 +73,6 @@ def test_a_stream_that_died_between_its_writes_completes_the_links(spark, tmp_pa
     back_dated = record(3, created_at="1999-01-01")
     frame(spark, "scraped_records", [record(2), back_dated]).write.parquet(f"{arrivals}/2")
     start(store).awaitTermination()
-    assert tuples(store.regulations.read(), "id", "title") == [(n, f"Decreto {n}") for n in (1, 2, 3)]
+    stored = tuples(store.regulations.read(), "id", "title")
+    assert stored == [(n, f"Decreto {n}") for n in (1, 2, 3)]
     assert integrity_findings(store.regulations.read(), store.links.read()).isEmpty()
