@@ -20,6 +20,7 @@ from lexharvest.queries import (
     estimates,
     extraction,
     loads,
+    losses,
     reports,
     streams,
     upkeep,
@@ -35,7 +36,7 @@ from lexharvest.streaming.folders import Schedule, read_folder
 from lexharvest.streaming.loading import ingest_pages
 
 _QUERY_MODULES = (
-    crawls, extraction, validation, dry_runs, loads, reports, upkeep, streams, estimates
+    crawls, extraction, validation, dry_runs, loads, reports, upkeep, losses, streams, estimates
 )
 _SHOWN_ROWS = 20
 

@@ -8,11 +8,22 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lexharvest.functions.text import SPACE
+
 log = logging.getLogger(__name__)
 
-# What Python's ``re`` and Java spell differently, outside and inside a character class.
-_JAVA_SPELLING = {r"\Z": r"\z", r"\v": r"\x0b", "{": r"\{"}
-_JAVA_SPELLING_IN_CLASS = {r"\b": r"\x08", r"\v": r"\x0b", "[": r"\[", "]": r"\]", "&": r"\&"}
+_WORD = r"[\p{L}\p{N}_]"
+_BOUNDARY = f"(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD})"
+
+# What Python's ``re`` and Java spell differently: anywhere, outside and inside a character class.
+_ANYWHERE = {r"\s": SPACE, r"\S": f"[^{SPACE}]", r"\w": _WORD, r"\W": f"[^{_WORD}]", r"\v": r"\x0b"}
+_OUTSIDE_CLASS = _ANYWHERE | {
+    r"\b": f"(?:{_BOUNDARY})",
+    r"\B": f"(?!{_BOUNDARY})",
+    r"\Z": r"\z",
+    "{": r"\{",
+}
+_INSIDE_CLASS = _ANYWHERE | {r"\b": r"\x08", "[": r"\[", "]": r"\]", "&": r"\&"}
 
 _CONSTRUCT = re.compile(
     r"""
@@ -29,12 +40,15 @@ _CONSTRUCT = re.compile(
 
 
 def to_java(pattern: re.Pattern[str]) -> str:
-    """A Java regex that finds a match wherever ``pattern.match`` does."""
+    """A Java regex that finds a match wherever ``pattern.match`` does.
+
+    Conditional groups and the ASCII flag have no translation. Java rejects them, failing the job.
+    """
 
     def respell(found: re.Match[str]) -> str:
         if found["opening"]:
             members = re.findall(r"\\.|.", found["members"], re.DOTALL)
-            respelled = "".join(_JAVA_SPELLING_IN_CLASS.get(member, member) for member in members)
+            respelled = "".join(_INSIDE_CLASS.get(member, member) for member in members)
             return f"{found['opening']}{respelled}]"
         if found["group"]:
             return "("
@@ -44,9 +58,9 @@ def to_java(pattern: re.Pattern[str]) -> str:
             return ""
         if found["at_most"] is not None:
             return f"{{0,{found['at_most']}}}"
-        return _JAVA_SPELLING.get(found[0], found[0])
+        return _OUTSIDE_CLASS.get(found[0], found[0])
 
-    # The flags make only a line feed end a line, and make \w, \d and \s cover all of Unicode.
+    # The flags make only a line feed end a line, and make \d and \b cover all of Unicode.
     end_of_comment = "\n" if pattern.flags & re.VERBOSE else ""
     return rf"(?dU)\A(?:{_CONSTRUCT.sub(respell, pattern.pattern)}{end_of_comment})"
 

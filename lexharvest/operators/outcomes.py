@@ -18,7 +18,7 @@ from lexharvest.operators.documents import (
 )
 from lexharvest.operators.limits import is_oversize
 from lexharvest.operators.ordering import first_rows_per_group
-from lexharvest.operators.relational import lookup
+from lexharvest.operators.relational import few_values, lookup
 from lexharvest.operators.reports import NO_SUMMARY
 from lexharvest.workspace import checkpoint
 
@@ -27,9 +27,6 @@ STORED_DUPLICATE = "stored_duplicate"
 BATCH_DUPLICATE = "batch_duplicate"
 REFUSED = "refused"
 
-# The most entities that are spelled out in a filter.
-MAX_LISTED_ENTITIES = 200
-
 
 def label_outcomes(records: DataFrame, regulations: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each record's ``outcome``, and the lowest ``stored_id`` of its key.
@@ -57,10 +54,9 @@ def insertable(documents: DataFrame) -> DataFrame:
     refused, and then a filter does the work of a join.
     """
     unstored = documents.where(F.col("stored_id").isNull())
-    refused = unstored.where(is_oversize()).select("entity").distinct()
-    names = [row.entity for row in refused.take(MAX_LISTED_ENTITIES + 1)]
-    if len(names) > MAX_LISTED_ENTITIES or None in names:
-        return lookup(unstored, refused, ["entity"], "left_anti", spread_by=KEY)
+    refused = unstored.where(is_oversize()).select("entity")
+    if (names := few_values(refused, "entity")) is None:
+        return lookup(unstored, refused.distinct(), ["entity"], "left_anti", spread_by=KEY)
     return unstored.where(F.col("entity").isNull() | ~F.col("entity").isin(names))
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # The most 8-byte key hashes that are ever broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The most values that are spelled out in a filter.
+MAX_LISTED_VALUES = 200
+
 # A key with fewer rows is never worth spreading.
 MIN_HOT_ROWS = 1000
 
@@ -98,6 +101,12 @@ def prefilter(
     return table.join(hashes, F.xxhash64(*on) == F.col("_wanted"), "left_semi")
 
 
+def few_values(rows: DataFrame, name: str) -> list | None:
+    """A column's distinct values, for an ``isin`` filter; None if they are many or one is null."""
+    values = [value for (value,) in rows.select(name).distinct().take(MAX_LISTED_VALUES + 1)]
+    return None if len(values) > MAX_LISTED_VALUES or None in values else values
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Repeat the columns of the one-row ``totals`` on every row, through a scalar subquery."""
     packed = totals.select(F.struct("*")).scalar()

@@ -12,7 +12,7 @@ from lexharvest.operators.extraction import DECREE, RESOLUTION
 from lexharvest.operators.ordering import first_rows, first_rows_per_group, number_rows
 from lexharvest.operators.relational import lookup, prefilter, with_totals
 from lexharvest.schemas import BOOLEAN
-from lexharvest.workspace import checkpoint_counted
+from lexharvest.workspace import checkpoint, checkpoint_counted
 
 # What reports show in place of a null summary and a null link.
 NO_SUMMARY = "[Sin resumen]"
@@ -45,7 +45,7 @@ def latest_links(regulations: DataFrame, links: DataFrame, limit: int = 10) -> D
     be picked out of a scan without a shuffle. Only if it doesn't are both tables joined whole.
     """
     order, margin = [F.desc("id")], 2 * limit + 1000
-    recent = first_rows(links, order, margin).drop("place")
+    recent = checkpoint(first_rows(links, order, margin).drop("place"))
     wanted = recent.select(F.col("regulations_id").alias("id"))
     joined = links_with_parent(prefilter(regulations, wanted, ["id"], margin), recent)
     latest, found = checkpoint_counted(first_rows(joined, order, limit))
@@ -90,19 +90,23 @@ def with_components(regulations: DataFrame, links: DataFrame) -> DataFrame:
 
 def exported_regulations(regulations: DataFrame, limit: int | None = None) -> DataFrame:
     """The regulations that an export holds: the newest ``limit``, or all for 0 or None."""
-    return latest_regulations(regulations, limit).drop("place") if limit else regulations
+    if not limit:
+        return regulations
+    return checkpoint(latest_regulations(regulations, limit).drop("place"))
 
 
 def regulations_report(
-    regulations: DataFrame, links: DataFrame, limit: int | None = None
+    regulations: DataFrame, links: DataFrame, at_most: int | None = None
 ) -> DataFrame:
-    """The 13-column report of regulations with their components, newest first."""
-    exported = exported_regulations(regulations, limit)
-    if limit:
-        wanted = exported.select(F.col("id").alias("regulations_id"))
-        links = prefilter(links, wanted, ["regulations_id"], limit)
+    """The 13-column report of regulations with their components, newest first.
+
+    If they are known to be ``at_most`` so many, the links of all others need not be shuffled.
+    """
+    if at_most:
+        wanted = regulations.select(F.col("id").alias("regulations_id"))
+        links = prefilter(links, wanted, ["regulations_id"], at_most)
     return (
-        with_components(exported, links)
+        with_components(regulations, links)
         .orderBy(*newest_first())
         .select(
             "id",

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lexharvest.operators import reports
@@ -58,9 +58,8 @@ def export_regulations(
 
     The output is ``folder/name``. The name defaults to one with a timestamp.
     """
-    regulations = store.regulations.read()
-    report = reports.regulations_report(regulations, store.links.read(), limit)
-    exported = reports.exported_regulations(regulations, limit)
+    exported = reports.exported_regulations(store.regulations.read(), limit)
+    report = reports.regulations_report(exported, store.links.read(), at_most=limit)
     figures = reports.overall_figures(exported).first()
     if figures.total_rows == 0:
         log.info("no regulations to export")
@@ -85,15 +84,16 @@ def export_components(
     single_file: bool = False,
 ) -> Export:
     """Like ``export_regulations``, for the newest links with their regulation."""
-    report = reports.components_report(store.regulations.read(), store.links.read(), limit)
-    rows = report.count()
-    if rows == 0:
+    regulations, links = store.regulations.read(), store.links.read()
+    report = reports.components_report(regulations, links, limit)
+    # Looking for one link with a parent takes two scans, where counting them takes a join.
+    if (report if limit else reports.latest_links(regulations, links, 1)).isEmpty():
         log.info("no links to export")
         return Export(report, None, 0)
-    path = f"{folder}/{name or _default_name(COMPONENTS)}"
-    write_csv(report, path, single_file)
-    log.info("exported %d links to %s", rows, path)
-    return Export(report, path, rows)
+    path, written = f"{folder}/{name or _default_name(COMPONENTS)}", Observation()
+    write_csv(report.observe(written, F.count("*").alias("rows")), path, single_file)
+    log.info("exported %d links to %s", written.get["rows"], path)
+    return Export(report, path, written.get["rows"])
 
 
 def export(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from lexharvest.operators.extraction import (
     DEFAULT_EXTRACTION,
     PAGE_ORDER,
     ExtractionSettings,
+    cells_to_records,
     extract_records,
 )
 from lexharvest.operators.gate import RUN, RUN_ORDER
@@ -23,6 +25,7 @@ from lexharvest.plans.load import LoadPlan, LoadResult, load
 from lexharvest.rules import RuleSet
 from lexharvest.schemas import RECORD_FIELDS
 from lexharvest.sinks.store import Store
+from lexharvest.sources.listings import html_rows, unfold_rows
 from lexharvest.sources.sites import Sites, fetch_pages
 from lexharvest.workspace import checkpoint, checkpoint_counted
 
@@ -93,10 +96,11 @@ def crawl_and_ingest(
     The store and the counters come out as if the runs had taken place one by one, in order of
     their start. But all runs are loaded together: a document belongs to the first that saw it.
     """
-    fetched = fetch_pages(runs, agencies, sites)
+    read = partial(html_rows, layout=settings.layout)
+    fetched = checkpoint(fetch_pages(runs, agencies, sites, read).drop("url"))
+    cells = unfold_rows(fetched, F.col("content"), instead_of="content")
+    records = cells_to_records(cells, agencies, "fetched_at", settings)
     order = [*RUN_ORDER, "page_num", "row_num"]
-    extracted = extract_records(fetched, agencies, settings)
-    records = checkpoint(extracted.select(*order, *RECORD_FIELDS))
     plan = load(validate_batch(records, rules, order), store, complete_links=True).plan
 
     counted = _with_run_counts(

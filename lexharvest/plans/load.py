@@ -13,7 +13,7 @@ from lexharvest.operators.documents import KEY, normalize_key, per_document, sto
 from lexharvest.operators.limits import is_oversize
 from lexharvest.operators.ordering import Numbered, number_rows
 from lexharvest.operators.outcomes import REFUSED, insertable, load_stats
-from lexharvest.operators.relational import lookup, prefilter
+from lexharvest.operators.relational import few_values, lookup, prefilter
 from lexharvest.plans.batches import Batch
 from lexharvest.schemas import DEFAULT_COMPONENT
 from lexharvest.sinks.store import Inserted, Store
@@ -37,7 +37,7 @@ class LoadPlan:
         documents: one row per natural key in the batch: its first record, its ``copies`` and
             its ``stored_id``, which is null if it is new.
         insertable: the documents to insert. An entity with an oversize new one inserts none.
-        regulations: the stored rows.
+        regulations: stored rows that include all those of the batch's entities.
         nearby_keys: ``stored_keys`` that include all those in the batch.
     """
 
@@ -81,10 +81,16 @@ class LoadResult:
 
 
 def plan_load(batch: Batch, regulations: DataFrame) -> LoadPlan:
-    """Compare ``batch`` with the stored ``regulations``, of which only the keys are read."""
+    """Compare ``batch`` with the stored ``regulations``, of which only the keys are read.
+
+    If the store is much the larger, it is narrowed down in its scan: by a filter on the batch's
+    entities, which files and databases can apply themselves, and by the hashes of its keys.
+    """
     nearby, batch_rows = stored_keys(regulations), batch.metrics.total_valid_rows
     if regulations.count() > PREFILTER_RATIO * batch_rows:
-        nearby = prefilter(nearby, normalize_key(batch.records), KEY, batch_rows)
+        if (entities := few_values(batch.records, "entity")) is not None:
+            regulations = regulations.where(F.col("entity").isin(entities))
+        nearby = prefilter(stored_keys(regulations), normalize_key(batch.records), KEY, batch_rows)
     is_new = F.col("stored_id").isNull()
     documents, observed = checkpoint_observed(
         per_document(batch.records, batch.order, nearby),

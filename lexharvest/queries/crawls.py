@@ -12,6 +12,7 @@ from lexharvest.plans import ingest
 from lexharvest.plans.load import COUNTERS
 from lexharvest.queries.inputs import listing_pages, page_records, working_store
 from lexharvest.rules import load_rules
+from lexharvest.sinks.store import Store
 from lexharvest.sources.sites import RecordedSites
 from lexharvest.sources.tables import read_table
 
@@ -20,10 +21,16 @@ def _valid_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(page_records(spark, data_dir), load_rules())
 
 
-def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job on a copy of the store. Returns each inserted regulation with its link."""
+def ingest_listings(
+    spark: SparkSession, data_dir: str, rule_file: str | None = None, store: Store | None = None
+) -> DataFrame:
+    """The main job: extract, validate and load the pages, by default into a copy of the store.
+
+    Reports the counters of every stage, and returns each inserted regulation with its link.
+    """
     pages, agencies = listing_pages(spark, data_dir), read_table(spark, data_dir, "agencies")
-    result = ingest.ingest(pages, agencies, load_rules(), working_store(spark, data_dir))
+    store = store or working_store(spark, data_dir)
+    result = ingest.ingest(pages, agencies, load_rules(rule_file), store)
     result.report()
     return result.added()
 
@@ -44,7 +51,7 @@ def crawl_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out every crawl run, from its page addresses to the store, and count what it did."""
     return ingest.crawl_and_ingest(
         read_table(spark, data_dir, "crawl_runs"),
-        RecordedSites(read_table(spark, data_dir, "listing_pages")),
+        RecordedSites(listing_pages(spark, data_dir)),
         read_table(spark, data_dir, "agencies"),
         load_rules(),
         working_store(spark, data_dir),

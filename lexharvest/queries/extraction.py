@@ -28,6 +28,11 @@ def _runs_and_agencies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return read_table(spark, data_dir, "crawl_runs"), read_table(spark, data_dir, "agencies")
 
 
+def _fetch(spark: SparkSession, data_dir: str, sites: Sites) -> DataFrame:
+    pages = fetch_pages(*_runs_and_agencies(spark, data_dir), sites)
+    return pages.withColumnRenamed("content", "html")
+
+
 def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address of every page that the crawl runs ask for, to review before any is fetched."""
     return plan_requests(*_runs_and_agencies(spark, data_dir)).drop("started_at")
@@ -36,17 +41,19 @@ def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request each run's pages, with the recorded responses answering. Failures stay as rows."""
     recorded = RecordedSites(read_table(spark, data_dir, "listing_pages"))
-    return fetch_pages(*_runs_and_agencies(spark, data_dir), recorded).select(
+    return _fetch(spark, data_dir, recorded).select(
         "run_id", "page_num", "url", "page_id", "http_status", "outcome", "html"
     )
 
 
-def fetch_live_sites(spark: SparkSession, data_dir: str, sites: Sites | None = None) -> DataFrame:
+def fetch_live_sites(
+    spark: SparkSession, data_dir: str, sites: LiveSites | None = None
+) -> DataFrame:
     """Download each run's pages from the web and save them as a table of ``listing_pages``.
 
     The table also has each request's ``outcome``, and the ``error`` of one without a response.
     """
-    pages = fetch_pages(*_runs_and_agencies(spark, data_dir), sites or LiveSites())
+    pages = _fetch(spark, data_dir, sites or LiveSites())
     columns = [*LISTING_PAGES.names, "outcome", "error"]
     return save_table(pages.select(columns), new_folder(spark, "listing-pages"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from lexharvest.queries.inputs_sql import SPACE, formatted, stripped
 
 
-def _cleaned(text: str) -> str:
+def cleaned(text: str) -> str:
     unquoted = f"""regexp_replace({text}, '["''`«´»‘’‚“”„′″‹›]', '', 'g')"""
     return f"trim(regexp_replace({unquoted}, '{SPACE}+', ' ', 'g'), ' ')"
 
@@ -32,7 +32,7 @@ QUALIFY row_number() OVER (PARTITION BY run_id, r.page_num ORDER BY page_id) = 1
 
 _CELLS = f"""
 SELECT row_id, entity, scraped_at, href,
-    {_cleaned("raw_title")} AS title,
+    {cleaned("raw_title")} AS title,
     upper(plain[1]) || lower(plain[2:]) AS summary,
     CASE WHEN date_attr IS NOT NULL THEN 'attr' WHEN date_span IS NOT NULL THEN 'span'
          WHEN date_cell IS NOT NULL THEN 'cell' ELSE 'none' END AS date_source,
@@ -41,7 +41,7 @@ SELECT row_id, entity, scraped_at, href,
          WHEN len(parts) = 3
              THEN concat_ws('-', parts[3], {_padded("parts[2]")}, {_padded("parts[1]")})
          ELSE chosen END AS date_text
-FROM (SELECT *, {_cleaned("raw_summary")} AS plain, coalesce(date_attr, date_span) AS chosen,
+FROM (SELECT *, {cleaned("raw_summary")} AS plain, coalesce(date_attr, date_span) AS chosen,
           string_split(chosen, '/') AS parts
       FROM listing_cells)
 """

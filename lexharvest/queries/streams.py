@@ -11,7 +11,7 @@ from lexharvest.operators.documents import KEY
 from lexharvest.operators.validation import metrics_by_field
 from lexharvest.queries.inputs import listing_pages, scraped_records, working_store
 from lexharvest.rules import load_rules
-from lexharvest.sinks.store import ParquetTable, Store, parquet_store
+from lexharvest.sinks.store import Store, parquet_store
 from lexharvest.sources.tables import read_table
 from lexharvest.streaming import loading, monitors
 from lexharvest.streaming.backfill import Backfill
@@ -63,9 +63,8 @@ def stream_validate_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate JSON messages as they arrive, and pass each valid record on exactly once."""
     backfill = Backfill(spark)
     messages = backfill.stream_of(read_table(spark, data_dir, "handoff_payloads"))
-    valid = loading.valid_handoff_records(messages, load_rules())
-    output = ParquetTable(spark, f"{backfill.folder}/valid", valid.schema)
-    backfill.run(partial(loading.append_to_folder, valid, output.path))
+    output = loading.valid_records_table(spark, f"{backfill.folder}/valid")
+    backfill.run(partial(loading.validate_handoffs, messages, load_rules(), output))
     return output.read()
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexharvest.functions.text import strip
+from lexharvest.operators.relational import keep_where
 from lexharvest.schemas import BOOLEAN, RECORD_FIELDS, STRING, TEXT_RECORD, struct_of
 
 HANDOFF_ORDER = ("payload_id", "record_num")
@@ -35,6 +37,12 @@ def _parse(payload: Column) -> Column:
     return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
 
 
+def _records(parsed: Column) -> Column:
+    """The records of a parsed payload, or null unless it is a complete array of objects."""
+    only_objects = F.forall(parsed.records, lambda record: record.isNotNull())
+    return F.when(parsed.complete & parsed.damage.isNull() & only_objects, parsed.records)
+
+
 def unpack_handoffs(messages: DataFrame) -> DataFrame:
     """One row per record in each ``payload``: ``record_num`` from 1 and ten fields of text.
 
@@ -42,19 +50,30 @@ def unpack_handoffs(messages: DataFrame) -> DataFrame:
     gives no rows. The message's other columns are kept.
     """
     others = [name for name in messages.columns if name != "payload"]
-    records = F.col("_message.records")
-    is_readable = (
-        F.col("_message.complete")
-        & F.col("_message.damage").isNull()
-        & F.forall(records, lambda record: record.isNotNull())
-    )
     not_a_number = F.lit("NaN")
     return (
         messages.select(*others, _parse(F.col("payload")).alias("_message"))
-        .select(*others, F.posexplode(F.when(is_readable, records)).alias("_index", "_record"))
+        .select(*others, F.posexplode(_records(F.col("_message"))).alias("_index", "_record"))
         .select(
             *others,
             (F.col("_index") + 1).alias("record_num"),
             *[F.nullif(f"_record.{name}", not_a_number).alias(name) for name in RECORD_FIELDS],
         )
     )
+
+
+def unreadable_messages(messages: DataFrame) -> DataFrame:
+    """The messages that ``unpack_handoffs`` cannot read, with a ``reason`` for their payload.
+
+    It is ``blank``, ``not_an_array``, ``cut_off`` or, failing those, ``malformed``.
+    """
+    body = strip("payload")
+    reason = (
+        F.when(F.coalesce(body, F.lit("")) == "", "blank")
+        .when(~body.startswith("["), "not_an_array")
+        .when(~body.endswith("]"), "cut_off")
+        .otherwise("malformed")
+    )
+    parsed = messages.withColumn("_message", _parse(F.col("payload")))
+    unreadable = keep_where(parsed, _records(F.col("_message")).isNull())
+    return unreadable.withColumn("reason", reason).drop("payload", "_message")

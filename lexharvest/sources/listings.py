@@ -65,15 +65,19 @@ def html_rows(html: Column, layout: Layout = LISTING_TABLE) -> Column:
     return cut_pages(html.cast("binary"))
 
 
-def parse_rows(pages: DataFrame, layout: Layout, html: Column | None = None) -> DataFrame:
-    """One row per row of each page: the page's other columns, ``row_num`` from 1, the fields."""
-    others = [name for name in pages.columns if name != "html"]
-    rows = html_rows(F.col("html") if html is None else html, layout)
+def unfold_rows(pages: DataFrame, rows: Column, instead_of: str) -> DataFrame:
+    """One row per element of ``html_rows``, with ``row_num`` from 1, in place of one column."""
+    others = [name for name in pages.columns if name != instead_of]
     return pages.select(*others, F.posexplode(rows).alias("_index", "_cells")).select(
         *others, (F.col("_index") + 1).alias("row_num"), "_cells.*"
     )
 
 
+def parse_rows(pages: DataFrame, layout: Layout) -> DataFrame:
+    """The rows in each page's ``html``: the page's other columns, ``row_num`` and the fields."""
+    return unfold_rows(pages, html_rows(F.col("html"), layout), "html")
+
+
 def parse_listings(pages: DataFrame, layout: Layout = LISTING_TABLE) -> DataFrame:
     """``parse_rows`` for recorded responses, of which only the good ones give rows."""
-    return parse_rows(pages, layout, good_html())
+    return unfold_rows(pages, html_rows(good_html(), layout), "html")

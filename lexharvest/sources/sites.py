@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -25,6 +26,8 @@ DEFAULT_PAGES = 9
 MAX_PAGES = 25
 TIMEOUT_SECONDS = 15.0
 
+Reader = Callable[[Column], Column]
+
 
 def requested_pages() -> Column:
     """The number of pages that a row of ``crawl_runs`` asks for."""
@@ -53,8 +56,8 @@ def plan_requests(runs: DataFrame, agencies: DataFrame) -> DataFrame:
 class Sites(Protocol):
     """Whatever answers page requests."""
 
-    def respond(self, requests: DataFrame) -> DataFrame:
-        """Each request once, with ``page_id``, ``fetched_at``, ``http_status`` and ``html``."""
+    def respond(self, requests: DataFrame, read: Reader) -> DataFrame:
+        """Each request once, with ``page_id``, ``fetched_at``, ``http_status`` and ``content``."""
 
 
 @dataclass(frozen=True)
@@ -63,10 +66,14 @@ class RecordedSites:
 
     pages: DataFrame
 
-    def respond(self, requests: DataFrame) -> DataFrame:
+    def respond(self, requests: DataFrame, read: Reader) -> DataFrame:
         address = ["run_id", "entity", "url"]
-        response = F.struct("page_id", "fetched_at", "http_status", good_html().alias("html"))
-        first = self.pages.groupBy(address).agg(F.min_by(response, "page_id").alias("_first"))
+        response = F.struct("page_id", "fetched_at", "http_status", "content")
+        first = (
+            self.pages.withColumn("content", read(good_html()))
+            .groupBy(address)
+            .agg(F.min_by(response, "page_id").alias("_first"))
+        )
         return requests.join(first.select(*address, "_first.*"), address, "left")
 
 
@@ -83,7 +90,7 @@ class LiveSites:
     timeout: float = TIMEOUT_SECONDS
     connections: int | None = None
 
-    def respond(self, requests: DataFrame) -> DataFrame:
+    def respond(self, requests: DataFrame, read: Reader) -> DataFrame:
         tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
         schema = struct_of(requests.schema, http_status=INT, body=T.BinaryType(), error=STRING)
         responses = (
@@ -95,13 +102,18 @@ class LiveSites:
             .withColumn("fetched_at", F.localtimestamp())
         )
         # Saved at once, so that no later action or lost executor asks the sites again.
-        return checkpoint(decode_pages(responses).drop("encoding"))
+        pages = decode_pages(checkpoint(responses))
+        return pages.withColumn("content", read(good_html())).drop("html", "encoding")
 
 
-def fetch_pages(runs: DataFrame, agencies: DataFrame, sites: Sites) -> DataFrame:
-    """Request every planned page once. Failures stay, as rows without ``html``.
+def fetch_pages(
+    runs: DataFrame, agencies: DataFrame, sites: Sites, read: Reader = lambda html: html
+) -> DataFrame:
+    """Request each planned page once; ``outcome`` is ``ok``, ``http_error`` or ``no_response``.
 
-    ``outcome`` is ``ok``, ``http_error`` or ``no_response``.
+    Args:
+        read: makes the page's ``content`` from its html, which is null unless it is ``ok``. It is
+            applied before any shuffle, so a reader that keeps little saves moving the markup.
     """
     status = F.col("http_status")
     outcome = (
@@ -109,5 +121,4 @@ def fetch_pages(runs: DataFrame, agencies: DataFrame, sites: Sites) -> DataFrame
         .when(status >= FIRST_ERROR_STATUS, "http_error")
         .otherwise("ok")
     )
-    responses = sites.respond(plan_requests(runs, agencies))
-    return responses.withColumns({"outcome": outcome, "html": good_html()})
+    return sites.respond(plan_requests(runs, agencies), read).withColumn("outcome", outcome)

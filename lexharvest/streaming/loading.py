@@ -1,22 +1,23 @@
 """Streams that keep the store, or a folder of valid records, up to date.
 
-The loads keep no streaming state. Each portion is compared with the store itself, so no record
+They keep no streaming state. Each portion is compared with the target itself, so no record
 is ever too late, and a portion that is replayed after a failure adds only what is missing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lexharvest.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings
-from lexharvest.operators.validation import validate
+from lexharvest.operators.relational import prefilter
 from lexharvest.plans.batches import quarantine_oversize, validate_batch
 from lexharvest.plans.ingest import ingest
 from lexharvest.plans.load import load
 from lexharvest.rules import RuleSet
-from lexharvest.sinks.store import Store
-from lexharvest.sources.handoffs import unpack_handoffs
+from lexharvest.schemas import INT, LONG, RECORD, struct_of
+from lexharvest.sinks.store import ParquetTable, Store
+from lexharvest.sources.handoffs import HANDOFF_ORDER, unpack_handoffs
 from lexharvest.streaming.folders import Schedule
 
 
@@ -52,15 +53,26 @@ def load_records(
     return schedule.start_each(records, load_portion)
 
 
-def valid_handoff_records(messages: DataFrame, rules: RuleSet) -> DataFrame:
-    """The valid records in a stream of ``handoff_payloads``, each message counted once.
+def valid_records_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The output of ``validate_handoffs``: typed records with their place in their message."""
+    return ParquetTable(spark, path, struct_of(struct_of(payload_id=LONG, record_num=INT), RECORD))
 
-    A message may be delivered again at any time, so the state keeps every ``payload_id``.
+
+def validate_handoffs(
+    messages: DataFrame, rules: RuleSet, output: ParquetTable, schedule: Schedule
+) -> StreamingQuery:
+    """Append each valid record in a stream of ``handoff_payloads`` to ``output``, exactly once.
+
+    A message may be delivered again at any time. ``dropDuplicates`` on the stream would keep
+    every id in its state for ever, and would send all copies of a message to one task.
     """
-    first_deliveries = messages.select("payload_id", "payload").dropDuplicates(["payload_id"])
-    return validate(unpack_handoffs(first_deliveries), rules)
 
+    def pass_on(portion: DataFrame, _: bool) -> None:
+        records = unpack_handoffs(portion.select("payload_id", "payload").distinct())
+        batch = validate_batch(records, rules, HANDOFF_ORDER)
+        rows = batch.metrics.total_valid_rows
+        passed_on = prefilter(output.read(), batch.records, HANDOFF_ORDER, rows)
+        if rows:
+            output.append(batch.records.join(passed_on, list(HANDOFF_ORDER), "left_anti"))
 
-def append_to_folder(rows: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
-    """Append a stream to a Parquet folder, whose commit log shows readers each row only once."""
-    return schedule.start(rows.writeStream.format("parquet").option("path", path))
+    return schedule.start_each(messages, pass_on)

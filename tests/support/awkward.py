@@ -15,7 +15,7 @@ ORIGIN = "https://example.org"
 LISTING = f"{ORIGIN}/n?t=1"
 
 KNOWN_ENTITIES = ["Faros", "Faros ", "Canales, \"Ríos\" y Más", "", "L" * 256, "😀" * 255]
-ENTITIES = ["Faros"] * 6 + KNOWN_ENTITIES + ["Sin sitio", "\uffe0"]
+ENTITIES = ["Faros"] * 6 + KNOWN_ENTITIES + ["Sin sitio", "CANALES, RIOS Y MAS", "FAROS", "\uffe0"]
 
 # The middle one is an hour that daylight saving skips in the tests' session time zone.
 DAYS = [datetime(2022, 9, 11) + timedelta(days=shift) for shift in (-300, -2, -1, 0, 1, 2, 600)]

@@ -151,11 +151,13 @@ def test_links_are_joined_to_the_origin_without_resolving(spark):
         "(?x) a b  # note",
         r"(?s).\b.",
         r"[\s\v]",
+        r"[^\W\d_]+[^\s]\W",
     ],
 )
 @pytest.mark.filterwarnings("ignore:Possible set intersection")
 def test_patterns_mean_what_they_mean_in_python(spark, pattern):
-    texts = mutations("Decreto", "aa1", "aab", "a{b", "ab", alphabet="ab[]&ñ \n\r\x0b", count=400)
+    alphabet = "ab[]&ñ²\u0301 \n\r\x0b\x1c"
+    texts = mutations("Decreto", "aa1", "aab", "a{b", "ab", alphabet=alphabet, count=400)
     expected = {value: bool(re.match(pattern, value)) for value in texts}
     check(spark, lambda value: matches_at_start(value, pattern), expected)
 

@@ -159,7 +159,7 @@ def test_a_huge_store_is_loaded_the_same(spark, awkward_dir, monkeypatch, bound)
     monkeypatch.setattr("lexharvest.plans.load.PREFILTER_RATIO", 0)
     monkeypatch.setattr("lexharvest.operators.relational.MAX_BROADCAST_KEYS", bound)
     monkeypatch.setattr("lexharvest.operators.relational.MIN_HOT_ROWS", bound)
-    monkeypatch.setattr("lexharvest.operators.outcomes.MAX_LISTED_ENTITIES", bound)
+    monkeypatch.setattr("lexharvest.operators.relational.MAX_LISTED_VALUES", bound)
     with settings(spark, LIKE_A_CLUSTER):
         links = loads.resume_interrupted_load(spark, awkward_dir)
         assert_matches_sql(links, awkward_dir, loads_sql.RESUME_INTERRUPTED_LOAD)

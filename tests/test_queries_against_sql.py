@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.tables import assert_matches_sql
 
-MODULES = ["extraction", "validation", "dry_runs", "loads", "reports", "upkeep", "streams"]
+MODULES = "extraction validation dry_runs loads reports upkeep losses streams".split()
 
 
 def queries_with_sql():
