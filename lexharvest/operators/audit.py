@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexharvest.functions.text import classify, first_keyword
 from lexharvest.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings
-from lexharvest.operators.relational import lookup
+from lexharvest.primitives.relational import lookup
 
 
 def without_link(regulations: DataFrame, links: DataFrame) -> DataFrame:

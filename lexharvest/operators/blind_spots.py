@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lexharvest.functions.text import clean_text, lower
 from lexharvest.operators.documents import KEY, normalize_key, stored_keys
-from lexharvest.operators.ordering import with_preceding
-from lexharvest.operators.relational import keep_where
+from lexharvest.primitives.ordering import with_preceding
+from lexharvest.primitives.relational import keep_where
 from lexharvest.workspace import checkpoint
 
 # A lower-cased title that starts like "decreto 3012 de 2019" or "decreto no. 3012 de 2019".

@@ -13,9 +13,9 @@ from lexharvest.operators.extraction import (
     screen_cells,
 )
 from lexharvest.operators.gate import RUN, RUN_ORDER
-from lexharvest.operators.ordering import with_preceding
-from lexharvest.operators.relational import lookup
 from lexharvest.operators.validation import coerce
+from lexharvest.primitives.ordering import with_preceding
+from lexharvest.primitives.relational import lookup
 from lexharvest.rules import RuleSet
 from lexharvest.sources.listings import is_good_page, parse_listings
 from lexharvest.workspace import checkpoint

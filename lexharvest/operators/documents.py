@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexharvest.functions.dates import format_timestamp
 from lexharvest.functions.text import strip
-from lexharvest.operators.relational import lookup
+from lexharvest.primitives.relational import lookup
 from lexharvest.workspace import checkpoint
 
 KEY = ("entity", "title", "created_at", "external_link")

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexharvest.operators.documents import KEY, key_hash, normalize_key
-from lexharvest.operators.relational import frequent_values, lookup
 from lexharvest.operators.validation import count_results
+from lexharvest.primitives.relational import frequent_values, lookup
 from lexharvest.rules import RuleSet
 from lexharvest.workspace import checkpoint
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lexharvest.functions.dates import format_timestamp, lenient_timestamp, year_first
 from lexharvest.functions.links import absolute_link
 from lexharvest.functions.text import classify, clean_text, sentence_case, strip
-from lexharvest.operators.relational import keep_where
+from lexharvest.primitives.relational import keep_where
 from lexharvest.schemas import CELLS, RECORD_FIELDS
 from lexharvest.sources.encodings import decode_pages
 from lexharvest.sources.listings import (

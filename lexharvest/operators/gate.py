@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lexharvest.functions.dates import lenient_timestamp
 from lexharvest.operators.documents import KEY, per_document, stored_keys
 from lexharvest.operators.extraction import PAGE_ORDER
-from lexharvest.operators.graph import reachable
-from lexharvest.operators.ordering import with_preceding
-from lexharvest.operators.relational import lookup
 from lexharvest.operators.validation import coerce
+from lexharvest.primitives.graph import reachable
+from lexharvest.primitives.ordering import with_preceding
+from lexharvest.primitives.relational import lookup
 from lexharvest.rules import RuleSet
 from lexharvest.sources.sites import requested_pages
 from lexharvest.workspace import checkpoint

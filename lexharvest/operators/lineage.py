@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexharvest.functions.text import lower, strip
-from lexharvest.operators.graph import connected_components, follow_to_root
-from lexharvest.operators.ordering import with_preceding
-from lexharvest.operators.relational import keep_where, lookup
+from lexharvest.primitives.graph import connected_components, follow_to_root
+from lexharvest.primitives.ordering import with_preceding
+from lexharvest.primitives.relational import keep_where, lookup
 from lexharvest.workspace import checkpoint
 
 # How a lower-cased summary cites what it amends, as in "modifica el decreto 3012 de 2019".

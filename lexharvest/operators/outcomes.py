@@ -17,9 +17,9 @@ from lexharvest.operators.documents import (
     stored_keys,
 )
 from lexharvest.operators.limits import is_oversize
-from lexharvest.operators.ordering import first_rows_per_group
-from lexharvest.operators.relational import few_values, lookup
 from lexharvest.operators.reports import NO_SUMMARY
+from lexharvest.primitives.ordering import first_rows_per_group
+from lexharvest.primitives.relational import few_values, lookup
 from lexharvest.workspace import checkpoint
 
 NEW = "new"

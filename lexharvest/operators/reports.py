@@ -9,8 +9,8 @@ from lexharvest.functions.dates import format_timestamp
 from lexharvest.functions.values import as_text
 from lexharvest.operators.documents import KEY, per_document
 from lexharvest.operators.extraction import DECREE, RESOLUTION
-from lexharvest.operators.ordering import first_rows, first_rows_per_group, number_rows
-from lexharvest.operators.relational import lookup, prefilter, with_totals
+from lexharvest.primitives.ordering import first_rows, first_rows_per_group, number_rows
+from lexharvest.primitives.relational import lookup, prefilter, with_totals
 from lexharvest.schemas import BOOLEAN
 from lexharvest.workspace import checkpoint, checkpoint_counted
 
@@ -44,7 +44,7 @@ def latest_links(regulations: DataFrame, links: DataFrame, limit: int = 10) -> D
     Orphans are rare, so the answer nearly always lies among the newest links, whose parents can
     be picked out of a scan without a shuffle. Only if it doesn't are both tables joined whole.
     """
-    order, margin = [F.desc("id")], 2 * limit + 1000
+    order, margin = [F.desc("id")], 2 * limit + 100
     recent = checkpoint(first_rows(links, order, margin).drop("place"))
     wanted = recent.select(F.col("regulations_id").alias("id"))
     joined = links_with_parent(prefilter(regulations, wanted, ["id"], margin), recent)

@@ -22,10 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexharvest.functions.text import words
-from lexharvest.operators.ordering import first_rows_per_group
-from lexharvest.operators.relational import lookup
+from lexharvest.primitives.ordering import first_rows_per_group
 from lexharvest.schemas import INT, LONG, STRING, conform, struct_of
-from lexharvest.workspace import checkpoint
+from lexharvest.workspace import checkpoint, checkpoint_counted
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -114,8 +113,8 @@ def discover_topics(
     All three are null for a summary without any telling word.
     """
     summaries = regulations.where(F.col("summary") != "")
-    texts = checkpoint(summaries.select("id", F.array_distinct(words("summary")).alias("words")))
-    total = texts.count()
+    distinct_words = F.array_distinct(words("summary")).alias("words")
+    texts, total = checkpoint_counted(summaries.select("id", distinct_words))
     vocabulary = (
         texts.select(F.explode("words").alias("word"))
         .groupBy("word")
@@ -143,4 +142,6 @@ def discover_topics(
     known_words = texts.sparkSession.createDataFrame(vocabulary)
     names = _top_words(assigned.join(texts, "id"), known_words, top_words)
     described = assigned.groupBy("topic").agg(F.count("*").alias("topic_size")).join(names, "topic")
-    return conform(lookup(texts.join(assigned, "id", "left"), described, ["topic"]), TOPICS)
+    # One row per topic, however many summaries there are.
+    labelled = assigned.join(F.broadcast(described), "topic")
+    return conform(texts.join(labelled, "id", "left"), TOPICS)

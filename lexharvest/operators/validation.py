@@ -22,7 +22,7 @@ from lexharvest.functions.links import valid_url
 from lexharvest.functions.patterns import matches_at_start
 from lexharvest.functions.text import names_where
 from lexharvest.functions.values import as_text, strict_boolean, strict_integer
-from lexharvest.operators.relational import keep_where
+from lexharvest.primitives.relational import keep_where
 from lexharvest.rules import Rule, RuleSet
 from lexharvest.schemas import BOOLEAN, LONG, STRING, TIMESTAMP
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lexharvest.operators.limits import is_oversize, oversize_columns
-from lexharvest.operators.relational import keep_where
 from lexharvest.operators.validation import Assessment, findings, validate
+from lexharvest.primitives.relational import keep_where
 from lexharvest.rules import RuleSet
 from lexharvest.schemas import RECORD, RECORD_FIELDS, conform
 from lexharvest.sinks.store import ParquetTable

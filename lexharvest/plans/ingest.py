@@ -18,10 +18,10 @@ from lexharvest.operators.extraction import (
     extract_records,
 )
 from lexharvest.operators.gate import RUN, RUN_ORDER
-from lexharvest.operators.ordering import with_preceding
-from lexharvest.operators.relational import lookup
 from lexharvest.plans.batches import validate_batch
 from lexharvest.plans.load import LoadPlan, LoadResult, load
+from lexharvest.primitives.ordering import with_preceding
+from lexharvest.primitives.relational import lookup
 from lexharvest.rules import RuleSet
 from lexharvest.schemas import RECORD_FIELDS
 from lexharvest.sinks.store import Store

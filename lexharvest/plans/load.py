@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from lexharvest.operators.audit import without_link
 from lexharvest.operators.documents import KEY, normalize_key, per_document, stored_keys
 from lexharvest.operators.limits import is_oversize
-from lexharvest.operators.ordering import Numbered, number_rows
 from lexharvest.operators.outcomes import REFUSED, insertable, load_stats
-from lexharvest.operators.relational import few_values, lookup, prefilter
 from lexharvest.plans.batches import Batch
+from lexharvest.primitives.ordering import Numbered, number_rows
+from lexharvest.primitives.relational import few_values, lookup, prefilter
 from lexharvest.schemas import DEFAULT_COMPONENT
 from lexharvest.sinks.store import Inserted, Store
 from lexharvest.workspace import checkpoint_counted, checkpoint_observed, new_folder, save_table

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from lexharvest.operators.audit import without_link
 from lexharvest.operators.documents import KEY, normalize_key, per_document, stored_keys
 from lexharvest.operators.limits import is_oversize
-from lexharvest.operators.ordering import number_rows
-from lexharvest.operators.relational import lookup
 from lexharvest.plans.batches import Batch
 from lexharvest.plans.load import links_for, links_for_inserted
+from lexharvest.primitives.ordering import number_rows
+from lexharvest.primitives.relational import lookup
 from lexharvest.schemas import DEFAULT_COMPONENT
 from lexharvest.sinks.store import Inserted, Store, parquet_store
 from lexharvest.sources.tables import table_path

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexharvest.operators.relational import lookup
+from lexharvest.primitives.relational import lookup
 from lexharvest.workspace import save_table
 
 

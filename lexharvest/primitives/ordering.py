@@ -13,13 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexharvest.operators.relational import array_of, lookup
+from lexharvest.primitives.relational import array_of, lookup
 from lexharvest.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
-# Spark gathers the result of a sort with a limit in one task; beyond this many rows we don't.
-MAX_GATHERED_ROWS = 100_000
+# For a sort with a limit, every task sends that many rows to a single task. This is the largest
+# limit for which that is acceptable.
+MAX_GATHERED_ROWS = 1000
 
 
 class Numbered(NamedTuple):

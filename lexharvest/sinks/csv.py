@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexharvest.operators.ordering import number_rows
+from lexharvest.primitives.ordering import number_rows
 
 # RFC 4180 quoting in place of Spark's backslashes, with padding and line breaks left alone.
 _DIALECT = {

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexharvest import filesystem
-from lexharvest.operators.ordering import Numbered
+from lexharvest.primitives.ordering import Numbered
 from lexharvest.schemas import LINKS, REGULATIONS, conform, empty_table
 from lexharvest.sources.tables import table_path
 

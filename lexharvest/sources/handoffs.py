@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexharvest.functions.text import strip
-from lexharvest.operators.relational import keep_where
+from lexharvest.primitives.relational import keep_where
 from lexharvest.schemas import BOOLEAN, RECORD_FIELDS, STRING, TEXT_RECORD, struct_of
 
 HANDOFF_ORDER = ("payload_id", "record_num")

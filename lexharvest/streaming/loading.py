@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lexharvest.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings
-from lexharvest.operators.relational import prefilter
 from lexharvest.plans.batches import quarantine_oversize, validate_batch
 from lexharvest.plans.ingest import ingest
 from lexharvest.plans.load import load
+from lexharvest.primitives.relational import prefilter
 from lexharvest.rules import RuleSet
 from lexharvest.schemas import INT, LONG, RECORD, struct_of
 from lexharvest.sinks.store import ParquetTable, Store

@@ -7,7 +7,8 @@ from random import Random
 
 import pytest
 
-from lexharvest.operators import graph, lineage
+from lexharvest.operators import lineage
+from lexharvest.primitives import graph
 from tests.support.tables import LIKE_A_CLUSTER, day, frame, regulation, settings, tuples
 
 

@@ -157,9 +157,9 @@ def test_the_quarantine_keeps_an_oversize_record_uncut_and_only_once(spark, tmp_
 @pytest.mark.parametrize("bound", [0, 1_000_000], ids=["huge batch", "small batch"])
 def test_a_huge_store_is_loaded_the_same(spark, awkward_dir, monkeypatch, bound):
     monkeypatch.setattr("lexharvest.plans.load.PREFILTER_RATIO", 0)
-    monkeypatch.setattr("lexharvest.operators.relational.MAX_BROADCAST_KEYS", bound)
-    monkeypatch.setattr("lexharvest.operators.relational.MIN_HOT_ROWS", bound)
-    monkeypatch.setattr("lexharvest.operators.relational.MAX_LISTED_VALUES", bound)
+    monkeypatch.setattr("lexharvest.primitives.relational.MAX_BROADCAST_KEYS", bound)
+    monkeypatch.setattr("lexharvest.primitives.relational.MIN_HOT_ROWS", bound)
+    monkeypatch.setattr("lexharvest.primitives.relational.MAX_LISTED_VALUES", bound)
     with settings(spark, LIKE_A_CLUSTER):
         links = loads.resume_interrupted_load(spark, awkward_dir)
         assert_matches_sql(links, awkward_dir, loads_sql.RESUME_INTERRUPTED_LOAD)

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from lexharvest.operators import ordering
+from lexharvest.primitives import ordering
 from tests.support.tables import LIKE_A_CLUSTER, settings, tuples
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexharvest import workspace
-from lexharvest.operators import relational
+from lexharvest.primitives import relational
 from lexharvest.queries import crawls, dry_runs, estimates, extraction, reports, upkeep, validation
 from tests.support.tables import LIKE_A_CLUSTER, settings
 
