@@ -74,11 +74,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract, validate and load stored listing pages."""
     pages = spread(_read(spark, args.pages, "listing_pages"))
     agencies, store = _read(spark, args.agencies, "agencies"), _store(spark, args.store)
+    rules = load_rules(args.rules)
     if args.gate:
         runs = _read(spark, args.gate, "crawl_runs")
-        _deliver(gated_ingest(runs, pages, agencies, load_rules(args.rules), store), args.output)
+        counters = gated_ingest(runs, pages, agencies, rules, store, verdicts_path=args.verdicts)
     else:
-        _deliver(ingest(pages, agencies, load_rules(args.rules), store).report(), args.output)
+        counters = ingest(pages, agencies, rules, store).report()
+    _deliver(counters, args.output)
 
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("ingest", _ingest, "--pages", "--agencies", "--store", "--rules", "--output")
     options.add_argument("--gate", metavar="RUNS", help="load only those of these runs with news")
+    options.add_argument("--verdicts", help="where the gate keeps its verdicts, for a restart")
 
     options = command("crawl", _crawl, "--agencies", "--store", "--rules", "--output")
     options.add_argument("--runs", required=True, help="Parquet crawl runs")

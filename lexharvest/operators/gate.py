@@ -6,15 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexharvest.functions.dates import lenient_timestamp
-from lexharvest.operators.documents import KEY, per_document, stored_keys
 from lexharvest.operators.extraction import PAGE_ORDER
-from lexharvest.operators.validation import coerce
-from lexharvest.primitives.graph import reachable
-from lexharvest.primitives.ordering import with_preceding
 from lexharvest.primitives.relational import lookup
-from lexharvest.rules import RuleSet
 from lexharvest.sources.sites import requested_pages
-from lexharvest.workspace import checkpoint
 
 RUN = ["run_id", "entity"]
 RUN_ORDER = ("started_at", "run_id")
@@ -78,7 +72,8 @@ def probe_runs(runs: DataFrame, dates: DataFrame) -> DataFrame:
 def check_runs(runs: DataFrame, dates: DataFrame, regulations: DataFrame) -> DataFrame:
     """Add ``newest_seen``, ``mark``, ``has_new_content`` and ``content_check`` to every run."""
     mark = F.col("mark")
-    return lookup(probe_runs(runs, dates), marks(regulations), ["entity"]).withColumns(
+    marked = lookup(runs, marks(regulations), ["entity"], spread_by=["run_id"])
+    return probe_runs(marked, dates).withColumns(
         {"has_new_content": beats(F.col("newest_seen"), mark), "content_check": content_check(mark)}
     )
 
@@ -93,115 +88,3 @@ def requested_records(runs: DataFrame, records: DataFrame, *carry: str) -> DataF
 def record_dates(records: DataFrame) -> DataFrame:
     """The ``dates`` of extracted records for ``probe_runs``. The gate reads them leniently."""
     return records.select(*RUN, "page_num", lenient_timestamp("created_at").alias("newest_seen"))
-
-
-def _sighted(records: DataFrame, rules: RuleSet) -> DataFrame:
-    """What the gate's analyses need of each record: its place, dates, key and validity, saved."""
-    dated = records.withColumn("newest_seen", lenient_timestamp("created_at"))
-    columns = ["run_id", "page_num", *PAGE_ORDER, *KEY, "newest_seen", "is_valid"]
-    return checkpoint(coerce(dated, rules, flag="is_valid").select(columns))
-
-
-def missed_documents(
-    runs: DataFrame, records: DataFrame, regulations: DataFrame, rules: RuleSet
-) -> DataFrame:
-    """The valid, unstored documents that only shut runs saw: same-day and back-dated ones."""
-    seen = _sighted(records, rules)
-    verdicts = check_runs(runs, seen, regulations)
-    judged = requested_records(verdicts, seen.where("is_valid"), "mark", "content_check")
-    documents = per_document(
-        judged,
-        stored=stored_keys(regulations),
-        always_shut=F.bool_and(F.col("content_check") == SHUT),
-        mark=F.max("mark"),
-        shut_runs=F.count_distinct("run_id"),
-        first_run_id=F.min("run_id"),
-    )
-    missed = documents.where(F.col("always_shut") & F.col("stored_id").isNull())
-    return missed.select(*KEY, "mark", "shut_runs", "first_run_id")
-
-
-def replay_runs(
-    runs: DataFrame, records: DataFrame, regulations: DataFrame, rules: RuleSet
-) -> DataFrame:
-    """What the gate would have done, run after run, with each load moving the mark.
-
-    Gives every run's ``mark_before``, ``content_check``, ``records_inserted`` and ``mark_after``.
-    Once the runs that move the mark are known, the marks are a running maximum, and a document
-    is inserted by the first open run that saw it.
-    """
-    seen = _sighted(records, rules)
-    valid = requested_records(runs, seen.where("is_valid"))
-    reaches = valid.groupBy(RUN).agg(F.max("created_at").alias("reach"))
-    steps = checkpoint(check_runs(runs, seen, regulations).join(reaches, RUN, "left"))
-
-    movers = _runs_that_move_the_mark(steps).withColumn("_moves", F.lit(True))
-    moved_to = F.when(F.col("_moves"), F.col("reach"))
-    timeline = with_preceding(
-        steps.join(movers, "run_id", "left"), ["entity"], RUN_ORDER, _moved=(F.max, moved_to)
-    )
-    mark_before = F.greatest("mark", "_moved")
-    verdicts = timeline.select(
-        *RUN,
-        "started_at",
-        "num_pages",
-        mark_before.alias("mark_before"),
-        content_check(mark_before).alias("content_check"),
-        F.greatest(mark_before, moved_to).alias("mark_after"),
-    )
-
-    open_runs = verdicts.where(F.col("content_check") != SHUT)
-    loaded = requested_records(open_runs, seen.where("is_valid"), "started_at")
-    inserted = (
-        per_document(loaded.select(*KEY, *RUN_ORDER), RUN_ORDER, stored_keys(regulations))
-        .where(F.col("stored_id").isNull())
-        .groupBy("run_id")
-        .agg(F.count("*").alias("records_inserted"))
-    )
-    return (
-        verdicts.join(inserted, "run_id", "left")
-        .fillna({"records_inserted": 0})
-        .select(*RUN, "mark_before", "content_check", "records_inserted", "mark_after")
-    )
-
-
-def _runs_that_move_the_mark(steps: DataFrame) -> DataFrame:
-    """Solve the gate's run-by-run recurrence without walking through an entity's runs.
-
-    A run moves the mark to its ``reach``, its latest valid date, if the mark is below its
-    ``bar``: the reach itself for a forced run, else the earlier of reach and newest seen.
-    Either way the mark is at least the bar afterwards. So only runs whose bar tops all earlier
-    ones can move it, and their bars rise with time.
-
-    Think of each such contender as the span from its bar to its reach. One whose bar lies in no
-    earlier span certainly moves the mark. After any mover, the next is the first contender whose
-    bar lies beyond its span. Following those steps from the certain ones finds all the others.
-    """
-    seen, reach = F.col("newest_seen"), F.col("reach")
-    bar = F.when(F.col("force_scrape") | (seen >= reach), reach).when(seen < reach, seen)
-    barred = steps.select(*RUN, "started_at", "reach", "mark", bar.alias("bar"))
-    contenders = with_preceding(
-        barred.where(beats(F.col("bar"), F.col("mark"))), ["entity"], RUN_ORDER, top=(F.max, "bar")
-    ).where(beats(F.col("bar"), F.col("top")))
-
-    ends = contenders.select(
-        *RUN, F.posexplode(F.array("bar", "reach")).alias("closes", "date")
-    ).withColumn("opens", 1 - F.col("closes"))
-    swept = with_preceding(
-        ends,
-        ["entity"],
-        ["date", "closes", "run_id"],
-        opened=(F.sum, "opens"),
-        closed=(F.sum, "closes"),
-    ).fillna(0, ["opened", "closed"])
-    swept = checkpoint(swept)
-
-    starts, is_certain = swept.where("opens = 1"), F.col("opened") == F.col("closed")
-    doubtful = starts.where(~is_certain).select("entity", "opened", "run_id")
-    successions = (
-        swept.where("closes = 1")
-        .withColumnRenamed("run_id", "node")
-        .join(doubtful.withColumnRenamed("run_id", "successor"), ["entity", "opened"])
-    )
-    certain = starts.where(is_certain).select(F.col("run_id").alias("node"))
-    return reachable(certain, successions).toDF("run_id")

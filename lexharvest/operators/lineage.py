@@ -52,7 +52,8 @@ def identity_clusters(regulations: DataFrame) -> DataFrame:
         .withColumn("root", F.coalesce("root", "node"))
     )
     sizes = groups.groupBy("root").agg(F.sum("count").alias("cluster_size"))
-    clustered = lookup(bridges, lookup(groups, sizes, ["root"]), ["node"], spread_by=["id"])
+    sized = lookup(groups, sizes, ["root"], spread_by=["node"])
+    clustered = lookup(bridges, sized, ["node"], spread_by=["id"])
     return regulations.join(clustered, "id", "left").select(
         "id",
         F.coalesce("root", "id").alias("cluster_id"),

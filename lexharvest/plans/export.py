@@ -6,16 +6,18 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexharvest.operators import reports
 from lexharvest.schemas import LONG, empty_table, struct_of
 from lexharvest.sinks.csv import read_csv, read_csv_numbered, write_csv
 from lexharvest.sinks.store import Store
+from lexharvest.workspace import observed
 
 log = logging.getLogger(__name__)
 
@@ -90,10 +92,11 @@ def export_components(
     if (report if limit else reports.latest_links(regulations, links, 1)).isEmpty():
         log.info("no links to export")
         return Export(report, None, 0)
-    path, written = f"{folder}/{name or _default_name(COMPONENTS)}", Observation()
-    write_csv(report.observe(written, F.count("*").alias("rows")), path, single_file)
-    log.info("exported %d links to %s", written.get["rows"], path)
-    return Export(report, path, written.get["rows"])
+    path = f"{folder}/{name or _default_name(COMPONENTS)}"
+    write = partial(write_csv, path=path, single_file=single_file)
+    _, written = observed(write, report, links=F.count("*"))
+    log.info("exported %d links to %s", written["links"], path)
+    return Export(report, path, written["links"])
 
 
 def export(

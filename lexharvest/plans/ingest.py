@@ -27,7 +27,7 @@ from lexharvest.schemas import RECORD_FIELDS
 from lexharvest.sinks.store import Store
 from lexharvest.sources.listings import html_rows, unfold_rows
 from lexharvest.sources.sites import Sites, fetch_pages
-from lexharvest.workspace import checkpoint, checkpoint_counted
+from lexharvest.workspace import checkpoint, checkpoint_counted, new_folder, save_once
 
 log = logging.getLogger(__name__)
 
@@ -68,14 +68,21 @@ def gated_ingest(
     rules: RuleSet,
     store: Store,
     settings: ExtractionSettings = DEFAULT_EXTRACTION,
+    verdicts_path: str | None = None,
 ) -> DataFrame:
     """Ingest the pages of the runs that are forced or show something newer than the store.
 
     Returns every run's ``content_check``, ``records_scraped`` and ``records_inserted``.
+
+    Args:
+        verdicts_path: where the gate's verdicts on these runs are kept. Restart a failed job
+            with the same path, or what it had already written would shut the gate on the rest.
     """
     records = checkpoint(extract_records(pages, agencies, settings))
     checked = gate.check_runs(runs, gate.record_dates(records), store.regulations.read())
-    verdicts = checkpoint(checked.select(*RUN, "num_pages", "content_check"))
+    verdicts_path = verdicts_path or new_folder(runs.sparkSession, "verdicts")
+    verdicts = save_once(checked.select(*RUN, "num_pages", "content_check"), verdicts_path)
+    log.info("the gate's verdicts are in %s", verdicts_path)
     admitted = gate.requested_records(verdicts.where(F.col("content_check") != gate.SHUT), records)
     batch = validate_batch(admitted, rules, [*PAGE_ORDER, "run_id"])
     inserted = load(batch, store, complete_links=True).plan.insertable
@@ -101,29 +108,24 @@ def crawl_and_ingest(
     cells = unfold_rows(fetched, F.col("content"), instead_of="content")
     records = cells_to_records(cells, agencies, "fetched_at", settings)
     order = [*RUN_ORDER, "page_num", "row_num"]
+    initial = store.regulations.read().groupBy("entity").agg(F.count("*").alias("initial"))
     plan = load(validate_batch(records, rules, order), store, complete_links=True).plan
 
     counted = _with_run_counts(
-        runs.select(*RUN, "started_at"),
+        lookup(runs.select(*RUN, "started_at"), initial, ["entity"], spread_by=["run_id"]),
         pages_ok=fetched.where(F.col("outcome") == "ok"),
         extracted=records,
     )
     counted = checkpoint(counted.join(_outcomes_per_run(plan), "run_id", "left").fillna(0))
-    timeline = with_preceding(counted, ["entity"], RUN_ORDER, earlier=(F.sum, "inserted"))
-    initial = plan.regulations.groupBy("entity").agg(F.count("*").alias("initial"))
-    return (
-        lookup(timeline, initial, ["entity"])
-        .fillna(0, ["initial", "earlier"])
-        .select(
-            *RUN,
-            "pages_ok",
-            "extracted",
-            "valid",
-            (F.col("initial") + F.col("earlier")).alias("existing"),
-            "stored_duplicates",
-            "batch_duplicates",
-            "inserted",
-        )
+    return with_preceding(counted, ["entity"], RUN_ORDER, earlier=(F.sum, "inserted")).select(
+        *RUN,
+        "pages_ok",
+        "extracted",
+        "valid",
+        (F.col("initial") + F.coalesce("earlier", F.lit(0))).alias("existing"),
+        "stored_duplicates",
+        "batch_duplicates",
+        "inserted",
     )
 
 

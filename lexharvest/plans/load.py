@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexharvest.operators.audit import without_link
@@ -17,7 +18,7 @@ from lexharvest.primitives.ordering import Numbered, number_rows
 from lexharvest.primitives.relational import few_values, lookup, prefilter
 from lexharvest.schemas import DEFAULT_COMPONENT
 from lexharvest.sinks.store import Inserted, Store
-from lexharvest.workspace import checkpoint_counted, checkpoint_observed, new_folder, save_table
+from lexharvest.workspace import checkpoint, checkpoint_counted, new_folder, observed, save_table
 
 log = logging.getLogger(__name__)
 
@@ -68,35 +69,36 @@ class LoadResult:
     def report(self, path: str | None = None) -> DataFrame:
         """Save the per-entity counters, by default in the shared folder, and log their totals."""
         path = path or new_folder(self.plan.documents.sparkSession, "load-report")
-        totals = Observation()
-        observed = self.plan.stats().observe(
-            totals,
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTERS],
-            F.count_if(F.col("status") == REFUSED).alias("refused_entities"),
+        stats, totals = observed(
+            partial(save_table, path=path),
+            self.plan.stats(),
+            **{name: F.coalesce(F.sum(name), F.lit(0)) for name in COUNTERS},
+            refused_entities=F.count_if(F.col("status") == REFUSED),
         )
-        stats = save_table(observed, path)
-        level = logging.WARNING if totals.get["refused_entities"] else logging.INFO
-        log.log(level, "load totals: %s; counters per entity are in %s", totals.get, path)
+        level = logging.WARNING if totals["refused_entities"] else logging.INFO
+        log.log(level, "load totals: %s; counters per entity are in %s", totals, path)
         return stats
 
 
-def plan_load(batch: Batch, regulations: DataFrame) -> LoadPlan:
-    """Compare ``batch`` with the stored ``regulations``, of which only the keys are read.
+def plan_load(batch: Batch, store: Store) -> LoadPlan:
+    """Compare ``batch`` with the regulations in ``store``, of which only the keys are read.
 
     If the store is much the larger, it is narrowed down in its scan: by a filter on the batch's
     entities, which files and databases can apply themselves, and by the hashes of its keys.
     """
+    regulations = store.regulations.read()
     nearby, batch_rows = stored_keys(regulations), batch.metrics.total_valid_rows
-    if regulations.count() > PREFILTER_RATIO * batch_rows:
+    if store.regulations.last_id() > PREFILTER_RATIO * batch_rows:
         if (entities := few_values(batch.records, "entity")) is not None:
             regulations = regulations.where(F.col("entity").isin(entities))
         nearby = prefilter(stored_keys(regulations), normalize_key(batch.records), KEY, batch_rows)
     is_new = F.col("stored_id").isNull()
-    documents, observed = checkpoint_observed(
+    documents, counts = observed(
+        checkpoint,
         per_document(batch.records, batch.order, nearby),
         oversize=F.count_if(is_new & is_oversize()),
     )
-    to_insert = insertable(documents) if observed["oversize"] else documents.where(is_new)
+    to_insert = insertable(documents) if counts["oversize"] else documents.where(is_new)
     return LoadPlan(batch, documents, to_insert, regulations, nearby)
 
 
@@ -149,7 +151,7 @@ def load(
             it whenever an earlier attempt may have been cut short.
     """
     store.create()
-    plan = plan_load(batch, store.regulations.read())
+    plan = plan_load(batch, store)
     parents = insert_parents(plan, store)
     due = links_for_inserted(parents, component)
     if complete_links:

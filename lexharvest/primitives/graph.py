@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexharvest.primitives.relational import lookup
-from lexharvest.workspace import save_table
+from lexharvest.workspace import observed, save_table
 
 
 def follow_to_root(parents: DataFrame) -> DataFrame:
@@ -18,18 +18,24 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
     Roots have no row in the input, and get none.
     """
     is_settled = F.col("settled")
+
+    def saved(paths: DataFrame) -> tuple[DataFrame, int]:
+        table, counts = observed(save_table, paths, unsettled=F.count_if(~is_settled))
+        return table, counts["unsettled"]
+
     first_step = [F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("settled")]
-    front = save_table(parents.select("node", F.col("parent").alias("root"), *first_step))
+    front, unsettled = saved(parents.select("node", F.col("parent").alias("root"), *first_step))
     finished = front.limit(0)
-    while not (climbing := front.where(~is_settled)).isEmpty():
+    while unsettled:
         onward = finished.union(front).toDF("root", "next_root", "next_hops", "next_settled")
-        extended = lookup(climbing, onward, ["root"], spread_by=["node"]).select(
+        extended = lookup(front.where(~is_settled), onward, ["root"], spread_by=["node"]).select(
             "node",
             F.coalesce("next_root", "root").alias("root"),
             (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
             F.coalesce("next_settled", F.lit(True)).alias("settled"),
         )
-        finished, front = finished.union(front.where(is_settled)), save_table(extended)
+        finished = finished.union(front.where(is_settled))
+        front, unsettled = saved(extended)
     return finished.union(front).drop("settled")
 
 
@@ -66,8 +72,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = follow_to_root(hooks).select("node", "root")
         passes.append(roots)
         edges = between_different(
-            edges.join(roots.toDF("high", "high_root"), "high")
-            .join(roots.toDF("low", "low_root"), "low", "left")
+            lookup(edges, roots.toDF("low", "low_root"), ["low"], spread_by=["high"])
+            .join(roots.toDF("high", "high_root"), "high")
             .select("high_root", F.coalesce("low_root", "low").alias("low_root"))
         )
     forest = reduce(DataFrame.union, passes, edges)

@@ -56,6 +56,13 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
     return [row.value for row in frequent.collect() if row.estimated_rows >= MIN_HOT_ROWS]
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own check of size lets it join to ``table`` without a shuffle."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -69,13 +76,13 @@ def lookup(
     its own, which adaptive execution needs in order to split an oversized partition.
 
     Args:
-        spread_by: columns that differ among the rows of a key. If given, hot keys are found in
-            a first pass over ``rows``, and their rows are dealt out to all tasks, each of which
-            gets a copy of the key's entry. Adaptive execution alone goes by compressed size,
-            and copies of one key compress to almost nothing.
+        spread_by: columns that differ among the rows of a key. If given, and the join needs a
+            shuffle, hot keys are found in a first pass over ``rows``. Their rows are dealt out
+            to all tasks, each of which gets a copy of the key's entry. Adaptive execution alone
+            goes by compressed size, and copies of one key compress to almost nothing.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if spread_by and (hot := _hot_keys(rows, on, tasks)):
+    if spread_by and not _will_be_broadcast(table) and (hot := _hot_keys(rows, on, tasks)):
         # Both sides must hash a key alike, and a hash depends on the type.
         key = [F.col(name).cast(rows.schema[name].dataType) for name in on]
         salts = F.when(F.array_contains(array_of(hot), F.xxhash64(*key)), 4 * tasks).otherwise(1)

@@ -5,13 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Callable
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lexharvest import filesystem
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+Written = TypeVar("Written")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run as threads of this session's own JVM."""
@@ -43,17 +48,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``checkpoint``, and the values of ``aggregates`` over the rows, taken in the same pass."""
+def observed(
+    write: Callable[[DataFrame], Written], rows: DataFrame, **aggregates: Column
+) -> tuple[Written, dict[str, Any]]:
+    """The result of ``write(rows)``, and the values of ``aggregates`` taken in the same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return write(rows.observe(observation, *named)), observation.get
 
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``checkpoint``, and the number of rows."""
-    saved, observed = checkpoint_observed(rows, total=F.count("*"))
-    return saved, observed["total"]
+    saved, counts = observed(checkpoint, rows, total=F.count("*"))
+    return saved, counts["total"]
 
 
 def save_table(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -66,3 +73,16 @@ def save_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or new_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def save_once(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``. Only if there is none yet are ``rows`` computed and put there.
+
+    This lets a restarted job act on a decision that its first attempt made.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    if not filesystem.exists(spark, path):
+        draft = f"{path}-{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        filesystem.move(spark, draft, path)
+    return spark.read.schema(rows.schema).parquet(path)

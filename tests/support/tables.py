@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import duckdb
 import pyarrow as pa
@@ -69,6 +71,13 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def with_failing_links(store):
+    """The same store, but every insert into its link table meets a made-up outage."""
+    links = Mock(wraps=store.links)
+    links.insert.side_effect = OSError("outage")
+    return replace(store, links=links)
+
+
 def files_in(folder) -> dict[str, int]:
     """Every file under ``folder``, with the time of its last change."""
     return {str(f): f.stat().st_mtime_ns for f in Path(folder).rglob("*") if f.is_file()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from random import Random
 
 import pytest
@@ -20,6 +21,7 @@ from tests.support.tables import (
     regulation,
     settings,
     tuples,
+    with_failing_links,
     write_tables,
 )
 
@@ -74,3 +76,19 @@ def test_the_gate_opens_for_a_missing_store_and_then_stays_shut(spark, tmp_path)
     assert outcome([5, 4]) == (gate.SHUT, 0, 0)
     assert store.regulations.read().count() == 1
     assert outcome([5, 4], forced=True) == (gate.FORCED, 2, 1)
+
+
+def test_a_restart_keeps_the_verdicts_of_the_attempt_that_failed(spark, tmp_path):
+    store = parquet_store(spark, str(tmp_path / "store"))
+    attempt = partial(
+        gated_ingest,
+        frame(spark, "crawl_runs", [run(1)]),
+        frame(spark, "listing_pages", [page(1, 0, 5)]),
+        frame(spark, "agencies", []),
+        load_rules(),
+        verdicts_path=str(tmp_path / "verdicts"),
+    )
+    with pytest.raises(OSError, match="outage"):
+        attempt(with_failing_links(store))
+    assert tuples(attempt(store), "content_check") == [(gate.NEW_CONTENT,)]
+    assert tuples(store.links.read(), "id", "regulations_id") == [(1, 1)]

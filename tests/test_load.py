@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import replace
-from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -32,6 +30,7 @@ from tests.support.tables import (
     run_sql,
     settings,
     tuples,
+    with_failing_links,
     write_tables,
 )
 
@@ -82,10 +81,8 @@ def test_a_load_adds_only_the_first_copy_of_what_is_unseen(spark, store):
 
 def test_a_restart_completes_a_load_that_died_between_its_writes(spark, store):
     batch = batch_of(spark, record(1), record(2))
-    failing_links = Mock(wraps=store.links)
-    failing_links.insert.side_effect = OSError("a made-up outage")
     with pytest.raises(OSError, match="outage"):
-        load(batch, replace(store, links=failing_links))
+        load(batch, with_failing_links(store))
     assert (store.regulations.read().count(), store.links.read().count()) == (2, 0)
 
     restarted = load(batch, store, complete_links=True)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from lexharvest.queries import crawls, dry_runs, extraction, streams, validation
+from lexharvest.schemas import TABLES
 from tests.support.model import model_of
-from tests.support.tables import assert_same_rows
+from tests.support.tables import LIKE_A_CLUSTER, assert_same_rows, read_rows, settings, write_tables
 
 QUERIES = [
     extraction.parse_listing_rows,
@@ -38,3 +39,15 @@ QUERIES = [
 def test_query_matches_the_model(spark, data_dir, query):
     expected = getattr(model_of(data_dir), query.__name__)()
     assert_same_rows(query(spark, data_dir), list(expected))
+
+
+def test_a_crawl_counts_the_same_against_a_huge_store(spark, awkward_dir, tmp_path, monkeypatch):
+    """The load then reads only its own entities, but runs that found nothing have a count too."""
+    monkeypatch.setattr("lexharvest.plans.load.PREFILTER_RATIO", 0)
+    monkeypatch.setattr("lexharvest.primitives.relational.MIN_HOT_ROWS", 0)
+    tables = {name: read_rows(awkward_dir, name) for name in TABLES}
+    tables["listing_pages"] = [row for row in tables["listing_pages"] if row["entity"] == "Faros"]
+    folder = write_tables(tmp_path, **tables)
+    with settings(spark, LIKE_A_CLUSTER):
+        counters = crawls.crawl_and_ingest(spark, folder)
+        assert_same_rows(counters, list(model_of(folder).crawl_and_ingest()))

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 from pathlib import Path
-from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +17,14 @@ from lexharvest.sinks.store import parquet_store
 from lexharvest.streaming.folders import Schedule, read_folder
 from lexharvest.streaming.loading import load_records
 from tests.support.model import model_of
-from tests.support.tables import assert_matches_sql, assert_same_rows, frame, record, tuples
+from tests.support.tables import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    record,
+    tuples,
+    with_failing_links,
+)
 
 
 def test_the_page_stream_stores_what_the_batch_job_does(spark, data_dir):
@@ -65,10 +70,8 @@ def test_a_stream_that_died_between_its_writes_completes_the_links(spark, tmp_pa
         quarantine_path=str(tmp_path / "quarantine"),
         schedule=Schedule(str(tmp_path / "progress")),
     )
-    failing_links = Mock(wraps=store.links)
-    failing_links.insert.side_effect = OSError("a made-up outage")
     with pytest.raises(StreamingQueryException, match="outage"):
-        start(replace(store, links=failing_links)).awaitTermination()
+        start(with_failing_links(store)).awaitTermination()
 
     back_dated = record(3, created_at="1999-01-01")
     frame(spark, "scraped_records", [record(2), back_dated]).write.parquet(f"{arrivals}/2")
