@@ -142,16 +142,19 @@ def load(
 ) -> LoadResult:
     """Append the first record of each unstored natural key, and link it to ``component``.
 
-    Stored rows never change, and a batch that is empty or was loaded before writes nothing.
-    Parents are written before links, so a load that is cut short can leave parents without a
-    link, but no orphans.
+    Missing tables are created. Stored rows never change, and a batch that is empty or was loaded
+    before writes nothing. Parents are written before links, so a load that is cut short can leave
+    parents without a link, but no orphans.
 
     Args:
         complete_links: also link the batch's documents that are stored without any link. Pass
             it whenever an earlier attempt may have been cut short.
     """
-    store.create()
     plan = plan_load(batch, store)
+    if batch.metrics.total_valid_rows == 0:
+        log.info("the batch is empty, so the load is skipped")
+        return LoadResult(plan, Inserted(store.regulations), Inserted(store.links))
+    store.create()
     parents = insert_parents(plan, store)
     due = links_for_inserted(parents, component)
     if complete_links:

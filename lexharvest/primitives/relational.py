@@ -19,6 +19,11 @@ MAX_LISTED_VALUES = 200
 MIN_HOT_ROWS = 1000
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of size, which for a scan is that of its files. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """``where`` for a condition on columns that were costly to compute.
 
@@ -58,9 +63,8 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], tasks: int) -> list[int]:
 
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own check of size lets it join to ``table`` without a shuffle."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def lookup(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexharvest.operators import crawl_history, gate, gate_review
+from lexharvest.operators import crawl_history, gate, gate_history
 from lexharvest.operators.extraction import summarize_pages
 from lexharvest.operators.validation import validate
 from lexharvest.plans import ingest
@@ -81,7 +81,7 @@ def new_content_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_missed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same-day and back-dated documents that the gate keeps out, for back-filling."""
-    return gate_review.missed_documents(
+    return gate_history.missed_documents(
         read_table(spark, data_dir, "crawl_runs"),
         page_records(spark, data_dir),
         read_table(spark, data_dir, "regulations"),
@@ -91,7 +91,7 @@ def gate_missed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_gated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on every run, when each loaded run moves the mark for the next."""
-    return gate_review.replay_runs(
+    return gate_history.replay_runs(
         read_table(spark, data_dir, "crawl_runs"),
         page_records(spark, data_dir),
         read_table(spark, data_dir, "regulations"),

@@ -34,7 +34,7 @@ def _fetch(spark: SparkSession, data_dir: str, sites: Sites) -> DataFrame:
 
 
 def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address of every page that the crawl runs ask for, to review before any is fetched."""
+    """The address of every page that the crawl runs ask for, to check before any is fetched."""
     return plan_requests(*_runs_and_agencies(spark, data_dir)).drop("started_at")
 
 

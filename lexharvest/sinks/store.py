@@ -43,9 +43,9 @@ class Inserted:
     """The receipt for an insert of ``total`` rows, with ids above ``after`` up to ``last``."""
 
     table: Table
-    after: int
-    last: int
-    total: int
+    after: int = 0
+    last: int = 0
+    total: int = 0
 
     def read_back(self) -> DataFrame:
         """Those rows, as the table holds them."""

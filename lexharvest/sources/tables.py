@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexharvest.primitives.relational import estimated_bytes
 from lexharvest.schemas import TABLES
 
+# By default Spark cuts files into no smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps a table: one Parquet file, or a folder of them."""
@@ -18,12 +22,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than cores out to all cores, ahead of costly per-row work.
+    """Deal a scan that is too small to occupy all cores out to them, ahead of costly work per row.
 
-    Pages compress so well that a few megabytes can keep one core busy for seconds. A large
-    scan has splits enough and is returned as it is, so this never shuffles much.
+    Pages compress so well that a few megabytes can keep one core busy for seconds. A larger scan
+    has splits enough and is returned as it is, so this never shuffles much.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
+    if estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES / 2:
         return rows
     return rows.repartition(cores)

@@ -20,16 +20,17 @@ ENTITIES = ["Faros"] * 6 + KNOWN_ENTITIES + ["Sin sitio", "CANALES, RIOS Y MAS",
 # The middle one is an hour that daylight saving skips in the tests' session time zone.
 DAYS = [datetime(2022, 9, 11) + timedelta(days=shift) for shift in (-300, -2, -1, 0, 1, 2, 600)]
 
-BAD_DATES = [
+ODD_DATES = [
     None, "", " ", "ayer", "2022", "2022-02-30", "0000-01-01", "22-07-29", "2022-07-29 10:00",
     "2022-07-29 24:00:00", "2022-07-29 23:59:60", "2022-07-29T23:30:00-05:00", "２０２２-07-29",
     "2022-07-29 23:30:00Z", "3 OCT 2021", "31/4/2021", "//", "2031-01-01 tarde", "123/456/2022",
+    "0001-01-01", "1582-10-10 1:2:3",
 ]
-BAD_TITLES = [
+ODD_TITLES = [
     None, "", "  ", "“”", "x" * 65, "x" * 66, "😀" * 65, "x" * 65 + "\n", "dos\nlíneas", "a\rb",
     "RESOLUCIO\u0301N 1", "Decreto sobre resolucion", "‟cita\u200b", "a|b",
 ]
-BAD_LINKS = [
+ODD_LINKS = [
     None, "", "doc.pdf", "httpdocs/a", "https://example.org/a%20b.pdf", "https://example.org/a b",
     "http://localhost/x", "HTTP://example.org/a", "http://a.b", "http://a.bc", "http://a.%bc",
     "https://example.org/pendiente", "https://example.org/resolución.pdf",
@@ -37,7 +38,7 @@ BAD_LINKS = [
 SUMMARIES = [
     None, "", " ", "POR LA CUAL SE ADOPTA", "¿QUÉ ES?", "él «dice»\u00a0 así", "otra versión",
     'coma, "comillas" y \\ barra\\', "uno\r\ndos\nrtres\r", "\rsolo", "  relleno  ", "NaN", "#1",
-    '"', "a < b & c", "cifra 1e3, 14.50}",
+    '"', "a < b & c", "cifra 1e3, 14.50}", "a\x00b", "\\N",
 ]
 CODES = ["14", "15"] * 8 + [None, " +14 ", "1_3", "14.0", "", "-2147483648", "9" * 20]
 FLAGS = ["True", "false", " YES ", "n", "1", "si", "t", "", None]
@@ -64,9 +65,9 @@ class _Maker(Random):
         moved = f"https://example.org/{self.randrange(45)}.pdf"
         return {
             "entity": self.choice(ENTITIES) if entity is None else entity,
-            "title": self.sometimes(title, BAD_TITLES + [f"\u2003{title}\x1f"] * 6),
+            "title": self.sometimes(title, ODD_TITLES + [f"\u2003{title}\x1f"] * 6),
             "created_at": self.sometimes(DAYS[number % len(DAYS)], DAYS),
-            "external_link": self.sometimes(address, BAD_LINKS + [f" {address}\n", moved] * 4),
+            "external_link": self.sometimes(address, ODD_LINKS + [f" {address}\n", moved] * 4),
             "summary": self.sometimes(cited, SUMMARIES, 0.6),
         }
 
@@ -77,8 +78,8 @@ class _Maker(Random):
         can_overflow = document["entity"] in ("Sin sitio", "Faros ")
         return document | {
             "entity": self.sometimes(document["entity"], [None], 0.03),
-            "created_at": self.sometimes(self.choice(spelled), BAD_DATES),
-            "update_at": self.sometimes("2024-09-08 00:30:00", BAD_DATES),
+            "created_at": self.sometimes(self.choice(spelled), ODD_DATES),
+            "update_at": self.sometimes("2024-09-08 00:30:00", ODD_DATES),
             "is_active": self.choice(FLAGS),
             "gtype": self.choice(["link", "Link", "", None, "g" * (50 + can_overflow)]),
             "rtype_id": self.sometimes(self.choice(CODES), [str(2**31 - 1 + can_overflow)], 0.05),
@@ -102,7 +103,7 @@ class _Maker(Random):
     def cells(self, entity: str) -> dict:
         document = self.document(entity)
         when, address = document["created_at"], document["external_link"]
-        shown = self.sometimes(f"{when.day}/{when.month}/{when.year}", BAD_DATES)
+        shown = self.sometimes(f"{when.day}/{when.month}/{when.year}", ODD_DATES)
         return {
             "entity": entity,
             "raw_title": document["title"],
@@ -110,7 +111,7 @@ class _Maker(Random):
             "raw_summary": document["summary"],
             "date_attr": self.sometimes(f"{when.isoformat()}-05:00", [None] * 4 + [""], 0.5),
             "date_span": self.sometimes(shown, [None], 0.3),
-            "date_cell": self.sometimes(f"{when:%Y-%m-%d}", BAD_DATES, 0.5),
+            "date_cell": self.sometimes(f"{when:%Y-%m-%d}", ODD_DATES, 0.5),
         }
 
     def row_markup(self, entity: str) -> str:

@@ -2,24 +2,83 @@
 
 from __future__ import annotations
 
-from importlib import import_module
-
 import pytest
 
+from lexharvest.queries import (
+    dry_runs,
+    dry_runs_sql,
+    extraction,
+    extraction_sql,
+    loads,
+    loads_sql,
+    losses,
+    losses_sql,
+    reports,
+    reports_sql,
+    streams,
+    streams_sql,
+    upkeep,
+    upkeep_sql,
+    validation,
+    validation_sql,
+)
 from tests.support.tables import assert_matches_sql
 
-MODULES = "extraction validation dry_runs loads reports upkeep losses streams".split()
-
-
-def queries_with_sql():
-    for name in MODULES:
-        queries = import_module(f"lexharvest.queries.{name}")
-        for constant, sql in vars(import_module(f"{queries.__name__}_sql")).items():
-            query = getattr(queries, constant.lower(), None)
-            if constant.isupper() and getattr(query, "__module__", None) == queries.__name__:
-                yield pytest.param(query, sql, id=query.__name__)
+SQL = {
+    extraction.page_urls: extraction_sql.PAGE_URLS,
+    extraction.fetch_listing_pages: extraction_sql.FETCH_LISTING_PAGES,
+    extraction.clean_cell_text: extraction_sql.CLEAN_CELL_TEXT,
+    extraction.normalize_listing_dates: extraction_sql.NORMALIZE_LISTING_DATES,
+    extraction.cells_to_records: extraction_sql.CELLS_TO_RECORDS,
+    validation.conform_handoff_records: validation_sql.CONFORM_HANDOFF_RECORDS,
+    validation.coerce_fields: validation_sql.COERCE_FIELDS,
+    validation.validate_records: validation_sql.VALIDATE_RECORDS,
+    validation.validation_metrics: validation_sql.VALIDATION_METRICS,
+    validation.quarantine_invalid_records: validation_sql.QUARANTINE_INVALID_RECORDS,
+    validation.revalidate_store: validation_sql.REVALIDATE_STORE,
+    validation.recover_encoded_links: validation_sql.RECOVER_ENCODED_LINKS,
+    validation.lenient_timestamps: validation_sql.LENIENT_TIMESTAMPS,
+    dry_runs.load_outcomes: dry_runs_sql.LOAD_OUTCOMES,
+    dry_runs.load_preview: dry_runs_sql.LOAD_PREVIEW,
+    dry_runs.load_stats: dry_runs_sql.LOAD_STATS,
+    dry_runs.inserted_profile: dry_runs_sql.INSERTED_PROFILE,
+    dry_runs.dedup_keep_first: dry_runs_sql.DEDUP_KEEP_FIRST,
+    dry_runs.column_limit_violations: dry_runs_sql.COLUMN_LIMIT_VIOLATIONS,
+    loads.idempotent_load: loads_sql.IDEMPOTENT_LOAD,
+    loads.first_load: loads_sql.FIRST_LOAD,
+    loads.load_one_entity: loads_sql.LOAD_ONE_ENTITY,
+    loads.load_with_quarantine: loads_sql.LOAD_WITH_QUARANTINE,
+    loads.load_from_handoffs: loads_sql.LOAD_FROM_HANDOFFS,
+    loads.resume_interrupted_load: loads_sql.RESUME_INTERRUPTED_LOAD,
+    reports.export_regulations: reports_sql.EXPORT_REGULATIONS,
+    reports.export_components: reports_sql.EXPORT_COMPONENTS,
+    reports.export_both_limited: reports_sql.EXPORT_BOTH_LIMITED,
+    reports.export_summary: reports_sql.EXPORT_SUMMARY,
+    reports.store_overview: reports_sql.STORE_OVERVIEW,
+    reports.latest_regulations: reports_sql.LATEST_REGULATIONS,
+    reports.latest_components: reports_sql.LATEST_COMPONENTS,
+    reports.last_ids_per_entity: reports_sql.LAST_IDS_PER_ENTITY,
+    reports.high_water_marks: reports_sql.HIGH_WATER_MARKS,
+    reports.monthly_publications: reports_sql.MONTHLY_PUBLICATIONS,
+    upkeep.link_integrity_audit: upkeep_sql.LINK_INTEGRITY_AUDIT,
+    upkeep.reclassify_store: upkeep_sql.RECLASSIFY_STORE,
+    upkeep.document_identity_clusters: upkeep_sql.DOCUMENT_IDENTITY_CLUSTERS,
+    upkeep.amendment_chains: upkeep_sql.AMENDMENT_CHAINS,
+    upkeep.repair_missing_links: upkeep_sql.REPAIR_MISSING_LINKS,
+    upkeep.compact_stored_duplicates: upkeep_sql.COMPACT_STORED_DUPLICATES,
+    upkeep.upsert_changed_summaries: upkeep_sql.UPSERT_CHANGED_SUMMARIES,
+    losses.site_health: losses_sql.SITE_HEALTH,
+    losses.unreadable_handoffs: losses_sql.UNREADABLE_HANDOFFS,
+    losses.jammed_gates: losses_sql.JAMMED_GATES,
+    losses.misspelt_entities: losses_sql.MISSPELT_ENTITIES,
+    losses.numbering_gaps: losses_sql.NUMBERING_GAPS,
+    streams.stream_load_records: streams_sql.STREAM_LOAD_RECORDS,
+    streams.stream_validate_handoffs: streams_sql.STREAM_VALIDATE_HANDOFFS,
+    streams.stream_validation_metrics: streams_sql.STREAM_VALIDATION_METRICS,
+    streams.stream_run_progress: streams_sql.STREAM_RUN_PROGRESS,
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.mark.parametrize("query", SQL)
+def test_query_matches_its_sql(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])

@@ -166,8 +166,7 @@ def test_http_get_reads_no_local_files():
         download.http_get("file:///etc/hostname", 15)
 
 
-def test_only_a_scan_with_few_splits_is_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100, numPartitions=cores)
-    assert spread(wide) is wide
-    assert spread(wide.coalesce(1)).rdd.getNumPartitions() == cores
+def test_only_a_small_scan_is_spread(spark):
+    small, large = spark.range(100, numPartitions=1), spark.range(10**12)
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(large) is large
