@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
@@ -45,8 +46,8 @@ class Export:
         return (read_csv_numbered if numbered else read_csv)(spark, self.path, schema)
 
 
-def _default_name(report: str) -> str:
-    return f"{report}_export_{datetime.now():%Y%m%d_%H%M%S}"
+def _output_path(folder: str, name: str | None, report: str) -> str:
+    return posixpath.join(folder, name or f"{report}_export_{datetime.now():%Y%m%d_%H%M%S}")
 
 
 def export_regulations(
@@ -66,7 +67,7 @@ def export_regulations(
     if figures.total_rows == 0:
         log.info("no regulations to export")
         return Export(report, None, 0)
-    path = f"{folder}/{name or _default_name(REGULATIONS)}"
+    path = _output_path(folder, name, REGULATIONS)
     write_csv(report, path, single_file)
     gtypes = reports.gtype_counts(exported).orderBy(F.desc("gtype_rows"), "gtype")
     log.info(
@@ -92,7 +93,7 @@ def export_components(
     if (report if limit else reports.latest_links(regulations, links, 1)).isEmpty():
         log.info("no links to export")
         return Export(report, None, 0)
-    path = f"{folder}/{name or _default_name(COMPONENTS)}"
+    path = _output_path(folder, name, COMPONENTS)
     write = partial(write_csv, path=path, single_file=single_file)
     _, written = observed(write, report, links=F.count("*"))
     log.info("exported %d links to %s", written["links"], path)

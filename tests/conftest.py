@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -57,3 +58,19 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def on_every_folder(awkward_dir, sample_dir, empty_dir):
+    """Runs a check on all data folders at once, since jobs this small leave most cores idle."""
+
+    def run(check) -> None:
+        folders = (awkward_dir, sample_dir, empty_dir)
+        with ThreadPoolExecutor() as pool:
+            checks = {path: pool.submit(check, path) for path in folders}
+        for path, finished in checks.items():
+            if error := finished.exception():
+                error.add_note(f"data folder: {path}")
+                raise error
+
+    return run

@@ -36,9 +36,12 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_matches_the_model(spark, data_dir, query):
-    expected = getattr(model_of(data_dir), query.__name__)()
-    assert_same_rows(query(spark, data_dir), list(expected))
+def test_query_matches_the_model(spark, on_every_folder, query):
+    def check(folder: str) -> None:
+        expected = getattr(model_of(folder), query.__name__)()
+        assert_same_rows(query(spark, folder), list(expected))
+
+    on_every_folder(check)
 
 
 def test_a_crawl_counts_the_same_against_a_huge_store(spark, awkward_dir, tmp_path, monkeypatch):

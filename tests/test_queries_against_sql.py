@@ -80,5 +80,5 @@ SQL = {
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
+def test_query_matches_its_sql(spark, on_every_folder, query):
+    on_every_folder(lambda folder: assert_matches_sql(query(spark, folder), folder, SQL[query]))
