@@ -6,13 +6,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lexharvest import schemas
 from lexharvest.plans import export, maintenance
 from lexharvest.plans.batches import only_entity, quarantine_oversize, validate_batch
-from lexharvest.plans.ingest import crawl_and_ingest, gated_ingest, ingest
+from lexharvest.plans.ingest import crawl_and_ingest, gated_crawl, gated_ingest, ingest
 from lexharvest.plans.load import load
 from lexharvest.queries import (
     crawls,
@@ -87,7 +88,8 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch the pages of crawl runs from the live sites, and ingest them."""
     runs, agencies = _read(spark, args.runs, "crawl_runs"), _read(spark, args.agencies, "agencies")
     sites, store = LiveSites(connections=args.connections), _store(spark, args.store)
-    _deliver(crawl_and_ingest(runs, sites, agencies, load_rules(args.rules), store), args.output)
+    job = partial(gated_crawl, verdicts_path=args.verdicts) if args.gate else crawl_and_ingest
+    _deliver(job(runs, sites, agencies, load_rules(args.rules), store), args.output)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,6 +134,7 @@ _OPTIONS = {
     "--pages": {"required": True, "help": "Parquet listing pages"},
     "--agencies": {"required": True, "help": "Parquet agencies"},
     "--rules": {"help": "a YAML rule file; by default the packaged one"},
+    "--verdicts": {"help": "where the gate keeps its verdicts; restart with the same folder"},
     "--output": {"help": "a new folder for the result; by default its first rows are shown"},
 }
 
@@ -150,11 +153,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("ingest", _ingest, "--pages", "--agencies", "--store", "--rules", "--output")
     options.add_argument("--gate", metavar="RUNS", help="load only those of these runs with news")
-    options.add_argument("--verdicts", help="where the gate keeps its verdicts, for a restart")
+    options.add_argument("--verdicts", **_OPTIONS["--verdicts"])
 
     options = command("crawl", _crawl, "--agencies", "--store", "--rules", "--output")
     options.add_argument("--runs", required=True, help="Parquet crawl runs")
     options.add_argument("--connections", type=int, help="the most requests at a time")
+    options.add_argument("--gate", action="store_true", help="go past three pages only for news")
+    options.add_argument("--verdicts", **_OPTIONS["--verdicts"])
 
     options = command("stream", _stream, "--pages", "--agencies", "--store", "--rules")
     options.add_argument("--progress", required=True, help="where the stream saves its progress")

@@ -78,6 +78,11 @@ def check_runs(runs: DataFrame, dates: DataFrame, regulations: DataFrame) -> Dat
     )
 
 
+def open_runs(verdicts: DataFrame) -> DataFrame:
+    """The runs whose ``content_check`` lets them load."""
+    return verdicts.where(F.col("content_check") != SHUT)
+
+
 def requested_records(runs: DataFrame, records: DataFrame, *carry: str) -> DataFrame:
     """The records on pages that one of ``runs`` asked for, with the run's ``carry`` columns."""
     depths = runs.select(*RUN, *carry, requested_pages().alias("_pages"))

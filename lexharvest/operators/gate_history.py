@@ -15,6 +15,7 @@ from lexharvest.operators.gate import (
     beats,
     check_runs,
     content_check,
+    open_runs,
     requested_records,
 )
 from lexharvest.operators.validation import coerce
@@ -79,8 +80,7 @@ def replay_runs(
         F.greatest(mark_before, moved_to).alias("mark_after"),
     )
 
-    open_runs = verdicts.where(F.col("content_check") != SHUT)
-    loaded = requested_records(open_runs, seen.where("is_valid"), "started_at")
+    loaded = requested_records(open_runs(verdicts), seen.where("is_valid"), "started_at")
     inserted = (
         per_document(loaded.select(*KEY, *RUN_ORDER), RUN_ORDER, stored_keys(regulations))
         .where(F.col("stored_id").isNull())

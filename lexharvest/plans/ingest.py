@@ -26,7 +26,7 @@ from lexharvest.rules import RuleSet
 from lexharvest.schemas import RECORD_FIELDS
 from lexharvest.sinks.store import Store
 from lexharvest.sources.listings import html_rows, unfold_rows
-from lexharvest.sources.sites import Sites, fetch_pages
+from lexharvest.sources.sites import Sites, fetch_pages, plan_requests
 from lexharvest.workspace import checkpoint, checkpoint_counted, new_folder, save_once
 
 log = logging.getLogger(__name__)
@@ -79,15 +79,30 @@ def gated_ingest(
             with the same path, or what it had already written would shut the gate on the rest.
     """
     records = checkpoint(extract_records(pages, agencies, settings))
-    checked = gate.check_runs(runs, gate.record_dates(records), store.regulations.read())
-    verdicts_path = verdicts_path or new_folder(runs.sparkSession, "verdicts")
-    verdicts = save_once(checked.select(*RUN, "num_pages", "content_check"), verdicts_path)
-    log.info("the gate's verdicts are in %s", verdicts_path)
-    admitted = gate.requested_records(verdicts.where(F.col("content_check") != gate.SHUT), records)
-    batch = validate_batch(admitted, rules, [*PAGE_ORDER, "run_id"])
-    inserted = load(batch, store, complete_links=True).plan.insertable
-    counted = _with_run_counts(verdicts, records_scraped=admitted, records_inserted=inserted)
-    return counted.drop("num_pages")
+    return _load_open_runs(_verdicts(runs, records, store, verdicts_path), records, rules, store)
+
+
+def gated_crawl(
+    runs: DataFrame,
+    sites: Sites,
+    agencies: DataFrame,
+    rules: RuleSet,
+    store: Store,
+    settings: ExtractionSettings = DEFAULT_EXTRACTION,
+    verdicts_path: str | None = None,
+) -> DataFrame:
+    """``gated_ingest`` for pages that are yet to be fetched, so that the gate spares the sites.
+
+    A run's deeper pages are requested only if the gate opens on its first ones. Returns each
+    run's ``pages_requested`` as well.
+    """
+    requests = plan_requests(runs, agencies)
+    probes, probed = _crawl(requests.where(gate.is_probed()), sites, agencies, settings)
+    verdicts = _verdicts(runs, probed, store, verdicts_path)
+    worthwhile = requests.where(~gate.is_probed()).join(gate.open_runs(verdicts), RUN, "left_semi")
+    deeper, further = _crawl(worthwhile, sites, agencies, settings)
+    counted = _load_open_runs(verdicts, probed.unionByName(further), rules, store)
+    return _with_run_counts(counted, pages_requested=probes.unionByName(deeper))
 
 
 def crawl_and_ingest(
@@ -103,10 +118,7 @@ def crawl_and_ingest(
     The store and the counters come out as if the runs had taken place one by one, in order of
     their start. But all runs are loaded together: a document belongs to the first that saw it.
     """
-    read = partial(html_rows, layout=settings.layout)
-    fetched = checkpoint(fetch_pages(runs, agencies, sites, read).drop("url"))
-    cells = unfold_rows(fetched, F.col("content"), instead_of="content")
-    records = cells_to_records(cells, agencies, "fetched_at", settings)
+    fetched, records = _crawl(plan_requests(runs, agencies), sites, agencies, settings)
     order = [*RUN_ORDER, "page_num", "row_num"]
     initial = store.regulations.read().groupBy("entity").agg(F.count("*").alias("initial"))
     plan = load(validate_batch(records, rules, order), store, complete_links=True).plan
@@ -129,6 +141,32 @@ def crawl_and_ingest(
     )
 
 
+def _crawl(
+    requests: DataFrame, sites: Sites, agencies: DataFrame, settings: ExtractionSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The outcome of every request, and the records on the pages. Only their cells are saved."""
+    fetched = checkpoint(fetch_pages(requests, sites, partial(html_rows, layout=settings.layout)))
+    cells = unfold_rows(fetched, F.col("content"), instead_of="content")
+    return fetched, cells_to_records(cells, agencies, "fetched_at", settings)
+
+
+def _verdicts(runs: DataFrame, records: DataFrame, store: Store, path: str | None) -> DataFrame:
+    path = path or new_folder(runs.sparkSession, "verdicts")
+    log.info("the gate keeps its verdicts in %s", path)
+    checked = gate.check_runs(runs, gate.record_dates(records), store.regulations.read())
+    return save_once(checked.select(*RUN, "num_pages", "content_check"), path)
+
+
+def _load_open_runs(
+    verdicts: DataFrame, records: DataFrame, rules: RuleSet, store: Store
+) -> DataFrame:
+    admitted = gate.requested_records(gate.open_runs(verdicts), records)
+    batch = validate_batch(admitted, rules, [*PAGE_ORDER, "run_id"])
+    inserted = load(batch, store, complete_links=True).plan.insertable
+    counted = _with_run_counts(verdicts, records_scraped=admitted, records_inserted=inserted)
+    return counted.drop("num_pages")
+
+
 def _with_run_counts(runs: DataFrame, **tables: DataFrame) -> DataFrame:
     """Add, under each name, the number of rows that its table has for the run."""
     for name, table in tables.items():

@@ -24,7 +24,8 @@ log = logging.getLogger(__name__)
 
 COUNTERS = ("processed", "existing", "stored_duplicates", "batch_duplicates", "inserted")
 
-# A store with this many times the rows of a batch is worth filtering before it is shuffled.
+# A store with this many times the rows of a batch, going by its highest id, is worth filtering
+# before it is shuffled.
 PREFILTER_RATIO = 5
 
 _LINKS_PER_FILE = 10_000_000

@@ -69,6 +69,17 @@ def gated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gated_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probe each run's first pages, and fetch and load the rest only if they show something new."""
+    return ingest.gated_crawl(
+        read_table(spark, data_dir, "crawl_runs"),
+        RecordedSites(listing_pages(spark, data_dir)),
+        read_table(spark, data_dir, "agencies"),
+        load_rules(),
+        working_store(spark, data_dir),
+    )
+
+
 def new_content_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's first three pages show anything newer than the store."""
     checked = gate.check_runs(

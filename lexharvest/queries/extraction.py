@@ -9,11 +9,11 @@ from lexharvest.functions.text import clean_text, sentence_case
 from lexharvest.operators import crawl_history, extraction
 from lexharvest.operators.extraction import PAGE_ORDER
 from lexharvest.plans.ingest import extract
-from lexharvest.queries.inputs import listing_pages
+from lexharvest.queries.inputs import listing_pages, page_requests
 from lexharvest.schemas import CELLS, LISTING_PAGES, RECORD_FIELDS
 from lexharvest.sources.listings import parse_listings, parse_rows
 from lexharvest.sources.markup import Field, Layout, Selector
-from lexharvest.sources.sites import LiveSites, RecordedSites, Sites, fetch_pages, plan_requests
+from lexharvest.sources.sites import LiveSites, RecordedSites, Sites, fetch_pages
 from lexharvest.sources.tables import read_table, spread
 from lexharvest.workspace import new_folder, save_table
 
@@ -24,18 +24,13 @@ NAVIGATION_MENU = Layout(
 )
 
 
-def _runs_and_agencies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "crawl_runs"), read_table(spark, data_dir, "agencies")
-
-
 def _fetch(spark: SparkSession, data_dir: str, sites: Sites) -> DataFrame:
-    pages = fetch_pages(*_runs_and_agencies(spark, data_dir), sites)
-    return pages.withColumnRenamed("content", "html")
+    return fetch_pages(page_requests(spark, data_dir), sites).withColumnRenamed("content", "html")
 
 
 def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address of every page that the crawl runs ask for, to check before any is fetched."""
-    return plan_requests(*_runs_and_agencies(spark, data_dir)).drop("started_at")
+    return page_requests(spark, data_dir).drop("started_at")
 
 
 def fetch_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:

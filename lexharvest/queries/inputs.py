@@ -8,12 +8,19 @@ from lexharvest.operators.extraction import extract_records
 from lexharvest.operators.validation import validate
 from lexharvest.rules import load_rules
 from lexharvest.sinks.store import Store, parquet_store
+from lexharvest.sources.sites import plan_requests
 from lexharvest.sources.tables import read_table, spread
 from lexharvest.workspace import new_folder
 
 RECORD_ORDER = ("record_id",)
 
 
+def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that the crawl runs call for."""
+    runs = read_table(spark, data_dir, "crawl_runs")
+    return plan_requests(runs, read_table(spark, data_dir, "agencies"))
+
+
 def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded pages, ready to be parsed on all cores."""
     return spread(read_table(spark, data_dir, "listing_pages"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexharvest.operators import blind_spots
-from lexharvest.queries.inputs import valid_records
+from lexharvest.queries.inputs import page_requests, valid_records
 from lexharvest.sources.handoffs import unreadable_messages
 from lexharvest.sources.sites import RecordedSites, fetch_pages
 from lexharvest.sources.tables import read_table
@@ -14,12 +14,8 @@ from lexharvest.sources.tables import read_table
 
 def site_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per entity, how many planned page requests failed, and when its site last answered."""
-    fetched = fetch_pages(
-        read_table(spark, data_dir, "crawl_runs"),
-        read_table(spark, data_dir, "agencies"),
-        RecordedSites(read_table(spark, data_dir, "listing_pages")),
-        read=lambda _: F.lit(None),
-    )
+    recorded = RecordedSites(read_table(spark, data_dir, "listing_pages"))
+    fetched = fetch_pages(page_requests(spark, data_dir), recorded, read=lambda _: F.lit(None))
     return blind_spots.site_health(fetched)
 
 

@@ -93,12 +93,13 @@ class LiveSites:
     def respond(self, requests: DataFrame, read: Reader) -> DataFrame:
         tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
         schema = struct_of(requests.schema, http_status=INT, body=T.BinaryType(), error=STRING)
+        in_order = F.try_add(F.try_multiply("run_id", F.lit(MAX_PAGES)), "page_num")
         responses = (
             requests.repartition(tasks, "run_id", "page_num")
             .mapInArrow(
                 partial(download.download, transport=self.transport, timeout=self.timeout), schema
             )
-            .withColumn("page_id", F.col("run_id") * MAX_PAGES + F.col("page_num"))
+            .withColumn("page_id", F.coalesce(in_order, F.xxhash64("run_id", "page_num")))
             .withColumn("fetched_at", F.localtimestamp())
         )
         # Saved at once, so that no later action or lost executor asks the sites again.
@@ -106,10 +107,8 @@ class LiveSites:
         return pages.withColumn("content", read(good_html())).drop("html", "encoding")
 
 
-def fetch_pages(
-    runs: DataFrame, agencies: DataFrame, sites: Sites, read: Reader = lambda html: html
-) -> DataFrame:
-    """Request each planned page once; ``outcome`` is ``ok``, ``http_error`` or ``no_response``.
+def fetch_pages(requests: DataFrame, sites: Sites, read: Reader = lambda html: html) -> DataFrame:
+    """Make each planned request once; ``outcome`` is ``ok``, ``http_error`` or ``no_response``.
 
     Args:
         read: makes the page's ``content`` from its html, which is null unless it is ``ok``. It is
@@ -121,4 +120,4 @@ def fetch_pages(
         .when(status >= FIRST_ERROR_STATUS, "http_error")
         .otherwise("ok")
     )
-    return sites.respond(plan_requests(runs, agencies), read).withColumn("outcome", outcome)
+    return sites.respond(requests, read).withColumn("outcome", outcome)

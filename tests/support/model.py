@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from copy import copy
 from functools import cache
 from itertools import groupby
 from operator import itemgetter
@@ -92,6 +93,16 @@ class Model:
     def _pages_of(self, run: dict) -> list[dict]:
         return self._pages_by_run[run["run_id"], run["entity"]]
 
+    def _answers(self, run: dict) -> list[dict]:
+        """The response to each of a run's requests."""
+        if not (agency := self._agencies.get(run["entity"])):
+            return []
+        later = [f"&page={n}" for n in range(1, min(25, asked_for(run)))]
+        recorded = grouped(self._pages_of(run), "url")
+        silence = {"http_status": None, "records": []}
+        urls = [agency["listing_url"] + suffix for suffix in ["", *later]]
+        return [[*recorded[url], silence][0] | {"page_num": n} for n, url in enumerate(urls)]
+
     def _records_of(self, run: dict, depth: int) -> list[dict]:
         pages = [page for page in self._pages_of(run) if 0 <= page["page_num"] < depth]
         return [record for page in pages for record in page["records"]]
@@ -171,13 +182,7 @@ class Model:
     def crawl_and_ingest(self):
         keys, sizes = set(self._keys), Counter(row["entity"] for row in self._stored)
         for run in self._runs:
-            urls = []
-            if agency := self._agencies.get(run["entity"]):
-                later = [f"&page={n}" for n in range(1, min(25, asked_for(run)))]
-                urls = [agency["listing_url"] + suffix for suffix in ["", *later]]
-            recorded = grouped(self._pages_of(run), "url")
-            answers = [recorded[url][0] for url in urls if url in recorded]
-            pages = [page for page in answers if (page["http_status"] or 400) < 400]
+            pages = [page for page in self._answers(run) if (page["http_status"] or 400) < 400]
             records = [record for page in pages for record in page["records"]]
             _, counters = load_into(keys, valid := valid_only(records))
             totals = {"pages_ok": len(pages), "extracted": len(records), "valid": len(valid)}
@@ -197,11 +202,19 @@ class Model:
             run_id = run["run_id"]
             yield run | {"records_scraped": scraped[run_id], "records_inserted": added[run_id]}
 
+    def gated_crawl(self):
+        answers = {(run["run_id"], run["entity"]): self._answers(run) for run in self._runs}
+        crawled = copy(self)
+        crawled._pages_by_run = answers
+        for run in crawled.gated_ingest():
+            planned = len(answers[run["run_id"], run["entity"]])
+            yield run | {"pages_requested": planned if run["is_open"] else min(3, planned)}
+
     def gate_missed_records(self):
         seen = [run | record for run in self.new_content_check() for record in run["records"]]
         for key, copies in grouped(valid_only(seen), "key").items():
-            if key not in self._keys and not any(copy["is_open"] for copy in copies):
-                runs = {copy["run_id"] for copy in copies}
+            if key not in self._keys and not any(row["is_open"] for row in copies):
+                runs = {row["run_id"] for row in copies}
                 yield copies[0] | {"shut_runs": len(runs), "first_run_id": min(runs)}
 
     def replay_gated_runs(self):
@@ -237,8 +250,8 @@ class Model:
                 "first_seen": copies[0]["fetched_at"],
                 "last_seen": copies[-1]["fetched_at"],
                 "sightings": len(copies),
-                "run_count": len({copy["run_id"] for copy in copies}),
-                "summary_versions": len({copy["summary"] for copy in copies} - {None}),
+                "run_count": len({row["run_id"] for row in copies}),
+                "summary_versions": len({row["summary"] for row in copies} - {None}),
                 "latest_summary": copies[-1]["summary"],
             }
 
@@ -317,7 +330,7 @@ class Model:
         for key, copies in grouped(valid_only(merged), "key").items():
             yield copies[0] | {
                 "copies": len(copies),
-                "source_count": len({copy["first_source"] for copy in copies}),
+                "source_count": len({row["first_source"] for row in copies}),
                 "already_stored": key in self._keys,
             }
 

@@ -23,6 +23,7 @@ QUERIES = [
     crawls.repeat_load,
     crawls.crawl_and_ingest,
     crawls.gated_ingest,
+    crawls.gated_crawl,
     crawls.new_content_check,
     crawls.gate_missed_records,
     crawls.replay_gated_runs,
