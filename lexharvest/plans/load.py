@@ -41,6 +41,7 @@ class LoadPlan:
         insertable: the documents to insert. An entity with an oversize new one inserts none.
         regulations: stored rows that include all those of the batch's entities.
         nearby_keys: ``stored_keys`` that include all those in the batch.
+        last_id: the highest stored id.
     """
 
     batch: Batch
@@ -48,6 +49,7 @@ class LoadPlan:
     insertable: DataFrame
     regulations: DataFrame
     nearby_keys: DataFrame
+    last_id: int
 
     def stats(self) -> DataFrame:
         """Processed, existing, duplicate and inserted counts, and a status, per entity."""
@@ -87,9 +89,9 @@ def plan_load(batch: Batch, store: Store) -> LoadPlan:
     If the store is much the larger, it is narrowed down in its scan: by a filter on the batch's
     entities, which files and databases can apply themselves, and by the hashes of its keys.
     """
-    regulations = store.regulations.read()
+    last_id, regulations = store.regulations.last_id(), store.regulations.read()
     nearby, batch_rows = stored_keys(regulations), batch.metrics.total_valid_rows
-    if store.regulations.last_id() > PREFILTER_RATIO * batch_rows:
+    if last_id > PREFILTER_RATIO * batch_rows:
         if (entities := few_values(batch.records, "entity")) is not None:
             regulations = regulations.where(F.col("entity").isin(entities))
         nearby = prefilter(stored_keys(regulations), normalize_key(batch.records), KEY, batch_rows)
@@ -100,12 +102,13 @@ def plan_load(batch: Batch, store: Store) -> LoadPlan:
         oversize=F.count_if(is_new & is_oversize()),
     )
     to_insert = insertable(documents) if counts["oversize"] else documents.where(is_new)
-    return LoadPlan(batch, documents, to_insert, regulations, nearby)
+    return LoadPlan(batch, documents, to_insert, regulations, nearby, last_id)
 
 
 def insert_parents(plan: LoadPlan, store: Store) -> Inserted:
     """The first write of a load: the new regulations, with ids in the order of the batch."""
-    return store.regulations.insert(number_rows(plan.insertable, plan.batch.order, "id"))
+    numbered = number_rows(plan.insertable, plan.batch.order, "id")
+    return store.regulations.insert(numbered, expected_last_id=plan.last_id)
 
 
 def _link_columns(component: int) -> list[Column]:

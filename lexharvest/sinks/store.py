@@ -34,8 +34,24 @@ class Table(Protocol):
     def last_id(self) -> int:
         """The highest id, or 0 without rows."""
 
-    def insert(self, numbered: Numbered) -> Inserted:
-        """Append rows by column name. Their ``id``, counted from 1, orders their new ids."""
+    def insert(self, numbered: Numbered, expected_last_id: int | None = None) -> Inserted:
+        """Append rows by column name. Their ``id``, counted from 1, orders their new ids.
+
+        Raises:
+            StoreChanged: if the highest id is no longer the expected one.
+        """
+
+
+class StoreChanged(RuntimeError):
+    """Another writer has added rows since a job looked at the table. Run the job again."""
+
+
+def confirmed_last_id(table: Table, expected: int | None) -> int:
+    """The table's highest id. Comparing it catches most overlapping writers, but is no lock."""
+    found = table.last_id()
+    if expected not in (None, found):
+        raise StoreChanged(f"the highest id has moved from {expected} to {found}")
+    return found
 
 
 @dataclass(frozen=True)
@@ -83,8 +99,8 @@ class _SparkTable(ABC):
     def last_id(self) -> int:
         return self.read().agg(F.max("id")).first()[0] or 0
 
-    def insert(self, numbered: Numbered) -> Inserted:
-        after = self.last_id()
+    def insert(self, numbered: Numbered, expected_last_id: int | None = None) -> Inserted:
+        after = confirmed_last_id(self, expected_last_id)
         if numbered.total:
             self.append(numbered.rows.withColumn("id", F.col("id") + after))
         return Inserted(self, after, after + numbered.total, numbered.total)

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrameWriter
 
 from lexharvest.operators.audit import integrity_findings
 from lexharvest.plans.batches import only_entity, quarantine_oversize, validate_batch
-from lexharvest.plans.load import load
+from lexharvest.plans.load import insert_parents, load, plan_load
 from lexharvest.queries import loads, loads_sql
 from lexharvest.rules import Rule, load_rules
 from lexharvest.schemas import RECORD_FIELDS
 from lexharvest.sinks.database import database_store, embedded_database
-from lexharvest.sinks.store import catalog_store, parquet_store
+from lexharvest.sinks.store import StoreChanged, catalog_store, parquet_store
 from tests.support.tables import (
     LIKE_A_CLUSTER,
     assert_matches_sql,
@@ -90,6 +90,15 @@ def test_a_restart_completes_a_load_that_died_between_its_writes(spark, store):
     assert integrity_findings(store.regulations.read(), store.links.read()).isEmpty()
 
 
+def test_a_load_that_another_has_overtaken_writes_nothing(spark, store):
+    batch = batch_of(spark, record(1))
+    overtaken = plan_load(batch, store)
+    load(batch, store)
+    with pytest.raises(StoreChanged):
+        insert_parents(overtaken, store)
+    assert store.regulations.read().count() == 1
+
+
 def test_failed_tasks_change_neither_ids_nor_counters(spark, tmp_path):
     def fail_after_the_first_attempt(batches):
         yield from batches
