@@ -46,9 +46,10 @@ def layout_breaks(runs: DataFrame, page_summaries: DataFrame) -> DataFrame:
         F.sum("rows_found").alias("rows_found"), (F.sum("records_kept") == 0).alias("broken")
     )
     broken = F.col("broken")
-    judged = runs.select(*RUN, "started_at").join(yields.where(F.col("rows_found") > 0), RUN)
+    telling = runs.select(*RUN, "started_at").join(yields.where(F.col("rows_found") > 0), RUN)
     # The runs of a stretch, and the healthy run that ends it, follow equally many healthy runs.
-    numbered = with_preceding(judged, ["entity"], RUN_ORDER, stretch=(F.sum, (~broken).cast("int")))
+    healthy = (~broken).cast("int")
+    numbered = with_preceding(telling, ["entity"], RUN_ORDER, stretch=(F.sum, healthy))
     return (
         numbered.groupBy("entity", F.coalesce("stretch", F.lit(0)))
         .agg(

@@ -38,9 +38,9 @@ def missed_documents(
     """The valid, unstored documents that only shut runs saw: same-day and back-dated ones."""
     seen = _sighted(records, rules)
     verdicts = check_runs(runs, seen, regulations)
-    judged = requested_records(verdicts, seen.where("is_valid"), "mark", "content_check")
+    gated = requested_records(verdicts, seen.where("is_valid"), "mark", "content_check")
     documents = per_document(
-        judged,
+        gated,
         stored=stored_keys(regulations),
         always_shut=F.bool_and(F.col("content_check") == SHUT),
         mark=F.max("mark"),

@@ -38,7 +38,7 @@ def compact(store: Store, folder: str) -> DataFrame:
     regulations, links = store.regulations.read(), store.links.read()
     keys = stored_keys(regulations)
     repeated = per_document(keys, survivor_id=F.min("stored_id")).where(F.col("copies") > 1)
-    removed = checkpoint(
+    removed = save_table(
         lookup(keys, repeated, KEY, "inner", spread_by=["stored_id"])
         .where(F.col("stored_id") != F.col("survivor_id"))
         .select(F.col("stored_id").alias("id"), "survivor_id")
@@ -79,7 +79,7 @@ def merge_summaries(batch: Batch, store: Store, folder: str) -> DataFrame:
         *KEY, F.col("summary").alias("revision"), F.col("update_at").alias("revised_at")
     )
     is_older = F.coalesce(F.col("update_at") < F.col("revised_at"), F.lit(True))
-    updates = checkpoint(
+    updates = save_table(
         lookup(normalize_key(regulations), revisions, KEY, "inner", spread_by=["id"])
         .where(is_older & ~F.col("summary").eqNullSafe(F.col("revision")))
         .select("id", "revision", "revised_at")

@@ -9,7 +9,7 @@ from lexharvest.queries.inputs import stored_tables, valid_records
 from lexharvest.rules import load_rules
 from lexharvest.sources.tables import read_table, spread
 
-# Models learn from documents published before this day, and are judged on the later ones.
+# Models learn from documents published before this day, and are tested on the later ones.
 HELD_OUT_FROM = "2024-01-01"
 
 
@@ -20,7 +20,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_known_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which valid records may be stored already, judged by a Bloom filter of the stored keys."""
+    """Which valid records may be stored already, going by a Bloom filter of the stored keys."""
     known = estimates.KeyFilter.of(read_table(spark, data_dir, "regulations"))
     return known.screen(valid_records(spark, data_dir), "record_id", "entity")
 

@@ -67,7 +67,8 @@ def save_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in the shared folder, and read it back.
 
     Unlike a checkpoint, which inherits the optimizer's size estimate, a table has its true
-    size. Loops need that: the estimate of a self-join is squared in every pass.
+    size. So a small one is joined to the store without shuffling it, and a loop doesn't square
+    the estimate of a self-join in every pass.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")

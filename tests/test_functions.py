@@ -124,7 +124,7 @@ def test_conversions_agree_with_python(spark, kind, function, originals, alphabe
     check(spark, function, {value: by_hand.convert(value, kind) for value in texts})
 
 
-def test_a_link_of_many_dots_is_judged_without_backtracking(spark):
+def test_a_link_of_many_dots_is_checked_without_backtracking(spark):
     dotted = "https://" + "a." * 200_000
     check(spark, links.valid_url, {dotted: dotted, dotted + "%": None})
 
