@@ -42,6 +42,8 @@ class LoadPlan:
         regulations: stored rows that include all those of the batch's entities.
         nearby_keys: ``stored_keys`` that include all those in the batch.
         last_id: the highest stored id.
+        has_new: whether any of the documents is new.
+        has_stored: whether any of them is stored.
     """
 
     batch: Batch
@@ -50,6 +52,8 @@ class LoadPlan:
     regulations: DataFrame
     nearby_keys: DataFrame
     last_id: int
+    has_new: bool
+    has_stored: bool
 
     def stats(self) -> DataFrame:
         """Processed, existing, duplicate and inserted counts, and a status, per entity."""
@@ -99,14 +103,19 @@ def plan_load(batch: Batch, store: Store) -> LoadPlan:
     documents, counts = observed(
         checkpoint,
         per_document(batch.records, batch.order, nearby),
+        new=F.count_if(is_new),
+        stored=F.count("stored_id"),
         oversize=F.count_if(is_new & is_oversize()),
     )
     to_insert = insertable(documents) if counts["oversize"] else documents.where(is_new)
-    return LoadPlan(batch, documents, to_insert, regulations, nearby, last_id)
+    has_new, has_stored = counts["new"] > 0, counts["stored"] > 0
+    return LoadPlan(batch, documents, to_insert, regulations, nearby, last_id, has_new, has_stored)
 
 
 def insert_parents(plan: LoadPlan, store: Store) -> Inserted:
     """The first write of a load: the new regulations, with ids in the order of the batch."""
+    if not plan.has_new:
+        return Inserted(store.regulations, after=plan.last_id, last=plan.last_id)
     numbered = number_rows(plan.insertable, plan.batch.order, "id")
     return store.regulations.insert(numbered, expected_last_id=plan.last_id)
 
@@ -161,7 +170,7 @@ def load(
     store.create()
     parents = insert_parents(plan, store)
     due = links_for_inserted(parents, component)
-    if complete_links:
+    if complete_links and plan.has_stored:
         overdue = links_for(_left_unlinked(plan, store), component, after=due.total)
         due = Numbered(due.rows.unionByName(overdue.rows), due.total + overdue.total)
     links = store.links.insert(due)
