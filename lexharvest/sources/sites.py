@@ -74,7 +74,8 @@ class RecordedSites:
             .groupBy(address)
             .agg(F.min_by(response, "page_id").alias("_first"))
         )
-        return requests.join(first.select(*address, "_first.*"), address, "left")
+        # Pages compress so well that Spark could take them for small enough to broadcast.
+        return requests.join(first.select(*address, "_first.*").hint("merge"), address, "left")
 
 
 @dataclass(frozen=True)

@@ -61,6 +61,13 @@ def test_pages_are_parsed_once(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir)).count("cut_pages(") == 1
 
 
+def test_recorded_pages_are_shuffled_once_and_never_broadcast(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = plan_of(extraction.fetch_listing_pages(spark, sample_dir))
+    assert "SortMergeJoin [run_id" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_each_check_runs_once_although_its_result_is_filtered_on(spark, sample_dir):
     assert plan_of(dry_runs.dedup_keep_first(spark, sample_dir)).count("https?://") == 1
 
