@@ -87,7 +87,7 @@ def normalize_listing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-field record of every usable row of raw listing cells."""
-    cells = read_table(spark, data_dir, "listing_cells")
+    cells = spread(read_table(spark, data_dir, "listing_cells"))
     records = extraction.cells_to_records(cells, read_table(spark, data_dir, "agencies"))
     return records.select("row_id", *RECORD_FIELDS)
 

@@ -9,7 +9,7 @@ from lexharvest.operators import blind_spots
 from lexharvest.queries.inputs import page_requests, valid_records
 from lexharvest.sources.handoffs import unreadable_messages
 from lexharvest.sources.sites import RecordedSites, fetch_pages
-from lexharvest.sources.tables import read_table
+from lexharvest.sources.tables import read_table, spread
 
 
 def site_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def site_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages that give no records because they are damaged, so must be sent again."""
-    return unreadable_messages(read_table(spark, data_dir, "handoff_payloads")).distinct()
+    return unreadable_messages(spread(read_table(spark, data_dir, "handoff_payloads"))).distinct()
 
 
 def jammed_gates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,14 @@ from lexharvest.queries.inputs import RECORD_ORDER, scraped_records
 from lexharvest.rules import allow_in_urls, load_rules, rule_sets_from_table
 from lexharvest.schemas import RECORD_FIELDS
 from lexharvest.sources.handoffs import unpack_handoffs
-from lexharvest.sources.tables import read_table
+from lexharvest.sources.tables import read_table, spread
 from lexharvest.workspace import new_folder
 
 
 def conform_handoff_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the readable JSON messages, each with exactly the ten fields, as text."""
-    return unpack_handoffs(read_table(spark, data_dir, "handoff_payloads").drop("sent_at"))
+    messages = spread(read_table(spark, data_dir, "handoff_payloads"))
+    return unpack_handoffs(messages.drop("sent_at"))
 
 
 def coerce_fields(spark: SparkSession, data_dir: str) -> DataFrame:
