@@ -22,7 +22,9 @@ def spark(tmp_path_factory):
         "local[*, 2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.extraJavaOptions": "-Duser.language=tr -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-Duser.language=tr -Duser.timezone=America/Santiago -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.shuffle.partitions": "8",

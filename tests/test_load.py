@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -180,6 +181,17 @@ def test_a_database_gets_the_same_rows_under_its_own_ids(spark, data_dir):
         assert len({n for (n,) in tuples(added, column) if n > highest}) == len(expected)
 
 
+def test_a_database_keeps_wall_clocks_through_changes_of_daylight_saving(spark, database):
+    days = [datetime(2022, 4, 2, 20), datetime(2022, 9, 10, 20), datetime(1582, 10, 10, 0, 0, 59)]
+    step = timedelta(minutes=30, microseconds=57_001)
+    times = [None, *(start + n * step for start in days for n in range(20))]
+    table = database_store(database).regulations
+    table.create()
+    rows = [regulation(n, created_at=time) for n, time in enumerate(times)]
+    table.restore(frame(spark, "regulations", rows))
+    assert tuples(table.read(), "id", "created_at") == list(enumerate(times))
+
+
 def test_a_database_task_that_commits_twice_inserts_once(spark, database, monkeypatch):
     save = DataFrameWriter.save
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer: [save(writer) for _ in range(3)])
