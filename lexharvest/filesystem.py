@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
