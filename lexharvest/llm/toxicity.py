@@ -8,7 +8,8 @@ can be written by hand, or learned from labelled documents in any language.
 from __future__ import annotations
 
 import re
-from collections import Counter
+import unicodedata
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, cached_property
@@ -18,11 +19,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lexharvest.llm.folding import Folding, plain
 from lexharvest.llm.frames import (
+    as_batch,
     as_tuples,
     flat_map,
     per_text,
@@ -64,11 +67,14 @@ SUBSTITUTIONS = dict(zip("01345789@$!l", "oieastbgasii", strict=True))
 # The most labelled documents that a lexicon is learned from.
 MAX_TRAINING_DOCS = 30_000
 
-# A learned term is the best evidence in this many different toxic texts at least.
-MIN_SUPPORT = 4
+# A learned term's uses are mostly toxic, by this many standard deviations, and in this many texts.
+MIN_DEVIATIONS = 2.4
+MIN_TEXTS = 3
 
 _STEM_LENGTHS = range(4, 9)
-_TERMS_PER_TEXT = 2
+_WORD_COUNTS = pa.schema(
+    {"word": pa.string(), "bare": pa.string(), "toxic": pa.int64(), "clean": pa.int64()}
+)
 
 # Added to a text's length, so that one term does not make a very short text extreme.
 _LENGTH_PRIOR = 50
@@ -89,12 +95,22 @@ def _unmasked(character: str) -> str:
     return "".join(SUBSTITUTIONS.get(letter, letter) for letter in letters)
 
 
-_FOLDING = Folding(_unmasked)
+def _accented(character: str) -> str:
+    letter, bare = character.lower(), _unmasked(character)
+    has_accent = letter.isalpha() and unicodedata.normalize("NFD", letter) != letter
+    return letter if has_accent and len(letter) == len(bare) else bare
+
+
+_BARE, _ACCENTED = Folding(_unmasked), Folding(_accented)
+
 
+def folded_words(text: str, accents: bool = False) -> list[str]:
+    """A text's words without case, look-alike letters and digits written for letters.
 
-def folded_words(text: str) -> list[str]:
-    """A text's words without case, accents, look-alike letters and digits written for letters."""
-    return _NOT_LETTERS.sub(" ", text).translate(_FOLDING).split()
+    They have the same lengths with ``accents`` as without.
+    """
+    letters = _NOT_LETTERS.sub(" ", unicodedata.normalize("NFC", text))
+    return letters.translate(_ACCENTED if accents else _BARE).split()
 
 
 @dataclass(frozen=True)
@@ -102,7 +118,8 @@ class Lexicon:
     """Weighted terms, the phrases that excuse them, and the scale from density to score.
 
     A term is a word or phrase with a positive weight. It matches whole words, or with a final ``*``
-    any word that starts so. Of terms that start at one word only the heaviest counts, and none that
+    any word that starts so. Accents can disguise a word or make it another, so they must agree only
+    if the term has any. Of terms that start at one word only the heaviest counts, and none that
     lies inside an exception phrase. With ``density`` as the weight per thousand words, the score is
     the logistic function of ``intercept + slope * ln(1 + density)``.
     """
@@ -138,22 +155,26 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn words, stems and their scale from ``(doc_id, toxic)`` labels, with 1 for toxic.
 
-    It uses a repeatable sample of at most ``max_training_docs`` labels, and finds fewer terms than
-    that, in their folded spelling. Labels with a null are ignored. Copies of a text count once, as
-    toxic if any is. Without texts of both kinds there are no terms, and all scores are low.
+    It uses a repeatable sample of at most ``max_training_docs`` labels, which bounds the lexicon
+    too. Terms have their folded spelling. Labels with a null are ignored. Copies of a text count
+    once, as toxic if any is. Without texts of both kinds there are no terms, and scores are low.
     """
     sample = _training_sample(docs, labels, max_training_docs)
     sizes = dict(sample.groupBy("is_toxic").count().collect())
     if len(sizes) < 2:
         return Lexicon({}, exceptions)
     texts = spread(sample)
-    lexicon = Lexicon(_telling_terms(texts, sizes[True], sizes[False]), exceptions)
+    lexicon = Lexicon(_telling_terms(texts, sizes[True] / sizes[False]), exceptions)
     evidence = _matches(texts, lexicon)["evidence"]
     points = texts.select(evidence, F.col("is_toxic").cast("double")).collect()
     intercept, slope = _fit_logistic(*np.array(sorted(points)).T)
     return replace(lexicon, intercept=intercept, slope=slope)
 
 
+def _spaced(words: list[str]) -> str:
+    return f" {' '.join(words)} "
+
+
 class _Matcher:
     """Finds broadcast ``(terms, exceptions)`` in texts."""
 
@@ -162,25 +183,34 @@ class _Matcher:
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
-        """Maps a folded entry to its length, weight and term; an exception's term is None."""
+        """Maps a bare key to its entries: accented key, weight, and term unless an exception."""
         terms, exceptions = self.entries.value
-        entries = [(term, terms[term], term) for term in sorted(terms, key=terms.get)]
-        automaton = ahocorasick.Automaton()
-        for phrase, weight, term in entries + [(phrase, 0.0, None) for phrase in exceptions]:
-            if words := folded_words(phrase):
-                key = f" {' '.join(words)}{'' if phrase.endswith('*') else ' '}"
-                automaton.add_word(key, (len(key), weight, term))
+        weighted = [(term, weight, term) for term, weight in terms.items()]
+        automaton, entries = ahocorasick.Automaton(), defaultdict(list)
+        for phrase, weight, term in weighted + [(phrase, 0.0, "") for phrase in exceptions]:
+            if words := folded_words(phrase, accents=True):
+                key = _spaced(words)[: -1 if phrase.endswith("*") else None]
+                entries[key.translate(_BARE)].append((key, weight, term))
+        for bare, spellings in entries.items():
+            automaton.add_word(bare, (bare, spellings))
         automaton.make_automaton()
         return automaton
 
-    def match(self, text: bytes) -> tuple[float, int, list[str]]:
-        words = folded_words(text.decode("utf-8", "replace"))
-        found = self.automaton.iter(f" {' '.join(words)} ") if len(self.automaton) else ()
+    def match(self, data: bytes) -> tuple[float, int, list[str]]:
+        text = data.decode("utf-8", "replace")
+        words = folded_words(text)
+        accented = cache(lambda: _spaced(folded_words(text, accents=True)))
+        found = self.automaton.iter(_spaced(words)) if len(self.automaton) else ()
         # From left to right and longest first, an exception comes before all that it covers.
-        spans = sorted((last - size, -last, weight, term) for last, (size, weight, term) in found)
+        spans = sorted(
+            (last - len(key), -last, weight, term)
+            for last, (bare, spellings) in found
+            for key, weight, term in spellings
+            if key == bare or accented().endswith(key, 0, last + 1)
+        )
         hits, excused_to = {}, -1
         for start, negated_last, weight, term in spans:
-            if term is None:
+            if not term:
                 excused_to = max(excused_to, -negated_last)
             elif -negated_last > excused_to:
                 hits[start] = max((weight, term), hits.get(start, (0.0, "")))
@@ -204,65 +234,67 @@ def _training_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
     return save(labelled.groupBy("text").agg(F.max("is_toxic").alias("is_toxic")))
 
 
-def _forms(word: str) -> list[str]:
-    """The terms that would match a word."""
-    return [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if length <= len(word))]
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a few ``(text, is_toxic)`` rows each possible term occurs."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and clean ones among a few ``(text, is_toxic)`` rows each word occurs."""
     for batch in slices(batches):
-        texts, toxic, forms = Counter(), Counter(), cache(_forms)
+        toxic, clean = Counter(), Counter()
         for text, is_toxic in as_tuples(batch):
-            terms = set().union(*map(forms, set(folded_words(text.decode("utf-8", "replace")))))
-            texts.update(terms)
-            if is_toxic:
-                toxic.update(terms)
-        if texts:
-            counts = {"texts": list(texts.values()), "toxic": [toxic.get(t, 0) for t in texts]}
-            yield pa.record_batch({"term": list(texts), **counts})
+            words = set(folded_words(text.decode("utf-8", "replace"), accents=True))
+            (toxic if is_toxic else clean).update(words)
+        counts = [
+            (word, word.translate(_BARE), toxic.get(word, 0), clean.get(word, 0))
+            for word in toxic.keys() | clean
+        ]
+        yield as_batch(counts, _WORD_COUNTS)
+
+
+def _words_in_context(text_id: int, text: bytes) -> Iterator[tuple]:
+    """Each word of a text once, with the words on either side of it."""
+    words = folded_words(text.decode("utf-8", "replace"), accents=True)
+    for word, neighbours in dict(zip(words, zip(["", *words], [*words[1:], ""]))).items():
+        yield text_id, word, " ".join(neighbours)
+
 
+def _forms(word: Column) -> Column:
+    """A word and its stems."""
+    star = F.lit("*")
+    stems = [F.when(F.length(word) >= n, F.concat(word.substr(1, n), star)) for n in _STEM_LENGTHS]
+    return F.array_compact(F.array(word, *stems))
 
-def _telling_terms(sample: DataFrame, toxic_texts: int, clean_texts: int) -> dict[str, float]:
-    """The terms that mark toxic texts, weighted by the logarithm of their likelihood ratio.
 
-    A candidate's texts are mostly toxic, by two standard deviations. But so are those of any rare
-    word in a much-copied toxic text. So each toxic text votes only for its heaviest candidates,
-    and a term needs ``MIN_SUPPORT`` votes.
+def _telling_terms(sample: DataFrame, prior_odds: float) -> dict[str, float]:
+    """The words and stems that mark toxic texts, weighted by their log-likelihood ratio.
+
+    A candidate is used mostly in toxic texts. But so is any rare word in a much-copied toxic text,
+    which always has the same neighbours. So a term must stand in a new context at least every
+    second time. Of the candidates that fit one word, only the best gets the credit for it.
     """
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    ratio = (toxic + 0.5) / (toxic_texts + 1) / ((clean + 0.5) / (clean_texts + 1))
-    candidates = save(
-        sample.mapInArrow(_count_terms, "term string, texts bigint, toxic bigint")
-        .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where((toxic - clean >= 2 * F.sqrt("texts")) & (ratio >= 4))
+    toxic, clean, word = F.col("toxic"), F.col("clean"), F.col("word")
+    totals = [F.sum(name).alias(name) for name in ("toxic", "clean")]
+    counted = sample.mapInArrow(_count_words, from_arrow_schema(_WORD_COUNTS))
+    forms = save(counted.groupBy(word, "bare").agg(*totals)).withColumn(
+        "term", F.explode(F.array_union(_forms(word), _forms(F.col("bare"))))
+    )
+    ratio = (toxic + 0.5) / (clean + 0.5) / prior_odds
+    candidates = (
+        forms.groupBy("term")
+        .agg(*totals)
+        .where((toxic - clean >= MIN_DEVIATIONS * F.sqrt(toxic + clean)) & (ratio >= 4))
         .select("term", F.log(ratio).alias("weight"))
     )
-
-    def list_forms(text_id: int, text: bytes) -> Iterator[tuple]:
-        for number, word in enumerate(dict.fromkeys(folded_words(text.decode("utf-8", "replace")))):
-            yield text_id, number, _forms(word)
-
-    toxic_sample = sample.where("is_toxic").select(F.xxhash64("text").alias("text_id"), "text")
-    words = flat_map(toxic_sample, list_forms, "text_id bigint, word int, forms array<string>")
-    # Among a word's forms with the same evidence, the most specific wins.
+    # Among forms with the same evidence, the most specific wins.
     merit = F.struct("weight", ~F.col("term").endswith("*"), F.length("term"), "term")
-    place = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("weight"), "term"))
-    elected = (
-        words.withColumn("term", F.explode("forms"))
-        .join(candidates, "term")
-        .groupBy("text_id", "word")
-        .agg(F.max(merit).alias("best"))
-        .select("text_id", "best.term", "best.weight")
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= _TERMS_PER_TEXT)
-        .groupBy("term", "weight")
-        .count()
-        .where(F.col("count") >= MIN_SUPPORT)
+    best = forms.join(save(candidates), "term").groupBy(word).agg(F.max(merit).alias("best"))
+
+    toxic_texts = sample.where("is_toxic").select(F.xxhash64("text").alias("text_id"), "text")
+    uses = flat_map(toxic_texts, _words_in_context, "text_id bigint, word string, context string")
+    is_varied = 2 * F.count_distinct("context") >= F.count("*")
+    terms = (
+        uses.join(save(best), "word")
+        .groupBy("best.term", "best.weight")
+        .agg((is_varied & (F.count_distinct("text_id") >= MIN_TEXTS)).alias("is_telling"))
     )
-    return dict(sorted((term, weight) for term, weight, _ in elected.collect()))
+    return dict(sorted(terms.where("is_telling").select("term", "weight").collect()))
 
 
 def _fit_logistic(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
