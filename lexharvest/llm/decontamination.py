@@ -31,13 +31,13 @@ class MatchSettings:
 
     Args:
         error_percent: the whole word edits allowed per hundred words of the item.
-        min_words: a shorter item cannot be told from ordinary text, and matches nothing.
+        min_words: an item with fewer words matches nothing; by default, one without any.
         block_bytes: items are broadcast in blocks of at most this size, each of which takes one
             pass over the documents.
     """
 
     error_percent: int = 20
-    min_words: int = 5
+    min_words: int = 1
     block_bytes: int = 2 << 20
 
     def __post_init__(self) -> None:
