@@ -28,13 +28,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, and drop the texts this leaves blank."""
+    """Cut out every passage of 200 bytes that occurs twice, and drop texts that end up blank."""
     return repeats.strip_repeats(spread(docs), min_length=200)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, with up to a fifth of its words edited."""
-    return decontamination.drop_contaminated(spread(docs), read(spark, sf_dir, "benchmark"))
+    # An item such as "Yes" would otherwise take every clean document that has the word with it.
+    settings = decontamination.MatchSettings(error_percent=20, min_words=5)
+    benchmark = read(spark, sf_dir, "benchmark")
+    return decontamination.drop_contaminated(spread(docs), benchmark, settings)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
