@@ -24,6 +24,7 @@ from lexharvest.llm.frames import (
     flat_map,
     group_sizes,
     rank_in_groups,
+    row_hash,
     save,
     unpack_row,
     utf8,
@@ -101,7 +102,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     other columns are carried along, and fix the order among pieces of one length; the added ones
     replace any of the same name. Repeated pieces get a place each, and no pieces give no rows.
     """
-    rows = save(pieces.select(whole_row(), "length", F.xxhash64("*").alias("identity")))
+    rows = save(pieces.select(whole_row(), "length", row_hash().alias("identity")))
     # Unusable lengths count as 0, which keeps the histogram within ``capacity + 1`` entries.
     usable = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = group_sizes(rows, usable)

@@ -50,7 +50,7 @@ SHARDS = 24
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's host and path, whether its URL is allowed, and the rule or pattern that says so."""
+    """Each page's host and path, whether its URL is allowed, and the deciding rule or pattern."""
     sites = url_filters.literal_rules(spark, SITE_RULES, "verdict", "host", "path")
     patterns = url_filters.literal_rules(spark, URL_PATTERNS, "verdict", "pattern")
     rules = url_filters.site_rules(sites).union(url_filters.pattern_rules(patterns))

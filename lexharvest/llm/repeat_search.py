@@ -144,7 +144,8 @@ def _shared_segments(docs: DataFrame, min_length: int) -> DataFrame:
             for at, start, end, anchor, offset in segments:
                 if start not in lone[at]:
                     starts.setdefault((at, anchor, offset, data[at][start:end]), []).append(start)
-            yield as_batch([(owners[at], own, *rest) for (at, *rest), own in starts.items()], target)
+            rows = [(owners[at], own, *segment) for (at, *segment), own in starts.items()]
+            yield as_batch(rows, target)
 
     marked = texts.join(save(_lone_segments(texts, min_length)), "owner", "left")
     return marked.mapInArrow(cut_shared, schema).withColumn("copies", F.size("starts"))

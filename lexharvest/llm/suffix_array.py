@@ -41,7 +41,7 @@ class Repeat(NamedTuple):
 
 
 def sort_suffixes(data: Sequence[bytes], segment: np.ndarray, offset: np.ndarray) -> SuffixArray:
-    """The enhanced suffix array of the suffixes of ``data`` that ``segment`` and ``offset`` name."""
+    """The enhanced suffix array of the suffixes ``data[segment][offset:]``."""
     sizes = np.array(list(map(len, data)))
     width = int(sizes.max()) + 1
     text = np.frombuffer(b"".join(each.ljust(2 * width, _PADDING) for each in data), np.uint8)
