@@ -1,75 +1,58 @@
-"""Matching the patterns of rule files, which are written in Python's syntax, on the JVM."""
+"""Matching the patterns of rule files, which are written in Python's syntax.
+
+Simple patterns mean the same to Java, and stay on the JVM. All others are run by Python's ``re``:
+Java reads some of their syntax differently, and its engine overflows the stack on repeated groups.
+"""
 
 from __future__ import annotations
 
 import logging
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lexharvest.functions.text import SPACE
-
 log = logging.getLogger(__name__)
 
-_WORD = r"[\p{L}\p{N}_]"
-_BOUNDARY = f"(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD})"
-
-# What Python's ``re`` and Java spell differently: anywhere, outside and inside a character class.
-_ANYWHERE = {r"\s": SPACE, r"\S": f"[^{SPACE}]", r"\w": _WORD, r"\W": f"[^{_WORD}]", r"\v": r"\x0b"}
-_OUTSIDE_CLASS = _ANYWHERE | {
-    r"\b": f"(?:{_BOUNDARY})",
-    r"\B": f"(?!{_BOUNDARY})",
-    r"\Z": r"\z",
-    "{": r"\{",
-}
-_INSIDE_CLASS = _ANYWHERE | {r"\b": r"\x08", "[": r"\[", "]": r"\]", "&": r"\&"}
-
-_CONSTRUCT = re.compile(
-    r"""
-      \\N\{[^}]*\} | \\.
-    | (?P<opening>\[\^?) (?P<members>\]?(?:\\.|[^\\\]])*) \]
-    | \(\?P<(?P<group>\w+)>
-    | \(\?P=(?P<backreference>\w+)\)
-    | (?P<comment>\(\?\#[^)]*\))
-    | \{,(?P<at_most>\d*)\}
-    | \{(?!\d+,?\d*\})
-    """,
-    re.VERBOSE | re.DOTALL,
+_SIMPLE = re.compile(
+    r"""(?:
+        \(\?: | \((?!\?) | [)|^$]           # structure, none of which is repeated
+      | (?: [\w !"\#%&',/:;<=>@`~.-]        # a literal or a dot
+          | \\[!-/:-@\[-^`{-~]              # escaped punctuation
+          | \[ \^?+ (?:\w-\w | [\w !"\#$%'()*+,./:;<=>?@])++ -? \]
+        ) (?: [*+?] | \{[0-9]+,?[0-9]*\} )?
+    )*+""",
+    re.VERBOSE,
 )
 
+# Java may recurse once for each character of a pattern and for each counted repetition.
+_MAX_DEPTH = 1000
 
-def to_java(pattern: re.Pattern[str]) -> str:
-    """A Java regex that finds a match wherever ``pattern.match`` does.
-
-    Conditional groups and the ASCII flag have no translation. Java rejects them, failing the job.
-    """
-
-    def respell(found: re.Match[str]) -> str:
-        if found["opening"]:
-            members = re.findall(r"\\.|.", found["members"], re.DOTALL)
-            respelled = "".join(_INSIDE_CLASS.get(member, member) for member in members)
-            return f"{found['opening']}{respelled}]"
-        if found["group"]:
-            return "("
-        if found["backreference"]:
-            return rf"(?:\{pattern.groupindex[found['backreference']]})"
-        if found["comment"]:
-            return ""
-        if found["at_most"] is not None:
-            return f"{{0,{found['at_most']}}}"
-        return _OUTSIDE_CLASS.get(found[0], found[0])
 
-    # The flags make only a line feed end a line, and make \d and \b cover all of Unicode.
-    end_of_comment = "\n" if pattern.flags & re.VERBOSE else ""
-    return rf"(?dU)\A(?:{_CONSTRUCT.sub(respell, pattern.pattern)}{end_of_comment})"
+def is_simple(pattern: str) -> bool:
+    """Whether a well-formed pattern is safe to leave to Java."""
+    repetitions = sum(map(int, re.findall(r"([0-9]+),?\}", pattern)))
+    return len(pattern) + repetitions <= _MAX_DEPTH and _SIMPLE.fullmatch(pattern) is not None
 
 
 def matches_at_start(text: Column, pattern: str) -> Column:
     """Whether ``pattern`` matches at the start of ``text``. A malformed one matches nothing."""
     try:
         compiled = re.compile(pattern)
-    except (re.error, OverflowError) as error:
+    except (re.error, OverflowError, RecursionError, ValueError) as error:
         log.warning("pattern %r is malformed and fails every value: %s", pattern, error)
         return F.lit(False)
-    return text.rlike(to_java(compiled))
+    if is_simple(pattern):
+        # The flag makes only a line feed end a line.
+        return text.rlike(rf"(?d)\A(?:{pattern})")
+
+    @F.arrow_udf("boolean")
+    def match_pattern(texts: pa.Array) -> pa.Array:
+        found = [
+            None if value is None else bool(compiled.match(value.decode("utf-8", "replace")))
+            for value in texts.to_pylist()
+        ]
+        return pa.array(found, pa.bool_())
+
+    return match_pattern(text.cast("binary"))

@@ -1,8 +1,8 @@
-"""Rule-driven validation of any DataFrame, static or streaming, in built-in expressions.
+"""Rule-driven validation of any DataFrame, static or streaming.
 
 For each ruled field the value is converted to the rule's type and matched against its pattern.
 A value that fails becomes null and counts as invalid. A record is then dropped if a required
-field is null, whether it was missing or invalid.
+field is null, whether it was missing or invalid. Only an intricate pattern calls for Python.
 """
 
 from __future__ import annotations

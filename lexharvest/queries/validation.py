@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from lexharvest.operators import validation
 from lexharvest.operators.documents import KEY, stored_keys, with_stored_id
 from lexharvest.plans.batches import quarantine_invalid, validate_batch
 from lexharvest.queries.inputs import RECORD_ORDER, scraped_records
-from lexharvest.rules import allow_in_urls, load_rules, rule_sets_from_table
+from lexharvest.rules import allow_in_urls, load_rules, rule_set_groups
 from lexharvest.schemas import RECORD_FIELDS
+from lexharvest.sinks.store import ParquetTable
 from lexharvest.sources.handoffs import unpack_handoffs
 from lexharvest.sources.tables import read_table, spread
 from lexharvest.workspace import new_folder
@@ -55,9 +58,12 @@ def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_by_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation metrics of the scraped records under every rule set in the rule table."""
-    rule_sets = rule_sets_from_table(read_table(spark, data_dir, "validation_rules"))
     records = scraped_records(spark, data_dir).select(*RECORD_FIELDS)
-    return validation.metrics_by_rule_set(records, rule_sets)
+    schema = validation.metrics_by_rule_set(records, {}).schema
+    metrics = ParquetTable(spark, new_folder(spark, "rule-metrics"), schema)
+    for rule_sets in rule_set_groups(read_table(spark, data_dir, "validation_rules")):
+        metrics.append(validation.metrics_by_rule_set(records, rule_sets))
+    return metrics.read()
 
 
 def rule_change_impact(
@@ -67,7 +73,9 @@ def rule_change_impact(
     candidates: tuple[str, ...] = ("strict", "lenient"),
 ) -> DataFrame:
     """The records that a change from the current rule set would newly drop or newly keep."""
-    rule_sets = rule_sets_from_table(read_table(spark, data_dir, "validation_rules"))
+    rules = read_table(spark, data_dir, "validation_rules")
+    compared = rules.where(F.col("rule_set").isin(current, *candidates))
+    rule_sets = ChainMap(*rule_set_groups(compared))
     changes = validation.rule_change_impact(
         scraped_records(spark, data_dir),
         rule_sets.get(current, ()),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from importlib import resources
+from itertools import groupby
+from operator import attrgetter
 from pathlib import Path
 from typing import Any
 
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from lexharvest.functions.links import URL_PUNCTUATION
 
-# Rules become expressions of one query, so a larger table cannot be a table of rules.
-MAX_RULES = 10_000
+# Rules become expressions, and about this many make a query that Spark still plans quickly.
+RULES_PER_PASS = 200
 
 
 @dataclass(frozen=True)
@@ -62,19 +63,25 @@ def load_rules(path: str | Path | None = None) -> RuleSet:
     return rules_from_mapping(yaml.safe_load(file.read_text(encoding="utf-8")) or {})
 
 
-def rule_sets_from_table(table: DataFrame) -> dict[str, RuleSet]:
-    """The named rule sets in a table with one row per ``rule_set`` and ``field_name``."""
-    rows = table.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a table of rules may have at most {MAX_RULES} rows")
-    sets: dict[str, dict[str, dict[str, Any]]] = defaultdict(dict)
-    for row in rows:
-        sets[row.rule_set][row.field_name] = {
-            "type": row.field_type,
-            "required": row.is_required,
-            "regex": row.regex,
-        }
-    return {name: rules_from_mapping(fields) for name, fields in sorted(sets.items())}
+def rule_set_groups(table: DataFrame) -> Iterator[dict[str, RuleSet]]:
+    """The named rule sets in a table with one row per ``rule_set`` and ``field_name``.
+
+    They are fetched in groups of whole sets, each few enough for one pass over the records. There
+    is always at least one group.
+    """
+    group, held = {}, 0
+    for name, rows in groupby(table.orderBy("rule_set").toLocalIterator(), attrgetter("rule_set")):
+        if held >= RULES_PER_PASS:
+            yield group
+            group, held = {}, 0
+        group[name] = rules_from_mapping(
+            {
+                r.field_name: {"type": r.field_type, "required": r.is_required, "regex": r.regex}
+                for r in rows
+            }
+        )
+        held += len(group[name])
+    yield group
 
 
 def allow_in_urls(rules: RuleSet, characters: str) -> RuleSet:

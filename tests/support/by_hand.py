@@ -70,10 +70,13 @@ def convert(value, field_type: str | None):
         is_number = re.fullmatch("[+-]?[0-9]+(_[0-9]+)*", text)
         return int(text) if is_number and -(2**63) <= int(text) < 2**63 else None
     if field_type == "boolean":
-        spellings = "false true 0 1 no yes n y".split()
-        return spellings.index(text.lower()) % 2 == 1 if text.lower() in spellings else None
+        if text.lower() in ("true", "1", "yes", "y"):
+            return True
+        return False if text.lower() in ("false", "0", "no", "n") else None
     if field_type == "date":
-        parts = re.fullmatch(r"([0-9]{4})-N-N(?:\s+N:N:N)?".replace("N", "([0-9]{1,2})"), text)
+        date = "([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
+        time = "([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
+        parts = re.fullmatch(rf"{date}(?:\s+{time})?", text)
         with suppress(ValueError):
             return parts and datetime(*map(int, parts.groups("0")))
         return None

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import sys
+from contextlib import suppress
 from datetime import datetime
 from random import Random
 
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexharvest.functions import dates, links, text, values
-from lexharvest.functions.patterns import matches_at_start
+from lexharvest.functions.patterns import is_simple, matches_at_start
 from lexharvest.operators.extraction import TYPE_KEYWORDS
 from tests.support import by_hand
 
@@ -162,6 +163,20 @@ def test_patterns_mean_what_they_mean_in_python(spark, pattern):
     check(spark, lambda value: matches_at_start(value, pattern), expected)
 
 
+@pytest.mark.filterwarnings("ignore::FutureWarning")
+def test_whatever_pattern_is_left_to_java_means_the_same_there(spark):
+    random, patterns = Random(2), set()
+    pieces = [*"ab1ñ.-^$|()[]*+?{},& #\\", "(?:", "[a-c]", "[^a]", "{1,2}", "{2}", r"\.", r"\-"]
+    while len(patterns) < 300:
+        pattern = "".join(random.choices(pieces, k=random.randint(2, 6)))
+        with suppress(re.error):
+            if re.compile(pattern) and is_simple(pattern):
+                patterns.add(pattern)
+    texts = mutations("", "a", "ab", "a.1", "-ñ", alphabet="ab1ñ.-,& #😀\n\r\x85", count=500)
+    expected = {value: [bool(re.match(each, value)) for each in patterns] for value in texts}
+    check(spark, lambda value: F.array(*(matches_at_start(value, p) for p in patterns)), expected)
+
+
 def test_a_malformed_pattern_matches_nothing_and_is_reported(spark, caplog):
     check(spark, lambda value: matches_at_start(value, "a)(b"), {"ab": False})
     assert "malformed" in caplog.text

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+import re
 from datetime import date, datetime
 
 from lexharvest.operators.validation import coerce, validate, validation_metrics
 from lexharvest.plans.batches import Batch, ValidationMetrics, quarantine_invalid, validate_batch
+from lexharvest.queries.validation import validate_by_rule_sets
 from lexharvest.rules import Rule, load_rules
-from tests.support.tables import frame, record, tuples
+from tests.support.tables import frame, record, tuples, write_tables
 
 MIXED = [
     record(1),
@@ -94,3 +96,20 @@ def test_the_quarantine_explains_exactly_the_dropped_records(spark, tmp_path):
         (3, "title", "invalid", "", True),
         (4, "entity", "missing", None, True),
     ]
+
+
+def test_any_valid_pattern_works_in_any_number_of_rule_sets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lexharvest.rules.RULES_PER_PASS", 4)
+    patterns = [
+        r"^(.|\n)*$", r"[^\0]+$", r"[^\U0001F600-\U0001F64F]+$", r"(?a)\w+", r"(a)?(?(1)b|c)",
+        r"\101", r"(?x)[a ]+$", "^.{1,100000}$", "^.{1,900}$", "[^b]*$",
+    ]
+    summaries = ["A", "a a", "ab", "c", "ñ", "\0", "a\n" * 50_000, "a😀" * 50_000]
+    folder = write_tables(
+        tmp_path,
+        validation_rules=[{"rule_set": p, "field_name": "summary", "regex": p} for p in patterns],
+        scraped_records=[record(1, summary=summary) for summary in [None, *summaries]],
+    )
+    failures = {p: sum(not re.match(p, summary) for summary in summaries) for p in patterns}
+    metrics = validate_by_rule_sets(spark, folder)
+    assert tuples(metrics, "rule_set", "invalid_count") == sorted(failures.items())
