@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
-from http.client import HTTPException
+from concurrent.futures import Future
+from http.client import HTTPException, IncompleteRead
+from threading import Thread
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 from urllib.request import Request, urlopen
@@ -21,19 +23,46 @@ _CHUNK_BYTES = 1 << 16
 
 
 def http_get(url: str, timeout: float) -> tuple[int, bytes | None]:
-    """GET ``url`` once. The limit also ends a response that keeps trickling in."""
+    """GET ``url`` once, within ``timeout`` seconds from looking up its host to the last byte.
+
+    A socket's own timeout starts anew with every read and redirect, and none covers the look-up. So
+    the request runs in a thread, which is left to end by itself once the time is up.
+
+    Raises:
+        TimeoutError: if there is no complete response in time.
+        IncompleteRead: if the body is shorter than was announced.
+    """
     if urlsplit(url).scheme not in ("http", "https"):
         raise ValueError("not an http(s) address")
+    outcome = Future()
+
+    def request() -> None:
+        try:
+            outcome.set_result(_read_response(url, timeout))
+        except Exception as error:
+            outcome.set_exception(error)
+
+    thread = Thread(target=request, daemon=True)
+    thread.start()
+    thread.join(timeout)
+    if not outcome.done():
+        raise TimeoutError(f"no complete response within {timeout} s")
+    return outcome.result()
+
+
+def _read_response(url: str, timeout: float) -> tuple[int, bytes | None]:
     deadline = time.monotonic() + timeout
     request = Request(quote(url, safe="%:/?#[]@!$&'()*+,;="), headers={"User-Agent": "lexharvest"})
     try:
         with urlopen(request, timeout=timeout) as response:
-            chunks = []
+            body = bytearray()
             while chunk := response.read1(_CHUNK_BYTES):
                 if time.monotonic() > deadline:
                     raise TimeoutError(f"no complete response within {timeout} s")
-                chunks.append(chunk)
-            return response.status, b"".join(chunks)
+                body += chunk
+            if response.length:
+                raise IncompleteRead(bytes(body), response.length)
+            return response.status, bytes(body)
     except HTTPError as refusal:
         return refusal.code, None
 

@@ -26,15 +26,23 @@ _STRICT_JSON = {
 }
 
 
-def _parse(payload: Column) -> Column:
-    """Parse a payload inside an envelope whose last key is reached only after a whole array.
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Add ``_message``: the ``payload``, parsed inside an envelope.
 
-    By itself ``from_json`` would take a lone object for an array and ignore trailing text.
-    Numbers are quoted first, or it would respell them: ``1e1`` would become ``10.0``.
+    By itself ``from_json`` would take a lone object for an array and ignore trailing text. Here the
+    envelope's last key is reached only after a whole value. And the payload must also be the only
+    element of an array, since no trailing text can continue both an object and an array.
+
+    Numbers are quoted first, or they would be respelled: ``1e1`` would become ``10.0``.
     """
-    quoted = F.regexp_replace(payload, _STRING_OR_NUMBER, '"$1$2"')
+    quoted = F.col("_quoted")
+    is_one_value = F.json_array_length(F.concat(F.lit("["), quoted, F.lit("]"))) == 1
     wrapped = F.concat(F.lit('{"records":'), quoted, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
+    return (
+        messages.withColumn("_quoted", F.regexp_replace("payload", _STRING_OR_NUMBER, '"$1$2"'))
+        .withColumn("_message", F.from_json(F.when(is_one_value, wrapped), _ENVELOPE, _STRICT_JSON))
+        .drop("_quoted")
+    )
 
 
 def _records(parsed: Column) -> Column:
@@ -52,7 +60,7 @@ def unpack_handoffs(messages: DataFrame) -> DataFrame:
     others = [name for name in messages.columns if name != "payload"]
     not_a_number = F.lit("NaN")
     return (
-        messages.select(*others, _parse(F.col("payload")).alias("_message"))
+        _parsed(messages)
         .select(*others, F.posexplode(_records(F.col("_message"))).alias("_index", "_record"))
         .select(
             *others,
@@ -74,6 +82,5 @@ def unreadable_messages(messages: DataFrame) -> DataFrame:
         .when(~body.endswith("]"), "cut_off")
         .otherwise("malformed")
     )
-    parsed = messages.withColumn("_message", _parse(F.col("payload")))
-    unreadable = keep_where(parsed, _records(F.col("_message")).isNull())
+    unreadable = keep_where(_parsed(messages), _records(F.col("_message")).isNull())
     return unreadable.withColumn("reason", reason).drop("payload", "_message")

@@ -6,8 +6,11 @@ import io
 import time
 import uuid
 from collections import Counter
+from http.client import HTTPResponse
+from unittest.mock import Mock
 from urllib.error import HTTPError
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from lexharvest.operators.extraction import ExtractionSettings, cells_to_records
 from lexharvest.queries.extraction import fetch_live_sites
 from lexharvest.sources import download
 from lexharvest.sources.encodings import decode_pages
-from lexharvest.sources.handoffs import unpack_handoffs
+from lexharvest.sources.handoffs import unpack_handoffs, unreadable_messages
 from lexharvest.sources.listings import LISTING_TABLE, parse_rows
 from lexharvest.sources.sites import LiveSites
 from lexharvest.sources.tables import read_table, spread
@@ -61,6 +64,17 @@ def test_unreadable_payloads_cost_only_their_own_records(spark):
     assert unpacked(spark, f" [{whole}, {{}}]\n", *unreadable) == [(0, 1, "a"), (0, 2, None)]
 
 
+def test_no_payload_breaks_out_of_its_envelope(spark):
+    endings = [
+        ', "metrics": {"n": 1}', ',"complete":true} junk', ',"records":[{"title":"b"}]', "] junk",
+        '], "x": [1', ", []",
+    ]
+    payloads = [f'[{{"title":"a"}}]{ending}' for ending in endings]
+    assert unpacked(spark, *payloads) == []
+    messages = frame(spark, "handoff_payloads", [{"payload": payload} for payload in payloads])
+    assert unreadable_messages(messages).count() == len(payloads)
+
+
 def test_a_huge_text_full_of_escapes_is_read_whole(spark):
     assert unpacked(spark, '[{"title": "' + r"a\n" * 200_000 + '"}]') == [(0, 1, "a\n" * 200_000)]
 
@@ -129,7 +143,7 @@ def test_live_pages_are_requested_once_and_saved_for_extraction(spark, tmp_path)
 
 
 class Response(io.BytesIO):
-    status = 200
+    status, length = 200, None
 
 
 class EndlessResponse(Response):
@@ -161,6 +175,50 @@ def test_http_get_ends_a_response_that_never_does(monkeypatch):
         download.http_get("https://f.example/", 0.05)
 
 
+class Wire(io.RawIOBase):
+    """Stands in for a connection that sends some bytes and pauses for some seconds."""
+
+    def __init__(self, events):
+        self.events = iter(events)
+
+    def readable(self):
+        return True
+
+    def readinto(self, buffer):
+        for event in self.events:
+            if isinstance(event, bytes):
+                buffer[: len(event)] = event
+                return len(event)
+            time.sleep(event)
+        return 0
+
+
+@pytest.mark.parametrize(
+    ("events", "error"),
+    [
+        ([b"Content-Length: 4\r\n\r\nbody"], None),
+        ([*[0.3, b"A: b\r\n"] * 20, b"\r\n"], "TimeoutError"),
+        ([b"\r\nbody", 6], "TimeoutError"),
+        ([b"Content-Length: 5000\r\n\r\nshort body"], "IncompleteRead"),
+        ([b"Transfer-Encoding: chunked\r\n\r\n4\r\nbody\r\n"], "IncompleteRead"),
+    ],
+    ids=["whole", "slow headers", "stalled last read", "short body", "missing last chunk"],
+)
+def test_a_late_or_short_response_is_an_error_row(monkeypatch, events, error):
+    def connect(request, timeout):
+        wire = io.BufferedReader(Wire([b"HTTP/1.1 200 OK\r\n", *events]))
+        response = HTTPResponse(Mock(makefile=lambda mode: wire))
+        response.begin()
+        return response
+
+    monkeypatch.setattr(download, "urlopen", connect)
+    requests, started = pa.record_batch({"url": ["https://f.example/"]}), time.monotonic()
+    (row,) = next(download.download([requests], download.http_get, 0.5)).to_pylist()
+    assert time.monotonic() - started < 3
+    assert (row["error"] and row["error"].split(":")[0]) == error
+    assert (row["http_status"], row["body"]) == ((None, None) if error else (200, b"body"))
+
+
 def test_http_get_reads_no_local_files():
     with pytest.raises(ValueError, match="http"):
         download.http_get("file:///etc/hostname", 15)
