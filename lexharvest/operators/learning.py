@@ -14,8 +14,8 @@ from lexharvest.operators.extraction import DECREE, RESOLUTION
 from lexharvest.schemas import DEFAULT_COMPONENT, TIMESTAMP
 from lexharvest.workspace import checkpoint
 
-# The most frequent words that a model knows. With the number of codes, this bounds its size.
-VOCABULARY_SIZE = 1 << 18
+# Every word is hashed to one of this many slots, which bounds a model's size and loses no word.
+WORD_SLOTS = 1 << 18
 
 
 def _role(test_from: str) -> Column:
@@ -30,13 +30,16 @@ def classify_summaries(labelled: DataFrame, test_from: str, smoothing: float = 0
     learnt from. Gives ``id``, ``role``, ``label``, the likeliest label as ``suggestion`` and its
     probability as ``confidence``. Those two are null if there is nothing to learn from.
     """
-    # Every text gets the empty word, so that there is a vocabulary even without any letters.
+    # Every text gets the empty word, so that there is a feature even without any letters.
+    slots = F.transform(
+        F.array_append(words("summary"), ""), lambda word: F.pmod(F.hash(word), F.lit(WORD_SLOTS))
+    )
     examples = checkpoint(
         labelled.where(F.col("summary") != "").select(
             "id",
             _role(test_from).alias("role"),
             "label",
-            F.array_append(F.array_distinct(words("summary")), "").alias("words"),
+            F.array_distinct(slots).cast("array<string>").alias("slots"),
         )
     )
     training = examples.where(F.col("role") == "train")
@@ -45,7 +48,8 @@ def classify_summaries(labelled: DataFrame, test_from: str, smoothing: float = 0
     else:
         indexer = StringIndexer(inputCol="label", outputCol="class").fit(training)
         stages = [
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
+            # All slots in use become features. Smoothing the empty ones would favour large classes.
+            CountVectorizer(inputCol="slots", outputCol="features", vocabSize=WORD_SLOTS),
             NaiveBayes(labelCol="class", smoothing=smoothing),
             IndexToString(inputCol="prediction", outputCol="suggestion", labels=indexer.labels),
         ]

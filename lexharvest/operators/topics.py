@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexharvest.functions.text import words
@@ -30,26 +30,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOPICS = struct_of(id=LONG, topic=INT, topic_size=LONG, top_words=STRING)
 
-# A word tells something if at least so many summaries have it, but at most this share of them.
-MIN_SUMMARIES = 3
-MAX_SHARE = 0.1
-# The most frequent of those words are used. This bounds the size of the model.
-VOCABULARY_SIZE = 1 << 14
-PASSES = 4
+# Every word is hashed to one of this many slots, which bounds the model's size and loses no word.
+WORD_SLOTS = 1 << 16
+
+# Fitting goes on while a pass improves it by more than this share.
+TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
 class _WordSpace:
-    """A vocabulary, with each word's weight and its row of coordinates."""
+    """The slots in use, in ascending order, each with its weight and its row of coordinates."""
 
-    vocabulary: pa.Array
+    slots: np.ndarray
     weights: np.ndarray
     basis: np.ndarray
 
     def _entries(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse matrix of texts by words, with rows of length 1: row, column and value."""
-        found = pc.index_in(pc.list_flatten(texts), self.vocabulary).fill_null(-1).to_numpy()
-        rows, columns = pc.list_parent_indices(texts).to_numpy()[found >= 0], found[found >= 0]
+        """The sparse matrix of texts by slots, with rows of length 1: row, column and value."""
+        rows = pc.list_parent_indices(texts).to_numpy()
+        columns = np.searchsorted(self.slots, pc.list_flatten(texts).to_numpy())
         values = self.weights[columns]
         return rows, columns, values / np.sqrt(np.bincount(rows, values**2))[rows]
 
@@ -57,20 +56,20 @@ class _WordSpace:
         """One task's share of a pass: each word is drawn towards the texts that hold it."""
         total = np.zeros_like(self.basis)
         for batch in batches:
-            rows, columns, values = self._entries(batch["words"])
+            rows, columns, values = self._entries(batch["slots"])
             places = _product(rows, columns, values, self.basis, batch.num_rows)
             total += _product(columns, rows, values, places, len(total))
         names = ["word", *(f"axis_{axis}" for axis in range(total.shape[1]))]
         yield pa.record_batch([np.arange(len(total)), *total.T.copy()], names)
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The ``id`` and the unit ``direction`` of each text that has a known word."""
+        """The ``id`` and the unit ``direction`` of each text."""
         for batch in batches:
-            places = _product(*self._entries(batch["words"]), self.basis, batch.num_rows)
-            lengths = np.linalg.norm(places, axis=1)
-            units = places[lengths > 0] / lengths[lengths > 0, None]
+            places = _product(*self._entries(batch["slots"]), self.basis, batch.num_rows)
+            lengths = np.linalg.norm(places, axis=1, keepdims=True)
+            units = places / np.where(lengths > 0, lengths, 1)
             directions = pa.FixedSizeListArray.from_arrays(units.ravel(), places.shape[1])
-            columns = [batch["id"].filter(lengths > 0), directions.cast(pa.list_(pa.float64()))]
+            columns = [batch["id"], directions.cast(pa.list_(pa.float64()))]
             yield pa.record_batch(columns, ["id", "direction"])
 
 
@@ -85,18 +84,22 @@ def _product(
 def _fit_space(texts: DataFrame, space: _WordSpace, dimensions: int) -> _WordSpace:
     axes = [f"axis_{axis}" for axis in range(space.basis.shape[1])]
     schema = ", ".join(["word bigint", *(f"{axis} double" for axis in axes)])
-    for _ in range(PASSES):
-        pulled = texts.select("words").mapInArrow(space.pull, schema).groupBy("word").sum(*axes)
+    captured, gain = 0.0, 1.0
+    while gain > TOLERANCE:
+        pulled = texts.select("slots").mapInArrow(space.pull, schema).groupBy("word").sum(*axes)
         coordinates = np.column_stack(pulled.toArrow().sort_by("word").columns[1:])
-        space = replace(space, basis=np.linalg.svd(coordinates, full_matrices=False).U)
+        basis, strengths, _ = np.linalg.svd(coordinates, full_matrices=False)
+        space, strength = replace(space, basis=basis), strengths[:dimensions].sum()
+        captured, gain = strength, 1 - captured / strength
     return replace(space, basis=space.basis[:, :dimensions])
 
 
-def _top_words(members: DataFrame, vocabulary: DataFrame, count: int) -> DataFrame:
+def _top_words(members: DataFrame, count: int) -> DataFrame:
     """Per topic, the words that are both frequent in it and rare elsewhere."""
     in_topic = members.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")
-    scored = in_topic.count().join(vocabulary, "word")
-    typical = [F.desc(F.col("count") ** 2 / F.col("summaries")), "word"]
+    everywhere = F.sum("count").over(Window.partitionBy("word"))
+    scored = in_topic.count().withColumn("summaries", everywhere)
+    typical = [F.desc(F.col("count") * (F.col("count") / F.col("summaries")) ** 2), "word"]
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
     return (
         first_rows_per_group(scored, ["topic"], typical, count)
@@ -110,37 +113,34 @@ def discover_topics(
 ) -> DataFrame:
     """Each summary's ``topic``, with that group's ``topic_size`` and ``top_words``.
 
-    All three are null for a summary without any telling word.
+    All three are null only for a summary without any word. A word weighs the less, the more
+    summaries have it, and little if it is too rare to connect any.
     """
-    summaries = regulations.where(F.col("summary") != "")
-    distinct_words = F.array_distinct(words("summary")).alias("words")
-    texts, total = checkpoint_counted(summaries.select("id", distinct_words))
-    vocabulary = (
-        texts.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("summaries"))
-        .where(F.col("summaries").between(MIN_SUMMARIES, max(MAX_SHARE, 1 / topics) * total))
-        .orderBy(F.desc("summaries"), "word")
-        .limit(VOCABULARY_SIZE)
-        .toArrow()
+    slots = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(WORD_SLOTS)))
+    texts, total = checkpoint_counted(
+        regulations.where(F.col("summary") != "")
+        .select("id", F.array_distinct(words("summary")).alias("words"))
+        .withColumn("slots", F.array_distinct(slots))
     )
-    if (size := vocabulary.num_rows) == 0:
+    worded = texts.where(F.size("slots") > 0)
+    used = worded.select(F.explode("slots").alias("slot")).groupBy("slot").count().toArrow()
+    if (size := used.num_rows) == 0:
         return conform(texts, TOPICS)
+    in_use, summaries = (column.to_numpy() for column in used.sort_by("slot").columns)
+    weights = np.log((total + 1) / summaries) * summaries / (summaries + 2)
 
     # Iterating on more directions than are kept makes the kept ones settle in fewer passes.
     dimensions = topics + topics // 2
     start = np.random.default_rng(seed).normal(size=(size, min(size, 2 * dimensions)))
-    rarity = np.log(total / vocabulary["summaries"].to_numpy())
-    space = _WordSpace(vocabulary["word"].combine_chunks(), rarity, start)
-    space = _fit_space(texts, space, dimensions)
+    space = _fit_space(worded, _WordSpace(in_use, weights, np.linalg.qr(start).Q), dimensions)
 
-    directions = texts.mapInArrow(space.place, "id bigint, direction array<double>")
+    directions = worded.drop("words").mapInArrow(space.place, "id bigint, direction array<double>")
     points = checkpoint(directions.select("id", array_to_vector("direction").alias("features")))
-    clusters = KMeans(k=topics, seed=seed, predictionCol="topic", tol=1e-3).fit(points)
+    until_settled = {"tol": TOLERANCE, "maxIter": 2**31 - 1}
+    clusters = KMeans(k=topics, seed=seed, predictionCol="topic", **until_settled).fit(points)
     assigned = clusters.transform(points).select("id", "topic")
 
-    known_words = texts.sparkSession.createDataFrame(vocabulary)
-    names = _top_words(assigned.join(texts, "id"), known_words, top_words)
+    names = _top_words(assigned.join(texts, "id"), top_words)
     described = assigned.groupBy("topic").agg(F.count("*").alias("topic_size")).join(names, "topic")
     # One row per topic, however many summaries there are.
     labelled = assigned.join(F.broadcast(described), "topic")
