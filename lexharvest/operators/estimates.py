@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
@@ -116,13 +117,18 @@ def frequent_dates(valid: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def sampled_invalid_rates(
-    records: DataFrame, rules: RuleSet, fraction: float = 0.1, seed: int = 1
+    records: DataFrame, rules: RuleSet, row_id: Sequence[str], fraction: float = 0.1, seed: int = 1
 ) -> DataFrame:
-    """Each field's ``invalid_rate`` in a repeatable random sample; null if that is empty."""
+    """Each field's ``invalid_rate`` in a random sample; null if that is empty.
+
+    A row is drawn by a hash of ``seed`` and the ``row_id`` columns, which must tell even repeated
+    rows apart. So the sample is the same however the input is split.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row_id), 11) / 2**53
     names = F.lit([rule.field for rule in rules]).cast("array<string>")
     per_field = F.explode(F.map_from_arrays(names, "invalid_counts"))
     return (
-        count_results(records.sample(fraction=fraction, seed=seed), rules)
+        count_results(records.where(draw < fraction), rules)
         .select(per_field.alias("field_name", "invalid"), "total_input_rows")
         .select(
             "field_name",

@@ -38,7 +38,9 @@ def approx_frequent_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_validation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's share of invalid values in a random tenth of the batch."""
     records = read_table(spark, data_dir, "scraped_records")
-    return estimates.sampled_invalid_rates(records, load_rules())
+    placed = records.select("*", "_metadata.file_name", "_metadata.row_index")
+    row_id = ["record_id", "file_name", "row_index"]
+    return estimates.sampled_invalid_rates(placed, load_rules(), row_id)
 
 
 def learn_document_type(spark: SparkSession, data_dir: str) -> DataFrame:

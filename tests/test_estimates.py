@@ -6,12 +6,14 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from math import sqrt
 
+import pyarrow.parquet as pq
+
 from lexharvest.operators.estimates import KeyFilter
 from lexharvest.queries import estimates, validation_sql
 from lexharvest.sources.tables import read_table
 from tests.support.by_hand import FIELD_TYPES, key_of, valid_only
 from tests.support.model import grouped
-from tests.support.tables import read_rows, run_sql
+from tests.support.tables import read_rows, run_sql, settings
 
 
 def valid_batch(folder: str) -> list[dict]:
@@ -85,3 +87,11 @@ def test_sampled_rates_are_repeatable_and_near_the_true_ones(spark, data_dir):
         else:
             rate = invalid[field] / total
             assert abs(guess - rate) <= 5 * sqrt(rate * (1 - rate) / sampled) + 3 / sampled
+
+
+def test_the_sample_does_not_depend_on_how_files_are_split(spark, sample_dir, tmp_path):
+    records = pq.read_table(f"{sample_dir}/scraped_records.parquet")
+    pq.write_table(records, tmp_path / "scraped_records.parquet", row_group_size=100)
+    whole = estimates.sampled_validation_rates(spark, str(tmp_path)).collect()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+        assert estimates.sampled_validation_rates(spark, str(tmp_path)).collect() == whole
