@@ -12,12 +12,14 @@ from lexharvest.operators.extraction import DECREE, RESOLUTION
 from lexharvest.primitives.ordering import first_rows, first_rows_per_group, number_rows
 from lexharvest.primitives.relational import lookup, prefilter, with_totals
 from lexharvest.schemas import BOOLEAN
-from lexharvest.workspace import checkpoint, checkpoint_counted
+from lexharvest.workspace import checkpoint, checkpoint_counted, save_table
 
 # What reports show in place of a null summary and a null link.
 NO_SUMMARY = "[Sin resumen]"
 NO_LINK = "[Sin enlace]"
 
+EXPORT_FIGURES = ("total_rows", "distinct_entities", "first_date", "last_date")
+
 
 def newest_first() -> list[Column]:
     """The order of regulations in reports: undated ones, then by date descending, then by id."""
@@ -144,9 +146,10 @@ def components_report(
     )
 
 
-def overall_figures(regulations: DataFrame) -> DataFrame:
-    """One row: ``total_rows``, ``distinct_entities``, ``first_date`` and ``last_date``."""
-    return regulations.agg(
+def export_tallies(regulations: DataFrame) -> DataFrame:
+    """From one pass, the ``EXPORT_FIGURES`` of each ``gtype`` and, where ``is_total``, of all."""
+    return regulations.rollup("gtype").agg(
+        (F.grouping("gtype") == 1).alias("is_total"),
         F.count("*").alias("total_rows"),
         F.count_distinct("entity").alias("distinct_entities"),
         F.min("created_at").alias("first_date"),
@@ -154,16 +157,16 @@ def overall_figures(regulations: DataFrame) -> DataFrame:
     )
 
 
-def gtype_counts(regulations: DataFrame) -> DataFrame:
-    """The number of rows, ``gtype_rows``, of each kind of attachment. Null is not a kind."""
-    known = regulations.where(F.col("gtype").isNotNull())
-    return known.groupBy("gtype").agg(F.count("*").alias("gtype_rows"))
+def summary_of(tallies: DataFrame) -> DataFrame:
+    """Each kind of attachment with its ``gtype_rows`` and the overall figures. Null is no kind."""
+    kinds = tallies.where(F.col("gtype").isNotNull())
+    counts = kinds.select("gtype", F.col("total_rows").alias("gtype_rows"))
+    return with_totals(counts, tallies.where("is_total").select(*EXPORT_FIGURES))
 
 
 def export_summary(regulations: DataFrame, limit: int | None = None) -> DataFrame:
-    """The ``gtype_counts`` of an export, each with the export's ``overall_figures``."""
-    exported = exported_regulations(regulations, limit)
-    return with_totals(gtype_counts(exported), overall_figures(exported))
+    """The ``summary_of`` what an export under ``limit`` holds."""
+    return summary_of(save_table(export_tallies(exported_regulations(regulations, limit))))
 
 
 def store_overview(regulations: DataFrame, links: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from lexharvest.operators import reports
 from lexharvest.schemas import LONG, empty_table, struct_of
 from lexharvest.sinks.csv import read_csv, read_csv_numbered, write_csv
 from lexharvest.sinks.store import Store
-from lexharvest.workspace import observed
+from lexharvest.workspace import new_folder, observed, save_table
 
 log = logging.getLogger(__name__)
 
@@ -26,17 +26,20 @@ REGULATIONS = "regulations"
 COMPONENTS = "components"
 REPORTS = (REGULATIONS, COMPONENTS)
 
-# How many of the most frequent kinds of attachment the log of an export names.
-LOGGED_GTYPES = 20
-
 
 @dataclass(frozen=True)
 class Export:
-    """A report that was written to ``path``, or that had no rows and has no path."""
+    """A report that was written to ``path``, or that had no rows and has no path.
+
+    Attributes:
+        summary: for the regulation report, a saved table of the rows of every ``gtype``, each with
+            the export's row count, distinct entities and date range.
+    """
 
     report: DataFrame
     path: str | None
     rows: int
+    summary: DataFrame | None = None
 
     def read(self, numbered: bool = False) -> DataFrame:
         """The written rows; if ``numbered``, with their ``row_num`` in file order."""
@@ -57,26 +60,31 @@ def export_regulations(
     limit: int | None = None,
     single_file: bool = False,
 ) -> Export:
-    """Write the newest ``limit`` regulations, or all for 0 or None, and log what they hold.
+    """Write the newest ``limit`` regulations, or all for 0 or None, and sum up what they hold.
 
     The output is ``folder/name``. The name defaults to one with a timestamp.
     """
     exported = reports.exported_regulations(store.regulations.read(), limit)
     report = reports.regulations_report(exported, store.links.read(), at_most=limit)
-    figures = reports.overall_figures(exported).first()
-    if figures.total_rows == 0:
+    tallies_path, is_total = new_folder(exported.sparkSession, "export-summary"), F.col("is_total")
+    tallies, figures = observed(
+        partial(save_table, path=tallies_path),
+        reports.export_tallies(exported),
+        **{n: F.max(F.when(is_total, F.col(n))).cast("string") for n in reports.EXPORT_FIGURES},
+    )
+    summary, rows = reports.summary_of(tallies), int(figures["total_rows"] or 0)
+    if rows == 0:
         log.info("no regulations to export")
-        return Export(report, None, 0)
+        return Export(report, None, 0, summary)
     path = _output_path(folder, name, REGULATIONS)
     write_csv(report, path, single_file)
-    gtypes = reports.gtype_counts(exported).orderBy(F.desc("gtype_rows"), "gtype")
     log.info(
-        "exported %d regulations of %d entities, dated %s to %s, to %s; commonest kinds: %s",
-        *figures,
+        "exported %s regulations of %s entities, dated %s to %s, to %s; counts by kind are in %s",
+        *map(figures.get, reports.EXPORT_FIGURES),
         path,
-        dict(gtypes.take(LOGGED_GTYPES)),
+        tallies_path,
     )
-    return Export(report, path, figures.total_rows)
+    return Export(report, path, rows, summary)
 
 
 def export_components(

@@ -17,6 +17,7 @@ from lexharvest.queries import reports_sql
 from lexharvest.sinks.store import parquet_store
 from tests.support.tables import (
     LIKE_A_CLUSTER,
+    day,
     files_in,
     frame,
     link,
@@ -24,6 +25,7 @@ from tests.support.tables import (
     run_sql,
     settings,
     tuples,
+    write_tables,
 )
 
 BY_STORED_DATE = "JOIN regulations r USING (id) ORDER BY r.created_at DESC NULLS FIRST, id"
@@ -64,7 +66,16 @@ def test_one_limited_report_in_one_file(spark, awkward_dir, tmp_path, caplog):
         done = export.export(store, str(tmp_path), 30, [export.REGULATIONS], single_file=True)
     assert [len(part) for part in read_parts(done[export.REGULATIONS].path)] == [30]
     assert len(list(tmp_path.iterdir())) == 1
-    assert re.search(r"exported 30 regulations of \d+ entities, dated .*'link': \d+", caplog.text)
+    assert re.search(r"exported 30 regulations of \d+ entities, dated \d{4}-.* to ", caplog.text)
+    assert dict(tuples(done[export.REGULATIONS].summary, "gtype", "total_rows"))["link"] == 30
+
+
+def test_the_summary_counts_every_kind(spark, tmp_path):
+    rows = [regulation(n, gtype=f"kind {n % 30:02}", created_at=day(n)) for n in range(60)]
+    folder = write_tables(tmp_path, regulations=[*rows, regulation(60, entity="Canales")])
+    summary = export.export_regulations(parquet_store(spark, folder), folder).summary
+    expected = [(f"kind {n:02}", 2, 61, 2, day(0), day(59)) for n in range(30)]
+    assert tuples(summary, *summary.columns) == expected
 
 
 def test_an_empty_store_writes_nothing(spark, empty_dir, tmp_path):
