@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexharvest.functions.text import classify, first_keyword
 from lexharvest.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings
 from lexharvest.primitives.relational import lookup
+from lexharvest.workspace import save_table
 
 
 def without_link(regulations: DataFrame, links: DataFrame) -> DataFrame:
@@ -25,36 +24,46 @@ def integrity_findings(regulations: DataFrame, links: DataFrame) -> DataFrame:
     ``null_component``. A regulation can be an ``unlinked_parent``. An id that is not unique is
     a ``repeated_regulation_id`` or a ``repeated_link_id``. A sound store gives no rows.
     """
+    parent_id, component = F.col("regulations_id"), F.col("components_id")
     pair = ["regulations_id", "components_id"]
-    parent_id = F.col("regulations_id")
-    parents = regulations.select("id", F.col("id").alias("regulations_id"))
+    faults = _faulty_pairs(regulations, links)
+
+    def listed(rows: DataFrame, **problems: Column) -> DataFrame:
+        found = F.array_compact(F.array(*(F.when(test, name) for name, test in problems.items())))
+        return rows.select(F.explode(found).alias("problem"), "id", parent_id)
+
+    of_links = listed(
+        lookup(links, faults.where(F.col("uses") > 0), pair, spread_by=["id"]),
+        orphan_link=F.col("parents") == 0,
+        null_parent=parent_id.isNull(),
+        null_component=component.isNull(),
+        repeated_link=component.isNotNull() & (F.col("id") > F.col("first_id")),
+    )
+    of_parents = listed(
+        faults.withColumn("id", parent_id),
+        unlinked_parent=F.col("uses") == 0,
+        repeated_regulation_id=F.col("parents") > 1,
+    )
+    ids = links.groupBy("id").agg(F.min(parent_id).alias("regulations_id"), F.count("*").alias("n"))
+    return of_links.union(of_parents.distinct()).union(listed(ids, repeated_link_id=F.col("n") > 1))
+
 
-    def repeated_ids(table: DataFrame) -> DataFrame:
-        uses = table.groupBy("id").agg(F.min(parent_id).alias("regulations_id"), F.count("*"))
-        return uses.toDF("id", "regulations_id", "uses").where(F.col("uses") > 1)
+def _faulty_pairs(regulations: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs of parent and component that do not have exactly one link and one parent row.
 
-    complete = links.dropna(subset=pair)
-    repeated_pairs = (
-        complete.groupBy(pair)
+    Each has its numbers of ``uses`` and ``parents``, and its ``first_id``. They are saved, as they
+    are normally so few that the links can be checked against them without another shuffle.
+    """
+    parents = regulations.groupBy(F.col("id").alias("regulations_id")).agg(
+        F.count("*").alias("parents")
+    )
+    pairs = (
+        links.where(F.col("regulations_id").isNotNull())
+        .groupBy("regulations_id", "components_id")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("uses"))
-        .where(F.col("uses") > 1)
     )
-    repeats = lookup(complete, repeated_pairs, pair, "inner", spread_by=["id"])
-    parentless = lookup(links, parents.drop("id"), pair[:1], "left_anti", spread_by=["id"])
-    problems = {
-        "orphan_link": parentless.where(parent_id.isNotNull()),
-        "null_parent": links.where(parent_id.isNull()),
-        "null_component": links.where(F.col("components_id").isNull()),
-        "repeated_link": repeats.where(F.col("id") > F.col("first_id")),
-        "unlinked_parent": without_link(parents, links),
-        "repeated_regulation_id": repeated_ids(parents),
-        "repeated_link_id": repeated_ids(links),
-    }
-    labelled = [
-        rows.select(F.lit(problem).alias("problem"), "id", parent_id)
-        for problem, rows in problems.items()
-    ]
-    return reduce(DataFrame.unionByName, labelled)
+    matched = pairs.join(parents, "regulations_id", "full").fillna(0, ["uses", "parents"])
+    return save_table(matched.where((F.col("uses") != 1) | (F.col("parents") != 1)))
 
 
 def reclassify(

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +19,10 @@ MAX_BROADCAST_KEYS = 2_000_000
 # The most values that are spelled out in a filter.
 MAX_LISTED_VALUES = 200
 
+# The most ranges in a filter, and the most buckets that are fetched to find them.
+MAX_RANGES = 16
+MAX_BUCKETS = 5000
+
 # A key with fewer rows is never worth spreading.
 MIN_HOT_ROWS = 1000
 
@@ -98,6 +106,20 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def lookup_salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], salts: int = 64
+) -> DataFrame:
+    """A left ``lookup`` for a stream, whose hot keys cannot be found beforehand.
+
+    Unless ``table`` will be broadcast, every key is dealt out over ``salts`` copies of its entry.
+    """
+    if _will_be_broadcast(table):
+        return lookup(rows, table, on)
+    rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return lookup(rows, table, [*on, "_salt"]).drop("_salt")
+
+
 def prefilter(
     table: DataFrame, wanted: DataFrame, on: Sequence[str], wanted_rows: int
 ) -> DataFrame:
@@ -118,6 +140,32 @@ def few_values(rows: DataFrame, name: str) -> list | None:
     return None if len(values) > MAX_LISTED_VALUES or None in values else values
 
 
+def near_values(rows: DataFrame, name: str, bucket: Column) -> Column:
+    """A condition of a few ranges that every value of the column ``name`` in ``rows`` meets.
+
+    Unlike a join, it reaches the scan, which can then skip files by their statistics. A range is a
+    run of consecutive ``bucket`` numbers, which must rise with the value. Values that are scattered
+    too widely get a single range.
+    """
+    value, data_type = F.col(name), rows.schema[name].dataType
+    ends = [F.min(value).cast("string"), F.max(value).cast("string")]
+    buckets = rows.groupBy(bucket).agg(*ends).take(MAX_BUCKETS + 1)
+    if len(buckets) > MAX_BUCKETS:
+        buckets = rows.groupBy(F.when(value.isNotNull(), 0)).agg(*ends).collect()
+    filled = sorted(found for found in buckets if found[0] is not None)
+    is_wanted_null = value.isNull() if len(filled) < len(buckets) else F.lit(False)
+    if not filled:
+        return is_wanted_null
+    numbers, lows, highs = zip(*filled)
+    gaps = [(numbers[at] - numbers[at - 1], at) for at in range(1, len(numbers))]
+    cuts = sorted(at for width, at in nlargest(MAX_RANGES - 1, gaps) if width > 1)
+    ranges = [
+        value.between(F.lit(lows[first]).cast(data_type), F.lit(highs[end - 1]).cast(data_type))
+        for first, end in pairwise([0, *cuts, len(numbers)])
+    ]
+    return reduce(or_, ranges, is_wanted_null)
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Repeat the columns of the one-row ``totals`` on every row, through a scalar subquery."""
     packed = totals.select(F.struct("*")).scalar()
