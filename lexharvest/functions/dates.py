@@ -67,3 +67,8 @@ def year_first(text: Column) -> Column:
         .when(F.size(parts) == 3, F.concat_ws("-", year, padded(month), padded(day)))
         .otherwise(text)
     )
+
+
+def month_number(timestamp: Column | str) -> Column:
+    """A number that rises by one with every calendar month."""
+    return F.year(timestamp) * 12 + F.month(timestamp)

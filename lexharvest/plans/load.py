@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexharvest.operators import outcomes
 from lexharvest.operators.audit import without_link
 from lexharvest.operators.documents import KEY, normalize_key, per_document, stored_keys
 from lexharvest.operators.limits import is_oversize
@@ -18,14 +19,14 @@ from lexharvest.primitives.ordering import Numbered, number_rows
 from lexharvest.primitives.relational import few_values, lookup, prefilter
 from lexharvest.schemas import DEFAULT_COMPONENT
 from lexharvest.sinks.store import Inserted, Store
-from lexharvest.workspace import checkpoint, checkpoint_counted, new_folder, observed, save_table
+from lexharvest.workspace import checkpoint, new_folder, observed, save_table
 
 log = logging.getLogger(__name__)
 
 COUNTERS = ("processed", "existing", "stored_duplicates", "batch_duplicates", "inserted")
+LINK_COUNTERS = ("links_new", "links_repaired")
 
-# A store with this many times the rows of a batch, going by its highest id, is worth filtering
-# before it is shuffled.
+# A store with this many times the rows of a batch is worth filtering before it is shuffled.
 PREFILTER_RATIO = 5
 
 _LINKS_PER_FILE = 10_000_000
@@ -62,24 +63,68 @@ class LoadPlan:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load set out to do, and what it added to each table."""
+    """What a load set out to do, and what it added to each table.
+
+    Attributes:
+        repaired: the ``entity`` of each older regulation that was given its missing link, if the
+            load looked for any.
+    """
 
     plan: LoadPlan
     regulations: Inserted
     links: Inserted
+    repaired: DataFrame | None = None
 
     def added(self) -> DataFrame:
         """Each inserted regulation with its ``link_id`` and component, read from the store."""
         links = self.links.read_back().toDF("link_id", "id", "components_id")
         return self.regulations.read_back().join(links, "id", "left")
 
+    def counters(self) -> DataFrame:
+        """The plan's ``stats``, with the links added for new and for older regulations."""
+        stats = self.plan.stats().withColumn("links_new", F.col("inserted"))
+        if self.links.total == self.regulations.total:
+            return stats.withColumn("links_repaired", F.lit(0).cast("bigint"))
+        repairs = self.repaired.groupBy("entity").agg(F.count("*").alias("links_repaired"))
+        return lookup(stats, repairs, ["entity"]).fillna({"links_repaired": 0})
+
+    def preview(self) -> DataFrame:
+        """Each entity's first records that were stored already, and its first new ones."""
+        batch, documents, is_new = self.plan.batch, self.plan.documents, F.col("stored_id").isNull()
+        known = documents.where(~is_new).select(*KEY)
+        stored = lookup(normalize_key(batch.records), known, KEY, "left_semi", batch.order)
+        new = documents.where(is_new).select(stored.columns)
+        labelled = stored.withColumn("outcome", F.lit(outcomes.STORED_DUPLICATE)).union(
+            new.withColumn("outcome", F.lit(outcomes.NEW))
+        )
+        return outcomes.preview(labelled, batch.order)
+
+    def profile(self) -> DataFrame:
+        """Each entity's inserted rows by kind, and their commonest dates."""
+        return outcomes.profile(self.regulations.read_back())
+
+    def full_report(self, path: str | None = None) -> DataFrame:
+        """Save ``counters``, ``preview`` and ``profile`` as one table, and return it.
+
+        A row has its ``entity``, ``section`` and ``place``, an ``item`` and perhaps an ``amount``.
+        """
+        amounts = [part for name in COUNTERS + LINK_COUNTERS for part in (F.lit(name), F.col(name))]
+        counts = self.report().select(
+            "entity",
+            F.lit("counts").alias("section"),
+            F.posexplode(F.create_map(*amounts)).alias("place", "item", "amount"),
+        )
+        examples = self.preview().select("entity", "outcome", "place", "display_key", F.lit(None))
+        rows = counts.withColumn("place", F.col("place") + 1).union(examples).union(self.profile())
+        return save_table(rows, path or new_folder(rows.sparkSession, "load-report"))
+
     def report(self, path: str | None = None) -> DataFrame:
         """Save the per-entity counters, by default in the shared folder, and log their totals."""
         path = path or new_folder(self.plan.documents.sparkSession, "load-report")
         stats, totals = observed(
             partial(save_table, path=path),
-            self.plan.stats(),
-            **{name: F.coalesce(F.sum(name), F.lit(0)) for name in COUNTERS},
+            self.counters(),
+            **{name: F.coalesce(F.sum(name), F.lit(0)) for name in COUNTERS + LINK_COUNTERS},
             refused_entities=F.count_if(F.col("status") == REFUSED),
         )
         level = logging.WARNING if totals["refused_entities"] else logging.INFO
@@ -90,15 +135,18 @@ class LoadResult:
 def plan_load(batch: Batch, store: Store) -> LoadPlan:
     """Compare ``batch`` with the regulations in ``store``, of which only the keys are read.
 
-    If the store is much the larger, it is narrowed down in its scan: by a filter on the batch's
-    entities, which files and databases can apply themselves, and by the hashes of its keys.
+    If the store is much the larger, it is narrowed down in its scan. Filters on the batch's
+    entities and publication months let it skip whole files, and the hashes of the batch's keys
+    discard most of the rest. A back-dated record brings its own month, so it is still matched.
     """
     last_id, regulations = store.regulations.last_id(), store.regulations.read()
     nearby, batch_rows = stored_keys(regulations), batch.metrics.total_valid_rows
-    if last_id > PREFILTER_RATIO * batch_rows:
+    if store.regulations.exceeds(PREFILTER_RATIO * batch_rows):
+        nearby = stored_keys(store.regulations.read_near(batch.records))
         if (entities := few_values(batch.records, "entity")) is not None:
-            regulations = regulations.where(F.col("entity").isin(entities))
-        nearby = prefilter(stored_keys(regulations), normalize_key(batch.records), KEY, batch_rows)
+            is_in_batch = F.col("entity").isin(entities)
+            regulations, nearby = regulations.where(is_in_batch), nearby.where(is_in_batch)
+        nearby = prefilter(nearby, normalize_key(batch.records), KEY, batch_rows)
     is_new = F.col("stored_id").isNull()
     documents, counts = observed(
         checkpoint,
@@ -125,8 +173,11 @@ def _link_columns(component: int) -> list[Column]:
 
 
 def links_for(parents: DataFrame, component: int = DEFAULT_COMPONENT, after: int = 0) -> Numbered:
-    """One link for each ``id`` in ``parents``, numbered from the highest id down."""
-    links = parents.select(_link_columns(component))
+    """One link for each ``id`` in ``parents``, numbered from the highest id down.
+
+    Any other columns of ``parents`` stay with the links, until these are inserted.
+    """
+    links = parents.select(*_link_columns(component), *parents.drop("id").columns)
     return number_rows(links, [F.desc("regulations_id")], "id", after)
 
 
@@ -134,7 +185,7 @@ def links_for_inserted(parents: Inserted, component: int = DEFAULT_COMPONENT) ->
     """``links_for`` the rows of an insert. Ids without gaps, as is usual, need no sorting."""
     rows = parents.read_back()
     if parents.last - parents.after != parents.total:
-        return links_for(rows, component)
+        return links_for(rows.select("id"), component)
     files = parents.total // _LINKS_PER_FILE + 1
     ids = rows.sparkSession.range(parents.after + 1, parents.last + 1, numPartitions=files)
     place = (parents.last + 1 - F.col("id")).alias("id")
@@ -142,12 +193,16 @@ def links_for_inserted(parents: Inserted, component: int = DEFAULT_COMPONENT) ->
 
 
 def _left_unlinked(plan: LoadPlan, store: Store) -> DataFrame:
-    """The ``id`` of every stored row of the batch's documents that has no link."""
+    """The ``id`` and ``entity`` of every stored row of the batch's documents that has no link."""
     known = plan.documents.where(F.col("stored_id").isNotNull()).select(*KEY)
     copies = lookup(plan.nearby_keys, known, KEY, "left_semi", spread_by=["stored_id"])
-    ids, total = checkpoint_counted(copies.select(F.col("stored_id").alias("regulations_id")))
-    links = prefilter(store.links.read(), ids, ["regulations_id"], total)
-    return without_link(ids.toDF("id"), links)
+    parent = F.col("regulations_id")
+    stored = copies.select(F.col("stored_id").alias("regulations_id"), "entity")
+    ids, seen = observed(checkpoint, stored, n=F.count("*"), low=F.min(parent), high=F.max(parent))
+    # Links are appended with their parents, so a range of parents skips most files of links.
+    links = store.links.read().where(parent.between(seen["low"], seen["high"]))
+    links = prefilter(links, ids, ["regulations_id"], seen["n"])
+    return without_link(ids.toDF("id", "entity"), links)
 
 
 def load(
@@ -169,10 +224,11 @@ def load(
         return LoadResult(plan, Inserted(store.regulations), Inserted(store.links))
     store.create()
     parents = insert_parents(plan, store)
-    due = links_for_inserted(parents, component)
+    due, repaired = links_for_inserted(parents, component), None
     if complete_links and plan.has_stored:
         overdue = links_for(_left_unlinked(plan, store), component, after=due.total)
-        due = Numbered(due.rows.unionByName(overdue.rows), due.total + overdue.total)
+        due = Numbered(due.rows.unionByName(overdue.rows.drop("entity")), due.total + overdue.total)
+        repaired = overdue.rows
     links = store.links.insert(due)
     log.info("inserted %d regulations and %d links", parents.total, links.total)
-    return LoadResult(plan, parents, links)
+    return LoadResult(plan, parents, links, repaired)

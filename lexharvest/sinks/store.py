@@ -6,7 +6,7 @@ A store takes one writer at a time. Rows are only ever appended, and ids only ev
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexharvest import filesystem
+from lexharvest.functions.dates import month_number
 from lexharvest.primitives.ordering import Numbered
-from lexharvest.schemas import LINKS, REGULATIONS, conform, empty_table
+from lexharvest.primitives.relational import near_values
+from lexharvest.schemas import INT, LINKS, REGULATIONS, conform, empty_table, struct_of
+from lexharvest.sinks.footers import Extent, FooterTally
 from lexharvest.sources.tables import table_path
 
+REGULATIONS_PER_FILE = 1_000_000
+
+# Spark cannot skip Parquet files by a zoneless timestamp, so they also hold its month as a number.
+_MONTH = "created_month"
+
 
 class Table(Protocol):
     """An append-only table whose rows get rising ids."""
@@ -31,9 +39,18 @@ class Table(Protocol):
         The DataFrame keeps to those rows, whatever is inserted later.
         """
 
+    def read_near(self, records: DataFrame) -> DataFrame:
+        """Present rows that include all with the ``created_at`` of one of the ``records``."""
+
     def last_id(self) -> int:
         """The highest id, or 0 without rows."""
 
+    def exceeds(self, rows: int) -> bool:
+        """Whether the table has more than so many rows."""
+
+    def restore(self, rows: DataFrame) -> None:
+        """Append rows that already have ids. Later ones count on from the highest."""
+
     def insert(self, numbered: Numbered, expected_last_id: int | None = None) -> Inserted:
         """Append rows by column name. Their ``id``, counted from 1, orders their new ids.
 
@@ -84,10 +101,16 @@ class Store:
 class _SparkTable(ABC):
     """A table whose ids are given out here: without gaps, counting on from the highest."""
 
+    schema: T.StructType
+
     @abstractmethod
     def _snapshot(self) -> DataFrame:
         """All present rows."""
 
+    @abstractmethod
+    def _extent(self) -> Extent:
+        """The present size and highest id."""
+
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
         """Append ``rows`` by column name, as they are. They appear only if the job succeeds."""
@@ -96,15 +119,33 @@ class _SparkTable(ABC):
         rows = self._snapshot()
         return rows if after is None else rows.where(F.col("id") > after)
 
+    def read_near(self, records: DataFrame) -> DataFrame:
+        return self.read().where(near_values(records, "created_at", month_number("created_at")))
+
     def last_id(self) -> int:
-        return self.read().agg(F.max("id")).first()[0] or 0
+        return self._extent().last_id or 0
+
+    def exceeds(self, rows: int) -> bool:
+        return self._extent().rows > rows
+
+    def restore(self, rows: DataFrame) -> None:
+        self._append_clustered(rows, rows.count())
 
     def insert(self, numbered: Numbered, expected_last_id: int | None = None) -> Inserted:
         after = confirmed_last_id(self, expected_last_id)
-        if numbered.total:
-            self.append(numbered.rows.withColumn("id", F.col("id") + after))
+        self._append_clustered(numbered.rows.withColumn("id", F.col("id") + after), numbered.total)
         return Inserted(self, after, after + numbered.total, numbered.total)
 
+    def _append_clustered(self, rows: DataFrame, total: int) -> None:
+        """Regulations are laid out by month, then entity, so that a load can skip most files."""
+        if "created_at" in self.schema.names:
+            order, files = [_MONTH, "entity", "id"], total // REGULATIONS_PER_FILE + 1
+            rows = rows.withColumn(_MONTH, month_number("created_at"))
+            rows = rows.coalesce(1) if files == 1 else rows.repartitionByRange(files, *order)
+            rows = rows.sortWithinPartitions(*order)
+        if total:
+            self.append(rows)
+
 
 @dataclass(frozen=True)
 class ParquetTable(_SparkTable):
@@ -118,6 +159,7 @@ class ParquetTable(_SparkTable):
     path: str
     schema: T.StructType
     inherited: tuple[str, ...] = ()
+    _footers: FooterTally = field(default_factory=FooterTally, init=False, compare=False)
 
     def _paths(self) -> tuple[str, ...]:
         own = (self.path,) if filesystem.exists(self.spark, self.path) else ()
@@ -134,14 +176,24 @@ class ParquetTable(_SparkTable):
         if not self._paths():
             self.append(empty_table(self.spark, self.schema))
 
-    def _snapshot(self) -> DataFrame:
-        paths = self._paths()
+    def _snapshot(self, **more: T.DataType) -> DataFrame:
+        paths, schema = self._paths(), struct_of(self.schema, **more)
         if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_near(self, records: DataFrame) -> DataFrame:
+        month, months = F.col(_MONTH), records.select(month_number("created_at").alias(_MONTH))
+        # Files from other writers lack the month, and are read whole.
+        is_near = near_values(months, _MONTH, month) | month.isNull()
+        return self._snapshot(**{_MONTH: INT}).where(is_near).drop(_MONTH)
+
+    def _extent(self) -> Extent:
+        return self._footers.extent(self._snapshot())
 
     def append(self, rows: DataFrame) -> None:
-        conform(rows, self.schema).write.mode("append").parquet(self.path)
+        schema = struct_of(self.schema, **{_MONTH: INT}) if _MONTH in rows.columns else self.schema
+        conform(rows, schema).write.mode("append").parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -152,6 +204,7 @@ class CatalogTable(_SparkTable):
     name: str
     schema: T.StructType
     format: str = "parquet"
+    _footers: FooterTally = field(default_factory=FooterTally, init=False, compare=False)
 
     def create(self) -> None:
         if not self.spark.catalog.tableExists(self.name):
@@ -162,7 +215,15 @@ class CatalogTable(_SparkTable):
             return empty_table(self.spark, self.schema)
         # A catalog table is refreshed by every append, so its present extent is spelled out.
         rows = conform(self.spark.table(self.name), self.schema)
-        return rows.where(F.col("id") <= F.lit(rows.agg(F.max("id")).first()[0]))
+        return rows.where(F.col("id") <= F.lit(self._extent().last_id))
+
+    def _extent(self) -> Extent:
+        if not self.spark.catalog.tableExists(self.name):
+            return Extent()
+        rows = self.spark.table(self.name)
+        if self.format == "parquet":
+            return self._footers.extent(rows)
+        return Extent(*rows.agg(F.count("*"), F.max("id")).first())
 
     def append(self, rows: DataFrame) -> None:
         by_position = conform(rows, self.spark.table(self.name).schema)

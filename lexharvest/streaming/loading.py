@@ -7,19 +7,23 @@ is ever too late, and a portion that is replayed after a failure adds only what
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexharvest.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings
 from lexharvest.plans.batches import quarantine_oversize, validate_batch
 from lexharvest.plans.ingest import ingest
 from lexharvest.plans.load import load
-from lexharvest.primitives.relational import prefilter
+from lexharvest.primitives.relational import near_values, prefilter
 from lexharvest.rules import RuleSet
 from lexharvest.schemas import INT, LONG, RECORD, struct_of
 from lexharvest.sinks.store import ParquetTable, Store
 from lexharvest.sources.handoffs import HANDOFF_ORDER, unpack_handoffs
 from lexharvest.streaming.folders import Schedule
 
+# Ids that differ only in these low bits are looked up in the output as one range.
+_ID_RANGE_BITS = 16
+
 
 def ingest_pages(
     pages: DataFrame,
@@ -70,9 +74,11 @@ def validate_handoffs(
     def pass_on(portion: DataFrame, _: bool) -> None:
         records = unpack_handoffs(portion.select("payload_id", "payload").distinct())
         batch = validate_batch(records, rules, HANDOFF_ORDER)
-        rows = batch.metrics.total_valid_rows
-        passed_on = prefilter(output.read(), batch.records, HANDOFF_ORDER, rows)
-        if rows:
+        if rows := batch.metrics.total_valid_rows:
+            # Ids mostly rise with time, so few files of the output can hold this portion's.
+            bucket = F.shiftright("payload_id", _ID_RANGE_BITS)
+            ids = near_values(batch.records, "payload_id", bucket)
+            passed_on = prefilter(output.read().where(ids), batch.records, HANDOFF_ORDER, rows)
             output.append(batch.records.join(passed_on, list(HANDOFF_ORDER), "left_anti"))
 
     return schedule.start_each(messages, pass_on)
