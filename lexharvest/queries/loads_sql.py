@@ -65,3 +65,29 @@ SELECT {LAST_LINK_ID} + row_number() OVER (ORDER BY p.id DESC) AS link_id, p.id
     7 AS components_id, entity, title, new_parent
 FROM parents p ANTI JOIN regulations_component l ON l.regulations_id = p.id
 """
+
+MIGRATE_STORE_TO_DATABASE = """
+WITH parents AS (
+    SELECT *, coalesce(length(title) > 255 OR length(entity) > 255 OR length(gtype) > 50, false)
+        AS too_long
+    FROM regulations
+)
+SELECT 'regulations' AS table_name, id, if(too_long, 'too_long', 'copied') AS outcome,
+    entity, title, created_at, summary, NULL::BIGINT AS regulations_id, NULL::INT AS components_id
+FROM parents
+UNION ALL
+SELECT 'regulations_component', id,
+    if(regulations_id IS NULL OR regulations_id IN (SELECT id FROM parents WHERE NOT too_long),
+       'copied', 'orphan_link'),
+    NULL, NULL, NULL, NULL, regulations_id, components_id
+FROM regulations_component
+"""
+
+RESTORE_FROM_EXPORTS = """
+SELECT r.id, date_trunc('second', created_at) AS created_at,
+    date_trunc('second', update_at) AS update_at, is_active, nullif(title, '') AS title,
+    nullif(gtype, '') AS gtype, nullif(entity, '') AS entity,
+    nullif(external_link, '[Sin enlace]') AS external_link, rtype_id,
+    nullif(summary, '[Sin resumen]') AS summary, classification_id, l.id AS link_id, components_id
+FROM regulations r LEFT JOIN regulations_component l ON l.regulations_id = r.id
+"""

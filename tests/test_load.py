@@ -15,7 +15,7 @@ from lexharvest.plans.batches import only_entity, quarantine_oversize, validate_
 from lexharvest.plans.load import insert_parents, load, plan_load
 from lexharvest.queries import loads, loads_sql
 from lexharvest.rules import Rule, load_rules
-from lexharvest.schemas import RECORD_FIELDS
+from lexharvest.schemas import LINKS, RECORD_FIELDS, REGULATIONS
 from lexharvest.sinks.database import database_store, embedded_database
 from lexharvest.sinks.store import StoreChanged, catalog_store, parquet_store
 from tests.support.tables import (
@@ -88,6 +88,7 @@ def test_a_restart_completes_a_load_that_died_between_its_writes(spark, store):
 
     restarted = load(batch, store, complete_links=True)
     assert (restarted.regulations.total, restarted.links.total) == (0, 2)
+    assert tuples(restarted.report(), "entity", "links_new", "links_repaired") == [("Faros", 0, 2)]
     assert integrity_findings(store.regulations.read(), store.links.read()).isEmpty()
 
 
@@ -126,6 +127,15 @@ def test_empty_and_repeated_batches_write_nothing(spark, tmp_path):
     assert files_in(tmp_path) == before
 
 
+def test_a_first_load_without_records_still_creates_both_tables(
+    spark, empty_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(loads, "new_folder", lambda *_: str(tmp_path))
+    assert loads.first_load(spark, empty_dir).isEmpty()
+    for name, schema in {"regulations": REGULATIONS, "regulations_component": LINKS}.items():
+        assert spark.read.parquet(f"{tmp_path}/{name}.parquet").schema == schema
+
+
 def test_a_copy_of_a_store_never_writes_to_the_original(spark, tmp_path):
     original = write_tables(
         tmp_path / "original", regulations=[regulation(7)], regulations_component=[link(3, 7)]

@@ -50,6 +50,8 @@ SQL = {
     loads.load_with_quarantine: loads_sql.LOAD_WITH_QUARANTINE,
     loads.load_from_handoffs: loads_sql.LOAD_FROM_HANDOFFS,
     loads.resume_interrupted_load: loads_sql.RESUME_INTERRUPTED_LOAD,
+    loads.migrate_store_to_database: loads_sql.MIGRATE_STORE_TO_DATABASE,
+    loads.restore_from_exports: loads_sql.RESTORE_FROM_EXPORTS,
     reports.export_regulations: reports_sql.EXPORT_REGULATIONS,
     reports.export_components: reports_sql.EXPORT_COMPONENTS,
     reports.export_both_limited: reports_sql.EXPORT_BOTH_LIMITED,
