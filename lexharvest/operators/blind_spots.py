@@ -12,7 +12,7 @@ from lexharvest.primitives.relational import keep_where
 from lexharvest.workspace import checkpoint
 
 # A lower-cased title that starts like "decreto 3012 de 2019" or "decreto no. 3012 de 2019".
-NUMBERED_TITLE = r"\A[^ ]+ (?:no\. )?([0-9]{1,9}) de ([0-9]{4})(?![0-9])"
+NUMBERED_TITLE = r"\A[^ ]+ (?:no\. )?([0-9]+) de ([0-9]{4})(?![0-9])"
 
 # Spanish vowels with and without their marks.
 _MARKED, _UNMARKED = "áéíóúü", "aeiouu"
@@ -87,7 +87,7 @@ def numbering_gaps(regulations: DataFrame) -> DataFrame:
     serials = regulations.where(F.col("entity").isNotNull()).select(
         "entity",
         F.regexp_extract(title, NUMBERED_TITLE, 2).try_cast("int").alias("year"),
-        F.regexp_extract(title, NUMBERED_TITLE, 1).try_cast("int").alias("serial"),
+        F.regexp_extract(title, NUMBERED_TITLE, 1).try_cast("bigint").alias("serial"),
     )
     known = keep_where(serials, F.col("serial").isNotNull()).distinct()
     gaps = with_preceding(known, ["entity", "year"], ["serial"], previous=(F.max, "serial")).select(

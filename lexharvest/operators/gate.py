@@ -84,10 +84,11 @@ def open_runs(verdicts: DataFrame) -> DataFrame:
 
 
 def requested_records(runs: DataFrame, records: DataFrame, *carry: str) -> DataFrame:
-    """The records on pages that one of ``runs`` asked for, with the run's ``carry`` columns."""
+    """The pages, or records on them, that one of ``runs`` asked for, with its ``carry`` columns."""
     depths = runs.select(*RUN, *carry, requested_pages().alias("_pages"))
     within = (F.col("page_num") >= 0) & (F.col("page_num") < F.col("_pages"))
-    return lookup(records, depths, RUN, "inner", PAGE_ORDER).where(within).drop("_pages")
+    identity = [name for name in PAGE_ORDER if name in records.columns]
+    return lookup(records, depths, RUN, "inner", identity).where(within).drop("_pages")
 
 
 def record_dates(records: DataFrame) -> DataFrame:

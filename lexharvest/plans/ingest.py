@@ -72,14 +72,18 @@ def gated_ingest(
 ) -> DataFrame:
     """Ingest the pages of the runs that are forced or show something newer than the store.
 
-    Returns every run's ``content_check``, ``records_scraped`` and ``records_inserted``.
+    Returns every run's ``content_check``, ``records_scraped`` and ``records_inserted``. A run's
+    deeper pages are parsed only after the gate has opened on its first ones.
 
     Args:
         verdicts_path: where the gate's verdicts on these runs are kept. Restart a failed job
             with the same path, or what it had already written would shut the gate on the rest.
     """
-    records = checkpoint(extract_records(pages, agencies, settings))
-    return _load_open_runs(_verdicts(runs, records, store, verdicts_path), records, rules, store)
+    probed = checkpoint(extract_records(pages.where(gate.is_probed()), agencies, settings))
+    verdicts = _verdicts(runs, probed, store, verdicts_path)
+    worthwhile = gate.requested_records(gate.open_runs(verdicts), pages.where(~gate.is_probed()))
+    further = checkpoint(extract_records(worthwhile, agencies, settings))
+    return _load_open_runs(verdicts, probed.unionByName(further), rules, store)
 
 
 def gated_crawl(
@@ -112,13 +116,14 @@ def crawl_and_ingest(
     rules: RuleSet,
     store: Store,
     settings: ExtractionSettings = DEFAULT_EXTRACTION,
+    max_pages: int | None = None,
 ) -> DataFrame:
-    """Fetch and ingest every run's pages, and return each run's counters.
+    """Fetch and ingest every run's pages, up to any ``max_pages``, and return its counters.
 
     The store and the counters come out as if the runs had taken place one by one, in order of
     their start. But all runs are loaded together: a document belongs to the first that saw it.
     """
-    fetched, records = _crawl(plan_requests(runs, agencies), sites, agencies, settings)
+    fetched, records = _crawl(plan_requests(runs, agencies, max_pages), sites, agencies, settings)
     order = [*RUN_ORDER, "page_num", "row_num"]
     initial = store.regulations.read().groupBy("entity").agg(F.count("*").alias("initial"))
     plan = load(validate_batch(records, rules, order), store, complete_links=True).plan

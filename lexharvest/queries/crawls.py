@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from lexharvest.operators import crawl_history, gate, gate_history
 from lexharvest.operators.extraction import summarize_pages
 from lexharvest.operators.validation import validate
-from lexharvest.plans import ingest
+from lexharvest.plans import ingest, whole_listings
 from lexharvest.plans.load import COUNTERS
 from lexharvest.queries.inputs import listing_pages, page_records, working_store
 from lexharvest.rules import load_rules
 from lexharvest.sinks.store import Store
-from lexharvest.sources.sites import RecordedSites
+from lexharvest.sources.sites import SCHEDULED_MAX_PAGES, RecordedSites
 from lexharvest.sources.tables import read_table
 
 
@@ -35,6 +35,13 @@ def ingest_listings(
     return result.added()
 
 
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job and save each entity's counters, example records and inserted profile."""
+    pages, agencies = listing_pages(spark, data_dir), read_table(spark, data_dir, "agencies")
+    store = working_store(spark, data_dir)
+    return ingest.ingest(pages, agencies, load_rules(), store).full_report()
+
+
 def repeat_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's counters from running the main job twice; the second attempt adds nothing."""
     pages, agencies = listing_pages(spark, data_dir), read_table(spark, data_dir, "agencies")
@@ -48,13 +55,24 @@ def repeat_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry out every crawl run, from its page addresses to the store, and count what it did."""
+    """Carry out every scheduled run, from page addresses to the store, and count what it did."""
     return ingest.crawl_and_ingest(
         read_table(spark, data_dir, "crawl_runs"),
         RecordedSites(listing_pages(spark, data_dir)),
         read_table(spark, data_dir, "agencies"),
         load_rules(),
         working_store(spark, data_dir),
+        max_pages=SCHEDULED_MAX_PAGES,
+    )
+
+
+def backfill_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk every agency's listing to its end, as last recorded, and load what the store lacks."""
+    return whole_listings.backfill(
+        read_table(spark, data_dir, "agencies"),
+        RecordedSites.latest(read_table(spark, data_dir, "listing_pages")),
+        load_rules(),
+        working_store(spark, data_dir),
     )
 
 

@@ -13,7 +13,7 @@ from lexharvest.queries.inputs import listing_pages, page_requests
 from lexharvest.schemas import CELLS, LISTING_PAGES, RECORD_FIELDS
 from lexharvest.sources.listings import parse_listings, parse_rows
 from lexharvest.sources.markup import Field, Layout, Selector
-from lexharvest.sources.sites import LiveSites, RecordedSites, Sites, fetch_pages
+from lexharvest.sources.sites import SCHEDULED_MAX_PAGES, LiveSites, RecordedSites, fetch_pages
 from lexharvest.sources.tables import read_table, spread
 from lexharvest.workspace import new_folder, save_table
 
@@ -24,19 +24,16 @@ NAVIGATION_MENU = Layout(
 )
 
 
-def _fetch(spark: SparkSession, data_dir: str, sites: Sites) -> DataFrame:
-    return fetch_pages(page_requests(spark, data_dir), sites).withColumnRenamed("content", "html")
-
-
 def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address of every page that the crawl runs ask for, to check before any is fetched."""
     return page_requests(spark, data_dir).drop("started_at")
 
 
 def fetch_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request each run's pages, with the recorded responses answering. Failures stay as rows."""
+    """Request each scheduled run's pages from the recorded responses. Failures stay as rows."""
     recorded = RecordedSites(read_table(spark, data_dir, "listing_pages"))
-    return _fetch(spark, data_dir, recorded).select(
+    fetched = fetch_pages(page_requests(spark, data_dir, SCHEDULED_MAX_PAGES), recorded)
+    return fetched.withColumnRenamed("content", "html").select(
         "run_id", "page_num", "url", "page_id", "http_status", "outcome", "html"
     )
 
@@ -48,7 +45,8 @@ def fetch_live_sites(
 
     The table also has each request's ``outcome``, and the ``error`` of one without a response.
     """
-    pages = _fetch(spark, data_dir, sites or LiveSites())
+    fetched = fetch_pages(page_requests(spark, data_dir), sites or LiveSites())
+    pages = fetched.withColumnRenamed("content", "html")
     columns = [*LISTING_PAGES.names, "outcome", "error"]
     return save_table(pages.select(columns), new_folder(spark, "listing-pages"))
 

@@ -17,11 +17,11 @@ def _padded(part: str) -> str:
 PAGE_URLS = """
 SELECT run_id, entity, n::INTEGER AS page_num,
     CASE WHEN n = 0 THEN listing_url ELSE listing_url || '&page=' || n END AS url
-FROM (SELECT *, unnest(range(least(greatest(coalesce(num_pages, 9), 1), 25))) AS n
+FROM (SELECT *, unnest(range(greatest(coalesce(num_pages, 9), 1))) AS n
       FROM crawl_runs JOIN agencies USING (entity))
 """
 
-FETCH_LISTING_PAGES = f"""
+RESPONSES = f"""
 SELECT run_id, r.page_num, url, page_id, http_status,
     CASE WHEN http_status IS NULL THEN 'no_response'
          WHEN http_status >= 400 THEN 'http_error' ELSE 'ok' END AS outcome,
@@ -30,6 +30,8 @@ FROM ({PAGE_URLS}) r LEFT JOIN listing_pages USING (run_id, entity, url)
 QUALIFY row_number() OVER (PARTITION BY run_id, r.page_num ORDER BY page_id) = 1
 """
 
+FETCH_LISTING_PAGES = f"SELECT * FROM ({RESPONSES}) WHERE page_num < 25"
+
 _CELLS = f"""
 SELECT row_id, entity, scraped_at, href,
     {cleaned("raw_title")} AS title,

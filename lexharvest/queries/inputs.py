@@ -15,10 +15,10 @@ from lexharvest.workspace import new_folder
 RECORD_ORDER = ("record_id",)
 
 
-def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that the crawl runs call for."""
+def page_requests(spark: SparkSession, data_dir: str, max_pages: int | None = None) -> DataFrame:
+    """The requests that the crawl runs call for, under any limit on a run's pages."""
     runs = read_table(spark, data_dir, "crawl_runs")
-    return plan_requests(runs, read_table(spark, data_dir, "agencies"))
+    return plan_requests(runs, read_table(spark, data_dir, "agencies"), max_pages)
 
 
 def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lexharvest.queries.extraction_sql import FETCH_LISTING_PAGES, cleaned
+from lexharvest.queries.extraction_sql import RESPONSES, cleaned
 from lexharvest.queries.inputs_sql import BATCH, KEY, STORED, stripped
 from lexharvest.queries.validation_sql import CONFORM_HANDOFF_RECORDS
 
@@ -11,7 +11,7 @@ SELECT r.entity, count(*) AS requests, count(*) FILTER (outcome = 'http_error')
     count(*) FILTER (outcome = 'no_response') AS unanswered,
     count(DISTINCT r.run_id) FILTER (outcome <> 'ok') AS incomplete_runs,
     max(fetched_at) FILTER (outcome = 'ok') AS last_success
-FROM ({FETCH_LISTING_PAGES}) JOIN crawl_runs r USING (run_id)
+FROM ({RESPONSES}) JOIN crawl_runs r USING (run_id)
 LEFT JOIN listing_pages USING (page_id)
 GROUP BY r.entity
 """
@@ -53,12 +53,12 @@ FROM unknown u LEFT JOIN (SELECT DISTINCT {KEY} FROM ({STORED})) s
 GROUP BY ALL
 """
 
-_NUMBERED = r"^[^ ]+ (?:no\. )?([0-9]{1,9}) de ([0-9]{4})(?:[^0-9]|$)"
+_NUMBERED = r"^[^ ]+ (?:no\. )?([0-9]+) de ([0-9]{4})(?:[^0-9]|$)"
 
 NUMBERING_GAPS = f"""
 WITH serials AS (
     SELECT DISTINCT entity, regexp_extract(name, '{_NUMBERED}', 2)::INTEGER AS "year",
-        regexp_extract(name, '{_NUMBERED}', 1)::INTEGER AS serial
+        try_cast(regexp_extract(name, '{_NUMBERED}', 1) AS BIGINT) AS serial
     FROM (SELECT entity, lower({cleaned("title")}) AS name FROM regulations)
     WHERE entity IS NOT NULL AND regexp_matches(name, '{_NUMBERED}')
 )

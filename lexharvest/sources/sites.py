@@ -13,19 +13,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexharvest.functions.links import page_url
+from lexharvest.primitives.relational import prefilter
 from lexharvest.schemas import INT, STRING, struct_of
 from lexharvest.sources import download
 from lexharvest.sources.encodings import decode_pages
 from lexharvest.sources.listings import FIRST_ERROR_STATUS, good_html
-from lexharvest.workspace import checkpoint
+from lexharvest.workspace import checkpoint, save_table
 
 cloudpickle.register_pickle_by_value(download)
 
-# How many pages a run fetches if it doesn't say, and at most; how long one page may take.
+# How many pages a run fetches if it doesn't say, and how long one page may take.
 DEFAULT_PAGES = 9
-MAX_PAGES = 25
 TIMEOUT_SECONDS = 15.0
 
+# The most pages that a scheduled run may ask for. Other crawls go as deep as they like.
+SCHEDULED_MAX_PAGES = 25
+
+# A live page's id is in the order of run and page, as far as that fits in 64 bits.
+_IDS_PER_RUN = 1 << 20
+
 Reader = Callable[[Column], Column]
 
 
@@ -34,23 +40,29 @@ def requested_pages() -> Column:
     return F.coalesce("num_pages", F.lit(DEFAULT_PAGES))
 
 
-def planned_pages() -> Column:
-    """The number of pages fetched for a run: its request, brought within 1 to ``MAX_PAGES``."""
-    return F.least(F.greatest(requested_pages(), F.lit(1)), F.lit(MAX_PAGES))
+def planned_pages(max_pages: int | None = None) -> Column:
+    """The number of pages fetched for a run: its request, but at least 1 and at most any limit."""
+    return F.least(F.greatest(requested_pages(), F.lit(1)), F.lit(max_pages))
+
+
+def page_range(listings: DataFrame, first: Column, end: Column) -> DataFrame:
+    """The requests for pages ``first`` up to ``end`` of each row's ``listing_url``."""
+    others = [name for name in listings.columns if name != "listing_url"]
+    url = page_url(F.col("listing_url"), F.col("page_num"))
+    pages = listings.withColumn("page_num", F.explode(F.sequence(first, end - 1)))
+    return pages.select(*others, "page_num", url.alias("url"))
 
 
-def plan_requests(runs: DataFrame, agencies: DataFrame) -> DataFrame:
+def plan_requests(runs: DataFrame, agencies: DataFrame, max_pages: int | None = None) -> DataFrame:
     """One row per page to fetch: ``run_id``, ``entity``, ``started_at``, ``page_num``, ``url``.
 
-    Runs for an unknown agency have no address, and so no pages.
+    A run gets all the pages that it asks for, unless ``max_pages`` is given. Runs for an unknown
+    agency have no address, and so no pages.
     """
-    run = ["run_id", "entity", "started_at"]
-    page_nums = F.explode(F.sequence(F.lit(0), planned_pages() - 1)).alias("page_num")
-    return (
-        runs.join(agencies, "entity")
-        .select(*run, "listing_url", page_nums)
-        .select(*run, "page_num", page_url(F.col("listing_url"), F.col("page_num")).alias("url"))
+    listings = runs.join(agencies, "entity").select(
+        "run_id", "entity", "started_at", "num_pages", "listing_url"
     )
+    return page_range(listings, F.lit(0), planned_pages(max_pages)).drop("num_pages")
 
 
 class Sites(Protocol):
@@ -62,15 +74,31 @@ class Sites(Protocol):
 
 @dataclass(frozen=True)
 class RecordedSites:
-    """Answers from a table of ``listing_pages``. Of several recordings the first counts."""
+    """Answers from a table of ``listing_pages``. Only the recordings asked for are read.
+
+    Attributes:
+        address: the columns in which a recording must equal the request. Of several the first
+            counts.
+    """
 
     pages: DataFrame
+    address: tuple[str, ...] = ("run_id", "entity", "url")
+
+    @classmethod
+    def latest(cls, pages: DataFrame) -> RecordedSites:
+        """The sites as they last answered, to whichever run, even if that was with a failure."""
+        last = F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id")
+        chosen = save_table(pages.groupBy("entity", "url").agg(last).select("page_id"))
+        return cls(save_table(pages.join(chosen, "page_id", "left_semi")), ("entity", "url"))
 
     def respond(self, requests: DataFrame, read: Reader) -> DataFrame:
-        address = ["run_id", "entity", "url"]
+        address = list(self.address)
+        asked_for = prefilter(self.pages, requests, address, requests.count())
+        if asked_for is self.pages:
+            asked_for = self.pages.join(requests, address, "left_semi")
         response = F.struct("page_id", "fetched_at", "http_status", "content")
         first = (
-            self.pages.withColumn("content", read(good_html()))
+            asked_for.withColumn("content", read(good_html()))
             .groupBy(address)
             .agg(F.min_by(response, "page_id").alias("_first"))
         )
@@ -94,7 +122,8 @@ class LiveSites:
     def respond(self, requests: DataFrame, read: Reader) -> DataFrame:
         tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
         schema = struct_of(requests.schema, http_status=INT, body=T.BinaryType(), error=STRING)
-        in_order = F.try_add(F.try_multiply("run_id", F.lit(MAX_PAGES)), "page_num")
+        page = F.when(F.col("page_num") < _IDS_PER_RUN, F.col("page_num"))
+        in_order = F.try_add(F.try_multiply("run_id", F.lit(_IDS_PER_RUN)), page)
         responses = (
             requests.repartition(tasks, "run_id", "page_num")
             .mapInArrow(
@@ -113,7 +142,7 @@ def fetch_pages(requests: DataFrame, sites: Sites, read: Reader = lambda html: h
 
     Args:
         read: makes the page's ``content`` from its html, which is null unless it is ``ok``. It is
-            applied before any shuffle, so a reader that keeps little saves moving the markup.
+            applied early, so a reader that keeps little saves moving the markup.
     """
     status = F.col("http_status")
     outcome = (

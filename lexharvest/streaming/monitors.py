@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lexharvest.operators import gate
 from lexharvest.operators.extraction import DEFAULT_EXTRACTION, ExtractionSettings, summarize_pages
 from lexharvest.operators.validation import count_results
+from lexharvest.primitives.relational import lookup_salted
 from lexharvest.rules import RuleSet
 from lexharvest.sources.listings import is_good_page
-from lexharvest.sources.sites import MAX_PAGES, planned_pages
+from lexharvest.sources.sites import SCHEDULED_MAX_PAGES, planned_pages
 from lexharvest.streaming.folders import RunningTotals
 from lexharvest.workspace import save_table
 
@@ -31,9 +32,9 @@ def news_per_entity(
     # Saved once, or the store would be scanned again for every portion.
     marks = save_table(gate.marks(regulations))
     has_news = gate.beats(F.col("newest_seen"), F.col("mark"))
+    summaries = summarize_pages(pages.where(gate.is_probed()), settings)
     totals = (
-        summarize_pages(pages.where(gate.is_probed()), settings)
-        .join(marks, "entity", "left")
+        lookup_salted(summaries, marks, ["entity"], spread_by=["page_id"])
         .groupBy("entity")
         .agg(
             F.count("*").alias("probed_pages"),
@@ -47,13 +48,13 @@ def news_per_entity(
 
 
 def pages_per_run(runs: DataFrame, pages: DataFrame, path: str) -> RunningTotals:
-    """Per run, its ``planned_pages`` and the bit set of page numbers ``fetched`` successfully.
+    """Per scheduled run, its ``planned_pages`` and the bit set of those ``fetched`` successfully.
 
     A join of the two streams would have to keep every page until its run turns up. In one
     aggregate, either may come first and the state is two numbers per run.
     """
-    plans = runs.select(*gate.RUN, planned_pages().alias("planned_pages"))
-    good = pages.where(is_good_page() & gate.is_probed(MAX_PAGES))
+    plans = runs.select(*gate.RUN, planned_pages(SCHEDULED_MAX_PAGES).alias("planned_pages"))
+    good = pages.where(is_good_page() & gate.is_probed(SCHEDULED_MAX_PAGES))
     bits = good.select(*gate.RUN, F.expr("shiftleft(1L, page_num)").alias("fetched"))
     totals = (
         plans.unionByName(bits, allowMissingColumns=True)

@@ -42,6 +42,14 @@ def newest(records):
     return latest(by_hand.lenient_date(record["created_at"]) for record in records)
 
 
+def examples(keys) -> list[tuple]:
+    return [(f"{title}|{date}|{link}", None) for _, title, date, link in keys]
+
+
+def commonest(values) -> list[tuple]:
+    return sorted(Counter(values).items(), key=lambda entry: (-entry[1], entry[0]))
+
+
 def load_into(keys: set, valid: list[dict]) -> tuple[list[dict], dict]:
     """Add the first record of each new key to ``keys``. Returns those records, and counters."""
     unstored = [record for record in valid if record["key"] not in keys]
@@ -97,7 +105,7 @@ class Model:
         """The response to each of a run's requests."""
         if not (agency := self._agencies.get(run["entity"])):
             return []
-        later = [f"&page={n}" for n in range(1, min(25, asked_for(run)))]
+        later = [f"&page={n}" for n in range(1, asked_for(run))]
         recorded = grouped(self._pages_of(run), "url")
         silence = {"http_status": None, "records": []}
         urls = [agency["listing_url"] + suffix for suffix in ["", *later]]
@@ -170,6 +178,47 @@ class Model:
             link = {"link_id": last_link + len(inserted) - n, "components_id": 7}
             yield record | link | {"id": last_id + n + 1}
 
+    def load_report(self):
+        linked = {row["regulations_id"] for row in self._table("regulations_component")}
+        stored_by_entity = grouped(self._stored, "entity")
+        for entity, valid in grouped(self._valid, "entity").items():
+            inserted, counters = load_into(set(self._keys), valid)
+            stored, documents = stored_by_entity[entity], grouped(valid, "key")
+            repaired = [r for r in stored if key_of(r) in documents and r["id"] not in linked]
+            counters = {"processed": len(valid), "existing": len(stored)} | counters
+            counters |= {"links_new": len(inserted), "links_repaired": len(repaired)}
+            sections = {
+                "counts": counters.items(),
+                "stored_duplicate": examples(r["key"] for r in valid if r["key"] in self._keys)[:3],
+                "new": examples(key for key in documents if key not in self._keys)[:10],
+                "gtype": commonest(record["gtype"] for record in inserted),
+                "created_at": commonest(str(record["created_at"]) for record in inserted)[:5],
+            }
+            for section, items in sections.items():
+                for place, (item, amount) in enumerate(items, 1):
+                    position = {"entity": entity, "section": section, "place": place}
+                    yield position | {"item": item, "amount": amount}
+
+    def backfill_listings(self):
+        recorded = grouped(sorted(self._pages, key=itemgetter("fetched_at")), "entity", "url")
+        silence = {"http_status": None, "rows": [], "records": []}
+        for entity, agency in self._agencies.items():
+            pages = []
+            while len(pages) < 3 or any(page["rows"] for page in pages[-3:]):
+                url = agency["listing_url"] + (f"&page={len(pages)}" if pages else "")
+                pages.append([silence, *recorded[entity, url]][-1])
+            records = [record for page in pages for record in page["records"]]
+            inserted, _ = load_into(set(self._keys), valid := valid_only(records))
+            yield {
+                "entity": entity,
+                "pages_walked": len(pages),
+                "pages_ok": sum((page["http_status"] or 400) < 400 for page in pages),
+                "extracted": len(records),
+                "valid": len(valid),
+                "inserted": len(inserted),
+                "oldest_inserted": min((row["created_at"] for row in inserted), default=None),
+            }
+
     def repeat_load(self):
         keys, sizes = set(self._keys), Counter(row["entity"] for row in self._stored)
         for attempt in (1, 2):
@@ -182,7 +231,7 @@ class Model:
     def crawl_and_ingest(self):
         keys, sizes = set(self._keys), Counter(row["entity"] for row in self._stored)
         for run in self._runs:
-            pages = [page for page in self._answers(run) if (page["http_status"] or 400) < 400]
+            pages = [page for page in self._answers(run)[:25] if (page["http_status"] or 400) < 400]
             records = [record for page in pages for record in page["records"]]
             _, counters = load_into(keys, valid := valid_only(records))
             totals = {"pages_ok": len(pages), "extracted": len(records), "valid": len(valid)}

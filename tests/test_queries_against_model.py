@@ -20,6 +20,8 @@ QUERIES = [
     validation.rule_change_impact,
     dry_runs.merge_sources,
     crawls.ingest_listings,
+    crawls.load_report,
+    crawls.backfill_listings,
     crawls.repeat_load,
     crawls.crawl_and_ingest,
     crawls.gated_ingest,
