@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexharvest.operators.documents import KEY
 from lexharvest.operators.validation import metrics_by_field
-from lexharvest.queries.inputs import listing_pages, scraped_records, working_store
+from lexharvest.queries.inputs import working_store
 from lexharvest.rules import load_rules
 from lexharvest.sinks.store import Store, parquet_store
 from lexharvest.sources.tables import read_table
@@ -31,7 +31,7 @@ def _gained(store: Store, original: Store) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest listing pages as they arrive, and show the added regulations with their links."""
     backfill, store = Backfill(spark), working_store(spark, data_dir)
-    pages = backfill.stream_of(listing_pages(spark, data_dir))
+    pages = backfill.stream_of(data_dir, "listing_pages")
     agencies = read_table(spark, data_dir, "agencies")
     backfill.run(partial(loading.ingest_pages, pages, agencies, load_rules(), store))
     return _gained(store, parquet_store(spark, data_dir)).select(
@@ -42,7 +42,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load extracted records as they arrive, and show what each entity has gained."""
     backfill, store = Backfill(spark), working_store(spark, data_dir)
-    records = backfill.stream_of(scraped_records(spark, data_dir))
+    records = backfill.stream_of(data_dir, "scraped_records")
     quarantine = f"{backfill.folder}/quarantine"
     backfill.run(partial(loading.load_records, records, load_rules(), store, quarantine))
 
@@ -62,7 +62,7 @@ def stream_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_validate_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate JSON messages as they arrive, and pass each valid record on exactly once."""
     backfill = Backfill(spark)
-    messages = backfill.stream_of(read_table(spark, data_dir, "handoff_payloads"))
+    messages = backfill.stream_of(data_dir, "handoff_payloads")
     output = loading.valid_records_table(spark, f"{backfill.folder}/valid")
     backfill.run(partial(loading.validate_handoffs, messages, load_rules(), output))
     return output.read()
@@ -71,7 +71,7 @@ def stream_validate_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep validation metrics per day and field up to date while records arrive."""
     backfill, rules = Backfill(spark), load_rules()
-    records = backfill.stream_of(scraped_records(spark, data_dir))
+    records = backfill.stream_of(data_dir, "scraped_records")
     counts = monitors.daily_validation_counts(records, rules, f"{backfill.folder}/counts")
     backfill.run(counts.start)
     return metrics_by_field(counts.current(), rules, counts.keys)
@@ -80,7 +80,7 @@ def stream_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep track, per entity, of arriving first pages that show something newer than the store."""
     backfill = Backfill(spark)
-    pages = backfill.stream_of(listing_pages(spark, data_dir))
+    pages = backfill.stream_of(data_dir, "listing_pages")
     regulations = read_table(spark, data_dir, "regulations")
     news = monitors.news_per_entity(pages, regulations, f"{backfill.folder}/news")
     backfill.run(news.start)
@@ -90,8 +90,8 @@ def stream_new_content(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving crawl requests and pages, and show which pages must be fetched again."""
     backfill = Backfill(spark)
-    runs = backfill.stream_of(read_table(spark, data_dir, "crawl_runs"))
-    pages = backfill.stream_of(read_table(spark, data_dir, "listing_pages"))
+    runs = backfill.stream_of(data_dir, "crawl_runs")
+    pages = backfill.stream_of(data_dir, "listing_pages")
     fetched = monitors.pages_per_run(runs, pages, f"{backfill.folder}/fetched")
     backfill.run(fetched.start)
     return monitors.run_progress(fetched.current())

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexharvest import filesystem
-from lexharvest.streaming.folders import Schedule, read_folder
+from lexharvest.primitives.relational import estimated_bytes
+from lexharvest.sources.tables import read_table, spread, table_path
+from lexharvest.streaming.folders import PORTION_BYTES, Schedule, read_folder
 from lexharvest.workspace import new_folder
 
 
 class Backfill:
-    """Delivers every row of some tables, unchanged, to the folders that a stream watches.
+    """Passes every row of some tables, unchanged, through a stream, in several portions.
 
-    The rows arrive in several deliveries. The stream is started after each one, resumes from
-    its saved progress and stops again, just as it does when a scheduler runs it.
+    A table of many files is read where it lies. One of too few files to make portions of is split
+    into deliveries first. The stream is started after each of those, resumes from its saved
+    progress and stops again, just as it does when a scheduler runs it.
 
     Attributes:
         folder: a new folder that holds the deliveries and the progress, and may hold the output.
@@ -29,18 +32,23 @@ class Backfill:
         self._deliveries = deliveries
         self._feeds: list[str] = []
 
-    def stream_of(self, table: DataFrame) -> DataFrame:
-        """The stream in which the rows of ``table`` will arrive."""
+    def stream_of(self, data_dir: str, name: str) -> DataFrame:
+        """The stream in which the rows of a data folder's table will arrive."""
+        table = read_table(self._spark, data_dir, name)
+        if len(table.inputFiles()) >= self._deliveries:
+            portion = min(estimated_bytes(table) // self._deliveries + 1, PORTION_BYTES)
+            return read_folder(self._spark, table_path(data_dir, name), table.schema, portion)
         feed = f"{self.folder}/feed-{len(self._feeds)}"
         self._feeds.append(feed)
         delivery = F.floor(F.rand(seed=len(self._feeds)) * self._deliveries)
-        table.withColumn("delivery", delivery).write.parquet(f"{feed}/due", partitionBy="delivery")
+        due = spread(table).withColumn("delivery", delivery)
+        due.write.parquet(f"{feed}/due", partitionBy="delivery")
         filesystem.make_folder(self._spark, f"{feed}/arrived")
         return read_folder(self._spark, f"{feed}/arrived", table.schema)
 
     def run(self, start: Callable[[Schedule], StreamingQuery]) -> None:
         """Make each delivery, and wait until the stream that ``start`` starts has taken it up."""
-        for delivery in range(self._deliveries):
+        for delivery in range(self._deliveries if self._feeds else 1):
             for feed in self._feeds:
                 due = f"{feed}/due/delivery={delivery}"
                 if filesystem.exists(self._spark, due):

@@ -14,9 +14,11 @@ from lexharvest import filesystem
 from lexharvest.schemas import LONG, struct_of
 from lexharvest.sinks.store import ParquetTable
 
+PORTION_BYTES = 64 << 30
+
 
 def read_folder(
-    spark: SparkSession, folder: str, schema: T.StructType, max_bytes: int = 64 << 30
+    spark: SparkSession, folder: str, schema: T.StructType, max_bytes: int = PORTION_BYTES
 ) -> DataFrame:
     """The files that arrive anywhere under ``folder``, about ``max_bytes`` at most at a time."""
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,6 +15,7 @@ from lexharvest.queries import streams, streams_sql
 from lexharvest.rules import load_rules
 from lexharvest.schemas import SCRAPED_RECORDS
 from lexharvest.sinks.store import parquet_store
+from lexharvest.streaming.backfill import Backfill
 from lexharvest.streaming.folders import Schedule, read_folder
 from lexharvest.streaming.loading import load_records
 from lexharvest.streaming.monitors import daily_validation_counts
@@ -37,6 +39,17 @@ def test_the_page_stream_stores_what_the_batch_job_does(spark, data_dir):
     assert set(tuples(added, *KEY, "summary", "update_at")) <= versions
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+    records = pq.read_table(f"{awkward_dir}/scraped_records.parquet")
+    limits = {"max_rows_per_file": records.num_rows // 6, "row_group_size": records.num_rows // 6}
+    pq.write_to_dataset(records, tmp_path / "scraped_records.parquet", **limits)
+    backfill, sizes = Backfill(spark), []
+    stream = backfill.stream_of(str(tmp_path), "scraped_records")
+    backfill.run(lambda when: when.start_each(stream, lambda rows, _: sizes.append(rows.count())))
+    assert len(sizes) > 1 and sum(sizes) == records.num_rows
+    assert [path.name for path in Path(backfill.folder).iterdir()] == ["progress"]
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
