@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lexharvest import schemas
-from lexharvest.plans import export, maintenance
+from lexharvest.plans import export, maintenance, transfer, whole_listings
 from lexharvest.plans.batches import only_entity, quarantine_oversize, validate_batch
 from lexharvest.plans.ingest import crawl_and_ingest, gated_crawl, gated_ingest, ingest
-from lexharvest.plans.load import load
+from lexharvest.plans.load import LoadResult, load
 from lexharvest.queries import (
     crawls,
     dry_runs,
@@ -71,6 +71,10 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(_SHOWN_ROWS, truncate=60)
 
 
+def _report(result: LoadResult, args: argparse.Namespace) -> DataFrame:
+    return result.full_report() if args.full_report else result.report()
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract, validate and load stored listing pages."""
     pages = spread(_read(spark, args.pages, "listing_pages"))
@@ -80,7 +84,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         runs = _read(spark, args.gate, "crawl_runs")
         counters = gated_ingest(runs, pages, agencies, rules, store, verdicts_path=args.verdicts)
     else:
-        counters = ingest(pages, agencies, rules, store).report()
+        counters = _report(ingest(pages, agencies, rules, store), args)
     _deliver(counters, args.output)
 
 
@@ -92,6 +96,13 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(job(runs, sites, agencies, load_rules(args.rules), store), args.output)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch every agency's whole listing from its live site, and load what the store lacks."""
+    agencies, store = _read(spark, args.agencies, "agencies"), _store(spark, args.store)
+    sites, rules = LiveSites(connections=args.connections), load_rules(args.rules)
+    _deliver(whole_listings.backfill(agencies, sites, rules, store, args.barren_pages), args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest listing pages as they arrive in a folder."""
     pages = read_folder(spark, args.pages, schemas.LISTING_PAGES)
@@ -109,7 +120,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.quarantine:
         batch = quarantine_oversize(batch, args.quarantine)
     result = load(batch, _store(spark, args.store), complete_links=True)
-    _deliver(result.report(), args.output)
+    _deliver(_report(result, args), args.output)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,6 +129,16 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     export.export(store, args.output, args.limit, args.reports, args.single_file)
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild a store from its two CSV reports."""
+    transfer.restore_from_exports(spark, args.regulations, args.links, _store(spark, args.store))
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a store, with its ids, to another; set aside the rows that break its keys or limits."""
+    transfer.migrate(_store(spark, args.store), _store(spark, args.to), args.quarantine)
+
+
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give every stored regulation without a link its default link."""
     _deliver(maintenance.repair_links(_store(spark, args.store)).read_back(), args.output)
@@ -135,6 +156,8 @@ _OPTIONS = {
     "--agencies": {"required": True, "help": "Parquet agencies"},
     "--rules": {"help": "a YAML rule file; by default the packaged one"},
     "--verdicts": {"help": "where the gate keeps its verdicts; restart with the same folder"},
+    "--connections": {"type": int, "help": "the most requests at a time"},
+    "--full-report": {"action": "store_true", "help": "add example records and a profile"},
     "--output": {"help": "a new folder for the result; by default its first rows are shown"},
 }
 
@@ -152,20 +175,31 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     options = command("ingest", _ingest, "--pages", "--agencies", "--store", "--rules", "--output")
-    options.add_argument("--gate", metavar="RUNS", help="load only those of these runs with news")
+    either = options.add_mutually_exclusive_group()
+    either.add_argument("--gate", metavar="RUNS", help="load only those of these runs with news")
+    either.add_argument("--full-report", **_OPTIONS["--full-report"])
     options.add_argument("--verdicts", **_OPTIONS["--verdicts"])
 
     options = command("crawl", _crawl, "--agencies", "--store", "--rules", "--output")
     options.add_argument("--runs", required=True, help="Parquet crawl runs")
-    options.add_argument("--connections", type=int, help="the most requests at a time")
+    options.add_argument("--connections", **_OPTIONS["--connections"])
     options.add_argument("--gate", action="store_true", help="go past three pages only for news")
     options.add_argument("--verdicts", **_OPTIONS["--verdicts"])
 
+    options = command("backfill", _backfill, "--agencies", "--store", "--rules", "--output")
+    options.add_argument("--connections", **_OPTIONS["--connections"])
+    options.add_argument(
+        "--barren-pages",
+        type=int,
+        default=whole_listings.BARREN_PAGES,
+        help="how many empty or failed pages in a row end a listing",
+    )
+
     options = command("stream", _stream, "--pages", "--agencies", "--store", "--rules")
     options.add_argument("--progress", required=True, help="where the stream saves its progress")
     options.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
 
-    options = command("load", _load, "--store", "--rules", "--output")
+    options = command("load", _load, "--store", "--rules", "--full-report", "--output")
     options.add_argument("--records", required=True, help="Parquet scraped records")
     options.add_argument("--entity", help="load only this entity's records")
     options.add_argument("--quarantine", help="set oversize records aside in this folder")
@@ -176,6 +210,14 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--reports", nargs="+", choices=export.REPORTS, default=export.REPORTS)
     options.add_argument("--single-file", action="store_true", help="one file per small report")
 
+    options = command("restore", _restore, "--store")
+    options.add_argument("--regulations", required=True, help="the full regulation report")
+    options.add_argument("--links", help="the full link report, unless there were no links")
+
+    options = command("migrate", _migrate, "--store")
+    options.add_argument("--to", **_OPTIONS["--store"])
+    options.add_argument("--quarantine", required=True, help="the folder for rows that don't fit")
+
     command("repair", _repair, "--store", "--output")
 
     options = command("query", _query, "--output")
