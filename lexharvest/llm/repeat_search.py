@@ -11,12 +11,12 @@ No machine can hold the whole array, but only its intervals with a common prefix
 5. Map every occurrence back to all places from which its segment was cut.
 
 A suffix is compared up to the end of its segment, so a long passage is found as a chain of
-overlapping repeats.
+overlapping repeats, which cover the same bytes. ``repeat_groups`` gives their full length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
 from operator import itemgetter
@@ -37,9 +37,16 @@ from lexharvest.llm.frames import (
     utf8,
 )
 from lexharvest.llm.minimizers import anchor_length, cut_segments
-from lexharvest.llm.suffix_array import Repeat, SuffixArray, maximal_repeats, sort_suffixes
+from lexharvest.llm.suffix_array import SuffixArray, maximal_repeats, sort_suffixes
 from lexharvest.primitives.relational import lookup
 
+MIN_LENGTH = 200
+
+# A bucket with more distinct segments is crowded.
+BUCKET_SIZE = 512
+
+SPANS = "array<struct<start int, end int>>"
+
 _SPLIT_FACTOR = 12
 _SUFFIXES_PER_SORT = 5000
 _SEGMENT = "starts array<int>, bucket bigint, anchor_offset int, data binary"
@@ -50,20 +57,18 @@ class RepeatSearch:
     """A search for the repeats of at least ``min_length`` bytes.
 
     Args:
-        bucket_size: a bucket with more distinct segments is crowded.
-        report: turns some segments, their suffix array and its repeats into ``(segment, span)``.
-        fields: the schema of such a span, which has ``start`` and ``end``.
+        merged: whether tasks join overlapping spans, rather than keep one per start of a repeat.
     """
 
     min_length: int
     bucket_size: int
-    report: Callable[[Sequence[bytes], SuffixArray, list[Repeat]], Iterator[tuple[int, tuple]]]
-    fields: str
+    merged: bool = True
 
     def in_documents(self, docs: DataFrame) -> DataFrame:
-        """``spans`` of a ``doc``, with one row for each of its segments that has any."""
+        """A saved table of each ``doc`` that has repeats, with ``spans`` that cover them."""
         reach = self.min_length - anchor_length(self.min_length) + 1
-        return self._spans(_shared_segments(docs, self.min_length), reach).toDF("doc", "spans")
+        found = self._spans(_shared_segments(docs, self.min_length), reach).toDF("doc", "spans")
+        return save(found.groupBy("doc").agg(F.flatten(F.collect_set("spans")).alias("spans")))
 
     def _spans(self, segments: DataFrame, reach: int) -> DataFrame:
         """The spans in the ``owner``s of ``segments`` that stand for at most ``reach`` suffixes."""
@@ -112,14 +117,14 @@ class RepeatSearch:
 
     def _scan(self, segments: DataFrame) -> DataFrame:
         """The ``spans`` in each distinct segment, by its ``digest``."""
-        schema = f"digest binary, spans array<struct<{self.fields}>>"
-        target, min_length, report = arrow_schema(schema), self.min_length, self.report
+        schema = f"digest binary, spans {SPANS}"
+        target, min_length, merged = arrow_schema(schema), self.min_length, self.merged
 
         def scan_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in _whole_buckets(batches, min_length):
                 _, digests, data, copies, counts = zip(*rows)
                 suffixes = sort_suffixes(data, *_suffix_starts(np.array(counts), np.array(copies)))
-                spans = report(data, suffixes, list(maximal_repeats(suffixes, min_length)))
+                spans = _repeated_spans(suffixes, min_length, merged)
                 by_segment = groupby(sorted(spans), itemgetter(0))
                 found = [(digests[at], [span for _, span in own]) for at, own in by_segment]
                 yield as_batch(found, target)
@@ -128,6 +133,14 @@ class RepeatSearch:
         return dealt.sortWithinPartitions("bucket").mapInArrow(scan_buckets, schema)
 
 
+def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """The maximal runs that some spans cover."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    return list(zip(starts[opens].tolist(), ends[np.roll(opens, -1)].tolist()))
+
+
 def _shared_segments(docs: DataFrame, min_length: int) -> DataFrame:
     """The segments whose anchor occurs more than once, with their ``starts`` in their ``owner``."""
     texts = docs.select(doc_key().alias("owner"), utf8().alias("text"))
@@ -203,5 +216,18 @@ def _suffix_starts(counts: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray,
     return np.concatenate([segment, copied]), np.concatenate([offset, np.zeros_like(copied)])
 
 
+def _repeated_spans(suffixes: SuffixArray, min_length: int, merged: bool) -> Iterator[tuple]:
+    """``(segment, span)`` for all occurrences of the maximal repeats, less those inside others."""
+    longest = np.zeros(len(suffixes.segment), np.int64)
+    for length, first, end in reversed(list(maximal_repeats(suffixes, min_length))):
+        longest[first:end] = length
+    # Lay the segments out on one line, far enough apart for their spans not to merge.
+    stride = 2 * min_length
+    starts = (suffixes.segment * stride + suffixes.offset)[longest > 0]
+    ends = starts + longest[longest > 0]
+    for start, end in merge_spans(starts, ends) if merged else zip(starts.tolist(), ends.tolist()):
+        yield start // stride, (start % stride, end % stride)
+
+
 def _shift(span: Column, by: Column) -> Column:
     return span.withField("start", span["start"] + by).withField("end", span["end"] + by)

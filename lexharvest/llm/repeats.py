@@ -1,31 +1,18 @@
-"""Listing and removing every long passage that occurs twice in a corpus.
-
-All three functions rest on the maximal repeats that ``repeat_search`` finds in suffix arrays.
-"""
+"""Removing every long passage that occurs twice in a corpus, as ``repeat_search`` finds them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexharvest.llm.frames import arrow_schema, doc_key, save, unpack_row, utf8, whole_row
-from lexharvest.llm.repeat_search import RepeatSearch
-from lexharvest.llm.suffix_array import Repeat, SuffixArray
-from lexharvest.primitives.relational import keep_where, lookup
-
-MIN_LENGTH = 200
-
-# A bucket of the search with more distinct segments is split further.
-BUCKET_SIZE = 512
-
-_SPAN = "start int, end int"
+from lexharvest.llm.frames import arrow_schema, doc_key, unpack_row, utf8, whole_row
+from lexharvest.llm.repeat_search import BUCKET_SIZE, MIN_LENGTH, SPANS, RepeatSearch, merge_spans
+from lexharvest.primitives.relational import keep_where
 
 
 def cut_repeats(
@@ -60,82 +47,12 @@ def strip_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return unpack_row(keep_where(cut, rest.isNull() | rest.rlike(r"\S")), **changes)
 
 
-def repeat_groups(
-    docs: DataFrame, min_length: int = MIN_LENGTH, bucket_size: int = BUCKET_SIZE
-) -> DataFrame:
-    """The repeated passages behind ``cut_repeats``, each with all its occurrences.
-
-    A row has the passage's ``group_id`` and ``length``, and one occurrence's ``doc_id`` and byte
-    ``start``. A chain of repeats with the same occurrences is joined into one passage. Where a
-    passage runs through one that occurs more often, it may be listed as its parts on either side.
-    Repeated rows list their occurrences once. Many near copies have far more occurrences of repeats
-    than bytes, which is why ``cut_repeats`` merges them inside the tasks.
-    """
-    search = RepeatSearch(min_length, bucket_size, _occurrences, f"{_SPAN}, repeat binary")
-    places = save(search.in_documents(docs).select("doc", F.inline("spans")).distinct())
-    length = (F.col("end") - F.col("start")).alias("length")
-    firsts = places.groupBy("repeat", length).agg(F.min(F.struct("doc", "start")).alias("first"))
-    placed = lookup(places, firsts, ["repeat"], spread_by=["doc", "start"])
-
-    # Overlapping repeats whose occurrences are laid out alike are parts of one passage.
-    begin, end = F.col("first.start"), F.col("first.start") + F.col("length")
-    layout = F.bit_xor(F.xxhash64("doc", F.col("start") - begin)).alias("layout")
-    along = Window.partitionBy("first.doc", "layout").orderBy(begin, "repeat")
-    reached = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    passages = (
-        placed.groupBy("repeat", "length", "first")
-        .agg(layout)
-        .withColumn("opens", F.coalesce(begin > reached, F.lit(True)))
-        .withColumn("passage", F.count_if("opens").over(along))
-        .groupBy("first.doc", "layout", "passage")
-        .agg(F.min_by("repeat", begin).alias("repeat"), (F.max(end) - F.min(begin)).alias("length"))
-        .select("repeat", "length")
-    )
-    return lookup(places, passages, ["repeat"], "inner", spread_by=["doc", "start"]).select(
-        F.hex("repeat").alias("group_id"), "length", "doc.doc_id", "start"
-    )
-
-
-def _occurrences(
-    data: Sequence[bytes], suffixes: SuffixArray, repeats: list[Repeat]
-) -> Iterator[tuple[int, tuple]]:
-    """Every occurrence of every repeat, named by a hash of its bytes."""
-    places = list(zip(suffixes.segment.tolist(), suffixes.offset.tolist()))
-    for length, first, end in repeats:
-        segment, offset = places[first]
-        name = xxhash.xxh3_128_digest(data[segment][offset : offset + length])
-        for segment, offset in set(places[first:end]):
-            yield segment, (offset, offset + length, name)
-
-
-def _covered(
-    data: Sequence[bytes], suffixes: SuffixArray, repeats: list[Repeat]
-) -> Iterator[tuple[int, tuple]]:
-    """The union of all occurrences of the repeats."""
-    longest = np.zeros(len(suffixes.segment), np.int64)
-    for length, first, end in reversed(repeats):
-        longest[first:end] = length
-    stride = max(map(len, data)) + 1
-    starts = (suffixes.segment * stride + suffixes.offset)[longest > 0]
-    for start, end in _merge(starts, starts + longest[longest > 0]):
-        yield start // stride, (start % stride, end % stride)
-
-
-def _merge(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-    """The maximal runs that some spans cover."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    opens = np.ones(len(starts), bool)
-    opens[1:] = starts[1:] > ends[:-1]
-    return list(zip(starts[opens].tolist(), ends[np.roll(opens, -1)].tolist()))
-
-
 def _with_cuts(
     docs: DataFrame, min_length: int, bucket_size: int, whole_characters: bool
 ) -> DataFrame:
     """Each ``row`` with its ``cut``, which is null if the text has no repeat."""
-    found = RepeatSearch(min_length, bucket_size, _covered, _SPAN).in_documents(docs)
-    covered = save(found.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans")))
-    schema = f"removed array<struct<{_SPAN}>>, kept binary"
+    covered = RepeatSearch(min_length, bucket_size).in_documents(docs)
+    schema = f"removed {SPANS}, kept binary"
     cut_type, remove = pa.struct(arrow_schema(schema)), partial(_cut, widen=whole_characters)
 
     @F.arrow_udf(schema)
@@ -163,6 +80,6 @@ def _cut(text: bytes, starts: np.ndarray, ends: np.ndarray, widen: bool) -> tupl
         is_inside[0] = False
         for _ in range(3):
             starts, ends = starts - is_inside[starts], ends + is_inside[ends]
-    removed = _merge(starts, ends)
+    removed = merge_spans(starts, ends)
     borders = [0, *chain.from_iterable(removed), len(text)]
     return removed, b"".join(text[low:high] for low, high in zip(borders[::2], borders[1::2]))

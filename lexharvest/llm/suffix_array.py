@@ -9,13 +9,14 @@ it cannot be extended to the left either: it is a maximal repeat, and they are a
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 # The left context of a segment's start, and of suffixes that follow different bytes.
-_DIVERSE = -1
+DIVERSE = -1
 
 # UTF-8 never uses this byte, so it ends a suffix without equalling any text.
 _PADDING = b"\xff"
@@ -57,29 +58,43 @@ def sort_suffixes(data: Sequence[bytes], segment: np.ndarray, offset: np.ndarray
         common[low : low + len(differs)] = differs.argmax(axis=1)
     lengths = sizes[segment] - offset
     common = np.minimum(common, np.minimum(lengths, np.roll(lengths, -1)))
-    left = np.where(offset > 0, text[starts - 1].astype(np.int64), _DIVERSE)
+    left = np.where(offset > 0, text[starts - 1].astype(np.int64), DIVERSE)
     return SuffixArray(segment, offset, common, left)
 
 
+def sort_whole(data: Sequence[bytes], left: Sequence[int]) -> SuffixArray:
+    """The enhanced suffix array of suffixes of any length, each given with its left context."""
+    order = sorted(range(len(data)), key=data.__getitem__)
+    common = [_common_length(data[one], data[other]) for one, other in pairwise(order)]
+    offsets = np.zeros(len(order), np.int64)
+    return SuffixArray(np.array(order), offsets, np.array([*common, 0]), np.array(left)[order])
+
+
 def maximal_repeats(suffixes: SuffixArray, min_length: int) -> Iterator[Repeat]:
     """Every maximal repeat of at least ``min_length`` bytes, each after those nested in it."""
     common = np.where(suffixes.common >= min_length, suffixes.common, 0)
     ranks = _ranks_worth_scanning(common, suffixes.left)
     leaves = zip(ranks.tolist(), common[ranks].tolist(), suffixes.left[ranks].tolist())
     # The open intervals, outermost first: their length, first rank and left context so far.
-    stack = [[0, 0, _DIVERSE]]
+    stack = [[0, 0, DIVERSE]]
     for rank, shared, left in leaves:
         first = rank
         while shared < stack[-1][0]:
             length, first, context = stack.pop()
             if context != left:
-                left = _DIVERSE
-            if left == _DIVERSE:
+                left = DIVERSE
+            if left == DIVERSE:
                 yield Repeat(length, first, rank + 1)
         if shared > stack[-1][0]:
             stack.append([shared, first, left])
         elif stack[-1][2] != left:
-            stack[-1][2] = _DIVERSE
+            stack[-1][2] = DIVERSE
+
+
+def _common_length(one: bytes, other: bytes) -> int:
+    size = min(len(one), len(other))
+    differs = np.frombuffer(one, np.uint8, size) != np.frombuffer(other, np.uint8, size)
+    return int(np.append(differs, True).argmax())
 
 
 def _ranks_worth_scanning(common: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -87,5 +102,5 @@ def _ranks_worth_scanning(common: np.ndarray, left: np.ndarray) -> np.ndarray:
     continues = common > 0
     tree = np.cumsum(~continues) - ~continues
     has_repeat = np.zeros(len(tree), bool)
-    has_repeat[tree[continues & ((left != np.roll(left, -1)) | (left == _DIVERSE))]] = True
+    has_repeat[tree[continues & ((left != np.roll(left, -1)) | (left == DIVERSE))]] = True
     return np.flatnonzero(has_repeat[tree])

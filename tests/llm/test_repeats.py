@@ -13,7 +13,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lexharvest.llm import minimizers, queries
-from lexharvest.llm.repeats import cut_repeats, repeat_groups, strip_repeats
+from lexharvest.llm.repeat_groups import repeat_groups
+from lexharvest.llm.repeats import cut_repeats, strip_repeats
 from lexharvest.llm.suffix_array import maximal_repeats, sort_suffixes
 from tests.llm.corpus import (
     assert_carries_clashing_columns,
@@ -143,12 +144,19 @@ def test_stripping_leaves_whole_characters_and_drops_emptied_texts(spark):
     assert tuples(stripped, "doc_id", "text", "n_chars") == expected
 
 
-def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
-    random = Random(3)
-    long, short = prose(random, 600), prose(random, 40)
-    texts = [f"1{long}2{short}3", f"4{short}5{short}6", long, f"{prose(random, 99)}7{long}"]
-    groups = defaultdict(set)
-    for row in repeat_groups(documents(spark, enumerate(texts))).collect():
-        groups[row.group_id, row.length].add((row.doc_id, row.start))
-    found = {(length, frozenset(places)) for (_, length), places in groups.items()}
-    assert found == maximal_by_hand([text.encode() for text in texts], 200)
+@pytest.mark.parametrize(("size", "bucket_size"), [(200, 512), (16, 6)])
+def test_the_groups_are_exactly_the_maximal_repeats(spark, size, bucket_size):
+    rows, groups = tangled_corpus(size), defaultdict(list)
+    rows += [(len(rows) + n, f"{n}{rows[7][1] * 2}{rows[9][1]}") for n in range(2)]
+    for row in repeat_groups(documents(spark, rows), size, bucket_size).collect():
+        groups[row.group_id, row.length].append((row.doc_id, row.start))
+    expected = maximal_by_hand([text.encode() for _, text in rows], size)
+    found = sorted((length, sorted(places)) for (_, length), places in groups.items())
+    assert found == sorted((length, sorted(places)) for length, places in expected)
+
+
+def test_groups_of_odd_rows(spark):
+    long = dict(odd_rows())[2**62]
+    groups = repeat_groups(with_clashing_columns(documents(spark, [*odd_rows(), (None, long)])))
+    found = [row for row in tuples(groups, "doc_id", "start", "length") if row[0] != -6]
+    assert found == [(doc_id, 0, len(long.encode())) for doc_id in (None, 2**62)]
