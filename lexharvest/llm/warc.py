@@ -76,11 +76,15 @@ def write_archives(
     return save(parts.mapInArrow(write_archive, _ARCHIVES))
 
 
-def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``length`` of every ``.warc.gz`` file under ``folder``."""
+def list_archives(spark: SparkSession, folder: str, with_content: bool = False) -> DataFrame:
+    """The ``path`` and ``length`` of every ``.warc.gz`` file under ``folder``.
+
+    For a file system that only Spark can reach, ``with_content`` has it load each file whole.
+    """
     reader = spark.read.format("binaryFile")
     files = reader.load(folder, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("path"), "length")
+    listed = files.select(F.col("_metadata.file_path").alias("path"), "length", "content")
+    return listed if with_content else listed.drop("content")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -94,10 +98,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     schema = arrow_schema(RECORDS)
 
     def read_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (path,) in chain.from_iterable(map(as_tuples, batches)):
-            files, location = _locate(path)
+        for path, *content in chain.from_iterable(map(as_tuples, slices(batches))):
             rows, held = [], 0
-            with io.BufferedReader(files.open_input_file(location), _BUFFER_BYTES) as archive:
+            with io.BytesIO(*content) if content else _open(path) as archive:
                 for record in read_records(archive):
                     rows.append(_record_row(path, record))
                     held += _HEADER_BYTES + len(record.payload or b"")
@@ -106,6 +109,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         rows, held = [], 0
             yield as_batch(rows, schema)
 
+    if "content" in archives.columns:
+        return archives.select("path", "content").dropna().mapInArrow(read_archive, RECORDS)
     paths = archives.select("path").dropna().distinct()
     dealt = paths.repartitionByRange(max(1, paths.count()), "path")
     return dealt.mapInArrow(read_archive, RECORDS)
@@ -212,5 +217,10 @@ def _integer(text: str) -> int | None:
     return int(text) if fits else None
 
 
+def _open(uri: str) -> io.BufferedReader:
+    files, location = _locate(uri)
+    return io.BufferedReader(files.open_input_file(location), _BUFFER_BYTES)
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
