@@ -101,7 +101,7 @@ def _side_by_side(turns: DataFrame) -> DataFrame:
 
     def messages(is_chosen: bool) -> Column:
         own = F.when(F.col("is_chosen") == is_chosen, F.col("turn"))
-        return F.sort_array(F.array_distinct(F.collect_list(own)))["message"]
+        return F.sort_array(F.array_distinct(F.collect_set(own)))["message"]
 
     parts = turns.groupBy("conv_id", "part").agg(
         messages(True).alias("chosen"), messages(False).alias("rejected")

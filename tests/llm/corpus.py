@@ -66,7 +66,7 @@ def odd_rows() -> list[tuple]:
         (None, prose(random, 90)),
         (None, None),
         (2**62, prose(random, 40_000)),
-        (-6, "\x00 É É 漢字 😀\x1c\x85 ﻿" * 30),
+        (-6, "\x00 É\u00a0É 漢字 😀\x1c\x85 \ufeff" * 30),
     ]
 
 
