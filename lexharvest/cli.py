@@ -126,7 +126,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the store's CSV reports."""
     store = _store(spark, args.store)
-    export.export(store, args.output, args.limit, args.reports, args.single_file)
+    written = export.export(store, args.output, args.limit, args.reports, args.single_file)
+    if export.REGULATIONS in written:
+        _deliver(written[export.REGULATIONS].summary, args.summary)
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -209,6 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--limit", type=int, help="the most rows per report; 0 means all")
     options.add_argument("--reports", nargs="+", choices=export.REPORTS, default=export.REPORTS)
     options.add_argument("--single-file", action="store_true", help="one file per small report")
+    options.add_argument("--summary", help="a new folder for the counts by kind; else shown")
 
     options = command("restore", _restore, "--store")
     options.add_argument("--regulations", required=True, help="the full regulation report")

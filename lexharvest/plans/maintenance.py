@@ -17,7 +17,7 @@ from lexharvest.plans.load import links_for, links_for_inserted
 from lexharvest.primitives.ordering import number_rows
 from lexharvest.primitives.relational import lookup
 from lexharvest.schemas import DEFAULT_COMPONENT
-from lexharvest.sinks.store import Inserted, Store, parquet_store
+from lexharvest.sinks.store import Inserted, Store, parquet_store, with_month
 from lexharvest.sources.tables import table_path
 from lexharvest.workspace import checkpoint, save_table
 
@@ -43,7 +43,8 @@ def compact(store: Store, folder: str) -> DataFrame:
         .where(F.col("stored_id") != F.col("survivor_id"))
         .select(F.col("stored_id").alias("id"), "survivor_id")
     )
-    save_table(regulations.join(removed, "id", "left_anti"), table_path(folder, "regulations"))
+    survivors = regulations.join(removed, "id", "left_anti")
+    save_table(with_month(survivors), table_path(folder, "regulations"))
 
     homes = regulations.join(removed, "id", "left").select(
         F.col("id").alias("regulations_id"), F.coalesce("survivor_id", "id").alias("home")
@@ -90,7 +91,7 @@ def merge_summaries(batch: Batch, store: Store, folder: str) -> DataFrame:
             "update_at": F.coalesce("revised_at", "update_at"),
         }
     )
-    save_table(revised.select(regulations.columns), table_path(folder, "regulations"))
+    save_table(with_month(revised.select(regulations.columns)), table_path(folder, "regulations"))
     save_table(store.links.read(), table_path(folder, "regulations_component"))
 
     merged = parquet_store(regulations.sparkSession, folder)

@@ -20,6 +20,7 @@ from lexharvest.primitives.relational import near_values
 from lexharvest.schemas import INT, LINKS, REGULATIONS, conform, empty_table, struct_of
 from lexharvest.sinks.footers import Extent, FooterTally
 from lexharvest.sources.tables import table_path
+from lexharvest.workspace import checkpoint_counted
 
 REGULATIONS_PER_FILE = 1_000_000
 
@@ -27,6 +28,11 @@ REGULATIONS_PER_FILE = 1_000_000
 _MONTH = "created_month"
 
 
+def with_month(regulations: DataFrame) -> DataFrame:
+    """Add the column by which loads skip a store's Parquet files."""
+    return regulations.withColumn(_MONTH, month_number("created_at"))
+
+
 class Table(Protocol):
     """An append-only table whose rows get rising ids."""
 
@@ -129,7 +135,7 @@ class _SparkTable(ABC):
         return self._extent().rows > rows
 
     def restore(self, rows: DataFrame) -> None:
-        self._append_clustered(rows, rows.count())
+        self._append_clustered(*checkpoint_counted(rows))
 
     def insert(self, numbered: Numbered, expected_last_id: int | None = None) -> Inserted:
         after = confirmed_last_id(self, expected_last_id)
@@ -140,7 +146,7 @@ class _SparkTable(ABC):
         """Regulations are laid out by month, then entity, so that a load can skip most files."""
         if "created_at" in self.schema.names:
             order, files = [_MONTH, "entity", "id"], total // REGULATIONS_PER_FILE + 1
-            rows = rows.withColumn(_MONTH, month_number("created_at"))
+            rows = with_month(rows)
             rows = rows.coalesce(1) if files == 1 else rows.repartitionByRange(files, *order)
             rows = rows.sortWithinPartitions(*order)
         if total:
@@ -183,9 +189,9 @@ class ParquetTable(_SparkTable):
         return self.spark.read.schema(schema).parquet(*paths)
 
     def read_near(self, records: DataFrame) -> DataFrame:
-        month, months = F.col(_MONTH), records.select(month_number("created_at").alias(_MONTH))
+        month = F.col(_MONTH)
         # Files from other writers lack the month, and are read whole.
-        is_near = near_values(months, _MONTH, month) | month.isNull()
+        is_near = near_values(with_month(records), _MONTH, month) | month.isNull()
         return self._snapshot(**{_MONTH: INT}).where(is_near).drop(_MONTH)
 
     def _extent(self) -> Extent:
