@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexharvest.llm.frames import flat_map, per_text, save, unpack_row, whole_row
-from lexharvest.primitives.relational import keep_where, lookup, prefilter
+from lexharvest.primitives.relational import keep_where, lookup
 
 REPEAT_WINDOW = 8
 
@@ -110,6 +110,20 @@ def count_text(text: bytes) -> Counts:
     )
 
 
+def measure(docs: DataFrame) -> DataFrame:
+    """Add the ``Counts`` of each whole text, and a ``text_hash``. Later steps need no text.
+
+    Null is empty. Every row stays, repeated or not, with its other columns, except that the added
+    ones replace any of the same name.
+    """
+    counts = per_text(count_text, ", ".join(f"{name} bigint" for name in Counts._fields))
+    return unpack_row(
+        docs.select(whole_row(), counts.alias("counts")),
+        **{name: F.col("counts")[name] for name in Counts._fields},
+        text_hash=F.xxhash64("row.text"),
+    )
+
+
 def binomial_upper_bound(events: int, trials: int, risk: float) -> float:
     """The exact (Clopper-Pearson) bound that the true rate exceeds with probability ``risk``."""
     if events >= trials:
@@ -128,7 +142,7 @@ def binomial_upper_bound(events: int, trials: int, risk: float) -> float:
 
 
 def calibrate(
-    docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
+    measured: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
     """Choose each stratum's ``level`` from all labels, ``(doc_id, quality)`` with 1 for good.
 
@@ -140,21 +154,19 @@ def calibrate(
     ignored. Null is a stratum like any other.
     """
     marks = labels.select("doc_id", (F.col("quality") == 1).alias("is_good")).dropna()
-    narrow = docs.select(*dict.fromkeys(["doc_id", "text", settings.stratum]))
-    labelled = _measured(prefilter(narrow, marks, ["doc_id"], marks.count()), settings)
     levels = F.sequence(F.lit(1), F.lit(settings.levels))
     passed = F.size(F.filter(levels, lambda level: _broken_rule(settings, level).isNull()))
-    texts = labelled.select(
-        "row.doc_id",
-        "stratum",
-        F.xxhash64("row.text").alias("text"),
+    texts = measured.select(
+        "doc_id",
+        _stratum(settings),
+        "text_hash",
         F.when(~_fails_base(settings), passed).alias("passed"),
     )
     tallies = save(
         keep_where(texts, F.col("passed").isNotNull())
         .join(marks, "doc_id")
         .groupBy("stratum", "is_good", "passed")
-        .agg(F.count_distinct("text").alias("texts"))
+        .agg(F.count_distinct("text_hash").alias("texts"))
         .groupBy("stratum")
         .agg(F.collect_list(F.struct("is_good", "passed", "texts")).alias("tallies"))
     )
@@ -185,9 +197,9 @@ def best_safe_level(tallies: list[dict], risk: float, settings: QualitySettings)
 
 
 def judge_quality(
-    docs: DataFrame, cutoffs: DataFrame, settings: QualitySettings = QualitySettings()
+    measured: DataFrame, cutoffs: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
-    """Add the ``Counts`` of each whole text, ``base_failed``, ``failed_rule`` and ``kept``.
+    """Add ``base_failed``, ``failed_rule`` and ``kept`` to the rows of ``measure``.
 
     A text fails the base rules if it has too few words, as null and empty ones do, or too many in
     repeats. ``failed_rule`` is the first rule that it breaks at its stratum's level; a value equal
@@ -195,44 +207,41 @@ def judge_quality(
     Every row stays, repeated or not, with its other columns, except that the added ones replace
     any of the same name. No rows give no rows.
     """
+    rows = measured.select(whole_row(), "doc_id", _stratum(settings), *Counts._fields)
+    base_failed, failed_rule = _fails_base(settings), _broken_rule(settings, F.col("level"))
     return unpack_row(
-        _judged(docs, cutoffs, settings),
-        **{name: F.col("counts")[name] for name in Counts._fields},
-        **{name: F.col(name) for name in ("base_failed", "failed_rule", "kept")},
+        lookup(rows, cutoffs.select("stratum", "level"), ["stratum"], spread_by=["doc_id"]),
+        base_failed=base_failed,
+        failed_rule=failed_rule,
+        kept=~base_failed & failed_rule.isNull(),
     )
 
 
 def keep_good(
-    docs: DataFrame, cutoffs: DataFrame, settings: QualitySettings = QualitySettings()
+    docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, unchanged."""
-    return unpack_row(keep_where(_judged(docs, cutoffs, settings), F.col("kept")))
-
+    """Measure, calibrate and judge: the rows of ``docs`` that are kept, unchanged.
 
-def _measured(docs: DataFrame, settings: QualitySettings) -> DataFrame:
-    counts = per_text(count_text, ", ".join(f"{name} bigint" for name in Counts._fields))
-    stratum = F.col(settings.stratum).cast("string")
-    return docs.select(whole_row(), stratum.alias("stratum"), counts.alias("counts"))
+    The texts are measured twice, which costs less than shuffling them to meet their verdicts.
+    """
+    needed = dict.fromkeys(["doc_id", "text", settings.stratum])
+    measured = measure(docs.select(whole_row(), *needed))
+    judged = judge_quality(measured, calibrate(measured, labels, settings), settings)
+    return unpack_row(keep_where(judged, F.col("kept")))
 
 
-def _judged(docs: DataFrame, cutoffs: DataFrame, settings: QualitySettings) -> DataFrame:
-    levels = cutoffs.select("stratum", "level")
-    return (
-        lookup(_measured(docs, settings), levels, ["stratum"], spread_by=["row.doc_id"])
-        .withColumn("base_failed", _fails_base(settings))
-        .withColumn("failed_rule", _broken_rule(settings, F.col("level")))
-        .withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull())
-    )
+def _stratum(settings: QualitySettings) -> Column:
+    return F.col(settings.stratum).cast("string").alias("stratum")
 
 
 def _fails_base(settings: QualitySettings) -> Column:
-    words, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
+    words, repeated = F.col("n_words"), F.col("n_repeat_words")
     return (words < settings.min_words) | (100 * repeated > settings.max_repeat_percent * words)
 
 
 def _broken_rule(settings: QualitySettings, level: Column) -> Column:
     def if_broken(rule: Rule) -> Column:
-        value = F.try_divide(F.col("counts")[rule.counted], F.col("counts")[rule.per])
+        value = F.try_divide(rule.counted, rule.per)
         return F.when(value > settings.cutoff(rule, level), rule.name)
 
     return F.coalesce(*map(if_broken, settings.rules))

@@ -16,7 +16,7 @@ from lexharvest.llm import (
     url_filters,
     warc,
 )
-from lexharvest.llm.frames import read, utf8
+from lexharvest.llm.frames import read, save, utf8
 from lexharvest.llm.tokens import Encoder
 from lexharvest.llm.url_filters import ALLOW, BLOCK
 from lexharvest.sources.tables import spread
@@ -125,9 +125,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and its language's cutoffs."""
-    docs = _documents(spark, data_dir)
-    cutoffs = quality.calibrate(docs, read(spark, data_dir, "labels"))
-    return quality.judge_quality(docs, cutoffs).select(
+    docs = _documents(spark, data_dir).select("doc_id", "lang", "text")
+    measured = save(quality.measure(docs).drop("text"))
+    cutoffs = quality.calibrate(measured, read(spark, data_dir, "labels"))
+    return quality.judge_quality(measured, cutoffs).select(
         "doc_id",
         "n_words",
         "word_chars",
