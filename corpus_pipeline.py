@@ -8,18 +8,20 @@ and an empty table; the operator that it calls says what becomes of them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lexharvest.llm import decontamination, packing, quality, repeats, simhash
 from lexharvest.llm.frames import read, save
 from lexharvest.llm.tokens import Encoder
+from lexharvest.session import build_session
 from lexharvest.sources.tables import spread
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that fail the base rules, as null ones do, or their language's cutoffs."""
-    docs = spread(docs)
-    return quality.keep_good(docs, quality.calibrate(docs, read(spark, sf_dir, "labels")))
+    return quality.keep_good(spread(docs), read(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
