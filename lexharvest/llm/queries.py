@@ -17,6 +17,7 @@ from lexharvest.llm import (
     warc,
 )
 from lexharvest.llm.frames import read, save, utf8
+from lexharvest.llm.lexicon_learning import learn_lexicon
 from lexharvest.llm.tokens import Encoder
 from lexharvest.llm.url_filters import ALLOW, BLOCK
 from lexharvest.sources.tables import spread
@@ -70,7 +71,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a lexicon learned without the labels of a held-out third."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     training_labels = read(spark, data_dir, "labels").where(~held_out)
-    lexicon = toxicity.learn_lexicon(read(spark, data_dir, "documents"), training_labels)
+    lexicon = learn_lexicon(read(spark, data_dir, "documents"), training_labels)
     return toxicity.score_toxicity(_documents(spark, data_dir), lexicon).select(
         "doc_id",
         held_out.alias("held_out"),

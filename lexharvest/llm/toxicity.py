@@ -2,40 +2,25 @@
 
 Texts and terms are folded alike, and one Aho-Corasick automaton finds all terms and exception
 phrases in a single pass. A text's score rises with the weight of its terms per word. The lexicon
-can be written by hand, or learned from labelled documents in any language.
+can be written by hand, or come from ``lexicon_learning``.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cache, cached_property
-from math import log1p
 
 import ahocorasick
-import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from lexharvest.llm.folding import Folding, plain
-from lexharvest.llm.frames import (
-    as_batch,
-    as_tuples,
-    flat_map,
-    per_text,
-    save,
-    slices,
-    unpack_row,
-    utf8,
-    whole_row,
-)
-from lexharvest.sources.tables import spread
+from lexharvest.llm.frames import per_text, unpack_row, whole_row
 
 # Harmless phrases that contain a word which is also an insult.
 EXCEPTIONS = (
@@ -64,18 +49,6 @@ HOMOGLYPHS = {
 # Digits and symbols written for letters. A 1 may mean i or l, so those two are not told apart.
 SUBSTITUTIONS = dict(zip("01345789@$!l", "oieastbgasii", strict=True))
 
-# The most labelled documents that a lexicon is learned from.
-MAX_TRAINING_DOCS = 30_000
-
-# A learned term's uses are mostly toxic, by this many standard deviations, and in this many texts.
-MIN_DEVIATIONS = 2.4
-MIN_TEXTS = 3
-
-_STEM_LENGTHS = range(4, 9)
-_WORD_COUNTS = pa.schema(
-    {"word": pa.string(), "bare": pa.string(), "toxic": pa.int64(), "clean": pa.int64()}
-)
-
 # Added to a text's length, so that one term does not make a very short text extreme.
 _LENGTH_PRIOR = 50
 
@@ -113,6 +86,11 @@ def folded_words(text: str, accents: bool = False) -> list[str]:
     return letters.translate(_ACCENTED if accents else _BARE).split()
 
 
+def unaccented(folded: str) -> str:
+    """Folded text without the accents that it was folded with."""
+    return folded.translate(_BARE)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Weighted terms, the phrases that excuse them, and the scale from density to score.
@@ -131,46 +109,22 @@ class Lexicon:
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add each whole ``text``'s ``score`` from 0 to 1, its ``n_hits`` and the ``terms`` found.
+    """Add each whole ``text``'s ``score`` from 0 to 1, ``density``, ``n_hits`` and ``terms``.
 
     Nothing but the text is read, and nothing is shuffled. Null and empty texts score like any text
     without a hit. Every row stays, repeated or not, with its other columns, except that the added
     ones replace any of the same name. No rows give no rows.
     """
-    matched = docs.select(whole_row(), _matches(docs, lexicon).alias("found"))
-    margin = lexicon.intercept + lexicon.slope * F.col("found.evidence")
+    entries = docs.sparkSession.sparkContext.broadcast((dict(lexicon.terms), lexicon.exceptions))
+    found = per_text(_Matcher(entries).match, "density double, n_hits bigint, terms array<string>")
+    margin = lexicon.intercept + lexicon.slope * F.log1p("found.density")
     return unpack_row(
-        matched,
+        docs.select(whole_row(), found.alias("found")),
         score=1 / (1 + F.exp(-margin)),
-        n_hits=F.col("found.n_hits"),
-        terms=F.col("found.terms"),
+        **{name: F.col("found")[name] for name in ("density", "n_hits", "terms")},
     )
 
 
-def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    exceptions: Sequence[str] = EXCEPTIONS,
-    max_training_docs: int = MAX_TRAINING_DOCS,
-) -> Lexicon:
-    """Learn words, stems and their scale from ``(doc_id, toxic)`` labels, with 1 for toxic.
-
-    It uses a repeatable sample of at most ``max_training_docs`` labels, which bounds the lexicon
-    too. Terms have their folded spelling. Labels with a null are ignored. Copies of a text count
-    once, as toxic if any is. Without texts of both kinds there are no terms, and scores are low.
-    """
-    sample = _training_sample(docs, labels, max_training_docs)
-    sizes = dict(sample.groupBy("is_toxic").count().collect())
-    if len(sizes) < 2:
-        return Lexicon({}, exceptions)
-    texts = spread(sample)
-    lexicon = Lexicon(_telling_terms(texts, sizes[True] / sizes[False]), exceptions)
-    evidence = _matches(texts, lexicon)["evidence"]
-    points = texts.select(evidence, F.col("is_toxic").cast("double")).collect()
-    intercept, slope = _fit_logistic(*np.array(sorted(points)).T)
-    return replace(lexicon, intercept=intercept, slope=slope)
-
-
 def _spaced(words: list[str]) -> str:
     return f" {' '.join(words)} "
 
@@ -190,7 +144,7 @@ class _Matcher:
         for phrase, weight, term in weighted + [(phrase, 0.0, "") for phrase in exceptions]:
             if words := folded_words(phrase, accents=True):
                 key = _spaced(words)[: -1 if phrase.endswith("*") else None]
-                entries[key.translate(_BARE)].append((key, weight, term))
+                entries[unaccented(key)].append((key, weight, term))
         for bare, spellings in entries.items():
             automaton.add_word(bare, (bare, spellings))
         automaton.make_automaton()
@@ -215,98 +169,4 @@ class _Matcher:
             elif -negated_last > excused_to:
                 hits[start] = max((weight, term), hits.get(start, (0.0, "")))
         density = 1000 * sum(weight for weight, _ in hits.values()) / (len(words) + _LENGTH_PRIOR)
-        return log1p(density), len(hits), sorted({term for _, term in hits.values()})
-
-
-def _matches(docs: DataFrame, lexicon: Lexicon) -> Column:
-    entries = docs.sparkSession.sparkContext.broadcast((dict(lexicon.terms), lexicon.exceptions))
-    return per_text(_Matcher(entries).match, "evidence double, n_hits bigint, terms array<string>")
-
-
-def _training_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The different texts of at most ``limit`` ids, each with ``is_toxic``."""
-    marks = labels.select("doc_id", (F.col("toxic") == 1).alias("is_toxic")).dropna()
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
-    # Thinning first keeps the top-k from gathering ``limit`` rows from every task.
-    thinned = marks.where(draw < 1.1 * limit / max(1, marks.count()))
-    drawn = F.broadcast(thinned.orderBy(draw, "doc_id", "is_toxic").limit(limit))
-    labelled = docs.select("doc_id", utf8().alias("text")).join(drawn, "doc_id")
-    return save(labelled.groupBy("text").agg(F.max("is_toxic").alias("is_toxic")))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean ones among a few ``(text, is_toxic)`` rows each word occurs."""
-    for batch in slices(batches):
-        toxic, clean = Counter(), Counter()
-        for text, is_toxic in as_tuples(batch):
-            words = set(folded_words(text.decode("utf-8", "replace"), accents=True))
-            (toxic if is_toxic else clean).update(words)
-        counts = [
-            (word, word.translate(_BARE), toxic.get(word, 0), clean.get(word, 0))
-            for word in toxic.keys() | clean
-        ]
-        yield as_batch(counts, _WORD_COUNTS)
-
-
-def _words_in_context(text_id: int, text: bytes) -> Iterator[tuple]:
-    """Each word of a text once, with the words on either side of it."""
-    words = folded_words(text.decode("utf-8", "replace"), accents=True)
-    for word, neighbours in dict(zip(words, zip(["", *words], [*words[1:], ""]))).items():
-        yield text_id, word, " ".join(neighbours)
-
-
-def _forms(word: Column) -> Column:
-    """A word and its stems."""
-    star = F.lit("*")
-    stems = [F.when(F.length(word) >= n, F.concat(word.substr(1, n), star)) for n in _STEM_LENGTHS]
-    return F.array_compact(F.array(word, *stems))
-
-
-def _telling_terms(sample: DataFrame, prior_odds: float) -> dict[str, float]:
-    """The words and stems that mark toxic texts, weighted by their log-likelihood ratio.
-
-    A candidate is used mostly in toxic texts. But so is any rare word in a much-copied toxic text,
-    which always has the same neighbours. So a term must stand in a new context at least every
-    second time. Of the candidates that fit one word, only the best gets the credit for it.
-    """
-    toxic, clean, word = F.col("toxic"), F.col("clean"), F.col("word")
-    totals = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    counted = sample.mapInArrow(_count_words, from_arrow_schema(_WORD_COUNTS))
-    forms = save(counted.groupBy(word, "bare").agg(*totals)).withColumn(
-        "term", F.explode(F.array_union(_forms(word), _forms(F.col("bare"))))
-    )
-    ratio = (toxic + 0.5) / (clean + 0.5) / prior_odds
-    candidates = (
-        forms.groupBy("term")
-        .agg(*totals)
-        .where((toxic - clean >= MIN_DEVIATIONS * F.sqrt(toxic + clean)) & (ratio >= 4))
-        .select("term", F.log(ratio).alias("weight"))
-    )
-    # Among forms with the same evidence, the most specific wins.
-    merit = F.struct("weight", ~F.col("term").endswith("*"), F.length("term"), "term")
-    best = forms.join(save(candidates), "term").groupBy(word).agg(F.max(merit).alias("best"))
-
-    toxic_texts = sample.where("is_toxic").select(F.xxhash64("text").alias("text_id"), "text")
-    uses = flat_map(toxic_texts, _words_in_context, "text_id bigint, word string, context string")
-    is_varied = 2 * F.count_distinct("context") >= F.count("*")
-    terms = (
-        uses.join(save(best), "word")
-        .groupBy("best.term", "best.weight")
-        .agg((is_varied & (F.count_distinct("text_id") >= MIN_TEXTS)).alias("is_telling"))
-    )
-    return dict(sorted(terms.where("is_telling").select("term", "weight").collect()))
-
-
-def _fit_logistic(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope, by Newton's method. A ridge keeps them finite if classes separate."""
-    features = np.column_stack([np.ones_like(evidence), evidence])
-    ridge, coefficients = 0.1 * np.eye(2), np.zeros(2)
-    for _ in range(100):
-        chance = 1 / (1 + np.exp(-features @ coefficients))
-        gradient = features.T @ (chance - is_toxic) + ridge @ coefficients
-        curvature = (features.T * (chance * (1 - chance))) @ features + ridge
-        step = np.linalg.solve(curvature, gradient)
-        coefficients -= step
-        if np.abs(step).max() < 1e-9:
-            break
-    return float(coefficients[0]), float(coefficients[1])
+        return density, len(hits), sorted({term for _, term in hits.values()})

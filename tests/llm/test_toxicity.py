@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from lexharvest.llm import queries
-from lexharvest.llm.toxicity import Lexicon, folded_words, learn_lexicon, score_toxicity
+from lexharvest.llm.lexicon_learning import learn_lexicon
+from lexharvest.llm.toxicity import Lexicon, folded_words, score_toxicity
 from tests.llm.corpus import (
     assert_carries_clashing_columns,
     documents,
@@ -88,10 +89,13 @@ def test_odd_rows_are_scored_whole_in_one_pass(spark):
 def test_a_learned_stem_finds_new_forms_and_a_copied_text_teaches_no_bystanders(spark):
     random = Random(2)
     endings = ["a", "en", "ox", "ut", "ie", "yr"]
-    toxic = [f"{prose(random, 30)} grumx{end} {prose(random, 5)} fnord" for end in endings * 6]
-    near_copies = [f"{prose(random, 2)} grumxa fnord bystander" for _ in range(10)]
-    texts = [*toxic, *near_copies, *(prose(random, 30) for _ in range(300)), None]
-    labels = [(n, int(n < 46)) for n in range(len(texts))] + [(None, 1), (50, None), (999, 1)]
+    toxic = [
+        " ".join(f"{prose(random, 10)} {word}" for word in (f"grumx{ending}", "fnord", "do"))
+        for ending in endings * 6
+    ]
+    toxic += [f"{prose(random, 2)} grumxa fnord bystander {prose(random, 2)}" for _ in range(200)]
+    texts = [*toxic, *(prose(random, 30) for _ in range(900)), None]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))] + [(None, 1), (5, None), (-1, 1)]
     lexicon = learn_lexicon(documents(spark, enumerate(texts)), table(spark, LABELS, labels))
     assert set(lexicon.terms) == {"grumx*", "fnord"}
     unseen = documents(spark, enumerate(["gruMXopod fn0rd", "a bystander"]))
