@@ -127,7 +127,9 @@ def drop_near_duplicates(
     classes = _classes(_fingerprints(docs, shingle_words), max_distance, BUCKET_SIZE)
     firsts = classes.groupBy("root").agg(F.min("first")["doc"].alias("doc"))
     copy = F.row_number().over(Window.partitionBy("doc").orderBy("tie_break"))
-    rows = docs.select(whole_row(), doc_key(), row_hash().alias("tie_break"))
+    # With keys of exactly one type, the window and the join share one shuffle of the texts.
+    key = doc_key().cast(firsts.schema["doc"].dataType).alias("doc")
+    rows = docs.select(whole_row(), key, row_hash().alias("tie_break"))
     distinct = rows.withColumn("copy", copy).where(F.col("copy") == 1)
     return unpack_row(distinct.join(firsts, "doc"))
 
