@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from math import isqrt
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -68,10 +69,10 @@ def row_hash() -> Column:
 
 def unpack_row(rows: DataFrame, **columns: Column) -> DataFrame:
     """The columns inside ``row``, and ``columns``, which replace any of the same name."""
-    row = F.col("row")
-    for name, value in columns.items():
-        row = row.withField(name, value)
-    return rows.select(row.alias("row")).select("row.*")
+    added = f"added_{uuid4().hex}"
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    unpacked = rows.select("row.*", values.alias(added))
+    return unpacked.withColumns({name: F.col(added)[name] for name in columns}).drop(added)
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,4 +146,5 @@ def rank_in_groups(
     ahead = laned.groupBy("group", "lane").count().withColumn("ahead", running - F.col("count"))
     place = F.row_number().over(Window.partitionBy("group", "lane").orderBy("identity"))
     ranked = laned.withColumn("place", place).join(ahead, ["group", "lane"])
-    return unpack_row(ranked, **{name: F.col("ahead") + F.col("place") - 1})
+    # Handing back the window's own key lets a later filter on the group reach the scan.
+    return unpack_row(ranked, **{group: F.col("group"), name: F.col("ahead") + F.col("place") - 1})

@@ -113,6 +113,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     ranked = rank_in_groups(rows, "length", histogram, F.col("identity"), "rank")
     return unpack_row(
         ranked.join(F.broadcast(plan), "length").where("rank >= first_rank AND rank < end_rank"),
+        length=F.col("length"),
         sequence_id=F.expr("first_sequence + (rank - first_rank) DIV per_sequence"),
         offset=F.expr("first_offset + (rank - first_rank) % per_sequence * length"),
     )
@@ -126,8 +127,13 @@ def assemble_sequences(
     The ids are padded to ``capacity``, unless their number is a power of two already.
     """
     piece = F.struct("offset", "doc_id", "start", "length", "ids")
-    sequences = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
+    is_full = F.col("length") == capacity
+    # A piece that fills its sequence has nothing to meet, and is not shuffled again.
+    sequences = (
+        placed.where(~is_full)
+        .groupBy("sequence_id")
+        .agg(F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .union(placed.where(is_full).select("sequence_id", "length", F.array(piece)))
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
