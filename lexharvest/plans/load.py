@@ -43,8 +43,8 @@ class LoadPlan:
         regulations: stored rows that include all those of the batch's entities.
         nearby_keys: ``stored_keys`` that include all those in the batch.
         last_id: the highest stored id.
-        has_new: whether any of the documents is new.
-        has_stored: whether any of them is stored.
+        new: how many of the documents are new.
+        stored: how many of them are stored.
     """
 
     batch: Batch
@@ -53,8 +53,8 @@ class LoadPlan:
     regulations: DataFrame
     nearby_keys: DataFrame
     last_id: int
-    has_new: bool
-    has_stored: bool
+    new: int
+    stored: int
 
     def stats(self) -> DataFrame:
         """Processed, existing, duplicate and inserted counts, and a status, per entity."""
@@ -156,15 +156,15 @@ def plan_load(batch: Batch, store: Store) -> LoadPlan:
         oversize=F.count_if(is_new & is_oversize()),
     )
     to_insert = insertable(documents) if counts["oversize"] else documents.where(is_new)
-    has_new, has_stored = counts["new"] > 0, counts["stored"] > 0
-    return LoadPlan(batch, documents, to_insert, regulations, nearby, last_id, has_new, has_stored)
+    new, stored = counts["new"], counts["stored"]
+    return LoadPlan(batch, documents, to_insert, regulations, nearby, last_id, new, stored)
 
 
 def insert_parents(plan: LoadPlan, store: Store) -> Inserted:
     """The first write of a load: the new regulations, with ids in the order of the batch."""
-    if not plan.has_new:
+    if not plan.new:
         return Inserted(store.regulations, after=plan.last_id, last=plan.last_id)
-    numbered = number_rows(plan.insertable, plan.batch.order, "id")
+    numbered = number_rows(plan.insertable, plan.batch.order, "id", scanned=plan.new + plan.stored)
     return store.regulations.insert(numbered, expected_last_id=plan.last_id)
 
 
@@ -225,7 +225,7 @@ def load(
     store.create()
     parents = insert_parents(plan, store)
     due, repaired = links_for_inserted(parents, component), None
-    if complete_links and plan.has_stored:
+    if complete_links and plan.stored:
         overdue = links_for(_left_unlinked(plan, store), component, after=due.total)
         due = Numbered(due.rows.unionByName(overdue.rows.drop("entity")), due.total + overdue.total)
         repaired = overdue.rows

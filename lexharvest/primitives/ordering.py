@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexharvest.primitives.relational import array_of, lookup
-from lexharvest.workspace import checkpoint
+from lexharvest.workspace import checkpoint, checkpoint_counted
 
 Order = Sequence[Column | str]
 
@@ -22,6 +22,9 @@ Order = Sequence[Column | str]
 # limit for which that is acceptable.
 MAX_GATHERED_ROWS = 1000
 
+# One task sorts this many rows sooner than they could be sampled and dealt into blocks.
+ONE_BLOCK_ROWS = 100_000
+
 
 class Numbered(NamedTuple):
     """Rows that have been given consecutive numbers, and how many they are."""
@@ -40,8 +43,18 @@ def _sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     return checkpoint(rows.orderBy(*order).withColumns(places))
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Numbered:
-    """Add the column ``name``, which counts on from ``after`` in ``order``, without gaps."""
+def number_rows(
+    rows: DataFrame, order: Order, name: str, after: int = 0, scanned: int | None = None
+) -> Numbered:
+    """Add the column ``name``, which counts on from ``after`` in ``order``, without gaps.
+
+    Args:
+        scanned: if known, how many saved rows are read to produce ``rows``.
+    """
+    if scanned is not None and scanned <= ONE_BLOCK_ROWS:
+        block = rows.coalesce(1).sortWithinPartitions(*order)
+        number = F.monotonically_increasing_id() + (after + 1)
+        return Numbered(*checkpoint_counted(block.withColumn(name, number)))
     blocks = _sorted_blocks(rows, order)
     sizes = sorted(blocks.groupBy("_block").agg(F.min("_position"), F.count("*")).collect())
     shifts = [0] * (sizes[-1]["_block"] + 1 if sizes else 1)

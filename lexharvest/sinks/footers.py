@@ -30,7 +30,7 @@ class FooterTally:
 
     def extent(self, table: DataFrame) -> Extent:
         """The extent of a plain scan of the table."""
-        files, (seen, extent) = frozenset(table.inputFiles()), self._known
+        files, (seen, extent) = _files(table), self._known
         if not seen <= files:
             seen, extent = frozenset(), Extent()
         new = list(files - seen)
@@ -46,6 +46,12 @@ class FooterTally:
         return extent
 
 
+def _files(table: DataFrame) -> frozenset[str]:
+    """The files' URIs, fetched from the JVM in one call rather than one per file."""
+    as_sequence = getattr(table.sparkSession._jvm, "scala.Predef").genericWrapArray
+    return frozenset(as_sequence(table._jdf.inputFiles()).mkString(" ").split())
+
+
 def _stated(spark: SparkSession, uri: str) -> Extent | None:
     """What a file's footer says, or None if it was written without statistics."""
     java = spark._jvm

@@ -101,7 +101,10 @@ def test_a_load_that_another_has_overtaken_writes_nothing(spark, store):
     assert store.regulations.read().count() == 1
 
 
-def test_failed_tasks_change_neither_ids_nor_counters(spark, tmp_path):
+@pytest.mark.parametrize("one_block", [0, 1000])
+def test_failed_tasks_change_neither_ids_nor_counters(spark, tmp_path, monkeypatch, one_block):
+    monkeypatch.setattr("lexharvest.primitives.ordering.ONE_BLOCK_ROWS", one_block)
+
     def fail_after_the_first_attempt(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
@@ -177,6 +180,7 @@ def test_a_huge_store_is_loaded_the_same(spark, awkward_dir, monkeypatch, bound)
     monkeypatch.setattr("lexharvest.primitives.relational.MAX_BROADCAST_KEYS", bound)
     monkeypatch.setattr("lexharvest.primitives.relational.MIN_HOT_ROWS", bound)
     monkeypatch.setattr("lexharvest.primitives.relational.MAX_LISTED_VALUES", bound)
+    monkeypatch.setattr("lexharvest.primitives.ordering.ONE_BLOCK_ROWS", bound)
     with settings(spark, LIKE_A_CLUSTER):
         links = loads.resume_interrupted_load(spark, awkward_dir)
         assert_matches_sql(links, awkward_dir, loads_sql.RESUME_INTERRUPTED_LOAD)
