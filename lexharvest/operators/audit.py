@@ -38,14 +38,21 @@ def integrity_findings(regulations: DataFrame, links: DataFrame) -> DataFrame:
         null_parent=parent_id.isNull(),
         null_component=component.isNull(),
         repeated_link=component.isNotNull() & (F.col("id") > F.col("first_id")),
+        # Every link is a suspect of this, until its id has been counted below.
+        repeated_link_id=F.lit(True),
     )
     of_parents = listed(
         faults.withColumn("id", parent_id),
         unlinked_parent=F.col("uses") == 0,
         repeated_regulation_id=F.col("parents") > 1,
     )
-    ids = links.groupBy("id").agg(F.min(parent_id).alias("regulations_id"), F.count("*").alias("n"))
-    return of_links.union(of_parents.distinct()).union(listed(ids, repeated_link_id=F.col("n") > 1))
+    return (
+        of_links.union(of_parents)
+        .groupBy("problem", "id")
+        .agg(F.min(parent_id).alias("regulations_id"), F.count("*").alias("rows"))
+        .where((F.col("problem") != "repeated_link_id") | (F.col("rows") > 1))
+        .drop("rows")
+    )
 
 
 def _faulty_pairs(regulations: DataFrame, links: DataFrame) -> DataFrame:

@@ -80,8 +80,11 @@ def test_matching_reads_only_the_keys_of_the_store(spark, sample_dir):
     assert not any("summary" in scan for scan in scans)
 
 
-def test_the_audit_takes_few_scans(spark, sample_dir):
-    assert plan_of(upkeep.link_integrity_audit(spark, sample_dir)).count("FileScan") <= 4
+def test_the_audit_takes_five_scans_in_all(spark, sample_dir, monkeypatch):
+    saving = Mock(wraps=workspace.save_table)
+    monkeypatch.setattr("lexharvest.operators.audit.save_table", saving)
+    jobs = [upkeep.link_integrity_audit(spark, sample_dir), *saving.call_args.args]
+    assert "".join(map(plan_of, jobs)).count("FileScan") <= 5
 
 
 def test_the_default_rules_run_no_python(spark, sample_dir):

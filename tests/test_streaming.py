@@ -21,10 +21,12 @@ from lexharvest.streaming.loading import load_records
 from lexharvest.streaming.monitors import daily_validation_counts
 from tests.support.model import model_of
 from tests.support.tables import (
+    LIKE_A_CLUSTER,
     assert_matches_sql,
     assert_same_rows,
     frame,
     record,
+    settings,
     tuples,
     with_failing_links,
 )
@@ -39,6 +41,12 @@ def test_the_page_stream_stores_what_the_batch_job_does(spark, data_dir):
     assert set(tuples(added, *KEY, "summary", "update_at")) <= versions
 
 
+def test_the_news_are_the_same_when_the_marks_are_too_many_to_broadcast(spark, awkward_dir):
+    with settings(spark, LIKE_A_CLUSTER):
+        news = streams.stream_new_content(spark, awkward_dir)
+    assert_same_rows(news, list(model_of(awkward_dir).stream_new_content()))
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
     records = pq.read_table(f"{awkward_dir}/scraped_records.parquet")
     limits = {"max_rows_per_file": records.num_rows // 6, "row_group_size": records.num_rows // 6}
