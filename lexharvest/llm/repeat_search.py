@@ -16,6 +16,7 @@ overlapping repeats, which cover the same bytes. ``repeat_groups`` gives their f
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
@@ -47,6 +48,8 @@ BUCKET_SIZE = 512
 
 SPANS = "array<struct<start int, end int>>"
 
+# A longer text is searched as overlapping stretches, which bounds the memory that one row needs.
+_STRETCH_BYTES = 1 << 19
 _SPLIT_FACTOR = 12
 _SUFFIXES_PER_SORT = 5000
 _SEGMENT = "starts array<int>, bucket bigint, anchor_offset int, data binary"
@@ -67,8 +70,26 @@ class RepeatSearch:
     def in_documents(self, docs: DataFrame) -> DataFrame:
         """A saved table of each ``doc`` that has repeats, with ``spans`` that cover them."""
         reach = self.min_length - anchor_length(self.min_length) + 1
-        found = self._spans(_shared_segments(docs, self.min_length), reach).toDF("doc", "spans")
-        return save(found.groupBy("doc").agg(F.flatten(F.collect_set("spans")).alias("spans")))
+        found = self._spans(self._shared_segments(_stretches(docs, self.min_length)), reach)
+        doc = F.col("owner").dropFields("base").alias("doc")
+        spans = F.transform("spans", lambda span: _shift(span, F.col("owner.base"))).alias("spans")
+        gathered = F.flatten(F.collect_set("spans")).alias("spans")
+        return save(found.select(doc, spans).groupBy("doc").agg(gathered))
+
+    def _shared_segments(self, texts: DataFrame) -> DataFrame:
+        """The segments whose anchor occurs again, with their ``starts`` in their ``owner``."""
+        schema = f"{ddl(texts, 'owner')}, {_SEGMENT}"
+        target, min_length, merged = arrow_schema(schema), self.min_length, self.merged
+
+        def cut_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                owners, data, lone = (column.to_pylist() for column in batch.columns)
+                found = _segment_starts(data, lone, min_length, merged)
+                rows = [(owners[at], starts, *segment) for (at, *segment), starts in found.items()]
+                yield as_batch(rows, target)
+
+        marked = texts.join(save(_lone_segments(texts, min_length)), "owner", "left")
+        return marked.mapInArrow(cut_shared, schema).withColumn("copies", F.size("starts"))
 
     def _spans(self, segments: DataFrame, reach: int) -> DataFrame:
         """The spans in the ``owner``s of ``segments`` that stand for at most ``reach`` suffixes."""
@@ -141,27 +162,29 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[opens].tolist(), ends[np.roll(opens, -1)].tolist()))
 
 
-def _shared_segments(docs: DataFrame, min_length: int) -> DataFrame:
-    """The segments whose anchor occurs more than once, with their ``starts`` in their ``owner``."""
-    texts = docs.select(doc_key().alias("owner"), utf8().alias("text"))
-    texts = texts.where(F.length("text") >= min_length)
-    schema = f"{ddl(texts, 'owner')}, {_SEGMENT}"
-    target = arrow_schema(schema)
+def _stretches(docs: DataFrame, min_length: int) -> DataFrame:
+    """Each ``text`` from the ``base`` in its ``owner``. Every window lies in exactly one."""
+    texts = docs.select(doc_key(), utf8().alias("text")).where(F.length("text") >= min_length)
+    bases = F.sequence(F.lit(0), F.length("text") - min_length, F.lit(_STRETCH_BYTES))
+    return texts.withColumn("base", F.explode(bases)).select(
+        F.struct("doc.*", "base").alias("owner"),
+        F.substring("text", F.col("base") + 1, _STRETCH_BYTES + min_length - 1).alias("text"),
+    )
 
-    def cut_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            owners, data, lone = (column.to_pylist() for column in batch.columns)
-            lone = [set(starts or ()) for starts in lone]
-            segments = zip(*(column.tolist() for column in cut_segments(data, min_length)))
-            starts = {}
-            for at, start, end, anchor, offset in segments:
-                if start not in lone[at]:
-                    starts.setdefault((at, anchor, offset, data[at][start:end]), []).append(start)
-            rows = [(owners[at], own, *segment) for (at, *segment), own in starts.items()]
-            yield as_batch(rows, target)
 
-    marked = texts.join(save(_lone_segments(texts, min_length)), "owner", "left")
-    return marked.mapInArrow(cut_shared, schema).withColumn("copies", F.size("starts"))
+def _segment_starts(
+    texts: list[bytes], lone: list[list[int] | None], min_length: int, merged: bool
+) -> dict[tuple, list[int]]:
+    """Where each segment that is not ``lone`` starts, by its text, anchor, offset and bytes."""
+    skipped, found = [set(starts or ()) for starts in lone], defaultdict(list)
+    for at, start, end, anchor, offset in zip(*map(memoryview, cut_segments(texts, min_length))):
+        if start not in skipped[at]:
+            starts = found[at, anchor, offset, texts[at][start:end]]
+            # Of three overlapping copies, as in a loop, the middle one covers nothing more.
+            if merged and len(starts) > 1 and start - starts[-2] <= end - start:
+                starts.pop()
+            starts.append(start)
+    return found
 
 
 def _lone_segments(texts: DataFrame, min_length: int) -> DataFrame:
@@ -176,7 +199,8 @@ def _lone_segments(texts: DataFrame, min_length: int) -> DataFrame:
 
     schema = f"anchor bigint, uses bigint, start bigint, {ddl(texts, 'owner')}"
     # Where there is one use, the minimum of each field is that use's value.
-    only_owner = F.struct(*(F.min(f"owner.{name}").alias(name) for name in ("doc_id", "text_hash")))
+    fields = texts.schema["owner"].dataType.names
+    only_owner = F.struct(*(F.min(f"owner.{name}").alias(name) for name in fields))
     return (
         texts.mapInArrow(count_anchors, schema)
         .groupBy("anchor")

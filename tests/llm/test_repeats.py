@@ -113,6 +113,17 @@ def test_exactly_the_repeated_windows_go_however_buckets_are_split(spark, size,
         assert_cuts(cut_repeats(documents(spark, rows), size, bucket_size), rows, size)
 
 
+def test_a_long_text_is_searched_in_stretches_without_loss(spark, monkeypatch):
+    monkeypatch.setattr("lexharvest.llm.repeat_search._STRETCH_BYTES", 70)
+    rows = tangled_corpus(50)
+    assert_cuts(cut_repeats(documents(spark, rows), 50), rows, 50)
+
+
+def test_one_letter_written_a_million_times_goes_whole(spark):
+    cut = cut_repeats(documents(spark, [(1, f"<{'a' * 10**6}>")]))
+    assert tuples(cut, "removed", "kept") == [([(1, 10**6 + 1)], b"<>")]
+
+
 def test_odd_rows(spark):
     cut = cut_repeats(with_clashing_columns(documents(spark, odd_rows())))
     assert_cuts(cut, odd_rows(), 200)
