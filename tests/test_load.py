@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from lexharvest.operators.audit import integrity_findings
 from lexharvest.plans.batches import only_entity, quarantine_oversize, validate_batch
 from lexharvest.plans.load import insert_parents, load, plan_load
+from lexharvest.primitives.ordering import Numbered
 from lexharvest.queries import loads, loads_sql
 from lexharvest.rules import Rule, load_rules
 from lexharvest.schemas import LINKS, RECORD_FIELDS, REGULATIONS
@@ -206,6 +207,15 @@ def test_a_database_keeps_wall_clocks_through_changes_of_daylight_saving(spark,
     assert tuples(table.read(), "id", "created_at") == list(enumerate(times))
 
 
+def test_a_database_gives_ids_in_order_however_the_rows_arrive(spark, database):
+    table = database_store(database).regulations
+    table.create()
+    rows = [regulation(n * 37 % 500 + 1, summary="") for n in range(500)]
+    table.insert(Numbered(frame(spark, "regulations", rows), len(rows)))
+    expected = [(n, f"Decreto {n}", "") for n in range(1, 501)]
+    assert tuples(table.read(), "id", "title", "summary") == expected
+
+
 def test_a_database_task_that_commits_twice_inserts_once(spark, database, monkeypatch):
     save = DataFrameWriter.save
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer: [save(writer) for _ in range(3)])
