@@ -8,12 +8,13 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lexharvest.llm.frames import as_batch, as_tuples, flat_map, save, slices, utf8
 from lexharvest.llm.toxicity import EXCEPTIONS, Lexicon, folded_words, score_toxicity, unaccented
+from lexharvest.primitives.relational import lookup
 from lexharvest.sources.tables import spread
 
 # The most labelled documents that a lexicon is learned from.
@@ -112,14 +113,14 @@ def _telling_terms(sample: DataFrame, prior_odds: float) -> dict[str, float]:
 
     toxic_texts = sample.where("is_toxic").select(F.xxhash64("text").alias("text_id"), "text")
     schema = "text_id bigint, word string, before string, after string"
-    new_before, new_after = (
-        F.col(side) != F.mode(side, deterministic=True).over(Window.partitionBy(term))
-        for side in ("before", "after")
+    uses = save(flat_map(toxic_texts, _words_in_context, schema).join(fitting, "word"))
+    usual = uses.groupBy(term).agg(
+        *(F.mode(side, deterministic=True).alias(f"usual_{side}") for side in ("before", "after"))
     )
+    is_new = F.expr("before != usual_before AND after != usual_after")
     confirmed = (
-        flat_map(toxic_texts, _words_in_context, schema)
-        .join(fitting, "word")
-        .withColumn("context", F.when(new_before & new_after, F.struct("before", "after")))
+        lookup(uses, save(usual), ["term"], spread_by=["text_id"])
+        .withColumn("context", F.when(is_new, F.struct("before", "after")))
         .groupBy(term, clean)
         .agg((F.count_distinct("context") + 1).alias("toxic"), F.count_distinct("text_id"))
         .toDF("term", "clean", "toxic", "texts")
