@@ -30,7 +30,10 @@ LABELS = "doc_id bigint, toxic int"
 
 @pytest.mark.parametrize(
     "disguise",
-    ["LOSER!!", "l0$3r", "1o5er", "lоѕеr", "ｌｏｓｅｒ", "lo\u200bser", "lösér", "𝐥𝐨𝐬𝐞𝐫", "!loser$$$ 42"],
+    [
+        "LOSER!!", "l0$3r", "1o5er", "lоѕеr", "ｌｏｓｅｒ", "lo\u200bser", "lösér", "𝐥𝐨𝐬𝐞𝐫",
+        "!loser$$$ 42",
+    ],
 )
 def test_disguises_fold_to_the_plain_word(disguise):
     assert folded_words(disguise) == folded_words("loser")
