@@ -48,20 +48,29 @@ class Layout(NamedTuple):
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # The rest of a start tag, in which a ">" ends the tag unless it is inside a quoted value.
-_TAG_REST = r"""[^>=]*+ (?: =\s*+ (?: "[^"]*+" | '[^']*+' | (?!["'])[^\s>]*+ ) [^>=]*+ )*+ >"""
+_VALUE = r"""=\s*+ (?: "[^"]*+" | '[^']*+' | (?!["'])[^\s>]*+ )"""
+_TAG_REST = rf"[^>=]*+ (?: {_VALUE} [^>=]*+ )*+ >"
+
+# The rest of a tag that closes itself. A slash that ends an unquoted value belongs to the value.
+_SELF_CLOSED = rf"(?: [^>=]*+ {_VALUE} )*+ [^>=]* />"
+
+_OPENS = rf"(?=[\s/>]) (?!{_SELF_CLOSED}) {_TAG_REST}"
 
 # Everything that is not text, without its "<". The last branch is an unfinished last tag.
 _MARKUP = re.compile(
     rf"""<( /[^>]*+>
-          | (?i:script)(?=[\s/>]) {_TAG_REST} .*? (?: </(?i:script)(?=[\s/>])[^>]*+> | \Z )
-          | (?i:style)(?=[\s/>]) {_TAG_REST} .*? (?: </(?i:style)(?=[\s/>])[^>]*+> | \Z )
+          | (?i:script) {_OPENS} .*? (?: </(?i:script)(?=[\s/>])[^>]*+> | \Z )
+          | (?i:style) {_OPENS} .*? (?: </(?i:style)(?=[\s/>])[^>]*+> | \Z )
           | [a-zA-Z] {_TAG_REST}
           | !-- .*? (?: --> | \Z )
           | [!?] [^>]*+ >
           | [a-zA-Z/!?] .*+ | \Z )""",
     re.VERBOSE | re.DOTALL | re.ASCII,
 )
-_TAG = re.compile(rf"(/?) ([a-zA-Z][^\s/>]*+) ({_TAG_REST})", re.VERBOSE | re.ASCII)
+_TAG = re.compile(
+    rf"(/?) ([a-zA-Z][^\s/>]*+) ( (?P<self_closed>{_SELF_CLOSED}) | {_TAG_REST} )",
+    re.VERBOSE | re.ASCII,
+)
 _ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 
 
@@ -79,6 +88,7 @@ def _joined(texts: list[str]) -> str:
 
 
 # A tag's name, whether it is an end tag, its attributes and the selectors that accept it.
+# A void or self-closed element has no name here, since no end tag can refer to it.
 _Tag = tuple[str, bool, dict[str, str], Sequence[Selector]]
 _NOT_A_TAG: _Tag = ("", False, {}, ())
 
@@ -109,7 +119,8 @@ class RowCutter:
         }
         classes = attributes.get("class", "").split()
         selectors = [s for s in self._selectors if s.tag == name and s.accepts(classes)]
-        return name, False, attributes, selectors
+        is_empty = name in _VOID or parts["self_closed"]
+        return "" if is_empty else name, False, attributes, selectors
 
     def _elements(self, tags: list[_Tag]) -> tuple[dict[Selector, list[int]], list[int]]:
         """The positions of each selector's start tags, and for each position where it closes.
@@ -130,11 +141,11 @@ class RowCutter:
                 continue
             for selector in selected_by:
                 starts[selector].append(position)
-            if name in _VOID:
-                ends[position] = position
-            elif name:
+            if name:
                 unclosed.append((name, position))
                 depth[name] += 1
+            else:
+                ends[position] = position
         return starts, ends
 
     def cut(self, html: str) -> list[tuple[str | None, ...]]:

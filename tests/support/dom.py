@@ -36,13 +36,13 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.path = [Element("")]
 
+    def handle_startendtag(self, tag, attrs):
+        self.path[-1].children.append(Element(tag, {name: value or "" for name, value in attrs}))
+
     def handle_starttag(self, tag, attrs):
-        element = Element(tag, {name: value or "" for name, value in attrs})
-        self.path[-1].children.append(element)
+        self.handle_startendtag(tag, attrs)
         if tag not in VOID:
-            self.path.append(element)
-
-    handle_startendtag = handle_starttag
+            self.path.append(self.path[-1].children[-1])
 
     def handle_endtag(self, tag):
         if any(element.tag == tag for element in self.path):

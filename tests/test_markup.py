@@ -29,6 +29,9 @@ PIECES = [
     '<a title="a > b" href="/a?b=1&amp;c">',
     "<a href=/b href=/c>",
     *"<a> <b> </b> <br> <br/> <p/> </font> <table> </table> <tbody> </tbody>".split(),
+    *["<tr/>", "<a href='/d'/>", "<a href=/e/>", "<a href=/f />", "<script src='g'/>", "<style/>"],
+    "<td class='views-field views-field-body' />",
+    "<span class=date-display-single content='2023-01-02'/>",
     *["<!DOCTYPE>", "<?x?>"],
     *["<!-- <tr> -->", "<script>a = '<tr>'</script>", "<STYLE>td > a {}</STYLE>"],
     *["texto", " ", "\n", "&nbsp;", "&oacute;", "&#237;", "&lt;tr&gt;", " < ", ">", "'", '"'],
@@ -51,6 +54,12 @@ PIECES = [
         ("<ul><li><a>uno<!-- <li>", [("uno", None)]),
         ("<ul><li><a>uno<script><li>", [("uno", None)]),
         ("<ul><li><a>uno<scripts>dos", [("unodos", None)]),
+        ("<ul><li><a href='x'/>uno</a>", [("", "x")]),
+        ("<ul><li><a href=x/>uno</a>", [("uno", "x/")]),
+        ("<ul><li/><a>uno</a>", [(None, None)]),
+        ("<ul/><li><a>uno</a>", []),
+        ("<ul><li><a>uno<a/>dos</a>tres", [("unodos", None)]),
+        ("<script src='x' /><ul><li><a>uno<script src=x/>dos", [("uno", None)]),
     ],
 )
 def test_rows_of_untidy_markup(html, rows):
