@@ -9,14 +9,16 @@ and an empty table; the operator that it calls says what becomes of them.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lexharvest.llm import decontamination, packing, quality, repeats, simhash
-from lexharvest.llm.frames import read, save
+from lexharvest.llm.frames import read, resume
 from lexharvest.llm.tokens import Encoder
 from lexharvest.session import build_session
 from lexharvest.sources.tables import spread
+from lexharvest.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +58,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents. Each result is written as Parquet and read back.
+
+    Args:
+        work_dir: where those results go; by default a new part of the shared folder. Given that of
+            an earlier run on the same data, only the stages that it did not finish are run.
+    """
+    work_dir = work_dir or new_folder(spark, "pipeline")
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = resume(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -68,5 +76,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data", help="a folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--work", help="a folder for the stages' results; name it again to resume")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+    sequences = run(build_session("corpus-pipeline"), arguments.data, arguments.work)
+    sequences.write.parquet(arguments.output)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import count
 from math import isqrt
 from uuid import uuid4
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
+from lexharvest import filesystem
 from lexharvest.primitives.relational import array_of
 from lexharvest.sources.tables import table_path
 from lexharvest.workspace import new_folder
@@ -27,13 +29,13 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def save(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as a table in the shared folder, where they outlive any executor.
+def save(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new table, by default in the shared folder, to outlive any executor.
 
     Nothing will read the shuffles behind them again, so Spark is asked to release those at once.
     """
     spark = rows.sparkSession
-    path, before = new_folder(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP)
+    path, before = path or new_folder(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         rows.write.parquet(path, compression="zstd")
@@ -42,6 +44,19 @@ def save(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def resume(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an attempt has completed in ``folder``, or else the saved ``compute()``.
+
+    Each attempt writes to a subfolder of its own, so nothing is deleted, or moved as a whole.
+    """
+    for attempt in count(1):
+        path = f"{folder}/attempt-{attempt}"
+        if not filesystem.exists(spark, path):
+            return save(compute(), path)
+        if filesystem.exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.parquet(path)
+
+
 def utf8(name: str = "text") -> Column:
     """The bytes of a text column; null has none. Bytes reach Python even if they are not UTF-8."""
     return F.coalesce(F.col(name).cast("string").cast("binary"), F.lit(b""))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -80,5 +82,19 @@ def test_the_last_stage_packs_odd_rows(spark, tmp_path):
     assert pieces.where("start = 0").count() == len(odd_rows())
 
 
+def test_a_restart_runs_only_the_unfinished_stages(spark, tmp_path, monkeypatch):
+    folder = write_folder(spark, tmp_path, [(1, "uno"), (2, "dos"), (3, "tres")])
+    conditions = iter([F.raise_error("a made-up outage").cast("boolean"), F.col("doc_id") < 3])
+    first = Mock(side_effect=lambda _, docs, __: docs.where("doc_id > 1"))
+    second = Mock(side_effect=lambda _, docs, __: docs.where(next(conditions)))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(PySparkException, match="outage"):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/work")
+    for _ in range(2):
+        kept = corpus_pipeline.run(spark, folder, f"{tmp_path}/work")
+        assert [row.text for row in kept.collect()] == ["dos"]
+    assert (first.call_count, second.call_count) == (1, 2)
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path)).isEmpty()
