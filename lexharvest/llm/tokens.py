@@ -12,6 +12,8 @@ import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from lexharvest.llm.stretches import stretches
+
 ID_TYPE = np.dtype("<u4")
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -27,6 +29,7 @@ class Encoder:
     """Encodes texts in tasks. The file is read here and broadcast, so executors need no copy.
 
     A plain byte-level BPE is run by ``tiktoken``, which gives the same ids several times faster.
+    None of its tokens reaches from a word into the next space, so a long text goes in stretches.
 
     Args:
         path: the tokenizer file; by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``.
@@ -47,6 +50,11 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, with nothing added."""
+        if self._byte_pairs.value is None:
+            return self._encode_at_once(text)
+        return np.concatenate([self._encode_at_once(stretch) for stretch in stretches(text)])
+
+    def _encode_at_once(self, text: str) -> np.ndarray:
         fast = self._byte_pairs.value
         if fast is not None and not any(token in text for token in self._reserved):
             try:
@@ -64,6 +72,10 @@ class Encoder:
         return tokenizer
 
 
+def _takes_white_space(added_token: dict) -> bool:
+    return added_token["rstrip"] or any(map(str.isspace, added_token["content"]))
+
+
 def _byte_pair_encoding(definition: dict) -> tiktoken.Encoding | None:
     """The same tokenizer for ``tiktoken``, if it is a byte-level BPE numbered in merge order."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
@@ -74,6 +86,7 @@ def _byte_pair_encoding(definition: dict) -> tiktoken.Encoding | None:
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(map(model.get, variations))
+        or any(map(_takes_white_space, definition["added_tokens"]))
     ):
         return None
     unprintable = sorted(set(range(256)) - set(_PRINTABLE))

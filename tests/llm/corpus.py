@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterable
 from functools import cache
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -70,6 +71,11 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+def short_stretches(length: int):
+    """Within this context even short texts are cut, so that many cases meet a border."""
+    return patch("lexharvest.llm.stretches.STRETCH_LENGTH", length)
+
+
 @cache
 def tokenizer(name: str = DEFAULT_TOKENIZER) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
