@@ -8,20 +8,18 @@ within the budget is missed, and the documents are never shuffled.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import pairwise
 
 import ahocorasick
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexharvest.llm.folding import Folding, plain
+from lexharvest.llm.folding import FoldedText, Folding, plain
 from lexharvest.llm.frames import ddl, per_text, save, utf8
 
 
@@ -70,7 +68,7 @@ def drop_contaminated(
     return docs
 
 
-def closest_end(pattern: Sequence[str], words: Sequence[str]) -> tuple[int, int]:
+def closest_end(pattern: Sequence[str], words: Iterable[str]) -> tuple[int, int]:
     """The least edit distance from ``pattern`` to a run of ``words``, and where the first ends.
 
     One column of the distance table is held as two bit vectors: where it rises and where it falls.
@@ -129,25 +127,19 @@ class _Searcher:
     def search(self, data: bytes) -> list[tuple]:
         if not self.items:
             return []
-        text = data.decode("utf-8", "replace")
-        words = text.translate(self.folding).split()
-        matches = []
-        for item, regions in self._candidates(words).items():
+        text, matches = FoldedText(data.decode("utf-8", "replace"), self.folding), []
+        for item, regions in self._candidates(text.line).items():
             item_id, pattern, budget = self.items[item]
-            closest = ((closest_end(pattern, words[low:high]), low) for low, high in regions)
+            closest = ((closest_end(pattern, text.words(low, high)), low) for low, high in regions)
             distance, end = min((distance, low + end) for (distance, end), low in closest)
             if distance <= budget:
-                before = words[max(0, end - len(pattern) - budget) : end]
+                before = list(text.words(max(0, end - len(pattern) - budget), end))
                 first = end - closest_end(pattern[::-1], before[::-1])[1]
-                matches.append((item_id, distance, budget, first, end))
-        if not matches:
-            return []
-        starts, ends = self._word_offsets(text)
-        return [(*match, int(starts[first]), int(ends[end - 1])) for *match, first, end in matches]
+                matches.append((item_id, distance, budget, *text.span(first, end)))
+        return matches
 
-    def _candidates(self, words: list[str]) -> dict[int, list[list[int]]]:
-        """Per item, the ranges of ``words`` near its exact pieces, joined where they overlap."""
-        line = f" {' '.join(words)} "
+    def _candidates(self, line: str) -> dict[int, list[list[int]]]:
+        """Per item, the ranges of words near its exact pieces, joined where they overlap."""
         alignments = defaultdict(set)
         counted = words_before = 0
         for last, sources in self.pieces.iter(line):
@@ -166,13 +158,6 @@ class _Searcher:
                     regions[item].append([low, high])
         return regions
 
-    def _word_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Where each folded word starts and ends in the original ``text``."""
-        folded = [self.folding[ord(character)] for character in text]
-        reached = np.cumsum(list(map(len, folded)))
-        starts, ends = np.array([word.span() for word in re.finditer("[^ ]+", "".join(folded))]).T
-        return np.searchsorted(reached, starts, "right"), np.searchsorted(reached, ends) + 1
-
 
 def _searches(benchmark: DataFrame, settings: MatchSettings) -> Iterator[Column]:
     """For each block of the benchmark, the matches in the column ``text``."""

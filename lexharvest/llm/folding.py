@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Callable
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, chain, islice
+
+import numpy as np
+
+from lexharvest.llm.stretches import stretches
 
 # Scripts that put no spaces between words, as they start the names of their characters.
 _UNSPACED = ("CJK", "HIRAGANA", "KATAKANA", "THAI")
@@ -21,6 +28,54 @@ class Folding(dict):
         return folded
 
 
+class FoldedText:
+    """A text's folded words, numbered from 0. They are kept as one ``spaced`` ``line``."""
+
+    def __init__(self, text: str, folding: Folding):
+        self._text, self._folding = text, folding
+        # Per stretch: its first character, its first word and its words.
+        self._starts, self._first_words, self._lines = [0], [0], []
+        for stretch in stretches(text):
+            words = stretch.translate(folding).split()
+            self._starts.append(self._starts[-1] + len(stretch))
+            self._first_words.append(self._first_words[-1] + len(words))
+            self._lines.append(" ".join(words))
+        self.line = spaced(self._lines)
+        self._located: dict[int, np.ndarray] = {}
+
+    def words(self, first: int, end: int) -> Iterator[str]:
+        """The words from ``first`` up to ``end``, as far as there are any."""
+        low, high = self._stretch_of(first), bisect_left(self._first_words, end)
+        words = chain.from_iterable(map(str.split, self._lines[low:high]))
+        return islice(words, first - self._first_words[low], end - self._first_words[low])
+
+    def span(self, first: int, end: int) -> tuple[int, int]:
+        """Where the words from ``first`` up to ``end`` start and end in the original text."""
+        return int(self._place(first)[0]), int(self._place(end - 1)[1])
+
+    def _stretch_of(self, word: int) -> int:
+        return bisect_right(self._first_words, word) - 1
+
+    def _place(self, word: int) -> np.ndarray:
+        stretch = self._stretch_of(word)
+        if stretch not in self._located:
+            self._located[stretch] = self._locate_words(*self._starts[stretch : stretch + 2])
+        return self._located[stretch][word - self._first_words[stretch]]
+
+    def _locate_words(self, low: int, high: int) -> np.ndarray:
+        """The start and end of each folded word among the characters from ``low`` to ``high``."""
+        folded = [self._folding[ord(character)] for character in self._text[low:high]]
+        reached = np.fromiter(accumulate(map(len, folded)), np.int64)
+        starts, ends = np.array([word.span() for word in re.finditer("[^ ]+", "".join(folded))]).T
+        places = reached.searchsorted(starts, "right"), reached.searchsorted(ends) + 1
+        return low + np.column_stack(places)
+
+
+def spaced(words: Iterable[str]) -> str:
+    """Words, or runs of them, with one space before, between and after. Empty ones are skipped."""
+    return " ".join(["", *filter(None, words), ""])
+
+
 def plain(character: str) -> str:
     """A letter or digit in lower case and without accents; a space for other visible characters.
 
