@@ -19,8 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexharvest.llm.folding import Folding, plain
+from lexharvest.llm.folding import Folding, plain, spaced
 from lexharvest.llm.frames import per_text, unpack_row, whole_row
+from lexharvest.llm.stretches import stretches
 
 # Harmless phrases that contain a word which is also an insult.
 EXCEPTIONS = (
@@ -125,8 +126,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def _spaced(words: list[str]) -> str:
-    return f" {' '.join(words)} "
+def _folded_line(text: str, accents: bool = False) -> str:
+    return spaced(" ".join(folded_words(stretch, accents)) for stretch in stretches(text))
 
 
 class _Matcher:
@@ -143,7 +144,7 @@ class _Matcher:
         automaton, entries = ahocorasick.Automaton(), defaultdict(list)
         for phrase, weight, term in weighted + [(phrase, 0.0, "") for phrase in exceptions]:
             if words := folded_words(phrase, accents=True):
-                key = _spaced(words)[: -1 if phrase.endswith("*") else None]
+                key = spaced(words)[: -1 if phrase.endswith("*") else None]
                 entries[unaccented(key)].append((key, weight, term))
         for bare, spellings in entries.items():
             automaton.add_word(bare, (bare, spellings))
@@ -152,9 +153,8 @@ class _Matcher:
 
     def match(self, data: bytes) -> tuple[float, int, list[str]]:
         text = data.decode("utf-8", "replace")
-        words = folded_words(text)
-        accented = cache(lambda: _spaced(folded_words(text, accents=True)))
-        found = self.automaton.iter(_spaced(words)) if len(self.automaton) else ()
+        line, accented = _folded_line(text), cache(lambda: _folded_line(text, accents=True))
+        found = self.automaton.iter(line) if len(self.automaton) else ()
         # From left to right and longest first, an exception comes before all that it covers.
         spans = sorted(
             (last - len(key), -last, weight, term)
@@ -168,5 +168,6 @@ class _Matcher:
                 excused_to = max(excused_to, -negated_last)
             elif -negated_last > excused_to:
                 hits[start] = max((weight, term), hits.get(start, (0.0, "")))
-        density = 1000 * sum(weight for weight, _ in hits.values()) / (len(words) + _LENGTH_PRIOR)
+        words = line.count(" ") - 1
+        density = 1000 * sum(weight for weight, _ in hits.values()) / (words + _LENGTH_PRIOR)
         return density, len(hits), sorted({term for _, term in hits.values()})

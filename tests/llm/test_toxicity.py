@@ -13,6 +13,7 @@ import pytest
 
 from lexharvest.llm import queries
 from lexharvest.llm.lexicon_learning import learn_lexicon
+from lexharvest.llm.stretches import STRETCH_LENGTH
 from lexharvest.llm.toxicity import Lexicon, folded_words, score_toxicity
 from tests.llm.corpus import (
     assert_carries_clashing_columns,
@@ -78,6 +79,13 @@ def test_only_a_term_with_accents_insists_on_them(spark):
     assert [hits for _, hits in tuples(scored, "doc_id", "n_hits")] == [1, 1, 0, 1]
 
 
+def test_terms_and_exceptions_reach_across_the_border_of_two_stretches(spark):
+    fillers = range(STRETCH_LENGTH // 2 - 20, STRETCH_LENGTH // 2 + 2)
+    docs = documents(spark, [(n, "x " * n + "pond scum 42 utter gruñ0!") for n in fillers])
+    scored = score_toxicity(docs, Lexicon({"scum": 1.0, "utter gruño": 2.0}))
+    assert tuples(scored, "doc_id", "density") == [(n, 2000 / (n + 4 + 50)) for n in fillers]
+
+
 def test_odd_rows_are_scored_whole_in_one_pass(spark):
     rows = [*odd_rows(), (9, prose(Random(1), 50_000) + " scum")]
     docs = with_clashing_columns(documents(spark, rows))
