@@ -9,10 +9,9 @@ a fixed sequence costs no confidence, and the strata share the risk equally (Bon
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
+from itertools import count
 from math import exp, isqrt, lgamma, log, log1p
-from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexharvest.llm.frames import flat_map, per_text, save, unpack_row, whole_row
+from lexharvest.llm.stretches import stretches
 from lexharvest.primitives.relational import keep_where, lookup
 
 REPEAT_WINDOW = 8
@@ -95,7 +95,12 @@ class QualitySettings:
 
 def count_text(text: bytes) -> Counts:
     """Measure a whole text."""
-    words = text.split()
+    # Each word is replaced by the place where it first occurs.
+    first_places, places, numbered, capital_words = {}, count(), [], 0
+    for stretch in map(bytes.split, stretches(text)):
+        numbered.append(np.fromiter(map(first_places.setdefault, stretch, places), np.int64))
+        capital_words += sum(map(bytes.isupper, stretch))
+    words = np.concatenate(numbered)
     lines = [line for line in text.split(b"\n") if line.strip()]
     return Counts(
         n_words=len(words),
@@ -105,8 +110,8 @@ def count_text(text: bytes) -> Counts:
         n_repeat_words=_repeated_words(words),
         n_lines=len(lines),
         n_digits=len(text) - len(text.translate(None, _DIGITS)),
-        n_capital_words=sum(map(bytes.isupper, words)),
-        n_doubled_words=sum(map(eq, words, words[1:])),
+        n_capital_words=capital_words,
+        n_doubled_words=int(np.count_nonzero(words[1:] == words[:-1])),
     )
 
 
@@ -247,17 +252,17 @@ def _broken_rule(settings: QualitySettings, level: Column) -> Column:
     return F.coalesce(*map(if_broken, settings.rules))
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    """Hashes pick the windows that may be repeated, and only those are compared word by word."""
+def _repeated_words(words: np.ndarray) -> int:
+    """Hashes show that most texts repeat no window. In the others, windows are numbered exactly."""
     if len(words) <= REPEAT_WINDOW:
         return 0
-    word_hashes = np.fromiter(map(hash, words), np.int64, len(words))
-    hashes = np.convolve(word_hashes, _WINDOW_WEIGHTS, "valid")
-    ordered = np.sort(hashes)
-    shared = ordered[1:][ordered[1:] == ordered[:-1]]
-    if not len(shared):
+    hashes = np.sort(np.convolve(words, _WINDOW_WEIGHTS, "valid"))
+    if (hashes[1:] != hashes[:-1]).all():
         return 0
-    starts = np.flatnonzero(np.isin(hashes, shared)).tolist()
-    windows = Counter(tuple(words[start : start + REPEAT_WINDOW]) for start in starts)
-    repeated = [at for at in starts if windows[tuple(words[at : at + REPEAT_WINDOW])] > 1]
-    return int(np.minimum(np.diff([*repeated, len(words)]), REPEAT_WINDOW).sum())
+    # Two windows are equal if both their halves are, so each pass doubles the width.
+    windows, width = words, 1
+    while step := min(width, REPEAT_WINDOW - width):
+        _, windows = np.unique(windows[:-step] * len(words) + windows[step:], return_inverse=True)
+        width += step
+    repeated = np.flatnonzero(np.bincount(windows)[windows] > 1)
+    return int(np.minimum(np.diff(repeated, append=len(words)), REPEAT_WINDOW).sum())
