@@ -57,9 +57,10 @@ def resume(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -
             return spark.read.parquet(path)
 
 
-def utf8(name: str = "text") -> Column:
+def utf8(text: Column | str = "text") -> Column:
     """The bytes of a text column; null has none. Bytes reach Python even if they are not UTF-8."""
-    return F.coalesce(F.col(name).cast("string").cast("binary"), F.lit(b""))
+    column = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(column.cast("string").cast("binary"), F.lit(b""))
 
 
 def doc_key() -> Column:

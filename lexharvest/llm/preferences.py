@@ -57,7 +57,34 @@ def format_preferences(
     turn numbers form a ``part`` that is compared with its counterpart, and a pair's columns are its
     parts' joined in order. Other columns are ignored, and no turns give no rows.
     """
-    encoder = Encoder(chosen.sparkSession, tokenizer_path, special_as_text=True)
+    turns = _turns(chosen, True, turns_per_part).union(_turns(rejected, False, turns_per_part))
+    parts = lookup(_side_by_side(turns), _forks(turns), ["conv_id"], spread_by=["part"])
+    shared = F.when(F.col("fork") < F.col("part"), 0).otherwise(F.col("shared"))
+    return _examples(parts.withColumn("shared", shared), template, tokenizer_path)
+
+
+def format_paired(
+    pairs: DataFrame, template: ChatTemplate = ChatTemplate(), tokenizer_path: str | None = None
+) -> DataFrame:
+    """``format_preferences`` for rows that each hold a whole pair, which need no shuffle.
+
+    A row has a ``conv_id``, and ``chosen`` and ``rejected`` as arrays of ``(role, text)`` in order.
+    It gives one example, as ``part`` 0, even if its id is null or repeated. A null array has no
+    turns, and a null turn has a null role and text. Other columns are ignored; no rows give none.
+    """
+
+    def messages(side: str) -> Column:
+        found = F.transform(side, lambda turn: _message(turn["role"], turn["text"]))
+        return F.coalesce(found, F.array()).alias(side)
+
+    sides = pairs.select("conv_id", messages("chosen"), messages("rejected"))
+    parts = sides.withColumns({"part": F.lit(0), "shared": _shared_turns()})
+    return _examples(parts, template, tokenizer_path)
+
+
+def _examples(parts: DataFrame, template: ChatTemplate, tokenizer_path: str | None) -> DataFrame:
+    """Render each part's ``shared`` opening messages as its prompt, and the rest as completions."""
+    encoder = Encoder(parts.sparkSession, tokenizer_path, special_as_text=True)
     end_id = encoder.added_ids[template.end_of_turn]
 
     def render(turns: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
@@ -78,16 +105,23 @@ def format_preferences(
         usable = bool(won[2].any() and lost[2].any())
         yield conv_id, part, shared, prompt, prompt_ids, *won, *lost, usable
 
-    turns = _turns(chosen, True, turns_per_part).union(_turns(rejected, False, turns_per_part))
-    parts = lookup(_side_by_side(turns), _forks(turns), ["conv_id"], spread_by=["part"])
-    shared = F.when(F.col("fork") < F.col("part"), 0).otherwise(F.col("shared"))
-    pairs = parts.select("conv_id", "part", shared.alias("shared"), "chosen", "rejected")
+    pairs = parts.select("conv_id", "part", "shared", "chosen", "rejected")
     return flat_map(pairs, format_pair, f"{ddl(pairs, 'conv_id')}, {_EXAMPLE}")
 
 
+def _message(role: Column, text: Column) -> Column:
+    return F.struct(utf8(role).alias("role"), utf8(text).alias("text"))
+
+
+def _shared_turns() -> Column:
+    """The length of the longest common prefix of the arrays ``chosen`` and ``rejected``."""
+    agree = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
+    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+
+
 def _turns(conversations: DataFrame, is_chosen: bool, turns_per_part: int) -> DataFrame:
     number = F.col("turn").cast("bigint")
-    message = F.struct(utf8("role").alias("role"), utf8("text").alias("text"))
+    message = _message(F.col("role"), F.col("text"))
     return conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.floor(F.greatest(number, F.lit(0)) / turns_per_part).alias("part"),
@@ -106,9 +140,7 @@ def _side_by_side(turns: DataFrame) -> DataFrame:
     parts = turns.groupBy("conv_id", "part").agg(
         messages(True).alias("chosen"), messages(False).alias("rejected")
     )
-    agree = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
-    shared = F.array_position(F.array_append(agree, False), False) - 1
-    return parts.withColumn("shared", shared.cast("int"))
+    return parts.withColumn("shared", _shared_turns())
 
 
 def _forks(turns: DataFrame) -> DataFrame:
