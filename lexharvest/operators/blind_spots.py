@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexharvest.functions.text import clean_text, lower
+from lexharvest.functions.text import clean_text, lower, strip
 from lexharvest.operators.documents import KEY, normalize_key, stored_keys
+from lexharvest.operators.lineage import CITATION
 from lexharvest.primitives.ordering import with_preceding
 from lexharvest.primitives.relational import keep_where
 from lexharvest.workspace import checkpoint
@@ -97,3 +98,29 @@ def numbering_gaps(regulations: DataFrame) -> DataFrame:
         (F.col("serial") - 1).alias("last_missing"),
     )
     return gaps.where(F.col("first_missing") <= F.col("last_missing"))
+
+
+def dangling_citations(regulations: DataFrame) -> DataFrame:
+    """Each ``cited_title`` that an entity's summaries amend, but that none of its rows bears.
+
+    Such a document exists and is missing from the store, or is stored under another title. The
+    result has the number of citing rows, the lowest id among them and their earliest date, before
+    which a back-fill should look. Titles and citations meet in one aggregation that every task
+    pre-reduces, so the store is read once and no title is too frequent.
+    """
+    names = F.array(lower(strip("title")), F.regexp_extract(lower("summary"), CITATION, 1))
+    mentions = regulations.where(F.col("entity").isNotNull()).select(
+        "id", "entity", "created_at", F.posexplode(names).alias("place", "cited_title")
+    )
+    return (
+        mentions.where(F.col("cited_title") != "")
+        .groupBy("entity", "cited_title")
+        .agg(
+            F.bool_or(F.col("place") == 0).alias("is_stored"),
+            F.count("*").alias("citing_rows"),
+            F.min("id").alias("first_citing_id"),
+            F.min("created_at").alias("first_cited_at"),
+        )
+        .where(~F.col("is_stored"))
+        .drop("is_stored")
+    )

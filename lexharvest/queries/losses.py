@@ -41,3 +41,8 @@ def misspelt_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serial numbers that the stored titles skip, per entity and year."""
     return blind_spots.numbering_gaps(read_table(spark, data_dir, "regulations"))
+
+
+def dangling_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that stored summaries amend, but that the store lacks."""
+    return blind_spots.dangling_citations(read_table(spark, data_dir, "regulations"))

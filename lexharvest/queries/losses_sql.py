@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from lexharvest.queries.extraction_sql import RESPONSES, cleaned
 from lexharvest.queries.inputs_sql import BATCH, KEY, STORED, stripped
+from lexharvest.queries.upkeep_sql import CITATION
 from lexharvest.queries.validation_sql import CONFORM_HANDOFF_RECORDS
 
 SITE_HEALTH = f"""
@@ -67,3 +68,13 @@ SELECT entity, "year",
     serial - 1 AS last_missing
 FROM serials QUALIFY first_missing <= last_missing
 """
+
+DANGLING_CITATIONS = f"""
+SELECT entity, cited_title, count(*) AS citing_rows, min(id) AS first_citing_id,
+    min(created_at) AS first_cited_at
+FROM (SELECT *, regexp_extract(lower(summary), '{CITATION}', 1) AS cited_title FROM regulations) c
+WHERE entity IS NOT NULL AND cited_title <> '' AND NOT EXISTS (
+    FROM regulations r WHERE r.entity = c.entity AND lower({stripped("r.title")}) = cited_title
+)
+GROUP BY entity, cited_title
+"""

@@ -60,7 +60,7 @@ SELECT id, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) A
 FROM reached GROUP BY id
 """
 
-_CITATION = r"modifica (?:el|la) (\pL+ [0-9]+ de [0-9]{4})"
+CITATION = r"modifica (?:el|la) (\pL+ [0-9]+ de [0-9]{4})"
 
 AMENDMENT_CHAINS = f"""
 WITH RECURSIVE direct AS (
@@ -68,7 +68,7 @@ WITH RECURSIVE direct AS (
     FROM regulations r LEFT JOIN regulations older
         ON older.entity = r.entity AND older.created_at < r.created_at
         AND lower({stripped("older.title")})
-            = nullif(regexp_extract(lower(r.summary), '{_CITATION}', 1), '')
+            = nullif(regexp_extract(lower(r.summary), '{CITATION}', 1), '')
     GROUP BY r.id
 ),
 chains AS (

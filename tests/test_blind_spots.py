@@ -34,3 +34,16 @@ def test_gaps_lie_between_known_numbers_of_one_year(spark):
     rows = [regulation(n, title=title) for n, title in enumerate([*titles, "Sin número", None])]
     gaps = blind_spots.numbering_gaps(frame(spark, "regulations", rows))
     assert tuples(gaps, *gaps.columns) == [("Faros", 2020, 4, 6)]
+
+
+def test_a_citation_dangles_unless_its_own_entity_has_the_title(spark):
+    summary = "Por la cual se MODIFICA EL Decreto 77 de 2001"
+    rows = [
+        regulation(1, title=" DECRETO 77 de 2001 ", summary=None),
+        regulation(2, summary=summary),
+        regulation(3, entity="Canales", summary=summary, created_at=day(9)),
+        regulation(4, entity="Canales", summary=summary, created_at=day(2), title=None),
+        regulation(5, entity=None, summary=summary),
+    ]
+    found = blind_spots.dangling_citations(frame(spark, "regulations", rows))
+    assert tuples(found, *found.columns) == [("Canales", "decreto 77 de 2001", 2, 3, day(2))]

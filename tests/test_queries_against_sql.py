@@ -74,6 +74,7 @@ SQL = {
     losses.jammed_gates: losses_sql.JAMMED_GATES,
     losses.misspelt_entities: losses_sql.MISSPELT_ENTITIES,
     losses.numbering_gaps: losses_sql.NUMBERING_GAPS,
+    losses.dangling_citations: losses_sql.DANGLING_CITATIONS,
     streams.stream_load_records: streams_sql.STREAM_LOAD_RECORDS,
     streams.stream_validate_handoffs: streams_sql.STREAM_VALIDATE_HANDOFFS,
     streams.stream_validation_metrics: streams_sql.STREAM_VALIDATION_METRICS,
