@@ -6,8 +6,9 @@ is its completion, with a mask that marks the tokens on which the loss is taken.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -87,21 +88,23 @@ def _examples(parts: DataFrame, template: ChatTemplate, tokenizer_path: str | No
     encoder = Encoder(parts.sparkSession, tokenizer_path, special_as_text=True)
     end_id = encoder.added_ids[template.end_of_turn]
 
-    def render(turns: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
+    def render(turns: list[dict], encode: Callable) -> tuple[str, np.ndarray, np.ndarray]:
         """Headers and texts are encoded apart, so that no token straddles the mask's edge."""
         texts, ids, mask = [], [np.empty(0, np.int32)], [np.empty(0, bool)]
         for turn in turns:
             role, text = (turn[name].decode("utf-8", "replace") for name in ("role", "text"))
             header = template.header.format(role=role or "unknown")
-            head, body = encoder.encode(header), np.append(encoder.encode(text), end_id)
+            head, body = encode(header), np.append(encode(text), end_id)
             texts += [header, text, template.end_of_turn]
             ids += [head, body]
             mask += [np.zeros(len(head), bool), np.full(len(body), role == template.trained_role)]
         return "".join(texts), np.concatenate(ids).astype(np.int32), np.concatenate(mask)
 
     def format_pair(conv_id, part: int, shared: int, better: list, worse: list) -> Iterator[tuple]:
-        prompt, prompt_ids, _ = render(better[:shared])
-        won, lost = render(better[shared:]), render(worse[shared:])
+        # Headers recur, and so do the user's turns in both completions.
+        encode = cache(encoder.encode)
+        prompt, prompt_ids, _ = render(better[:shared], encode)
+        won, lost = render(better[shared:], encode), render(worse[shared:], encode)
         usable = bool(won[2].any() and lost[2].any())
         yield conv_id, part, shared, prompt, prompt_ids, *won, *lost, usable
 
