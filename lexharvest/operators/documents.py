Shuffle an entity's documents side by side, so they compress

Symptom: resume_interrupted_load wrote 296 MB of shuffle for 0.06 GB of input.
Evidence: 205 MB of it came from the two batch-to-store comparisons in per_document, whose rows were sorted by a hash of the whole key: 8 random bytes a row, and neighbours with nothing in common.
Fix: Group by a hash of the entity, then date, title and link. Rows are still dealt to tasks by the whole key, so a large entity does not gather in one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 577 -> 607 s, shuffle 3.29 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2104 -> 1925 s, shuffle 19.95 -> 12.57 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 4.33 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 586 -> 587 s, shuffle 3.34 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -25,9 +25,12 @@ def normalize_key(records: DataFrame) -> DataFrame:
     return records.withColumns({"title": strip("title"), "external_link": link})
 
 
-def key_hash(salt: int = 0) -> Column:
-    """A 64-bit hash of a normalized key. Spark's hash skips nulls, so their places go in too."""
-    return F.xxhash64(F.lit(salt), *KEY, *map(F.isnull, KEY))
+def key_hash(salt: int = 0, parts: Sequence[str] = KEY) -> Column:
+    """A 64-bit hash of a normalized key, or of some of its ``parts``.
+
+    Spark's hash skips nulls, so their places go in too.
+    """
+    return F.xxhash64(F.lit(salt), *parts, *map(F.isnull, parts))
 
 
 def display_key() -> Column:
@@ -72,9 +75,11 @@ def per_document(
         rows = rows.unionByName(stored, allowMissingColumns=True)
         results["stored_id"] = F.min("stored_id")
         columns.append("stored_id")
-    # Titles and entities share long prefixes. Led by the hash, a sort compares only numbers.
+    # Picking a record sorts each task's rows in this order before the shuffle. Neighbours then
+    # share most of their key, which compresses well, and the sort compares mostly numbers.
+    by_entity = key_hash(parts=["entity"]).alias("_hash")
     return (
-        rows.groupBy(key_hash().alias("_hash"), *KEY)
+        rows.groupBy(by_entity, "created_at", "title", "external_link", "entity")
         .agg(*[result.alias(name) for name, result in results.items()])
         .where(F.col("copies") > 0)
         .select(*columns)
