Compare keys first when a load is restarted

Symptom: The restart in resume_interrupted_load shuffled every record whole, summary included, although it inserts none of them.
Evidence: The restart's comparison with the store wrote 81 of the query's 240 MB of shuffle, on 0.06 GB of input.
Fix: load(mostly_stored=True) compares only the keys, then moves whole records just for entities that still have a new document, such as refused ones. It broadcasts one hash per such entity. It is off by default, since a largely new batch would be compared twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 577 -> 607 s, shuffle 3.29 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2104 -> 1925 s, shuffle 19.95 -> 12.57 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 4.33 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 586 -> 587 s, shuffle 3.34 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -19,7 +19,7 @@ from lexharvest.primitives.ordering import Numbered, number_rows
 from lexharvest.primitives.relational import few_values, lookup, prefilter
 from lexharvest.schemas import DEFAULT_COMPONENT
 from lexharvest.sinks.store import Inserted, Store
-from lexharvest.workspace import checkpoint, new_folder, observed, save_table
+from lexharvest.workspace import checkpoint, checkpoint_counted, new_folder, observed, save_table
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,8 @@ class LoadPlan:
 
     Attributes:
         documents: one row per natural key in the batch: its first record, its ``copies`` and
-            its ``stored_id``, which is null if it is new.
+            its ``stored_id``, which is null if it is new. If the batch was said to be
+            ``mostly_stored``, a stored document's record holds only its key and order.
         insertable: the documents to insert. An entity with an oversize new one inserts none.
         regulations: stored rows that include all those of the batch's entities.
         nearby_keys: ``stored_keys`` that include all those in the batch.
@@ -132,7 +133,24 @@ class LoadResult:
         return stats
 
 
-def plan_load(batch: Batch, store: Store) -> LoadPlan:
+def _compare_keys_first(batch: Batch, stored: DataFrame) -> DataFrame:
+    """``per_document``, but whole records are shuffled only for entities with a new document.
+
+    A load inserts all of an entity's new documents or none, so after one, few entities have any.
+    """
+    is_new = F.col("stored_id").isNull()
+    keys = checkpoint(per_document(batch.records.select(*KEY, *batch.order), batch.order, stored))
+    entities, total = checkpoint_counted(keys.where(is_new).select("entity").distinct())
+    known = keys.where(~is_new)
+    unfinished = per_document(
+        prefilter(batch.records, entities, ["entity"], total),
+        batch.order,
+        prefilter(known.select(*KEY, "stored_id"), entities, ["entity"], total),
+    )
+    return unfinished.where(is_new).unionByName(known, allowMissingColumns=True)
+
+
+def plan_load(batch: Batch, store: Store, mostly_stored: bool = False) -> LoadPlan:
     """Compare ``batch`` with the regulations in ``store``, of which only the keys are read.
 
     If the store is much the larger, it is narrowed down in its scan. Filters on the batch's
@@ -147,10 +165,14 @@ def plan_load(batch: Batch, store: Store) -> LoadPlan:
             is_in_batch = F.col("entity").isin(entities)
             regulations, nearby = regulations.where(is_in_batch), nearby.where(is_in_batch)
         nearby = prefilter(nearby, normalize_key(batch.records), KEY, batch_rows)
+    if mostly_stored:
+        compared = _compare_keys_first(batch, nearby)
+    else:
+        compared = per_document(batch.records, batch.order, nearby)
     is_new = F.col("stored_id").isNull()
     documents, counts = observed(
         checkpoint,
-        per_document(batch.records, batch.order, nearby),
+        compared,
         new=F.count_if(is_new),
         stored=F.count("stored_id"),
         oversize=F.count_if(is_new & is_oversize()),
@@ -206,7 +228,11 @@ def _left_unlinked(plan: LoadPlan, store: Store) -> DataFrame:
 
 
 def load(
-    batch: Batch, store: Store, complete_links: bool = False, component: int = DEFAULT_COMPONENT
+    batch: Batch,
+    store: Store,
+    complete_links: bool = False,
+    component: int = DEFAULT_COMPONENT,
+    mostly_stored: bool = False,
 ) -> LoadResult:
     """Append the first record of each unstored natural key, and link it to ``component``.
 
@@ -217,8 +243,11 @@ def load(
     Args:
         complete_links: also link the batch's documents that are stored without any link. Pass
             it whenever an earlier attempt may have been cut short.
+        mostly_stored: compare the keys first, and move whole records only for entities that have
+            something new. Pass it when a batch is loaded again. The same rows are added either
+            way, but a batch that is largely new would pay for a second comparison.
     """
-    plan = plan_load(batch, store)
+    plan = plan_load(batch, store, mostly_stored)
     if batch.metrics.total_valid_rows == 0:
         log.info("the batch is empty, so the load is skipped")
         return LoadResult(plan, Inserted(store.regulations), Inserted(store.links))

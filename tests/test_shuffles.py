@@ -3,19 +3,59 @@
 from __future__ import annotations
 
 from itertools import groupby
+from random import Random
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lexharvest.operators.documents import per_document, stored_keys
-from tests.support.tables import LIKE_A_CLUSTER, day, frame, regulation, settings, tuples
+from lexharvest.plans.load import insert_parents, load, plan_load
+from lexharvest.rules import Rule
+from lexharvest.sinks.store import parquet_store
+from tests.support.tables import (
+    LIKE_A_CLUSTER,
+    day,
+    frame,
+    record,
+    regulation,
+    settings,
+    tuples,
+    write_tables,
+)
+from tests.test_load import batch_of
 
 
 @pytest.fixture(autouse=True)
 def like_a_cluster(spark):
-    with settings(spark, LIKE_A_CLUSTER):
+    """Without adaptive execution too, which hides a plan's exchanges inside its stages."""
+    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.adaptive.enabled": "false"}):
         yield
 
 
+@pytest.fixture
+def saved(monkeypatch) -> list[DataFrame]:
+    """Every DataFrame that is checkpointed during the test."""
+    frames, save = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: frames.append(rows) or save(rows))
+    return frames
+
+
+def shuffled_bytes(*computed: DataFrame) -> int:
+    """The size, before compression, of the rows that were shuffled for these DataFrames."""
+
+    def below(node) -> int:
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return sum(below(rows._jdf.queryExecution().executedPlan()) for rows in computed)
+
+
+def long_text(number: int) -> str:
+    """Ten thousand made-up characters."""
+    return Random(number).randbytes(5000).hex()
+
+
 def test_an_entitys_documents_travel_side_by_side_but_to_every_task(spark):
     rows = [regulation(n, entity=f"Faros {n % 3}", created_at=day(-n)) for n in range(300)]
     tasks = per_document(frame(spark, "regulations", rows), ["id"]).rdd.glom().collect()
@@ -32,3 +72,42 @@ def test_every_part_of_the_key_tells_documents_apart_even_as_null(spark):
     documents = per_document(frame(spark, "regulations", 2 * rows), ["id"], stored)
     expected = [(0, 2, None), (1, 2, 1), (2, 2, None), (3, 2, 3), (4, 2, None)]
     assert tuples(documents, "id", "copies", "stored_id") == expected
+
+
+def test_a_restart_moves_only_the_summaries_of_unfinished_entities(spark, tmp_path, saved):
+    refused = record(100, entity="Canales", gtype="g" * 51)
+    batch = batch_of(spark, refused, *(record(n, summary=long_text(n)) for n in range(100)))
+    store = parquet_store(spark, str(tmp_path))
+    plan = plan_load(batch, store)
+    at_first = shuffled_bytes(*saved)
+    insert_parents(plan, store)
+    saved.clear()
+    again = plan_load(batch, store, mostly_stored=True)
+    assert (again.new, again.stored) == (1, 100) and again.insertable.isEmpty()
+    assert 0 < shuffled_bytes(*saved) < at_first / 10
+
+
+@pytest.mark.parametrize("size", [0, 7])
+def test_a_batch_wrongly_taken_for_stored_is_loaded_the_same(spark, tmp_path, size):
+    blank = {"title": None, "created_at": None, "entity": None, "external_link": None}
+    records = [
+        record(1, gtype="g" * 51),
+        record(2, summary="B"),
+        record(2, summary="A"),
+        record(3, **blank, summary="Blank"),
+        record(4, entity=None),
+        record(5, entity="Canales", gtype="g" * 51),
+        record(6, entity="Puertos"),
+    ]
+    stored = [regulation(1), regulation(4, entity=None), regulation(6, entity="Puertos")]
+    original = write_tables(tmp_path / "original", regulations=stored)
+    batch = batch_of(spark, *records[:size], rules=(Rule("created_at", "date"),))
+
+    def outcome(mostly_stored: bool) -> list[list[tuple]]:
+        store = parquet_store(spark, str(tmp_path / str(mostly_stored)), original)
+        result = load(batch, store, complete_links=True, mostly_stored=mostly_stored)
+        tables = [result.added(), store.links.read(), result.counters(), result.preview()]
+        return [tuples(table, *table.columns) for table in tables]
+
+    expected = outcome(False)
+    assert len(expected[0]) == min(size, 2) and outcome(True) == expected
