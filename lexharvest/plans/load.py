Find the rows to relink without shuffling their keys again

Symptom: To complete missing links, resume_interrupted_load joined the store to the batch on the whole key, right after the plan had compared them.
Evidence: That join wrote 39 of the query's 201 MB of shuffle on 0.06 GB of input, though the plan already holds the id of every document that is stored once.
Fix: The plan counts each document's stored rows. Only documents stored several times are looked up, by key hash. A collision shows as more rows than were counted, and the lookup is then repeated on whole keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 577 -> 607 s, shuffle 3.29 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2104 -> 1925 s, shuffle 19.95 -> 12.57 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 4.33 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 586 -> 587 s, shuffle 3.34 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lexharvest.operators import outcomes
 from lexharvest.operators.audit import without_link
-from lexharvest.operators.documents import KEY, normalize_key, per_document, stored_keys
+from lexharvest.operators.documents import KEY, key_hash, normalize_key, per_document, stored_keys
 from lexharvest.operators.limits import is_oversize
 from lexharvest.operators.outcomes import REFUSED, insertable, load_stats
 from lexharvest.plans.batches import Batch
@@ -37,15 +38,16 @@ class LoadPlan:
     """A batch compared with a store. It describes the store as it was, even after the load.
 
     Attributes:
-        documents: one row per natural key in the batch: its first record, its ``copies`` and
-            its ``stored_id``, which is null if it is new. If the batch was said to be
-            ``mostly_stored``, a stored document's record holds only its key and order.
+        documents: one row per natural key in the batch: its first record, its ``copies``, its
+            ``stored_copies`` and its ``stored_id``, which is null if it is new. If the batch was
+            said to be ``mostly_stored``, a stored document's record holds only its key and order.
         insertable: the documents to insert. An entity with an oversize new one inserts none.
         regulations: stored rows that include all those of the batch's entities.
         nearby_keys: ``stored_keys`` that include all those in the batch.
         last_id: the highest stored id.
         new: how many of the documents are new.
         stored: how many of them are stored.
+        stored_copies: how many rows the store has of those.
     """
 
     batch: Batch
@@ -56,6 +58,7 @@ class LoadPlan:
     last_id: int
     new: int
     stored: int
+    stored_copies: int
 
     def stats(self) -> DataFrame:
         """Processed, existing, duplicate and inserted counts, and a status, per entity."""
@@ -133,16 +136,22 @@ class LoadResult:
         return stats
 
 
+def _compare(records: DataFrame, order: Sequence[str], stored: DataFrame) -> DataFrame:
+    """``per_document``, with each key's number of rows in ``stored`` as ``stored_copies``."""
+    documents = per_document(records, order, stored, _rows=F.count("*"))
+    return documents.withColumn("stored_copies", F.col("_rows") - F.col("copies")).drop("_rows")
+
+
 def _compare_keys_first(batch: Batch, stored: DataFrame) -> DataFrame:
-    """``per_document``, but whole records are shuffled only for entities with a new document.
+    """``_compare``, but whole records are shuffled only for entities with a new document.
 
     A load inserts all of an entity's new documents or none, so after one, few entities have any.
     """
     is_new = F.col("stored_id").isNull()
-    keys = checkpoint(per_document(batch.records.select(*KEY, *batch.order), batch.order, stored))
+    keys = checkpoint(_compare(batch.records.select(*KEY, *batch.order), batch.order, stored))
     entities, total = checkpoint_counted(keys.where(is_new).select("entity").distinct())
     known = keys.where(~is_new)
-    unfinished = per_document(
+    unfinished = _compare(
         prefilter(batch.records, entities, ["entity"], total),
         batch.order,
         prefilter(known.select(*KEY, "stored_id"), entities, ["entity"], total),
@@ -168,25 +177,27 @@ def plan_load(batch: Batch, store: Store, mostly_stored: bool = False) -> LoadPl
     if mostly_stored:
         compared = _compare_keys_first(batch, nearby)
     else:
-        compared = per_document(batch.records, batch.order, nearby)
+        compared = _compare(batch.records, batch.order, nearby)
     is_new = F.col("stored_id").isNull()
     documents, counts = observed(
         checkpoint,
         compared,
         new=F.count_if(is_new),
         stored=F.count("stored_id"),
+        stored_copies=F.sum(F.when(~is_new, F.col("stored_copies"))),
         oversize=F.count_if(is_new & is_oversize()),
     )
     to_insert = insertable(documents) if counts["oversize"] else documents.where(is_new)
-    new, stored = counts["new"], counts["stored"]
-    return LoadPlan(batch, documents, to_insert, regulations, nearby, last_id, new, stored)
+    totals = counts["new"], counts["stored"], counts["stored_copies"] or 0
+    return LoadPlan(batch, documents, to_insert, regulations, nearby, last_id, *totals)
 
 
 def insert_parents(plan: LoadPlan, store: Store) -> Inserted:
     """The first write of a load: the new regulations, with ids in the order of the batch."""
     if not plan.new:
         return Inserted(store.regulations, after=plan.last_id, last=plan.last_id)
-    numbered = number_rows(plan.insertable, plan.batch.order, "id", scanned=plan.new + plan.stored)
+    records = plan.insertable.drop("stored_copies")
+    numbered = number_rows(records, plan.batch.order, "id", scanned=plan.new + plan.stored)
     return store.regulations.insert(numbered, expected_last_id=plan.last_id)
 
 
@@ -214,13 +225,29 @@ def links_for_inserted(parents: Inserted, component: int = DEFAULT_COMPONENT) ->
     return Numbered(ids.select(place, *_link_columns(component)), parents.total)
 
 
+def _stored_rows(plan: LoadPlan, key: Column) -> DataFrame:
+    """The stored rows of the batch's documents, as ``regulations_id`` and ``entity``.
+
+    The plan has the id of a document that is stored once. The others are looked up by ``key``.
+    """
+    known, copies = plan.documents.where(F.col("stored_id").isNotNull()), F.col("stored_copies")
+    rows = known.where(copies == 1).select("stored_id", "entity")
+    if plan.stored_copies > plan.stored:
+        repeated = known.where(copies > 1).select(key.alias("_key"), "entity")
+        nearby = plan.nearby_keys.select(key.alias("_key"), "stored_id")
+        found = lookup(nearby, repeated, ["_key"], "inner", spread_by=["stored_id"])
+        rows = rows.unionByName(found.drop("_key"))
+    return rows.withColumnRenamed("stored_id", "regulations_id")
+
+
 def _left_unlinked(plan: LoadPlan, store: Store) -> DataFrame:
     """The ``id`` and ``entity`` of every stored row of the batch's documents that has no link."""
-    known = plan.documents.where(F.col("stored_id").isNotNull()).select(*KEY)
-    copies = lookup(plan.nearby_keys, known, KEY, "left_semi", spread_by=["stored_id"])
     parent = F.col("regulations_id")
-    stored = copies.select(F.col("stored_id").alias("regulations_id"), "entity")
-    ids, seen = observed(checkpoint, stored, n=F.count("*"), low=F.min(parent), high=F.max(parent))
+    save = partial(observed, checkpoint, n=F.count("*"), low=F.min(parent), high=F.max(parent))
+    # Hashes are far smaller than keys and miss no row, so a collision shows as a row too many.
+    ids, seen = save(_stored_rows(plan, key_hash()))
+    if seen["n"] != plan.stored_copies:
+        ids, seen = save(_stored_rows(plan, F.struct(*KEY)))
     # Links are appended with their parents, so a range of parents skips most files of links.
     links = store.links.read().where(parent.between(seen["low"], seen["high"]))
     links = prefilter(links, ids, ["regulations_id"], seen["n"])

@@ -6,6 +6,7 @@ from itertools import groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from lexharvest.operators.documents import per_document, stored_keys
@@ -16,6 +17,7 @@ from tests.support.tables import (
     LIKE_A_CLUSTER,
     day,
     frame,
+    link,
     record,
     regulation,
     settings,
@@ -111,3 +113,35 @@ def test_a_batch_wrongly_taken_for_stored_is_loaded_the_same(spark, tmp_path, si
 
     expected = outcome(False)
     assert len(expected[0]) == min(size, 2) and outcome(True) == expected
+
+
+def test_completing_links_shuffles_no_key_a_second_time(spark, tmp_path, saved):
+    urls = [f"https://example.org/{long_text(n)}" for n in range(50)]
+    stored = [regulation(n % 50, id=n, external_link=urls[n % 50]) for n in range(80)]
+    store = parquet_store(spark, str(tmp_path / "copy"), write_tables(tmp_path, regulations=stored))
+    batch = batch_of(spark, *(record(n, external_link=url) for n, url in enumerate(urls)))
+    assert load(batch, store, complete_links=True).links.total == 80
+    every_key_once = (50 + 80) * len(urls[0])
+    assert every_key_once / 2 < shuffled_bytes(*saved) < 1.1 * every_key_once
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_every_stored_copy_is_linked_and_no_other_row(spark, tmp_path, monkeypatch, colliding):
+    monkeypatch.setattr("lexharvest.primitives.relational.MIN_HOT_ROWS", 3)
+    if colliding:
+        monkeypatch.setattr("lexharvest.plans.load.key_hash", lambda: F.length("external_link"))
+    blank = {"title": None, "created_at": None, "entity": None}
+    stored = [
+        regulation(1),
+        *(regulation(2, id=n) for n in (20, 21, 22, 22)),
+        *(regulation(3, id=n, **blank) for n in (30, 31)),
+        *(regulation(4, id=n) for n in (40, 41)),
+    ]
+    original = write_tables(tmp_path, regulations=stored, regulations_component=[link(1, 20, None)])
+    records = [record(1), record(2), record(2), record(3, **blank)]
+    batch = batch_of(spark, *records, rules=(Rule("created_at", "date"),))
+    store = parquet_store(spark, str(tmp_path / "copy"), original)
+    result = load(batch, store, complete_links=True)
+    added = tuples(result.links.read_back(), "id", "regulations_id")
+    assert added == list(enumerate([31, 30, 22, 22, 21, 1], 2))
+    assert tuples(result.counters(), "entity", "links_repaired") == [(None, 2), ("Faros", 4)]
