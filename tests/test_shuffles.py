@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from lexharvest.operators.documents import per_document, stored_keys
+from lexharvest.plans import ingest
+from lexharvest.plans.batches import validate_batch
 from lexharvest.plans.load import insert_parents, load, plan_load
+from lexharvest.queries import crawls
 from lexharvest.rules import Rule
 from lexharvest.sinks.store import parquet_store
+from tests.support.model import model_of
 from tests.support.tables import (
     LIKE_A_CLUSTER,
+    assert_same_rows,
     day,
     frame,
     link,
@@ -145,3 +150,26 @@ def test_every_stored_copy_is_linked_and_no_other_row(spark, tmp_path, monkeypat
     added = tuples(result.links.read_back(), "id", "regulations_id")
     assert added == list(enumerate([31, 30, 22, 22, 21, 1], 2))
     assert tuples(result.counters(), "entity", "links_repaired") == [(None, 2), ("Faros", 4)]
+
+
+def test_runs_are_counted_without_shuffling_keys(spark, tmp_path):
+    def seen(run_id: int, number: int, **changes) -> dict:
+        return record(number, batch_id=run_id, external_link=long_text(number), **changes)
+
+    blank = {"title": None, "created_at": None, "entity": None}
+    refused = {"entity": "Canales", "gtype": "g" * 51}
+    rows = [seen(run_id, 1) for run_id in (1, 1, 2)]
+    rows += [seen(run_id, 2, **blank) for run_id in (2, 3, 3)]
+    rows += [seen(run_id, 3, **refused) for run_id in (3, 4, 4)]
+    records = frame(spark, "scraped_records", rows).withColumnRenamed("batch_id", "run_id")
+    batch = validate_batch(records, (Rule("created_at", "date"),), ["run_id"])
+    counters = ingest._outcomes_per_run(plan_load(batch, parquet_store(spark, str(tmp_path))))
+    expected = [(1, 2, 0, 1, 1), (2, 2, 1, 0, 1), (3, 3, 2, 0, 0), (4, 2, 0, 1, 0)]
+    assert sorted(map(tuple, counters.collect())) == expected
+    assert 0 < shuffled_bytes(counters) < len(long_text(1))
+
+
+def test_runs_are_counted_right_if_hashes_collide(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "key_hash", lambda: F.length("external_link"))
+    counters = crawls.crawl_and_ingest(spark, awkward_dir)
+    assert_same_rows(counters, list(model_of(awkward_dir).crawl_and_ingest()))
