Send each summary once per shuffle when building sightings

Symptom: record_sightings wrote 133 MB of shuffle for 0.03 GB of input.
Evidence: Two distinct counts expanded every sighting into three rows, two of them with its summary, and these crossed two shuffles of 81 and 53 MB.
Fix: Grouping sets make one row per summary and one per run of a document. The summary rows also carry the times and counts. A much-seen document is still spread over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 429 -> 402 s, shuffle 1.41 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 403 -> 260 MB; at 6 GB of input CPU 1632 -> 1594 s, shuffle 8.91 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 53 -> 53 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 1 GB of input CPU 462 -> 403 s, shuffle 1.63 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -71,23 +71,37 @@ def layout_breaks(runs: DataFrame, page_summaries: DataFrame) -> DataFrame:
 
 
 def sightings(valid: DataFrame) -> DataFrame:
-    """Each document's history among the valid records of many crawls."""
+    """Each document's history among the valid records of many crawls.
+
+    A document's records are first reduced, by all tasks, to one row per summary and one per run.
+    The summaries' rows carry the times and counts too, so no third row repeats a summary.
+    """
+    of_summary = F.grouping("summary") == 0
+    reduced = (
+        normalize_key(valid)
+        .groupingSets([[*KEY, "summary"], [*KEY, "run_id"]], *KEY, "summary", "run_id")
+        .agg(
+            F.count_if(of_summary).alias("seen"),
+            F.min(F.when(of_summary, F.col("fetched_at"))).alias("first"),
+            F.max(F.when(of_summary, F.struct(*SIGHTING_ORDER, "run_id"))).alias("last"),
+        )
+    )
     documents = per_document(
-        valid.select(*KEY, *SIGHTING_ORDER, "run_id", "summary"),
-        SIGHTING_ORDER,
-        pick=F.max,
-        first_seen=F.min("fetched_at"),
-        run_count=F.count_distinct("run_id"),
-        summary_versions=F.count_distinct("summary"),
+        reduced,
+        first_seen=F.min("first"),
+        sightings=F.sum("seen"),
+        run_count=F.count("run_id"),
+        summary_versions=F.count("summary"),
+        latest=F.max(F.struct("last", "summary")),
     )
     return documents.select(
         *KEY,
         "first_seen",
-        F.col("fetched_at").alias("last_seen"),
-        F.col("copies").alias("sightings"),
+        F.col("latest.last.fetched_at").alias("last_seen"),
+        "sightings",
         "run_count",
         "summary_versions",
-        F.col("summary").alias("latest_summary"),
+        F.col("latest.summary").alias("latest_summary"),
     )
 
 
